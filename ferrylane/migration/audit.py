@@ -15,7 +15,7 @@ from ferrylane.migration.staging import STAGED_KEYS, stored_name
 from ferrylane.migration.target import Target
 from ferrylane.migration.validation import stored_findings
 from ferrylane.operators.checks import check_ledger
-from ferrylane.operators.frames import as_text, union_all
+from ferrylane.operators.frames import as_text, side_by_side, union_all
 from ferrylane.operators.profiling import top_per_group
 from ferrylane.operators.resumable import CHECKPOINT_SCHEMA, Checkpoint
 from ferrylane.operators.rules import REJECT, rule_list
@@ -80,7 +80,7 @@ def archive(warehouse: Warehouse, folder: str) -> None:
 
     def write_table(name: str, rows: DataFrame) -> None:
         write_csv(rows.hint("rebalance"), f"{folder}/{name}")
-        files.create_text(f"{name}.schema.txt", rows.schema.simpleString())
+        files.create_text(f"{name}.schema.txt", rows.schema.toDDL())
 
     concurrently(
         warehouse.spark,
@@ -119,15 +119,14 @@ def record_fates(control: Mapping[str, DataFrame]) -> DataFrame:
     """
     newest_run = control["runs"].agg(F.max("run_id")).scalar()
     found = control["findings"].where(F.col("run_id") == newest_run)
-    found = found.select("entity", "source_key", "rule", (F.col("severity") == REJECT).alias("rejected"))
     mapped = control["id_map"].where(F.col("entity").isin([entity.name for entity in ENTITIES]))
-    mapped = mapped.select(
-        "entity",
-        F.col("legacy_key").alias("source_key"),
-        (~F.col("own_id").eqNullSafe(F.col("new_id"))).alias("merged"),
+    records = side_by_side(found, mapped.withColumnRenamed("legacy_key", "source_key"))
+    fate = (
+        F.when(F.bool_or(F.col("severity") == REJECT), "rejected")
+        .when(F.bool_or(F.col("own_id") == F.col("new_id")), "loaded")
+        .when(F.count("new_id") > 0, "merged")
     )
-    fate = F.when(F.bool_or("rejected"), "rejected").when(F.bool_or("merged"), "merged")
-    records = found.unionByName(mapped, allowMissingColumns=True).groupBy("entity", "source_key")
-    return records.agg(
-        fate.otherwise("loaded").alias("fate"), F.nullif(rule_list(), F.lit("")).alias("rules")
+    fates = records.groupBy("entity", "source_key").agg(
+        fate.alias("fate"), F.nullif(rule_list(), F.lit("")).alias("rules")
     )
+    return fates.where(F.isnotnull("fate"))

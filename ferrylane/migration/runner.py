@@ -209,7 +209,7 @@ class Migration:
             lambda: expect_empty(**offenders),
         )
         if outcomes := self.settings.known_outcomes:
-            checks += check_known_outcomes(self.target.under_old_keys(), outcomes)
+            checks += check_known_outcomes(self.target.under_old_keys, outcomes)
         self._gate("verify", [*(verified.check() for verified in rows), *checks])
 
     def _deleted(self) -> Deleted:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ferrylane.operators.frames import labelled
 from ferrylane.operators.joins import join_one, semi_join
-from ferrylane.sources.inline import inline, struct_of
+from ferrylane.sources.inline import struct_of
+from ferrylane.sources.parquet import read_folders
 from ferrylane.sources.warehouse import Tables
 
 # Parents come before their children.
@@ -99,22 +100,12 @@ class Target:
         stored = self.table(name).agg(F.max("id")).first()[0] if name in self.tables else None
         return max(stored or 0, self.tables.get(f"highest_id/{name}", 0))
 
-    def under_old_keys(self) -> dict[str, DataFrame]:
-        """The tables with their foreign keys followed back to old keys, as staging has them."""
-
-        def follow(name: str, *parents: str) -> DataFrame:
-            rows = self.table(name)
-            for parent in parents:
-                rows = join_one(rows, self.old_keys(parent), f"{parent}_id")
-            return rows
-
-        return {
-            "customer": follow("customer"),
-            "address": follow("address", "customer"),
-            "product": follow("product", "category").withColumnRenamed("name", "category_name"),
-            "orders": follow("orders", "customer"),
-            "order_line": follow("order_line", "product", "order"),
-        }
+    def under_old_keys(self, name: str) -> DataFrame:
+        """A table with its foreign keys followed back to old keys, as staging has them."""
+        rows = self.table(name)
+        for column in (column for child, column, _ in FOREIGN_KEYS if child == name):
+            rows = join_one(rows, self.old_keys(column.removesuffix("_id")), column)
+        return rows.withColumnRenamed("name", "category_name")
 
     def order_book(self) -> DataFrame:
         """Every order line with its order, customer and product, found through the new ids."""
@@ -140,4 +131,4 @@ class Target:
     def _read(self, name: str, schema: str) -> DataFrame:
         if name in self.tables:
             return self.tables.read(name)
-        return inline(self.tables.spark, [], schema)
+        return read_folders(self.tables.spark, struct_of(schema).json(), ())

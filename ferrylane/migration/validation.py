@@ -1,5 +1,6 @@
 """Validate: find every problem of the old shop, quarantine it, and measure the reject rate."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ferrylane.concurrency import map_concurrently
 from ferrylane.functions.contacts import is_address, strict_phone, valid_email
-from ferrylane.functions.money import parse_cents, parse_quantity
+from ferrylane.functions.money import PRICE, parse_cents, parse_quantity
 from ferrylane.functions.temporal import parse_shop_date
-from ferrylane.functions.text import folded
+from ferrylane.functions.text import fails, folded
 from ferrylane.migration.model import (
     CUSTOMER,
     ENTITIES,
@@ -23,72 +24,86 @@ from ferrylane.migration.model import (
 )
 from ferrylane.operators.checks import Check
 from ferrylane.operators.constraints import conflicting_headers
-from ferrylane.operators.frames import labelled
+from ferrylane.operators.frames import labelled, union_all
 from ferrylane.operators.joins import anti_join, join_one, semi_join, with_match
 from ferrylane.operators.lookups import translate
-from ferrylane.operators.rules import REJECT, WARN, Rule, findings, rule_list
+from ferrylane.operators.rules import REJECT, WARN, Rule, any_broken, findings, rule_list
 from ferrylane.sources.raw import Snapshot
 from ferrylane.sources.warehouse import Tables, Warehouse
 
 MAX_REJECT_PERCENT = 5
 
 Findings = Mapping[Entity, DataFrame]
+RowsAndRules = tuple[DataFrame, Sequence[Rule]]
 
 
-def customer_findings(customers: DataFrame, code_map: DataFrame) -> DataFrame:
+def find_problems(shop: Snapshot, code_map: DataFrame | None) -> Findings:
+    """The findings of every entity whose table is in the snapshot."""
+    parents = {}
+    if CUSTOMER.table in shop:
+        parents[CUSTOMER] = _customer_rules(shop[CUSTOMER.table], code_map)
+    if PRODUCT.table in shop:
+        parents[PRODUCT] = _product_rules(shop[PRODUCT.table])
+    found = {entity: _findings(entity, *judged) for entity, judged in parents.items()}
+    if ORDER.table in shop:
+        # Each rule that needs other rows gets a join of its own. A join then shuffles only the
+        # line's key and the one column concerned, and the formats need no shuffle at all.
+        lines = shop[ORDER.table]
+        parts = [_line_rules(lines, code_map), _header_rules(lines)]
+        parts += [_inherited_rules(lines, entity, *judged) for entity, judged in parents.items()]
+        found[ORDER] = union_all(_findings(ORDER, *judged) for judged in parts)
+    return found
+
+
+def _customer_rules(customers: DataFrame, code_map: DataFrame) -> RowsAndRules:
     """A customer needs an e-mail, a sign-up date and a country; phone and address may be bad."""
     rows = translate(customers, folded("country"), codes_of(code_map, "country"), "country_code")
     bad_phone = F.isnotnull("phone") & strict_phone("phone").isNull()
-    rules = [
+    return rows, [
         Rule("email_format", "email", valid_email("email").isNull(), "not an e-mail address"),
         _date_rule("created"),
         Rule("unmapped_country", "country", F.isnull("country_code"), "not in the code map"),
         Rule("address_format", "address", ~is_address("address"), "loaded without address", WARN),
         Rule("phone_format", "phone", bad_phone, "loaded without this phone", WARN),
     ]
-    return _findings(CUSTOMER, rows, rules)
 
 
-def product_findings(products: DataFrame) -> DataFrame:
+def _product_rules(products: DataFrame) -> RowsAndRules:
     """A product needs a readable price above zero."""
     free = Rule("price_not_positive", "price", parse_cents("price") == 0, "must be above zero")
-    return _findings(PRODUCT, products, [_amount_rule("price"), free])
+    return products, [_amount_rule("price"), free]
 
 
-def order_findings(shop: Snapshot, parents: Findings, code_map: DataFrame) -> DataFrame:
-    """The problems of order lines, including those handed down by rejected parents.
-
-    The formats need no shuffle. Each rule that needs another table gets a join of its own, which
-    then carries only the line's key and the one column concerned.
-    """
-    lines = shop["order_lines"]
-    mapped = translate(lines, folded("status_code"), codes_of(code_map, "order_status"), "status")
+def _line_rules(lines: DataFrame, code_map: DataFrame) -> RowsAndRules:
+    """A line needs a quantity above zero, a date, a price and a known status."""
+    rows = translate(lines, folded("status_code"), codes_of(code_map, "order_status"), "status")
     quantity = parse_quantity("qty")
-    formats = [
+    return rows, [
         Rule("qty_format", "qty", quantity.isNull(), "not a whole number"),
         Rule("qty_not_positive", "qty", quantity == 0, "must be above zero"),
         _date_rule("order_date"),
         _amount_rule("unit_price"),
         Rule("unmapped_status", "status_code", F.isnull("status"), "not in the code map"),
     ]
+
+
+def _header_rules(lines: DataFrame) -> RowsAndRules:
+    """All lines of an order must repeat the same header."""
     disputed = semi_join(lines, conflicting_headers(lines, "order_no", ORDER_HEADER), "order_no")
-    disputed = disputed.withColumn("header", F.to_json(F.struct(*ORDER_HEADER)))
-    header = Rule("inconsistent_header", "header", F.lit(True), "the order's lines disagree")
-    return (
-        _findings(ORDER, mapped, formats)
-        .union(_inherited_findings(shop, CUSTOMER, parents))
-        .union(_inherited_findings(shop, PRODUCT, parents))
-        .union(_findings(ORDER, disputed, [header]))
-    )
-
-
-def _inherited_findings(shop: Snapshot, parent: Entity, found: Findings) -> DataFrame:
-    known = with_match(parent.keys_in(shop), rejected_keys(found, parent), parent.key, "rejected")
-    rules = [
+    rows = disputed.withColumn("header", F.to_json(F.struct(*ORDER_HEADER)))
+    return rows, [Rule("inconsistent_header", "header", F.lit(True), "the order's lines disagree")]
+
+
+def _inherited_rules(
+    lines: DataFrame, parent: Entity, parent_rows: DataFrame, parent_rules: Sequence[Rule]
+) -> RowsAndRules:
+    """A line's customer, or its product, must exist and must not be rejected."""
+    is_rejected = any_broken([rule for rule in parent_rules if rule.severity == REJECT])
+    verdicts = parent_rows.select(parent.key, is_rejected.alias("rejected"))
+    return join_one(lines, verdicts, parent.key), [
         Rule(f"orphan_{parent.name}", parent.key, F.isnull("rejected"), f"no such {parent.name}"),
         Rule(f"{parent.name}_rejected", parent.key, F.col("rejected"), f"rejected {parent.name}"),
     ]
-    return _findings(ORDER, join_one(shop["order_lines"], known, parent.key), rules)
 
 
 def _date_rule(column: str) -> Rule:
@@ -96,7 +111,7 @@ def _date_rule(column: str) -> Rule:
 
 
 def _amount_rule(column: str) -> Rule:
-    return Rule("amount_format", column, parse_cents(column).isNull(), "not a readable amount")
+    return Rule("amount_format", column, fails(F.trim(column), PRICE), "not a readable amount")
 
 
 def _findings(entity: Entity, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -105,30 +120,17 @@ def _findings(entity: Entity, rows: DataFrame, rules: Sequence[Rule]) -> DataFra
     return findings(rows, place, rules)
 
 
-def parent_findings(shop: Snapshot, code_map: DataFrame | None) -> dict[Entity, DataFrame]:
-    """The findings of customers and of products, as far as the snapshot has those tables."""
-    found = {}
-    if CUSTOMER.table in shop:
-        found[CUSTOMER] = customer_findings(shop[CUSTOMER.table], code_map)
-    if PRODUCT.table in shop:
-        found[PRODUCT] = product_findings(shop[PRODUCT.table])
-    return found
-
-
 def quarantine(
     warehouse: Warehouse, run_id: int, shop: Snapshot, code_map: DataFrame | None
 ) -> Findings:
     """Validate the snapshot and store the findings in place of the run's earlier ones."""
+    stamp = {"run_id": F.lit(run_id).cast("bigint"), "logged_at": F.current_timestamp()}
     with warehouse.transaction() as draft:
 
         def store(entity: Entity, rows: DataFrame) -> DataFrame:
-            stamp = {"run_id": F.lit(run_id).cast("bigint"), "logged_at": F.current_timestamp()}
             return draft.append(_table(entity), rows.withColumns(stamp), label=run_id).frame
 
-        found = map_concurrently(draft.spark, store, parent_findings(shop, code_map))
-        if ORDER.table in shop:
-            found[ORDER] = store(ORDER, order_findings(shop, found, code_map))
-    return found
+        return map_concurrently(draft.spark, store, find_problems(shop, code_map))
 
 
 def stored_findings(tables: Tables, run_id: int | None = None) -> Findings:
@@ -186,8 +188,12 @@ def reject_rates(shop: Snapshot, found: Findings) -> list[RejectRate]:
     for entity in found:
         sizes[f"total {entity.name}"] = entity.keys_in(shop)
         sizes[f"rejected {entity.name}"] = rejected_keys(found, entity)
-    counts = dict(labelled("of", {of: keys.groupBy().count() for of, keys in sizes.items()}).collect())
-    return [RejectRate(e.name, counts[f"total {e.name}"], counts[f"rejected {e.name}"]) for e in found]
+    tally = labelled("of", {of: keys.select() for of, keys in sizes.items()}).groupBy("of").count()
+    counts = Counter(dict(tally.collect()))
+    return [
+        RejectRate(entity.name, counts[f"total {entity.name}"], counts[f"rejected {entity.name}"])
+        for entity in found
+    ]
 
 
 def turnover(

@@ -41,8 +41,7 @@ def upserts(current: DataFrame, desired: DataFrame, keys: Sequence[str]) -> Data
 
     Columns that only the table has, such as its ids, keep their value and are null in new rows.
     """
-    stored = [f"_stored.{column}" for column in desired.columns]
-    return _merge(current, desired, keys, differs(desired.columns, stored))
+    return _merge(current, desired, keys, ~_equals_stored(desired))
 
 
 def newer_writes(
@@ -61,12 +60,20 @@ def newer_writes(
 def _merge(
     current: DataFrame, desired: DataFrame, keys: Sequence[str], overwrites: Column
 ) -> DataFrame:
-    stored = current.select(*keys, F.struct(*current.columns).alias("_stored"))
-    is_new = F.isnull("_stored")
-    columns = [name if name in desired.columns else f"_stored.{name}" for name in current.columns]
-    action = F.when(is_new, INSERT).otherwise(UPDATE).alias(ACTION)
-    changed = desired.join(stored, list(keys), "left").where(is_new | overwrites)
-    return changed.select(*columns, action)
+    given = desired.columns
+    columns = [f"`{name}`" if name in given else f"_stored.`{name}`" for name in current.columns]
+    action = f"IF(_stored IS NULL, '{INSERT}', '{UPDATE}') AS {ACTION}"
+    changed = _with_stored(desired, current, keys).where(F.isnull("_stored") | overwrites)
+    return changed.selectExpr(*columns, action)
+
+
+def _with_stored(rows: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    stored = current.select(*keys, F.expr("struct(*) AS _stored"))
+    return rows.join(stored, list(keys), "left")
+
+
+def _equals_stored(rows: DataFrame) -> Column:
+    return F.expr(" AND ".join(f"`{name}` <=> _stored.`{name}`" for name in rows.columns))
 
 
 def deactivations(rows: DataFrame) -> DataFrame:
@@ -99,7 +106,6 @@ def with_action(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
 
 def compared_with(rows: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``action``: whether each row is an insert, an update or the same as it was earlier."""
-    stored = earlier.select(*keys, F.struct(*rows.columns).alias("_stored"))
-    unchanged = F.struct(*rows.columns).eqNullSafe(F.col("_stored"))
-    action = F.when(F.isnull("_stored"), INSERT).when(unchanged, SAME).otherwise(UPDATE)
-    return rows.join(stored, list(keys), "left").select(*rows.columns, action.alias("action"))
+    action = F.when(F.isnull("_stored"), INSERT).when(_equals_stored(rows), SAME).otherwise(UPDATE)
+    compared = _with_stored(rows, earlier.select(*rows.columns), keys)
+    return compared.select(*rows.columns, action.alias("action"))

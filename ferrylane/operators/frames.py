@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ferrylane.functions import ColumnOrName, as_column
@@ -24,6 +24,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames under all their columns; those of the other frames are null.
+
+    Grouping the result by a shared key does the work of a full outer join of many sides, with one
+    shuffle and with every task reducing its rows first.
+    """
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def totals(rows: DataFrame, **aggregates: Column) -> Row:
+    """Compute aggregates over all rows."""
+    return rows.agg(*named(aggregates)).first()
+
+
 def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all frames, with each frame's name in a leading column."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())

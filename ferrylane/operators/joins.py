@@ -13,30 +13,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROUTE = "_route"
-
 Keys = str | Sequence[str]
 
 
 def join_one(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join rows, whose keys may be skewed, to a frame with one or a few rows per key."""
-    keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
-    left, right = rows.withColumn(_ROUTE, route), lookup.withColumn(_ROUTE, route)
-    return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)
+    """Add to rows, whose keys may be skewed, the columns of a frame with few rows per key."""
+    return _splittable_join(rows, lookup, on, how).drop(*(F.col(f"_one.{k}") for k in _names(on)))
 
 
 def semi_join(rows: DataFrame, lookup: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key is in the lookup."""
-    return join_one(rows, lookup, on, "left_semi")
+    return _splittable_join(rows, lookup, on, "left_semi")
 
 
 def anti_join(rows: DataFrame, lookup: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key is null or not in the lookup; nulls in the lookup hide nothing."""
-    return join_one(rows, lookup, on, "left_anti")
+    return _splittable_join(rows, lookup, on, "left_anti")
 
 
 def with_match(rows: DataFrame, lookup: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add a flag that tells whether a row's key is in the lookup, which has each key once."""
-    found = lookup.select(on).withColumn(flag, F.lit(True))
-    return join_one(rows, found, on).withColumn(flag, F.isnotnull(flag))
+    found = lookup.selectExpr(*_names(on), f"true AS `{flag}`")
+    return join_one(rows, found, on).fillna({flag: False})
+
+
+def _splittable_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str) -> DataFrame:
+    many, one = ([f"{side}.{key}" for key in _names(on)] for side in ("_many", "_one"))
+    pairs = [*zip(many, one, strict=True), (f"hash({', '.join(many)})", f"hash({', '.join(one)})")]
+    condition = " AND ".join(f"{left} = {right}" for left, right in pairs)
+    return rows.alias("_many").join(lookup.alias("_one"), F.expr(condition), how)
+
+
+def _names(on: Keys) -> list[str]:
+    return [f"`{key}`" for key in ([on] if isinstance(on, str) else on)]

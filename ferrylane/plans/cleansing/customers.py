@@ -11,7 +11,7 @@ from ferrylane.functions.text import folded, single_spaced
 from ferrylane.migration.masking import mask_customers
 from ferrylane.migration.model import CUSTOMER
 from ferrylane.migration.staging import clean_customers, customer_aliases
-from ferrylane.migration.validation import accepted, customer_findings
+from ferrylane.migration.validation import accepted, find_problems
 from ferrylane.operators.checks import Check, gate
 from ferrylane.operators.comparison import fingerprint, fingerprint_of
 from ferrylane.operators.components import linked_groups
@@ -78,8 +78,9 @@ def masked_rehearsal_copy(
 
 def _behaviour(customers: DataFrame, code_map: DataFrame) -> dict[str, str]:
     """Fingerprints of what the migration makes of these customers."""
-    found = customer_findings(customers, code_map).select("source_key", "rule", "severity")
+    shop = {CUSTOMER.table: customers}
+    found = find_problems(shop, code_map)[CUSTOMER].select("source_key", "rule", "severity")
     found = materialize(found, fingerprint=fingerprint("source_key", "rule"))
-    good = accepted({CUSTOMER.table: customers}, {CUSTOMER: found.frame}, CUSTOMER)
+    good = accepted(shop, {CUSTOMER: found.frame}, CUSTOMER)
     merges = fingerprint_of(customer_aliases(good, clean_customers(good, code_map))).first()
     return {"findings": found.metrics["fingerprint"], "merges": merges.fingerprint}

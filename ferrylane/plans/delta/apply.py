@@ -14,7 +14,7 @@ from ferrylane.migration.loading import load_customers, load_target
 from ferrylane.migration.model import CUSTOMER, SOURCE_TABLES, raw_layer, read_shop
 from ferrylane.migration.staging import rebuild
 from ferrylane.migration.target import Target
-from ferrylane.migration.validation import parent_findings
+from ferrylane.migration.validation import find_problems
 from ferrylane.operators.changes import compared_with, left_out, with_action
 from ferrylane.operators.checks import expect_empty, gate
 from ferrylane.operators.constraints import repeated_keys
@@ -118,7 +118,7 @@ def erase_deleted_customers(
     if "customer" not in warehouse:
         # Staging would keep the values that are about to be erased, so it is never published.
         scaffold = Draft(warehouse)
-        staged = rebuild(scaffold, run.shop, parent_findings(run.shop, run.code_map), run.code_map)
+        staged = rebuild(scaffold, run.shop, find_problems(run.shop, run.code_map), run.code_map)
         load_customers(warehouse, staged, run.run_id)
         scaffold.discard()
 

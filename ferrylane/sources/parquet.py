@@ -1,5 +1,6 @@
 """Write a frame once, measure it on the way, and go on from the files."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,6 +29,15 @@ class Written:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
+def read_folders(spark: SparkSession, schema_json: str, paths: Sequence[str]) -> DataFrame:
+    """The rows of Parquet folders. Without any, the optimizer knows the frame to be empty."""
+    schema = StructType.fromJson(json.loads(schema_json))
+    if not paths:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(0).select(*nulls).where(F.lit(False))
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def write_folder(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
 ) -> Written:

@@ -10,9 +10,10 @@ import json
 import threading
 import uuid
 from collections import ChainMap
-from collections.abc import Iterator, Mapping, MutableMapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, MutableMapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import lru_cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from ferrylane.operators.frames import union_all
 from ferrylane.operators.versions import latest_versions
 from ferrylane.session import scratch_path
 from ferrylane.sources.files import Folder
-from ferrylane.sources.parquet import Written, write_folder
+from ferrylane.sources.parquet import Written, read_folders, write_folder
 
 PART = "_part"
 LABEL = "_label"
@@ -61,10 +62,12 @@ class Tables:
         spark: SparkSession,
         tables: MutableMapping[str, Table | None],
         state: MutableMapping[str, Any],
+        read_folders: Callable[[str, tuple[str, ...]], DataFrame],
     ):
         self.spark = spark
         self._tables = tables
         self._state = state
+        self._read_folders = read_folders
 
     def __contains__(self, name: str) -> bool:
         return self._tables.get(name) is not None
@@ -125,10 +128,9 @@ class Tables:
         return StructType.fromJson(json.loads(self._tables[name].schema_json))
 
     def _scan(self, table: Table, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
         if table.partition_by:
-            return union_all(reader.parquet(part.path) for part in parts)
-        return reader.parquet(*(part.path for part in parts))
+            return union_all(self._read_folders(schema.json(), (part.path,)) for part in parts)
+        return self._read_folders(schema.json(), tuple(part.path for part in parts))
 
     def _read_view(self, name: str) -> DataFrame:
         if not self.has_view(name):
@@ -141,7 +143,8 @@ class Warehouse(Tables):
     """The committed tables below a root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, {}, {})
+        # Folders never change, so each needs to be listed only once.
+        super().__init__(spark, {}, {}, lru_cache(partial(read_folders, spark)))
         self.root = root.rstrip("/")
         self._folder = Folder(spark, self.root)
         self._lock = threading.Lock()
@@ -240,6 +243,7 @@ class Draft(Tables):
             warehouse.spark,
             ChainMap(self.changed_tables, warehouse._tables),
             ChainMap(self.changed_state, warehouse._state),
+            warehouse._read_folders,
         )
 
     def put(self, key: str, value: Any) -> None:
@@ -290,7 +294,7 @@ class Draft(Tables):
 
         The metrics of the result also count the rows per action.
         """
-        per_action = {action: F.count_if(F.col(ACTION) == action) for action in ACTIONS}
+        per_action = {action: F.expr(f"count_if({ACTION} = '{action}')") for action in ACTIONS}
         written = write_folder(changes, self._new_folder(name), **per_action, **metrics)
         if written.rows or name not in self:
             table = self._tables.get(name) or Table(changes.drop(ACTION).schema.json())
