@@ -44,11 +44,15 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def as_number(value: ColumnOrName) -> Column:
+    """The text of a JSON number, as it was written; null for every other type."""
+    return F.try_variant_get(value, f"$.{_MARK}", "string")
+
+
 def as_flag(value: Column) -> Column:
     """True for ``true``, a number other than zero, or one of `TRUE_STRINGS`; else false."""
-    number = F.try_variant_get(value, f"$.{_MARK}", "string")
     spelled_true = F.lower(value.cast("string")).isin(*TRUE_STRINGS)
-    return F.coalesce(~matches(number, _ZERO), spelled_true, F.lit(False))
+    return F.coalesce(~matches(as_number(value), _ZERO), spelled_true, F.lit(False))
 
 
 def holds_strings(value: Column, wanted: Collection[str]) -> Column:
@@ -60,7 +64,8 @@ def holds_strings(value: Column, wanted: Collection[str]) -> Column:
 def members_except(document: ColumnOrName, keys: Collection[str]) -> Column:
     """An object's members as a map, without the given keys; null for anything but an object."""
     members = F.try_variant_get(document, "$", "map<string,variant>")
-    return F.map_filter(members, lambda key, _: ~key.isin(*keys))
+    kept = F.map_filter(members, lambda key, _: ~key.isin(*keys))
+    return F.when(as_number(document).isNull(), kept)
 
 
 def to_text(value: ColumnOrName) -> Column:

@@ -72,8 +72,9 @@ def _customer_metrics(customers: DataFrame) -> list[DataFrame]:
 
 
 def _unknown_parents(shop: Snapshot, parent: Entity) -> DataFrame:
-    orphans = anti_join(shop["order_lines"], shop[parent.table], parent.key)
-    counts = {"lines": F.count("*"), "orders": F.count_distinct("order_no")}
+    uses = shop["order_lines"].groupBy("order_no", parent.key).count()
+    orphans = anti_join(uses, shop[parent.table], parent.key)
+    counts = {"lines": F.zeroifnull(F.sum("count")), "orders": F.count_distinct("order_no")}
     metrics = {
         f"unknown_{parent.name}_{unit}": {"amount": amount, "example": F.min("order_no")}
         for unit, amount in counts.items()

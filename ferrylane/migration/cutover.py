@@ -1,15 +1,15 @@
 """Cutover: is the old shop really frozen, and does the new model serve the application?"""
 
 import uuid
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import concurrently, map_concurrently
-from ferrylane.migration.target import FOREIGN_KEYS, SCHEMAS, Target
-from ferrylane.operators.checks import Check, expect_empty, measure
-from ferrylane.operators.constraints import ForeignKey
-from ferrylane.operators.frames import union_all
+from ferrylane.concurrency import concurrently
+from ferrylane.migration.target import SCHEMAS, Target
+from ferrylane.operators.checks import Check
+from ferrylane.operators.frames import labelled, union_all
 from ferrylane.operators.joins import semi_join
 from ferrylane.sources.inline import inline
 from ferrylane.sources.raw import RawLayer, Snapshot
@@ -17,7 +17,7 @@ from ferrylane.sources.warehouse import Draft, Warehouse
 
 
 def late_rows(raw: RawLayer, source: Snapshot) -> Check:
-    """Passes when the source has no row newer than its watermark, so nobody wrote after the sync."""
+    """Passes when no source row is newer than its watermark, so nobody wrote after the sync."""
     late = union_all(
         source[name].where(table.newer_than(raw.watermark(name))).select(table.changed_at)
         for name, table in raw.tables.items()
@@ -46,31 +46,29 @@ def trial_order_succeeds(warehouse: Warehouse) -> bool:
     The order goes into a draft that is never committed, and its files are removed again.
     """
     target = Target(warehouse)
-    sample = measure(
-        customer=target.loaded_ids("customer").agg(F.min("id").alias("id")),
-        product=target.loaded_ids("product").agg(F.min("id").alias("id")),
+    customer_id, product_id, order_id, line_id = concurrently(
+        warehouse.spark,
+        lambda: target.loaded_ids("customer").agg(F.min("id")).first()[0],
+        lambda: target.loaded_ids("product").agg(F.min("id")).first()[0],
+        lambda: target.highest_id("orders") + 1,
+        lambda: target.highest_id("order_line") + 1,
     )
-    if sample.customer.id is None or sample.product.id is None:
+    if customer_id is None or product_id is None:
         return False
-    order_id, line_id = (target.highest_id(name) + 1 for name in ("orders", "order_line"))
+    ids = {"customer": customer_id, "product": product_id}
     rows = {
-        "orders": (order_id, f"TRIAL-{uuid.uuid4().hex}", sample.customer.id, date.today(), "new"),
-        "order_line": (line_id, order_id, 1, sample.product.id, 1, 1),
+        "orders": (order_id, f"TRIAL-{uuid.uuid4().hex}", customer_id, date.today(), "new"),
+        "order_line": (line_id, order_id, 1, product_id, 1, 1),
     }
     draft = Draft(warehouse)
     try:
-        trial = map_concurrently(
-            draft.spark,
-            lambda name, row: draft.append(name, inline(draft.spark, [row], SCHEMAS[name])).frame,
-            rows,
-        )
-        violations = {
-            f"{name}_id_taken": target.table(name).where(F.col("id") == row[0])
-            for name, row in rows.items()
-        }
-        for child, column, parent in (key for key in FOREIGN_KEYS if key[0] in trial):
-            named_parents = semi_join(Target(draft).table(parent), trial[child].select(F.col(column).alias("id")), "id")
-            violations[f"{column}_unknown"] = ForeignKey(column, named_parents, "id").orphans(trial[child])
-        return all(check.ok for check in expect_empty(**violations))
+        draft.append_all({name: inline(draft.spark, [rows[name]], SCHEMAS[name]) for name in rows})
+        return _each_found_once(Target(draft), {**ids, "orders": order_id, "order_line": line_id})
     finally:
         draft.discard()
+
+
+def _each_found_once(target: Target, ids: Mapping[str, int]) -> bool:
+    """Whether exactly one row of each table has the id: new ids are free, and parents exist."""
+    rows = {name: target.table(name).select("id").where(F.col("id") == ids[name]) for name in ids}
+    return dict(labelled("name", rows).groupBy("name").count().collect()) == dict.fromkeys(ids, 1)

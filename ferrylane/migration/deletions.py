@@ -80,7 +80,7 @@ def erase_customers(warehouse: Warehouse, numbers: DataFrame) -> None:
         "active": F.lit(False),
     }
     erased = with_match(customers, ids, "id", "_erase").withColumns(
-        {name: F.when(F.col("_erase"), blank).otherwise(F.col(name)) for name, blank in blanks.items()}
+        {name: F.when(F.col("_erase"), blanks[name]).otherwise(F.col(name)) for name in blanks}
     )
     addresses = anti_join(target.table("address"), ids.toDF("customer_id"), "customer_id")
     with warehouse.transaction() as draft:
@@ -106,12 +106,12 @@ def _remove_lines(draft: Draft, deleted: DataFrame) -> DataFrame:
     touched = removed.frame.groupBy("order_id").agg(F.count("*").alias("lines_removed"))
 
     in_use = semi_join(target.table("order_line"), touched, "order_id").select("order_id")
-    empty_ids = anti_join(touched, in_use.distinct(), "order_id").select(F.col("order_id").alias("id"))
+    empty_ids = anti_join(touched, in_use.distinct(), "order_id").selectExpr("order_id AS id")
     emptied = tagged(semi_join(target.table("orders"), empty_ids, "id"), DELETE)
     emptied = draft.patch("orders", emptied, ["id"]).frame
-    entries = semi_join(target.id_map("order"), emptied.select(F.col("id").alias("own_id")), "own_id")
+    entries = semi_join(target.id_map("order"), emptied.selectExpr("id AS own_id"), "own_id")
     draft.patch(id_map_name("order"), tagged(entries, DELETE), ["legacy_key"])
 
     orders = with_match(touched.join(order_numbers, "order_id"), emptied, "order_no", "emptied")
     action = F.when(F.col("emptied"), "deleted").otherwise("trimmed")
-    return orders.select(F.col("order_no").alias("source_key"), action.alias("action"), "lines_removed")
+    return orders.select(ORDER.source_key(), action.alias("action"), "lines_removed")

@@ -7,7 +7,7 @@ together with its entries of the id map, so a load can stop anywhere and simply
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.concurrency import concurrently
@@ -17,7 +17,7 @@ from ferrylane.operators.changes import ACTION, INSERT, UPDATE, upserts
 from ferrylane.operators.frames import log
 from ferrylane.operators.joins import join_one, semi_join
 from ferrylane.operators.numbering import fresh_id
-from ferrylane.operators.resumable import Checkpoint, Cuts, page_cuts, run_in_slices
+from ferrylane.operators.resumable import Checkpoint, Cuts, KeyRange, page_cuts, run_in_slices
 from ferrylane.sources.inline import struct_of
 from ferrylane.sources.parquet import Written
 from ferrylane.sources.warehouse import Draft, Warehouse
@@ -50,19 +50,21 @@ def load_customers(warehouse: Warehouse, staged: Staged, run_id: int) -> Written
     """
     with warehouse.transaction() as draft:
         target = Target(draft)
-        desired = staged["customer"].drop("group_size")
-        changes = _upsert(draft, "customer", target.migrated("customer"), desired, ["legacy_cust_no"])
+        known, desired = target.migrated("customer"), staged["customer"].drop("group_size")
+        changes = _upsert(draft, "customer", known, desired, ["legacy_cust_no"])
         ids = target.old_keys("customer").where(F.isnotnull("legacy_cust_no"))
 
-        addresses = join_one(staged["address"], ids, "legacy_cust_no").drop("legacy_cust_no")
-        addresses = upserts(target.table("address"), addresses, ["customer_id"])
-        entries = join_one(staged["customer_alias"], ids.toDF("own_id", "cust_no"), "cust_no")
-        entries = join_one(entries, ids.toDF("new_id", "survivor_cust_no"), "survivor_cust_no")
-        concurrently(
-            draft.spark,
-            lambda: draft.patch("address", addresses, ["customer_id"]),
-            lambda: _map_ids(draft, "customer", entries.select("cust_no", "new_id", "own_id"), run_id),
-        )
+        def upsert_addresses() -> None:
+            rows = join_one(staged["address"], ids, "legacy_cust_no").drop("legacy_cust_no")
+            key = ["customer_id"]
+            draft.patch("address", upserts(target.table("address"), rows, key), key)
+
+        def map_aliases() -> None:
+            aliases = join_one(staged["customer_alias"], ids.toDF("own_id", "cust_no"), "cust_no")
+            aliases = join_one(aliases, ids.toDF("new_id", "survivor_cust_no"), "survivor_cust_no")
+            _map_ids(draft, "customer", aliases.select("cust_no", "new_id", "own_id"), run_id)
+
+        concurrently(draft.spark, upsert_addresses, map_aliases)
     return changes
 
 
@@ -70,14 +72,18 @@ def load_catalog(warehouse: Warehouse, staged: Staged, run_id: int) -> None:
     """Upsert categories, then products. Neither is ever removed: old orders refer to them."""
     with warehouse.transaction() as draft:
         target = Target(draft)
-        names = staged["category"].select("name")
-        changes = _upsert(draft, "category", target.migrated("category"), names, ["name"])
-        _map_inserted(draft, "category", changes, run_id)
+        known = target.migrated("category")
+        categories = _upsert(draft, "category", known, staged["category"].select("name"), ["name"])
 
-        categories = target.new_ids("category").withColumnRenamed("name", "category_name")
-        products = join_one(staged["product"], categories, "category_name").drop("category_name")
-        changes = _upsert(draft, "product", target.migrated("product"), products, ["sku"])
-        _map_inserted(draft, "product", changes, run_id)
+        def load_products() -> None:
+            ids = _with_inserted(known, categories).toDF("category_id", "category_name")
+            products = join_one(staged["product"], ids, "category_name").drop("category_name")
+            changes = _upsert(draft, "product", target.migrated("product"), products, ["sku"])
+            _map_inserted(draft, "product", changes, run_id)
+
+        concurrently(
+            draft.spark, load_products, lambda: _map_inserted(draft, "category", categories, run_id)
+        )
 
 
 def load_orders(
@@ -94,33 +100,37 @@ def load_orders(
     or not at all.
     """
 
-    def plan_cuts(pending: Column) -> Cuts:
-        orders = staged["orders"].where(pending)
+    def plan_cuts(pending: KeyRange) -> Cuts:
+        orders = staged["orders"].where(pending.holds)
         return page_cuts(orders, "order_no", orders_per_batch, max_batches, orders_per_commit)
 
-    def write_slice(draft: Draft, in_slice: Column, checkpoint: Checkpoint) -> int:
-        target = Target(draft)
-        known = target.migrated("order").where(in_slice)
-        headers = join_one(staged["orders"].where(in_slice), target.new_ids("customer"), "legacy_cust_no")
-        headers = headers.drop("legacy_cust_no")
-        changes = _upsert(draft, "orders", known, headers, ["order_no"], checkpoint.attempt)
-
-        inserted = changes.frame.where(F.col(ACTION) == INSERT).drop(ACTION)
-        ids = known.unionByName(inserted).select("order_no", F.col("id").alias("order_id"))
-        lines = join_one(staged["order_line"].where(in_slice), target.new_ids("product"), "sku")
-        lines = join_one(lines, ids, "order_no").drop("order_no", "sku")
-        known_ids = known.select(F.col("id").alias("order_id"))
-        known_lines = semi_join(target.table("order_line"), known_ids, "order_id")
-        concurrently(
-            draft.spark,
-            lambda: _upsert(draft, "order_line", known_lines, lines, ["order_id", "line_no"]),
-            lambda: _map_inserted(draft, "order", changes, run_id),
-        )
-        return changes.rows
+    def write_slice(draft: Draft, keys: KeyRange, checkpoint: Checkpoint) -> int:
+        in_slice = {name: staged[name].where(keys.holds) for name in ("orders", "order_line")}
+        return _load_order_slice(draft, in_slice, keys, run_id, checkpoint.attempt)
 
     return run_in_slices(warehouse, ORDER_LOAD, "order_no", plan_cuts, write_slice)
 
 
+def _load_order_slice(
+    draft: Draft, staged: Staged, keys: KeyRange, run_id: int, attempt: int
+) -> int:
+    target = Target(draft)
+    known, known_lines = target.migrated("order").where(keys.holds), target.table("order_line")
+    if not keys.is_everything:
+        known_lines = semi_join(known_lines, known.selectExpr("id AS order_id"), "order_id")
+    headers = join_one(staged["orders"], target.new_ids("customer"), "legacy_cust_no")
+    changes = _upsert(draft, "orders", known, headers.drop("legacy_cust_no"), ["order_no"], attempt)
+
+    def upsert_lines() -> None:
+        ids = _with_inserted(known, changes).selectExpr("order_no", "id AS order_id")
+        lines = join_one(staged["order_line"], target.new_ids("product"), "sku")
+        lines = join_one(lines, ids, "order_no").drop("order_no", "sku")
+        _upsert(draft, "order_line", known_lines, lines, ["order_id", "line_no"])
+
+    concurrently(draft.spark, upsert_lines, lambda: _map_inserted(draft, "order", changes, run_id))
+    return changes.rows
+
+
 def _upsert(
     draft: Draft,
     table: str,
@@ -139,6 +149,11 @@ def _upsert(
     return written
 
 
+def _with_inserted(mapped: DataFrame, changes: Written) -> DataFrame:
+    """The rows in the id map and those about to enter it, so that children need not wait for it."""
+    return mapped.unionByName(changes.frame.where(F.col(ACTION) == INSERT).drop(ACTION))
+
+
 def _map_inserted(draft: Draft, entity: str, changes: Written, run_id: int) -> None:
     inserted = changes.frame.where(F.col(ACTION) == INSERT)
     _map_ids(draft, entity, inserted.select(MAPPED[entity][1], "id", "id"), run_id)

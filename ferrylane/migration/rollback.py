@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from ferrylane.migration.ledger import Ledger
 from ferrylane.migration.loading import ORDER_LOAD
 from ferrylane.migration.target import MAPPED, Target, id_map_name
-from ferrylane.migration.verification import orphans
+from ferrylane.migration.verification import missing_parents
 from ferrylane.operators.checks import expect_empty, gate
 from ferrylane.operators.joins import anti_join
 from ferrylane.operators.resumable import Checkpoint
@@ -39,15 +39,15 @@ def roll_back(warehouse: Warehouse) -> list[Removal]:
     ones: from then on a rollback would break real work.
     """
     target = Target(warehouse)
-    kept = {}
-    for name, (entity, column) in _OWNERS.items():
-        rows = target.table(name)
-        kept[name] = anti_join(rows, target.loaded_ids(entity, column), column).select(*rows.columns)
+    kept = {
+        name: anti_join(target.table(name), target.loaded_ids(entity, column), column)
+        for name, (entity, column) in _OWNERS.items()
+    }
     before = {name: warehouse.count(name) for name in kept}
 
     with warehouse.transaction() as draft:
         after = draft.replace_all(kept)
-        gate(warehouse, "rollback", expect_empty(**orphans(Target(draft))))
+        gate(warehouse, "rollback", expect_empty(**missing_parents(Target(draft))))
         for entity in MAPPED:
             draft.drop(id_map_name(entity))
         Checkpoint(ORDER_LOAD).store(draft)

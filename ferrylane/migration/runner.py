@@ -32,6 +32,7 @@ from ferrylane.migration.verification import (
 )
 from ferrylane.operators.checks import Check, expect_empty, gate, record, stored_checks
 from ferrylane.operators.resumable import Checkpoint
+from ferrylane.operators.versions import FEW_REVISIONS
 from ferrylane.sources.raw import FIRST_BATCH, Snapshot
 from ferrylane.sources.warehouse import Warehouse
 
@@ -197,7 +198,7 @@ class Migration:
         load_target(self.warehouse, staged, run_id, self.settings.orders_per_commit)
         if deleted := self._deleted():
             apply_deletions(self.warehouse, deleted)
-        self.warehouse.compact()
+        self.warehouse.compact(FEW_REVISIONS)
 
     def _verify(self) -> None:
         offenders = {"repeated_ids": repeated_ids(self.target)}
@@ -222,5 +223,6 @@ class Migration:
 
     def _all_phases_passed(self) -> bool:
         run_id = self.ledger.current.run_id
-        own = (c for c in stored_checks(self.warehouse) if c["run_id"] == run_id and c["step"] in PHASES)
+        checks = stored_checks(self.warehouse)
+        own = (check for check in checks if check["run_id"] == run_id and check["step"] in PHASES)
         return self.ledger.done_phases() == PHASES and all(check["ok"] for check in own)

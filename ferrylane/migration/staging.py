@@ -95,9 +95,9 @@ def clean_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(lines: DataFrame, aliases: DataFrame, code_map: DataFrame) -> DataFrame:
-    """One typed header per order. Accepted lines agree on it, so it is parsed only once."""
-    headers = join_one(lines.select("order_no", *ORDER_HEADER).distinct(), aliases, "cust_no")
+def clean_orders(headers: DataFrame, aliases: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Typed headers that belong to the surviving customers."""
+    headers = join_one(headers, aliases, "cust_no")
     statuses = codes_of(code_map, "order_status")
     return translate(headers, folded("status_code"), statuses, "status").select(
         "order_no",
@@ -172,7 +172,9 @@ def _stage(
     def stage_aliases(clean: DataFrame) -> None:
         aliases = store("customer_alias", customer_aliases(good[CUSTOMER], clean))
         if ORDER in good:
-            store("orders", clean_orders(good[ORDER], aliases, code_map))
+            # The lines of an accepted order agree on its header, so it is left exactly once.
+            headers = {ORDER.table: shop[ORDER.table].select("order_no", *ORDER_HEADER).distinct()}
+            store("orders", clean_orders(accepted(headers, found, ORDER), aliases, code_map))
 
     def stage_catalog() -> None:
         categories = store("category", agreed_names(shop[PRODUCT.table], "category"))

@@ -179,7 +179,8 @@ class RejectRate:
     def check(self, max_percent: float = MAX_REJECT_PERCENT) -> Check:
         """Passes up to the limit, judged on the exact counts."""
         within = 100 * self.rejected <= Decimal(str(max_percent)) * self.total
-        return Check(f"{self.entity}_reject_percent", f"at most {max_percent}", self.percent, within)
+        name = f"{self.entity}_reject_percent"
+        return Check(name, f"at most {max_percent}", self.percent, within)
 
 
 def reject_rates(shop: Snapshot, found: Findings) -> list[RejectRate]:
@@ -218,5 +219,6 @@ def turnover(
             .when(F.col("existed"), "stale")
             .otherwise("new_reject")
         )
-        outcomes[entity.name] = keys.select(entity.source_key(), outcome.alias("outcome"), "rules_now")
+        columns = entity.source_key(), outcome.alias("outcome"), "rules_now"
+        outcomes[entity.name] = keys.select(*columns)
     return labelled("entity", outcomes)

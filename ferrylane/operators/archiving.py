@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import concurrently, map_concurrently
-from ferrylane.operators.checks import expect_same, gate
+from ferrylane.concurrency import concurrently
+from ferrylane.operators.checks import Check, expect_same, gate
 from ferrylane.operators.comparison import fingerprint
 from ferrylane.operators.frames import labelled
 from ferrylane.operators.joins import anti_join, semi_join
@@ -50,18 +50,19 @@ def archive_old_rows(warehouse: Warehouse, policy: Retention) -> int:
     parents, children = warehouse.read(policy.parent), warehouse.read(policy.child)
     is_old = (F.col(policy.time) < _cutoff(warehouse, policy)).eqNullSafe(True)
     old_keys = parents.where(is_old).select(F.col(policy.key).alias(policy.child_key))
-    old_children, young_children = (
-        join(children, old_keys, policy.child_key).select(*children.columns)
-        for join in (semi_join, anti_join)
-    )
+    old = {
+        policy.parent: parents.where(is_old),
+        policy.child: semi_join(children, old_keys, policy.child_key),
+    }
+    young = {
+        policy.parent: parents.where(~is_old),
+        policy.child: anti_join(children, old_keys, policy.child_key),
+    }
     with warehouse.transaction() as draft:
-        old = {policy.parent: parents.where(is_old), policy.child: old_children}
-        archived = map_concurrently(
-            warehouse.spark, lambda table, rows: draft.append(archive_name(table), rows), old
-        )
-        moved = archived[policy.parent].rows
+        archived = draft.append_all({archive_name(table): rows for table, rows in old.items()})
+        moved = archived[archive_name(policy.parent)].rows
         if moved:
-            draft.replace_all({policy.parent: parents.where(~is_old), policy.child: young_children})
+            draft.replace_all(young)
             of_parents, of_children = concurrently(
                 warehouse.spark,
                 lambda: _conserved(warehouse, draft, policy.parent, policy.parent_amount),
@@ -83,7 +84,7 @@ def _cutoff(warehouse: Warehouse, policy: Retention) -> Column:
     return F.lit(day).cast(parents.schema[policy.time].dataType)
 
 
-def _conserved(before: Tables, after: Tables, table: str, amount: str):
+def _conserved(before: Tables, after: Tables, table: str, amount: str) -> list[Check]:
     aggregates = {
         f"{table}_rows": F.count("*"),
         f"{table}_total": F.sum(F.col(amount).try_cast("decimal(24,4)")),

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import map_concurrently
-from ferrylane.operators.checks import Check, gate
+from ferrylane.operators.checks import expect_empty, gate
 from ferrylane.operators.constraints import ForeignKey
 from ferrylane.operators.frames import labelled, union_all
 from ferrylane.operators.joins import anti_join, join_one, semi_join
@@ -31,11 +30,6 @@ class Link:
     parent_key: str
     restricts: bool = False
 
-    def orphans(self, tables: Tables) -> DataFrame:
-        """The child's rows that name a parent that does not exist."""
-        key = ForeignKey(self.column, tables.read(self.parent), self.parent_key)
-        return key.orphans(tables.read(self.child))
-
 
 def cascade_delete(
     warehouse: Warehouse, table: str, key: str, condition: Column, links: Sequence[Link]
@@ -57,9 +51,9 @@ def cascade_delete(
         remaining[link.child] = anti_join(rows, gone, link.column)
 
     with warehouse.transaction() as draft:
-        for name in reversed(remaining):
-            draft.replace(name, remaining[name].select(*warehouse.read(name).columns))
-        gate(warehouse, f"delete_from_{table}", _no_new_orphans(warehouse, draft, links))
+        draft.replace_all({name: remaining[name] for name in reversed(remaining)})
+        lost = {link.name: _lost_parents(warehouse, draft, link) for link in links}
+        gate(warehouse, f"delete_from_{table}", expect_empty(**lost))
     return outcome.withColumnRenamed(_ROOT, key)
 
 
@@ -100,10 +94,10 @@ def _count_below(
     return labelled("link", found).groupBy(_ROOT).agg((blockers > 0).alias("blocked"), *columns)
 
 
-def _no_new_orphans(before: Tables, after: Tables, links: Sequence[Link]) -> list[Check]:
-    def count_new(_: str, link: Link) -> int:
-        old_parents = before.read(link.parent).select(F.col(link.parent_key).alias(link.column))
-        return semi_join(link.orphans(after), old_parents, link.column).count()
-
-    counts = map_concurrently(before.spark, count_new, {link.name: link for link in links})
-    return [Check.equal(f"new_orphans_{name}", 0, count) for name, count in counts.items()]
+def _lost_parents(before: Tables, after: Tables, link: Link) -> DataFrame:
+    """The deleted parents that a remaining child still names."""
+    old, new = (
+        ForeignKey(link.column, tables.read(link.parent), link.parent_key)
+        for tables in (before, after)
+    )
+    return semi_join(new.unknown_keys(after.read(link.child)), old.parent_keys(), link.column)

@@ -63,7 +63,7 @@ def record(
     warehouse: Warehouse, step: str, checks: Sequence[Check], run_id: int | None = None
 ) -> bool:
     """Store a step's checks in place of its earlier ones, and tell whether all passed."""
-    kept = [row for row in stored_checks(warehouse) if (row["run_id"], row["step"]) != (run_id, step)]
+    kept = [c for c in stored_checks(warehouse) if (c["run_id"], c["step"]) != (run_id, step)]
     added = [
         {
             "run_id": run_id,

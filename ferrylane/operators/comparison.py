@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ferrylane.functions import ColumnOrName
 from ferrylane.functions.money import exact_total
-from ferrylane.operators.changes import differs
 from ferrylane.operators.frames import labelled, summarize
 
 _HASH_SEEDS = (1, 2)
@@ -66,17 +65,6 @@ def multiset_difference(source: DataFrame, copy: DataFrame) -> DataFrame:
     return counts.withColumn("lost_rows", lost).where("lost_rows <> 0")
 
 
-def differing_totals(source: DataFrame, copy: DataFrame, key: str, amount: str) -> DataFrame:
-    """The keys whose ``source_total`` and ``copy_total`` differ; a missing side is null."""
-    both = labelled("_side", {"source": source.select(key, amount), "copy": copy.select(key, amount)})
-    totals = []
-    for side in ("source", "copy"):
-        on_side = F.col("_side") == side
-        total = F.when(F.bool_or(on_side), exact_total(F.when(on_side, F.col(amount))))
-        totals.append(total.alias(f"{side}_total"))
-    return both.groupBy(key).agg(*totals).where(differs(["source_total"], ["copy_total"]))
-
-
 def column_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per column, over the keys on both sides: how many values differ, vanished or appeared."""
     counts = {}

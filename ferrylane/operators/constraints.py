@@ -24,9 +24,10 @@ class ForeignKey:
         """The parent's keys, under the name of the child's column."""
         return self.parent.select(F.col(self.parent_key).alias(self.column))
 
-    def orphans(self, rows: DataFrame) -> DataFrame:
-        """The rows that break the constraint."""
-        return anti_join(rows.where(F.isnotnull(self.column)), self.parent_keys(), self.column)
+    def unknown_keys(self, rows: DataFrame) -> DataFrame:
+        """The values that break the constraint, each once."""
+        used = rows.select(self.column).where(F.isnotnull(self.column)).distinct()
+        return anti_join(used, self.parent_keys(), self.column)
 
 
 def violation_report(

@@ -29,4 +29,5 @@ class CounterCache:
         """The change set that corrects those parents whose cached values are wrong."""
         cached = parents.withColumns({"_count": F.col(self.count), "_latest": F.col(self.latest)})
         drifted = differs([self.count, self.latest], ["_count", "_latest"])
-        return tagged(self.recount(cached, children).where(drifted).select(*parents.columns), UPDATE)
+        corrected = self.recount(cached, children).where(drifted)
+        return tagged(corrected.select(*parents.columns), UPDATE)

@@ -2,9 +2,11 @@
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def differing_digests(
     if suspects.metrics["large"]:
         large = semi_join(lines, suspects.frame.where("large"), "key")
         digests = digests.unionByName(_streamed_digests(large))
-    sides = (F.max(F.when(F.col("side") == s, F.col("md5"))).alias(f"{s}_md5") for s in ("old", "new"))
+    sides = [F.expr(f"max(md5) FILTER (WHERE side = '{s}') AS {s}_md5") for s in ("old", "new")]
     return digests.groupBy("key").agg(*sides).where(differs(["old_md5"], ["new_md5"]))
 
 
@@ -50,20 +52,30 @@ def _collected_digests(lines: DataFrame) -> DataFrame:
 
 
 def _streamed_digests(lines: DataFrame) -> DataFrame:
-    """Feed each group to the hash in order, in constant memory; Spark's sort may spill."""
+    """Hash groups of any size in constant memory.
+
+    Many tasks sort ranges of a group and join them into chunks. Only the hashing, which has to
+    see the chunks one after the other, is left to one task.
+    """
+
+    def join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = pa.table(batch).group_by(["key", "side"], use_threads=False)
+            chunks = runs.aggregate([("position", "min"), ("line", "list")])
+            text = pc.binary_join(chunks["line_list"], pa.scalar(",", batch["line"].type))
+            columns = [chunks["key"], chunks["side"], chunks["position_min"], text]
+            yield from pa.table(columns, batch.schema.names).to_batches()
 
     def digest_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def digests() -> Iterator[dict[str, str]]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for (key, side), group in groupby(rows, lambda row: (row["key"], row["side"])):
-                digest = hashlib.md5(next(group)["line"].encode(), usedforsecurity=False)
-                for row in group:
-                    digest.update(f",{row['line']}".encode())
-                yield {"key": key, "side": side, "md5": digest.hexdigest()}
-
-        results = digests()
-        while some := list(islice(results, 1000)):
-            yield pa.RecordBatch.from_pylist(some)
-
-    ordered = lines.repartition("key", "side").sortWithinPartitions("key", "side", "position")
-    return ordered.drop("position").mapInArrow(digest_groups, "key string, side string, md5 string")
+        chunks = (chunk for batch in batches for chunk in batch.to_pylist())
+        for (key, side), group in groupby(chunks, itemgetter("key", "side")):
+            digest = hashlib.md5(next(group)["line"].encode(), usedforsecurity=False)
+            for chunk in group:
+                digest.update(f",{chunk['line']}".encode())
+            yield pa.record_batch({"key": [key], "side": [side], "md5": [digest.hexdigest()]})
+
+    order = ["key", "side", "position"]
+    ranges = lines.select(*order, "line").repartitionByRange(*order).sortWithinPartitions(*order)
+    chunks = ranges.mapInArrow(join_ranges, ranges.schema)
+    in_order = chunks.repartition("key", "side").sortWithinPartitions(*order)
+    return in_order.mapInArrow(digest_groups, "key string, side string, md5 string")

@@ -11,10 +11,13 @@ from ferrylane.sources.inline import inline
 from ferrylane.sources.parquet import materialize
 
 _ROW_IN_PARTITION = 2**33 - 1
+_LAST_SAFE_START = 2**63 - 2**56
 
 
 def fresh_id(above: int) -> Column:
     """Unique ids, with gaps, that need no shuffle. Store them before anything refers to them."""
+    if above >= _LAST_SAFE_START:
+        raise OverflowError(f"no room for new 64-bit ids above {above}")
     return F.monotonically_increasing_id() + (above + 1)
 
 

@@ -11,6 +11,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrylane.concurrency import concurrently
 from ferrylane.functions.identifiers import range_number
 from ferrylane.operators.frames import log
 from ferrylane.operators.numbering import with_position
@@ -44,32 +45,46 @@ class Checkpoint:
         tables.put(f"checkpoint/{self.job}", asdict(self))
 
 
-def key_range(key: str, after: Key | None, up_to: Key | None) -> Column:
-    """Whether the key lies in (after, up_to]; either end may be open."""
-    above = F.lit(True) if after is None else F.col(key) > after
-    return above if up_to is None else above & (F.col(key) <= up_to)
+@dataclass(frozen=True)
+class KeyRange:
+    """The keys above ``after`` and up to ``up_to``; either end may be open."""
+
+    key: str
+    after: Key | None
+    up_to: Key | None = None
+
+    @property
+    def is_everything(self) -> bool:
+        """Whether both ends are open."""
+        return self.after is None and self.up_to is None
+
+    @property
+    def holds(self) -> Column:
+        """Whether a row lies in the range."""
+        above = F.lit(True) if self.after is None else F.col(self.key) > self.after
+        return above if self.up_to is None else above & (F.col(self.key) <= self.up_to)
 
 
 def run_in_slices(
     warehouse: Warehouse,
     job: str,
     key: str,
-    plan_cuts: Callable[[Column], Cuts],
-    write_slice: Callable[[Draft, Column, Checkpoint], int],
+    plan_cuts: Callable[[KeyRange], Cuts],
+    write_slice: Callable[[Draft, KeyRange, Checkpoint], int],
 ) -> Checkpoint:
     """Go on with a job from its checkpoint; a finished job does nothing.
 
-    ``plan_cuts`` gets the condition for the keys still to do. ``write_slice`` gets that of one
-    slice, writes it into the draft and returns its number of rows.
+    ``plan_cuts`` gets the keys that are still to do. ``write_slice`` gets those of one slice,
+    writes it into the draft and returns how many rows it wrote.
     """
     checkpoint = Checkpoint.read(warehouse, job)
     if checkpoint.finished:
         return checkpoint
     checkpoint = replace(checkpoint, attempt=checkpoint.attempt + 1)
     checkpoint.store(warehouse)
-    for cut in plan_cuts(key_range(key, checkpoint.last_key, None)):
+    for cut in plan_cuts(KeyRange(key, checkpoint.last_key, None)):
         with warehouse.transaction() as draft:
-            rows = write_slice(draft, key_range(key, checkpoint.last_key, cut), checkpoint)
+            rows = write_slice(draft, KeyRange(key, checkpoint.last_key, cut), checkpoint)
             reached = {"finished": True} if cut is None else {"last_key": cut}
             checkpoint = replace(checkpoint, rows_done=checkpoint.rows_done + rows, **reached)
             checkpoint.store(draft)
@@ -118,7 +133,8 @@ def range_cuts(
         shares = [number / commits for number in range(1, commits)]
         quantiles, last = ranges.agg(F.percentile_approx("range", shares), F.max("range")).first()
         ends = set(quantiles) - {last}
-    return [*(end * range_size for end in sorted(ends)), None if stop is None else stop * range_size]
+    last_cut = None if stop is None else stop * range_size
+    return [*(end * range_size for end in sorted(ends)), last_cut]
 
 
 def backfill(
@@ -135,13 +151,17 @@ def backfill(
     Each row also gets its ``batch_no`` and the ``attempt`` that wrote it. Call it again to go on.
     """
 
-    def plan_cuts(pending: Column) -> Cuts:
-        return range_cuts(source.where(pending), key, batch_size, max_batches, rows_per_commit)
+    def plan_cuts(pending: KeyRange) -> Cuts:
+        rows = source.where(pending.holds)
+        return range_cuts(rows, key, batch_size, max_batches, rows_per_commit)
 
-    def write_slice(draft: Draft, in_slice: Column, checkpoint: Checkpoint) -> int:
+    def write_slice(draft: Draft, keys: KeyRange, checkpoint: Checkpoint) -> int:
         trace = {"batch_no": range_number(key, batch_size), "attempt": F.lit(checkpoint.attempt)}
-        rows = draft.append(table, source.where(in_slice).withColumns(trace)).rows
-        total = draft.get(f"progress/{table}", {}).get("total") or source.count()
+        rows, total = concurrently(
+            draft.spark,
+            lambda: draft.append(table, source.where(keys.holds).withColumns(trace)).rows,
+            lambda: draft.get(f"progress/{table}", {}).get("total") or source.count(),
+        )
         done = checkpoint.rows_done + rows
         percent = 100 * done / total if total else 100.0
         draft.put(f"progress/{table}", {"done": done, "total": total, "percent": percent})

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.functions import ColumnOrName
-from ferrylane.functions.text import names_where
 from ferrylane.operators.frames import stacked
 
 REJECT = "REJECT"
@@ -40,11 +39,6 @@ def first_broken(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*(F.when(rule.broken, rule.name) for rule in rules))
 
 
-def all_broken(rules: Sequence[Rule]) -> Column:
-    """The names of the rules that the row breaks, sorted and joined by commas; null if none."""
-    return names_where({rule.name: rule.broken for rule in rules})
-
-
 def findings(rows: DataFrame, keys: Sequence[ColumnOrName], rules: Sequence[Rule]) -> DataFrame:
     """One row per broken rule: the keys, rule, column_name, raw_value, severity and message."""
     details = {

@@ -7,10 +7,8 @@ same argument is applied to the rest, until every bucket is small. No pair is mi
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.operators.frames import union_all
@@ -35,52 +33,60 @@ def near_pairs(
     for each field. Block columns and fields must not be null.
     """
     content = [*block, *fields]
-    salt = F.pmod(F.xxhash64(key), F.lit(_SALTS))
     stored = materialize(records).frame
-    texts = stored.groupBy(*content).agg(F.min(key).alias("id"), F.collect_set(salt).alias("salts"))
+    texts = stored.groupBy(*content).agg(
+        F.min(key).alias("id"), F.collect_set(_salt(key)).alias("salts")
+    )
     texts = materialize(texts).frame
 
-    joined = texts.select(
-        "id", F.xxhash64(*block).alias("block"), F.concat_ws(" ", *fields).alias("rest")
-    )
-    pairs = _candidates(joined, max_edits, max_bucket_pairs)
+    block_hash, text = F.xxhash64(*block).alias("block"), F.concat_ws(" ", *fields).alias("rest")
+    pairs = candidate_pairs(texts.select("id", block_hash, text), max_edits, max_bucket_pairs)
     for side in ("left", "right"):
-        text = texts.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
-        pairs = join_one(pairs, text, f"{side}_id", "inner")
+        details = texts.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
+        pairs = join_one(pairs, details, f"{side}_id", "inner")
     distances = {
         f"{field}_distance": F.levenshtein(f"left.{field}", f"right.{field}", max_edits)
         for field in fields
     }
-    in_reach = F.least(F.lit(0), *distances) == 0
-    near = pairs.withColumns(distances).where(
-        in_reach & (reduce(add, map(F.col, distances)) <= max_edits)
-    )
+    # A distance beyond the limit is reported as -1.
+    in_reach = (F.least(F.lit(0), *distances) == 0) & (sum(map(F.col, distances)) <= max_edits)
+    near = pairs.withColumns(distances).where(in_reach)
+    return _pairs_of_copies(near, stored, key, content, list(distances))
+
 
-    # Equal records were searched as one. Their copies return here, spread over the salts.
-    near = near.select("left.*", "right", *distances).drop("salts")
-    near = join_one(stored.select(*content, F.struct("*").alias("one")), near, content, "inner")
-    near = near.select(
+def _salt(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_SALTS))
+
+
+def _pairs_of_copies(
+    near: DataFrame, records: DataFrame, key: str, content: list[str], distances: list[str]
+) -> DataFrame:
+    """Equal records were searched as one. Bring them all back, spread over the salts."""
+    ones = records.select(*content, F.struct("*").alias("one"))
+    halves = join_one(ones, near.select("left.*", "right", *distances), content, "inner").select(
         "one",
         *distances,
         (F.col("id") == F.col("right.id")).alias("copies"),
         *(f"right.{column}" for column in content),
         F.explode("right.salts").alias("salt"),
     )
-    others = stored.select(*content, salt.alias("salt"), F.struct("*").alias("other"))
+    others = records.select(*content, _salt(key).alias("salt"), F.struct("*").alias("other"))
     ascending = F.col(f"one.{key}") < F.col(f"other.{key}")
-    near = join_one(near, others, [*content, "salt"], "inner").where(ascending | ~F.col("copies"))
-    return near.select(
+    pairs = join_one(halves, others, [*content, "salt"], "inner")
+    return pairs.where(ascending | ~F.col("copies")).select(
         F.when(ascending, F.col("one")).otherwise(F.col("other")).alias("a"),
         F.when(ascending, F.col("other")).otherwise(F.col("one")).alias("b"),
         *distances,
     )
 
 
-def _candidates(texts: DataFrame, max_edits: int, max_bucket_pairs: int) -> DataFrame:
+def candidate_pairs(
+    texts: DataFrame, max_edits: int, max_bucket_pairs: int = MAX_BUCKET_PAIRS
+) -> DataFrame:
     """Distinct id pairs that include all near ones, and each id with itself.
 
-    Every text enters once as an anchor, and as a probe for anchors that are up to ``max_edits``
-    characters shorter; ``surplus`` is that difference.
+    ``texts`` has an ``id``, a ``block`` and the text as ``rest``. Every text enters once as an
+    anchor, and as a probe for anchors that are shorter by a ``surplus`` of up to ``max_edits``.
     """
     roles = [(False, 0), *((True, surplus) for surplus in range(max_edits + 1))]
     entries = texts.select("*", _each(roles, "probe", "surplus"))
@@ -131,12 +137,12 @@ def _split_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
             "id",
             "probe",
             "surplus",
-            F.xxhash64("bucket", piece, F.substring("rest", start + 1, end - start)).alias("bucket"),
+            F.xxhash64("bucket", piece, F.substr("rest", start + 1, end - start)).alias("bucket"),
             F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
         )
     )
 
 
-def _each(rows: Sequence[tuple], *names: str):
+def _each(rows: Sequence[tuple], *names: str) -> Column:
     """A generator that repeats a row once for each of some constant tuples."""
     return F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))).alias(*names)

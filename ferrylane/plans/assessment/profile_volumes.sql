@@ -8,5 +8,6 @@ WITH sizes AS (
     FROM legacy_order_lines
 )
 SELECT *,
-    ((200 * row_count + records) // nullif(2 * records, 0) * 0.01)::DECIMAL(21, 2) AS rows_per_record
+    ((200 * row_count + records) // nullif(2 * records, 0) * 0.01)::DECIMAL(21, 2)
+        AS rows_per_record
 FROM sizes

@@ -74,9 +74,10 @@ def _merge_accounts(warehouse: Warehouse) -> DataFrame:
             lambda: draft.replace("orders", repoint(orders, moves, "account_id")),
             orders.count,
         )
+        owners = repointed.frame.select("account_id").distinct()
         checks = expect_empty(
             repeated_emails=repeated_keys(merged.frame, ["email"]),
-            orders_of_removed_accounts=semi_join(repointed.frame, moves, "account_id"),
+            removed_accounts_with_orders=semi_join(owners, moves, "account_id"),
         )
         checks.append(Check.equal("order_count", order_count, repointed.rows))
         gate(warehouse, "merge_duplicate_accounts", checks)

@@ -19,7 +19,7 @@ WITH payloads AS (
 ), fields AS (
     SELECT event_id,
         max(value ->> '$') FILTER (key = 'type' AND type = 'VARCHAR') AS event_type,
-        bool_or(key = 'tags' AND type = 'ARRAY' AND list_has_all(value ->> '$[*]', ['app', 'promo']))
+        bool_or(list_has_all(value ->> '$[*]', ['app', 'promo'])) FILTER (key = 'tags')
             AS app_promo,
         bool_or(key = 'amount') AS has_amount
     FROM members

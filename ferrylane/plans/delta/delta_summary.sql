@@ -2,7 +2,8 @@ WITH marks(table_name, old_mark, later_mark) AS (
     SELECT 'customers', (SELECT max(updated_at) FROM legacy_customers), max(updated_at)
     FROM later_customers
     UNION ALL SELECT 'products', NULL, NULL
-    UNION ALL SELECT 'order_lines', (SELECT max(updated_at) FROM legacy_order_lines), max(updated_at)
+    UNION ALL
+    SELECT 'order_lines', (SELECT max(updated_at) FROM legacy_order_lines), max(updated_at)
     FROM later_order_lines
 )
 SELECT table_name,

@@ -7,10 +7,13 @@ WITH split AS (
     WHERE feed = 'catalog' AND line_no <> 1
 ), unquoted AS (
     SELECT file_no, line_no,
-        replace(regexp_replace(COLUMNS(* EXCLUDE (file_no, line_no)), '(?s)^"(.*)"$', '\1'), '""', '"')
+        replace(
+            regexp_replace(COLUMNS(* EXCLUDE (file_no, line_no)), '(?s)^"(.*)"$', '\1'), '""', '"'
+        )
     FROM split
 )
 SELECT * REPLACE (
-    if(sku <> '' AND title <> '' AND regexp_full_match(price, '\d{1,10}(\.\d\d?)?'), sku, NULL) AS sku
+    if(sku <> '' AND title <> '' AND regexp_full_match(price, '\d{1,10}(\.\d\d?)?'), sku, NULL)
+        AS sku
 )
 FROM unquoted

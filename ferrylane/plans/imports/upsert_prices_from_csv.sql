@@ -6,7 +6,9 @@ WITH split AS (
     WHERE feed = 'prices' AND line_no <> 1
 ), unquoted AS (
     SELECT file_no, line_no,
-        replace(regexp_replace(COLUMNS(* EXCLUDE (file_no, line_no)), '(?s)^"(.*)"$', '\1'), '""', '"')
+        replace(
+            regexp_replace(COLUMNS(* EXCLUDE (file_no, line_no)), '(?s)^"(.*)"$', '\1'), '""', '"'
+        )
     FROM split
 )
 SELECT sku, price::DECIMAL(10, 2) AS price, nullif(updated_by, '') AS updated_by, file_no

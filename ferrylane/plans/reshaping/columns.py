@@ -124,8 +124,8 @@ def retire_status_code(
     }
     with warehouse.transaction() as draft:
         orders, _, lookup = (table.frame for table in draft.replace_all(tables).values())
-        dangling = ForeignKey("status", lookup, "code").orphans(orders)
-        gate(warehouse, "retire_status_code", expect_empty(orders_without_code=dangling))
+        dangling = ForeignKey("status", lookup, "code").unknown_keys(orders)
+        gate(warehouse, "retire_status_code", expect_empty(codes_missing_from_lookup=dangling))
 
     usage = orders.groupBy(status.alias("code")).agg(
         F.count("*").alias("order_count"), F.count("former_status").alias("moved_in")

@@ -1 +1,3 @@
-SELECT account_id, street, city, zip FROM shop_accounts WHERE coalesce(street, city, zip) IS NOT NULL
+SELECT account_id, street, city, zip
+FROM shop_accounts
+WHERE coalesce(street, city, zip) IS NOT NULL

@@ -1,14 +1,15 @@
 """Split one table into two, or fold two into one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrylane.concurrency import concurrently
 from ferrylane.functions.money import exact_total, line_cents, parse_cents, parse_quantity
 from ferrylane.operators.changes import inserts
-from ferrylane.operators.checks import Check, expect_empty, expect_same, gate
-from ferrylane.operators.comparison import differing_totals, fingerprint, multiset_difference
+from ferrylane.operators.checks import Check, expect_empty, gate
+from ferrylane.operators.comparison import fingerprint
 from ferrylane.operators.constraints import conflicting_headers, wrong_primary_counts
+from ferrylane.operators.frames import named, totals
 from ferrylane.operators.joins import anti_join, join_one
 from ferrylane.operators.numbering import fresh_id
 from ferrylane.plans.cleansing.accounts import SENIORITY, with_person
@@ -60,25 +61,38 @@ def _split_lines(draft: Draft, source: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def prove_split(source: DataFrame, orders: DataFrame, lines: DataFrame) -> list[Check]:
-    """Independent checks that orders and lines, joined again, are the source."""
-    before, after = _with_cents(source), _with_cents(join_one(lines, orders, "order_id", "inner"))
-    order_numbers = source.select("order_no").distinct()
-    same, empty = concurrently(
-        source.sparkSession,
-        lambda: expect_same(
-            before,
-            after,
-            line_count=F.count("*"),
-            grand_total=exact_total("cents"),
-            fingerprint=fingerprint("order_no", *_HEADER, *_ITEM),
-        ),
-        lambda: expect_empty(
-            wrong_orders=multiset_difference(order_numbers, orders.select("order_no")),
-            wrong_order_totals=differing_totals(before, after, "order_no", "cents"),
-            empty_orders=anti_join(orders, lines.select("order_id").distinct(), "order_id"),
-        ),
+    """Independent checks that orders and lines, joined again, are the source.
+
+    Both sides are reduced to one row per order before anything is joined.
+    """
+    header = ("order_no", *_HEADER)
+    content = fingerprint(*_ITEM)
+    sums = named({"lines": F.count("*"), "cents": exact_total("cents"), "items": content})
+    before = _with_cents(source).groupBy(*header).agg(*sums)
+    after = orders.join(_with_cents(lines).groupBy("order_id").agg(*sums), "order_id", "full")
+    same_order = F.expr("old.order_no = new.order_no")
+    both = before.alias("old").join(after.alias("new"), same_order, "full")
+
+    def overall(side: str) -> Column:
+        return F.struct(
+            F.count(f"{side}.order_no").alias("order_count"),
+            exact_total(f"{side}.lines").alias("line_count"),
+            exact_total(f"{side}.cents").alias("grand_total"),
+            fingerprint(*(f"{side}.{name}" for name in (*header, "items"))).alias("fingerprint"),
+        )
+
+    found = totals(
+        both,
+        old=overall("old"),
+        new=overall("new"),
+        other_totals=F.expr("count_if(NOT (old.cents <=> new.cents))"),
+        empty=F.expr("count_if(new.order_no IS NOT NULL AND new.lines IS NULL)"),
     )
-    return same + empty
+    return [
+        *(Check.equal(name, value, found.new[name]) for name, value in found.old.asDict().items()),
+        Check.equal("orders_with_other_totals", 0, found.other_totals),
+        Check.equal("empty_orders", 0, found.empty),
+    ]
 
 
 def _with_cents(lines: DataFrame) -> DataFrame:

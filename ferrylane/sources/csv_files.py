@@ -22,6 +22,7 @@ _DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -77,5 +78,8 @@ def _describe_files(rows: DataFrame, folder: str) -> DataFrame:
     contents = rows.sparkSession.read.load(f"{folder}/data", "binaryFile", recursiveFileLookup=True)
     sums = contents.select(file, "length", F.sha2("content", 256).alias("sha256"))
     return sums.join(counts, "file", "left").select(
-        "file", F.zeroifnull("row_count").alias("row_count"), F.col("length").alias("byte_count"), "sha256"
+        "file",
+        F.zeroifnull("row_count").alias("row_count"),
+        F.col("length").alias("byte_count"),
+        "sha256",
     )

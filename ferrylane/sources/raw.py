@@ -6,6 +6,7 @@ adds a batch of changed rows and tombstones, and moves the watermarks in the sam
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ferrylane.errors import PhaseRefused
 from ferrylane.functions.text import names_where
 from ferrylane.operators.changes import left_out
 from ferrylane.operators.comparison import unmatched
-from ferrylane.operators.versions import latest_versions
+from ferrylane.operators.versions import FEW_REVISIONS, latest_versions
 from ferrylane.sources.inline import struct_of
 from ferrylane.sources.warehouse import Draft, Warehouse
 
@@ -88,6 +89,7 @@ class RawLayer:
 
     warehouse: Warehouse
     tables: Mapping[str, SourceTable]
+    few_revisions: int = FEW_REVISIONS
 
     @property
     def last_batch(self) -> int:
@@ -100,7 +102,7 @@ class RawLayer:
 
     def stored_names(self) -> list[str]:
         """The names that the raw tables have in the warehouse."""
-        return [f"raw_{name}" for name in self.tables]
+        return [f"{kind}_{name}" for kind in ("raw", "live") for name in self.tables]
 
     def land_full(self, source: Snapshot, run_id: int) -> bool:
         """Land batch 1. The same run may repeat that; any other skips it and gets False."""
@@ -121,7 +123,9 @@ class RawLayer:
             for name, rows in source.items()
         }
         with self.warehouse.transaction() as draft:
-            return self._land(draft, batch, self.last_batch + 1)
+            landed = self._land(draft, batch, self.last_batch + 1)
+        map_concurrently(draft.spark, lambda name, _: self._store_live(name), landed)
+        return landed
 
     def drop(self, draft: Draft) -> None:
         """Take the raw tables out of the warehouse, so that the next extract is a full one."""
@@ -152,31 +156,41 @@ class RawLayer:
 
     def live(self, name: str, up_to: int | None = None) -> DataFrame:
         """The source table as the raw layer knows it now, or knew it after an earlier batch."""
+        stored = self.warehouse.parts(f"live_{name}")
+        if stored and stored[0].label == (up_to or self.last_batch):
+            return self.warehouse.read(f"live_{name}")
         return self.latest(name, up_to=up_to).where(~F.col(DELETED)).drop(BATCH, DELETED)
 
     def deleted(self, name: str) -> DataFrame:
         """The keys that the source has lost. The full extract has none and is not read."""
         return self.latest(name, FIRST_BATCH).where(DELETED).select(*self.tables[name].keys)
 
-    def _land(self, draft: Draft, batch: Snapshot, batch_id: int) -> dict[str, Landed]:
-        def land_table(name: str, rows: DataFrame) -> Landed:
-            table = self.tables[name]
-            text = rows.selectExpr(
-                *(f"CAST({column} AS string) AS {column}" for column in struct_of(table.schema).names),
-                f"CAST({batch_id} AS bigint) AS {BATCH}",
-                f"current_timestamp() AS {LOADED_AT}",
-                DELETED,
-            )
-            # The watermark comes from the rows that were written, not from a second read.
-            changed_at = F.expr(f"CAST({table.changed_at or 'NULL'} AS timestamp_ntz)")
-            newest = F.max(F.when(~F.col(DELETED), changed_at)).cast("string")
-            written = draft.append(
-                f"raw_{name}", text, label=batch_id, newest=newest, deleted=F.count_if(DELETED)
-            )
-            old = self.watermark(name) if batch_id > FIRST_BATCH else None
-            new, deleted = written.metrics["newest"] or old, written.metrics["deleted"]
-            draft.put(f"watermark/{name}", new)
-            return Landed(written.rows - deleted, deleted, old, new)
+    def _store_live(self, name: str) -> None:
+        """Keep the live rows as a table once working them out takes a shuffle of the history."""
+        if sum(part.rows for part in self.warehouse.parts(f"raw_{name}")[1:]) > self.few_revisions:
+            with self.warehouse.transaction() as draft:
+                draft.drop(f"live_{name}")
+                draft.append(f"live_{name}", self.live(name), label=self.last_batch)
 
+    def _land(self, draft: Draft, batch: Snapshot, batch_id: int) -> dict[str, Landed]:
         draft.put("raw/last_batch", batch_id)
-        return map_concurrently(draft.spark, land_table, batch)
+        return map_concurrently(draft.spark, partial(self._land_table, draft, batch_id), batch)
+
+    def _land_table(self, draft: Draft, batch_id: int, name: str, rows: DataFrame) -> Landed:
+        table = self.tables[name]
+        text = rows.selectExpr(
+            *(f"string({column}) AS {column}" for column in struct_of(table.schema).names),
+            f"bigint({batch_id}) AS {BATCH}",
+            f"current_timestamp() AS {LOADED_AT}",
+            DELETED,
+        )
+        # The watermark comes from the rows that were written, not from a second read.
+        changed_at = F.expr(f"CAST({table.changed_at or 'NULL'} AS timestamp_ntz)")
+        newest = F.max(F.when(~F.col(DELETED), changed_at)).cast("string")
+        written = draft.append(
+            f"raw_{name}", text, label=batch_id, newest=newest, deleted=F.count_if(DELETED)
+        )
+        old = self.watermark(name) if batch_id > FIRST_BATCH else None
+        new, deleted = written.metrics["newest"] or old, written.metrics["deleted"]
+        draft.put(f"watermark/{name}", new)
+        return Landed(written.rows - deleted, deleted, old, new)

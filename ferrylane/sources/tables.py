@@ -37,8 +37,8 @@ SCHEMAS = {
     "shop_events": (
         "event_id bigint, created_at timestamp_ntz, kind string, account_id bigint,"
         " order_id bigint,"
-        " order_row struct<created_at: timestamp_ntz, status: string, quantity: int, price: double>,"
-        " name_row struct<full_name: string, first_name: string, last_name: string>,"
+        " order_row struct<created_at timestamp_ntz, status string, quantity int, price double>,"
+        " name_row struct<full_name string, first_name string, last_name string>,"
         " payload string, client_time string"
     ),
 }

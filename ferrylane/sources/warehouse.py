@@ -7,6 +7,7 @@ as it was. One process writes to a warehouse at a time.
 """
 
 import json
+import math
 import threading
 import uuid
 from collections import ChainMap
@@ -32,6 +33,7 @@ from ferrylane.sources.parquet import Written, read_folders, write_folder
 PART = "_part"
 LABEL = "_label"
 MAX_PARTS = 12
+SMALL_PART_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,11 @@ class Part:
     label: int | None = None
     revisions: int = 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the folder may be merged with others; a labelled one must stay addressable."""
+        return self.label is None and self.rows is not None and self.rows < SMALL_PART_ROWS
+
 
 @dataclass(frozen=True)
 class Table:
@@ -183,11 +190,24 @@ class Warehouse(Tables):
         """Store one control value."""
         self._commit({}, {key: value})
 
-    def compact(self) -> None:
-        """Rewrite the tables whose patches have piled up, which makes reading them cheap again."""
-        crowded = [name for name in self.names() if len(self.parts(name)) > MAX_PARTS]
+    def compact(self, max_revisions: float = math.inf) -> None:
+        """Rewrite what has become costly to read.
+
+        That is a patched table with too many parts or more than ``max_revisions`` revised rows,
+        and the many small parts that a stream appends to a table.
+        """
         with self.transaction() as draft:
-            draft.replace_all({name: self.read(name) for name in crowded if self._tables[name].keys})
+            for name in self.names():
+                table = self._tables[name]
+                small = [part for part in table.parts if part.is_small]
+                revisions = sum(part.revisions for part in table.parts)
+                if table.keys and (len(table.parts) > MAX_PARTS or revisions > max_revisions):
+                    draft.replace(name, self.read(name))
+                elif not table.keys and len(small) > MAX_PARTS:
+                    others = tuple(part for part in table.parts if not part.is_small)
+                    draft.changed_tables[name] = replace(table, parts=others)
+                    rows = self.read_parts(name, small).hint("rebalance")
+                    draft.append(name, rows, partition_by=table.partition_by)
 
     def purge(self, *names: str) -> int:
         """Remove the folders of these tables that this object wrote and that are out of use.

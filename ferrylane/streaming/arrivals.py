@@ -22,7 +22,7 @@ LOOKUP = "growing_category"
 def stream_translate_codes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Append arriving order lines to ``lines_translated`` or, lacking a code, ``lines_unmapped``."""
+    """Append arriving order lines to ``lines_translated``, or divert them to ``lines_unmapped``."""
     warehouse = workspace(spark, data_dir, warehouse)
     statuses = codes_of(read_table(spark, data_dir, "code_map"), "order_status")
     stream = stream_table(spark, data_dir, "legacy_order_lines")
