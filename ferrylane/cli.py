@@ -31,6 +31,7 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the migration's tables and ledger"},
     "--max-reject-percent": {"type": float, "default": MAX_REJECT_PERCENT},
     "--restage-affected-only": {"action": "store_true", "help": "patch staging after a delta"},
+    "--delta-by-content": {"action": "store_true", "help": "compare rows, not times of change"},
     "--to": {"required": True, "help": "a new folder to write into"},
 }
 _RUN_OPTIONS = [option for option in _OPTIONS if option != "--to"]
@@ -162,7 +163,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _migration(spark: SparkSession, args: Arguments) -> Migration:
-    settings = Settings(args.max_reject_percent, restage_affected_only=args.restage_affected_only)
+    settings = Settings(
+        max_reject_percent=args.max_reject_percent,
+        restage_affected_only=args.restage_affected_only,
+        delta_by_content=args.delta_by_content,
+    )
     return Migration(Warehouse(spark, args.warehouse), settings)
 
 

@@ -15,7 +15,7 @@ from ferrylane.migration.staging import STAGED_KEYS, stored_name
 from ferrylane.migration.target import Target
 from ferrylane.migration.validation import stored_findings
 from ferrylane.operators.checks import check_ledger
-from ferrylane.operators.frames import as_text, side_by_side, union_all
+from ferrylane.operators.frames import as_text, in_few_files, side_by_side, union_all
 from ferrylane.operators.profiling import top_per_group
 from ferrylane.operators.resumable import CHECKPOINT_SCHEMA, Checkpoint
 from ferrylane.operators.rules import REJECT, rule_list
@@ -79,7 +79,7 @@ def archive(warehouse: Warehouse, folder: str) -> None:
     files = Folder(warehouse.spark, folder)
 
     def write_table(name: str, rows: DataFrame) -> None:
-        write_csv(rows.hint("rebalance"), f"{folder}/{name}")
+        write_csv(in_few_files(rows), f"{folder}/{name}")
         files.create_text(f"{name}.schema.txt", rows.schema.toDDL())
 
     concurrently(

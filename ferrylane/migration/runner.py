@@ -46,6 +46,8 @@ class Settings:
     orders_per_commit: int = ORDERS_PER_COMMIT
     # After a delta, patch staging for the affected keys instead of rebuilding it.
     restage_affected_only: bool = False
+    # Let a delta compare whole rows instead of trusting their time of change.
+    delta_by_content: bool = False
 
 
 class Migration:
@@ -64,13 +66,13 @@ class Migration:
 
     def full(self, source: Snapshot, code_map: DataFrame) -> None:
         """Migrate the whole old shop. If an earlier run extracted it, that copy is used."""
-        self.ledger.open("full")
-        self._continue(source, code_map)
+        self.begin("full", source, code_map)
+        self.finish()
 
     def delta(self, source: Snapshot, code_map: DataFrame | None = None) -> None:
         """Bring over what changed in the old shop since the last extract."""
-        self.ledger.open("delta")
-        self._continue(source, code_map)
+        self.begin("delta", source, code_map)
+        self.finish()
 
     def cutover(self, source: Snapshot, code_map: DataFrame | None = None) -> list[Check]:
         """Run the last delta from the frozen shop, try the target, and decide.
@@ -78,27 +80,26 @@ class Migration:
         Returns every criterion, also after a failed gate. The last, ``go``, counts the others
         that failed, and passes only if all phases are done and all stored checks passed too.
         """
-        run_id = self.ledger.open("cutover").run_id
+        self.begin("cutover", source, code_map)
         with suppress(GateFailed):
-            self._continue(source, code_map)
+            self.finish()
         with self.ledger.phase("decide"):
-            late, rates, smoke = concurrently(
-                self.warehouse.spark,
-                lambda: late_rows(self.raw, source),
-                lambda: reject_rates(self.current_shop(), self.findings()),
-                lambda: smoke_tests(self.warehouse),
-            )
-            limit = self.settings.max_reject_percent
-            rejected = [
-                Check(f"rejected_{r.entity}", f"at most {limit}%", r.rejected, r.check(limit).ok)
-                for r in rates
-            ]
-            criteria = [late, *rejected, *smoke]
+            criteria = self._cutover_criteria(source)
             failures = sum(not check.ok for check in criteria)
-            go = Check("go", 0, failures, ok=not failures and self._all_phases_passed())
-            record(self.warehouse, "decide", [*criteria, go], run_id)
-        self.ledger.mark(DONE if go.ok else FAILED)
-        return [*criteria, go]
+            criteria.append(Check("go", 0, failures, not failures and self._all_phases_passed()))
+            go = record(self.warehouse, "decide", criteria, self.ledger.current.run_id)
+        self.ledger.mark(DONE if go else FAILED)
+        return criteria
+
+    def begin(self, kind: str, source: Snapshot, code_map: DataFrame | None = None) -> None:
+        """Open a run and do its extract. Nothing after that reads the source."""
+        self.ledger.open(kind)
+        if not self.ledger.done_phases():
+            self.run_phase("extract", source, code_map)
+
+    def finish(self) -> None:
+        """Run the phases of the newest run that are not done."""
+        self._run(PHASES[len(self.ledger.done_phases()) :])
 
     def retry(self, code_map: DataFrame | None = None) -> None:
         """Repeat everything after the extract as a new attempt, perhaps with a repaired map."""
@@ -138,11 +139,6 @@ class Migration:
         """The quarantine of the newest run."""
         return stored_findings(self.warehouse, self.ledger.current.run_id)
 
-    def _continue(self, source: Snapshot, code_map: DataFrame | None) -> None:
-        if not self.ledger.done_phases():
-            self.run_phase("extract", source, code_map)
-        self._run(PHASES[len(self.ledger.done_phases()) :])
-
     def _run(self, phases: Sequence[str]) -> None:
         for position, phase in enumerate(phases):
             try:
@@ -161,7 +157,7 @@ class Migration:
             if run.kind == "full":
                 self.raw.land_full(source, run.run_id)
             else:
-                self.raw.land_delta(source)
+                self.raw.land_delta(source, self.settings.delta_by_content)
 
         concurrently(self.warehouse.spark, land, lambda: self._store_code_map(code_map))
 
@@ -221,6 +217,20 @@ class Migration:
     def _gate(self, phase: str, checks: Sequence[Check]) -> None:
         gate(self.warehouse, phase, checks, self.ledger.current.run_id)
 
+    def _cutover_criteria(self, source: Snapshot) -> list[Check]:
+        late, rates, smoke = concurrently(
+            self.warehouse.spark,
+            lambda: late_rows(self.raw, source),
+            lambda: reject_rates(self.current_shop(), self.findings()),
+            lambda: smoke_tests(self.warehouse),
+        )
+        limit = self.settings.max_reject_percent
+        rejected = (
+            Check(f"rejected_{r.entity}", f"at most {limit}%", r.rejected, r.check(limit).ok)
+            for r in rates
+        )
+        return [late, *rejected, *smoke]
+
     def _all_phases_passed(self) -> bool:
         run_id = self.ledger.current.run_id
         checks = stored_checks(self.warehouse)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ferrylane.operators.frames import labelled
 from ferrylane.operators.joins import join_one, semi_join
 from ferrylane.sources.inline import struct_of
-from ferrylane.sources.parquet import read_folders
 from ferrylane.sources.warehouse import Tables
 
 # Parents come before their children.
@@ -66,11 +65,11 @@ class Target:
 
     def table(self, name: str) -> DataFrame:
         """All rows of a target table."""
-        return self._read(name, SCHEMAS[name])
+        return self.tables.read_or_empty(name, struct_of(SCHEMAS[name]))
 
     def id_map(self, entity: str) -> DataFrame:
         """An entity's entries of the id map."""
-        return self._read(id_map_name(entity), ID_MAP_SCHEMA)
+        return self.tables.read_or_empty(id_map_name(entity), struct_of(ID_MAP_SCHEMA))
 
     def whole_id_map(self) -> DataFrame:
         """The id map of all entities."""
@@ -97,7 +96,8 @@ class Target:
 
     def highest_id(self, name: str) -> int:
         """An id that no row of the table has exceeded, not even a deleted one."""
-        stored = self.table(name).agg(F.max("id")).first()[0] if name in self.tables else None
+        parts = self.tables.parts(name)
+        stored = self.tables.read_parts(name, parts).agg(F.max("id")).first()[0] if parts else None
         return max(stored or 0, self.tables.get(f"highest_id/{name}", 0))
 
     def under_old_keys(self, name: str) -> DataFrame:
@@ -127,8 +127,3 @@ class Target:
             "email",
             "category_name",
         )
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        if name in self.tables:
-            return self.tables.read(name)
-        return read_folders(self.tables.spark, struct_of(schema).json(), ())

@@ -24,10 +24,10 @@ from ferrylane.migration.model import (
 )
 from ferrylane.operators.checks import Check
 from ferrylane.operators.constraints import conflicting_headers
-from ferrylane.operators.frames import labelled, union_all
+from ferrylane.operators.frames import in_few_files, labelled, union_all
 from ferrylane.operators.joins import anti_join, join_one, semi_join, with_match
 from ferrylane.operators.lookups import translate
-from ferrylane.operators.rules import REJECT, WARN, Rule, any_broken, findings, rule_list
+from ferrylane.operators.rules import REJECT, WARN, Rule, findings, is_rejected, rule_list
 from ferrylane.sources.raw import Snapshot
 from ferrylane.sources.warehouse import Tables, Warehouse
 
@@ -55,6 +55,12 @@ def find_problems(shop: Snapshot, code_map: DataFrame | None) -> Findings:
     return found
 
 
+def acceptable_customers(customers: DataFrame, code_map: DataFrame) -> DataFrame:
+    """The customers that no rule rejects, without the detour through a quarantine."""
+    rows, rules = _customer_rules(customers, code_map)
+    return rows.where(~is_rejected(rules)).select(*customers.columns)
+
+
 def _customer_rules(customers: DataFrame, code_map: DataFrame) -> RowsAndRules:
     """A customer needs an e-mail, a sign-up date and a country; phone and address may be bad."""
     rows = translate(customers, folded("country"), codes_of(code_map, "country"), "country_code")
@@ -98,8 +104,7 @@ def _inherited_rules(
     lines: DataFrame, parent: Entity, parent_rows: DataFrame, parent_rules: Sequence[Rule]
 ) -> RowsAndRules:
     """A line's customer, or its product, must exist and must not be rejected."""
-    is_rejected = any_broken([rule for rule in parent_rules if rule.severity == REJECT])
-    verdicts = parent_rows.select(parent.key, is_rejected.alias("rejected"))
+    verdicts = parent_rows.select(parent.key, is_rejected(parent_rules).alias("rejected"))
     return join_one(lines, verdicts, parent.key), [
         Rule(f"orphan_{parent.name}", parent.key, F.isnull("rejected"), f"no such {parent.name}"),
         Rule(f"{parent.name}_rejected", parent.key, F.col("rejected"), f"rejected {parent.name}"),
@@ -128,7 +133,8 @@ def quarantine(
     with warehouse.transaction() as draft:
 
         def store(entity: Entity, rows: DataFrame) -> DataFrame:
-            return draft.append(_table(entity), rows.withColumns(stamp), label=run_id).frame
+            stamped = in_few_files(rows).withColumns(stamp)
+            return draft.append(_table(entity), stamped, label=run_id).frame
 
         return map_concurrently(draft.spark, store, find_problems(shop, code_map))
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.concurrency import concurrently
-from ferrylane.operators.checks import Check, expect_same, gate
+from ferrylane.operators.checks import Check, gate
 from ferrylane.operators.comparison import fingerprint
 from ferrylane.operators.frames import labelled
 from ferrylane.operators.joins import anti_join, semi_join
-from ferrylane.sources.warehouse import Tables, Warehouse
+from ferrylane.sources.warehouse import Draft, Tables, Warehouse
 
 
 @dataclass(frozen=True)
@@ -44,33 +44,37 @@ def both_tiers(tables: Tables, table: str) -> DataFrame:
 def archive_old_rows(warehouse: Warehouse, policy: Retention) -> int:
     """Move what is older than the cutoff and return the number of parents moved.
 
-    The archive is written first. It and the slimmed hot tables appear in one commit, after the
-    proof that both tiers together hold exactly the rows that they held before.
+    The grown archive and the slimmed hot tables appear in one commit, after the proof that both
+    tiers, read back, hold exactly the rows that they held before.
     """
-    parents, children = warehouse.read(policy.parent), warehouse.read(policy.child)
     is_old = (F.col(policy.time) < _cutoff(warehouse, policy)).eqNullSafe(True)
+    moving = warehouse.read(policy.parent).where(is_old).count()
+    with warehouse.transaction() as draft:
+        if moving:
+            before, _ = concurrently(
+                warehouse.spark,
+                lambda: _conserved_totals(warehouse, policy),
+                lambda: _move(draft, policy, is_old),
+            )
+            after = _conserved_totals(draft, policy)
+            checks = [Check.equal(name, before[name], after[name]) for name in before]
+            gate(warehouse, archive_name(policy.parent), checks)
+        draft.put(f"cutoff/{policy.parent}", None)
+    return moving
+
+
+def _move(draft: Draft, policy: Retention, is_old: Column) -> None:
+    parents, children = draft.read(policy.parent), draft.read(policy.child)
     old_keys = parents.where(is_old).select(F.col(policy.key).alias(policy.child_key))
     old = {
-        policy.parent: parents.where(is_old),
-        policy.child: semi_join(children, old_keys, policy.child_key),
+        archive_name(policy.parent): parents.where(is_old),
+        archive_name(policy.child): semi_join(children, old_keys, policy.child_key),
     }
     young = {
         policy.parent: parents.where(~is_old),
         policy.child: anti_join(children, old_keys, policy.child_key),
     }
-    with warehouse.transaction() as draft:
-        archived = draft.append_all({archive_name(table): rows for table, rows in old.items()})
-        moved = archived[archive_name(policy.parent)].rows
-        if moved:
-            draft.replace_all(young)
-            of_parents, of_children = concurrently(
-                warehouse.spark,
-                lambda: _conserved(warehouse, draft, policy.parent, policy.parent_amount),
-                lambda: _conserved(warehouse, draft, policy.child, policy.child_amount),
-            )
-            gate(warehouse, archive_name(policy.parent), of_parents + of_children)
-        draft.put(f"cutoff/{policy.parent}", None)
-    return moved
+    concurrently(draft.spark, lambda: draft.append_all(old), lambda: draft.replace_all(young))
 
 
 def _cutoff(warehouse: Warehouse, policy: Retention) -> Column:
@@ -84,10 +88,16 @@ def _cutoff(warehouse: Warehouse, policy: Retention) -> Column:
     return F.lit(day).cast(parents.schema[policy.time].dataType)
 
 
-def _conserved(before: Tables, after: Tables, table: str, amount: str) -> list[Check]:
-    aggregates = {
-        f"{table}_rows": F.count("*"),
-        f"{table}_total": F.sum(F.col(amount).try_cast("decimal(24,4)")),
-        f"{table}_fingerprint": fingerprint(*before.read(table).columns),
+def _conserved_totals(tables: Tables, policy: Retention) -> dict[str, object]:
+    """Rows, amount total and fingerprint of the parents and of the children, over both tiers."""
+    amounts = {policy.parent: policy.parent_amount, policy.child: policy.child_amount}
+    measures = {
+        table: both_tiers(tables, table).agg(
+            F.count("*").alias(f"{table}_rows"),
+            F.sum(F.col(amount).try_cast("decimal(24,4)")).alias(f"{table}_total"),
+            fingerprint(*tables.read(table).columns).alias(f"{table}_fingerprint"),
+        )
+        for table, amount in amounts.items()
     }
-    return expect_same(both_tiers(before, table), both_tiers(after, table), **aggregates)
+    rows = concurrently(tables.spark, *(totals.first for totals in measures.values()))
+    return {name: value for row in rows for name, value in row.asDict().items()}

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from types import SimpleNamespace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import map_concurrently
+from ferrylane.concurrency import concurrently
 from ferrylane.errors import GateFailed
-from ferrylane.operators.frames import log, named
+from ferrylane.operators.frames import log
 from ferrylane.sources.inline import inline
 from ferrylane.sources.warehouse import Tables, Warehouse
 
@@ -41,22 +40,11 @@ class Check:
         return cls(name, "above 0", actual, actual > 0)
 
 
-def measure(**aggregates: DataFrame) -> SimpleNamespace:
-    """Compute frames of one row side by side; each row is an attribute of the result."""
-    spark = next(iter(aggregates.values())).sparkSession
-    return SimpleNamespace(**map_concurrently(spark, lambda _, row: row.first(), aggregates))
-
-
 def expect_empty(**offenders: DataFrame) -> list[Check]:
     """One check per frame, which passes when the frame has no rows."""
-    counts = measure(**{name: rows.groupBy().count() for name, rows in offenders.items()})
-    return [Check.equal(name, 0, row["count"]) for name, row in vars(counts).items()]
-
-
-def expect_same(before: DataFrame, after: DataFrame, **aggregates: Column) -> list[Check]:
-    """One check per aggregate, which passes when it is equal over both frames."""
-    totals = measure(before=before.agg(*named(aggregates)), after=after.agg(*named(aggregates)))
-    return [Check.equal(name, totals.before[name], totals.after[name]) for name in aggregates]
+    spark = next(iter(offenders.values())).sparkSession
+    counts = concurrently(spark, *(rows.count for rows in offenders.values()))
+    return [Check.equal(name, 0, count) for name, count in zip(offenders, counts, strict=True)]
 
 
 def record(

@@ -33,6 +33,11 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows picked from a large table, which would else make a file per task."""
+    return rows.hint("rebalance")
+
+
 def totals(rows: DataFrame, **aggregates: Column) -> Row:
     """Compute aggregates over all rows."""
     return rows.agg(*named(aggregates)).first()

@@ -34,6 +34,11 @@ def any_broken(rules: Sequence[Rule]) -> Column:
     return reduce(or_, (rule.broken for rule in rules)).eqNullSafe(True)
 
 
+def is_rejected(rules: Sequence[Rule]) -> Column:
+    """Whether the row breaks a rule that is more than a warning; never null."""
+    return any_broken([rule for rule in rules if rule.severity == REJECT])
+
+
 def first_broken(rules: Sequence[Rule]) -> Column:
     """The name of the first rule that the row breaks; null if none."""
     return F.coalesce(*(F.when(rule.broken, rule.name) for rule in rules))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrylane.functions.sql_names import register_sql_functions
 from ferrylane.functions.text import folded
 from ferrylane.migration.assessment import quality_metrics, volumes
 from ferrylane.migration.model import read_shop
 from ferrylane.operators import profiling
-from ferrylane.operators.frames import labelled, log_report, union_all
+from ferrylane.operators.frames import labelled, log_report, summarize, union_all
 from ferrylane.operators.joins import join_one
 from ferrylane.sources.parquet import materialize
 from ferrylane.sources.tables import read_table
@@ -23,6 +24,20 @@ FORMATTED_COLUMNS = {
     "order_lines": ["order_date", "qty"],
 }
 SHAPES_PER_COLUMN = 6
+PARSERS = {
+    "customers": {
+        "email": "valid_email",
+        "phone": "strict_phone",
+        "address": "zip_of",
+        "created": "parse_shop_date",
+    },
+    "products": {"price": "parse_cents"},
+    "order_lines": {
+        "order_date": "parse_shop_date",
+        "qty": "parse_quantity",
+        "unit_price": "parse_cents",
+    },
+}
 
 
 def assess_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +114,19 @@ def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = read_shop(spark, data_dir, "legacy")
     estimates = {name: profiling.distinct_estimates(rows) for name, rows in shop.items()}
     return labelled("table_name", estimates)
+
+
+def profile_readable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per column the values that the migration's parsers can read, calling them from SQL."""
+    register_sql_functions(spark)
+    counts = {}
+    for name, rows in read_shop(spark, data_dir, "legacy").items():
+        columns = {
+            column: {
+                "filled_count": F.count(column),
+                "readable_count": F.expr(f"count({parser}({column}))"),
+            }
+            for column, parser in PARSERS[name].items()
+        }
+        counts[name] = summarize(rows, "column_name", columns)
+    return labelled("table_name", counts)

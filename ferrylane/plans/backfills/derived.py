@@ -9,12 +9,13 @@ from ferrylane.functions.text import word_count
 from ferrylane.operators.changes import UPDATE, tagged, with_action
 from ferrylane.operators.checks import Check, gate, record
 from ferrylane.operators.constraints import repeated_keys
-from ferrylane.operators.resumable import backfill
+from ferrylane.operators.resumable import backfill, with_page
 from ferrylane.plans.workspace import workspace
 from ferrylane.sources.tables import read_table
 from ferrylane.sources.warehouse import Warehouse
 
 ORDER_IDS_PER_BATCH = 25_000
+ORDERS_PER_PAGE = 5_000
 DOCUMENT_IDS_PER_BATCH = 20_000
 
 
@@ -29,6 +30,17 @@ def backfill_order_numbers(
     return warehouse.read("numbered_orders").select("order_id", "order_number", "batch_no")
 
 
+def order_page_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the orders into pages of equal size by id, for a batch job that walks sparse keys."""
+    ids = read_table(spark, data_dir, "shop_orders").select("order_id")
+    pages = with_page(ids, "order_id", ORDERS_PER_PAGE, "page_no").groupBy("page_no")
+    return pages.agg(
+        F.min("order_id").alias("first_id"),
+        F.max("order_id").alias("last_id"),
+        F.count("*").alias("order_count"),
+    )
+
+
 def resumable_word_count(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -1,29 +1,28 @@
-"""Look for duplicate customers beyond equal e-mails, and mask customers for rehearsals."""
-
-import secrets
+"""Work on the old customers beside the migration: wider matching, flags and a masked copy."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrylane.concurrency import concurrently
 from ferrylane.functions.contacts import address_parts, is_address, strict_phone, valid_email
-from ferrylane.functions.text import folded, single_spaced
+from ferrylane.functions.text import folded, parse_flag, single_spaced
 from ferrylane.migration.masking import mask_customers
 from ferrylane.migration.model import CUSTOMER
 from ferrylane.migration.staging import clean_customers, customer_aliases
-from ferrylane.migration.validation import accepted, find_problems
+from ferrylane.migration.validation import acceptable_customers, find_problems
 from ferrylane.operators.checks import Check, gate
-from ferrylane.operators.comparison import fingerprint, fingerprint_of
+from ferrylane.operators.comparison import fingerprint_of, fingerprints
 from ferrylane.operators.components import linked_groups
 from ferrylane.operators.similarity import near_pairs
 from ferrylane.plans.workspace import workspace
-from ferrylane.sources.parquet import materialize
 from ferrylane.sources.tables import read_table
-from ferrylane.sources.warehouse import Warehouse
+from ferrylane.sources.warehouse import Draft, Warehouse
 
 MAX_EDITS = 2
 
-_PROCESS_SECRET = secrets.token_hex()
+# The spellings, in lower case, in which databases and files store a flag.
+TRUE_FLAGS = ("a", "1", "y", "yes", "t", "true")
+FALSE_FLAGS = ("i", "0", "n", "no", "f", "false")
 
 
 def fuzzy_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +49,14 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_groups(read_table(spark, data_dir, "legacy_customers"), "cust_no", links)
 
 
+def flags_to_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each customer's ``active`` flag as a boolean; an unknown spelling gives no default."""
+    customers = read_table(spark, data_dir, "legacy_customers")
+    flag = parse_flag("active", TRUE_FLAGS, FALSE_FLAGS)
+    unreadable = F.isnotnull("active") & flag.isNull()
+    return customers.select("cust_no", flag.alias("is_active"), unreadable.alias("unreadable"))
+
+
 def masked_rehearsal_copy(
     spark: SparkSession,
     data_dir: str,
@@ -58,29 +65,30 @@ def masked_rehearsal_copy(
 ) -> DataFrame:
     """Publish masked customers, once they prove to have the same findings and merges.
 
-    The same secret gives the same copy. Without one, a random secret is used that lasts as long
-    as this process and is stored nowhere.
+    The same secret gives the same copy. Without one, the fingerprint of the whole unmasked table
+    serves, which takes all the real data to work out and is stored nowhere. Pass a secret to keep
+    the masks stable while the data changes.
     """
     warehouse = workspace(spark, data_dir, warehouse)
     customers = read_table(spark, data_dir, "legacy_customers")
     code_map = read_table(spark, data_dir, "code_map")
-    masked = mask_customers(customers, secret or _PROCESS_SECRET)
+
+    def rehearse(draft: Draft) -> dict[str, tuple]:
+        masked = mask_customers(customers, secret or fingerprint_of(customers).first().fingerprint)
+        return _behaviour(draft.replace("masked_customers", masked).frame, code_map)
+
     with warehouse.transaction() as draft:
         real, rehearsed = concurrently(
-            spark,
-            lambda: _behaviour(customers, code_map),
-            lambda: _behaviour(draft.replace("masked_customers", masked).frame, code_map),
+            spark, lambda: _behaviour(customers, code_map), lambda: rehearse(draft)
         )
         checks = [Check.equal(name, real[name], rehearsed[name]) for name in real]
         gate(warehouse, "mask_customers", checks)
     return warehouse.read("masked_customers").drop("updated_at")
 
 
-def _behaviour(customers: DataFrame, code_map: DataFrame) -> dict[str, str]:
+def _behaviour(customers: DataFrame, code_map: DataFrame) -> dict[str, tuple]:
     """Fingerprints of what the migration makes of these customers."""
-    shop = {CUSTOMER.table: customers}
-    found = find_problems(shop, code_map)[CUSTOMER].select("source_key", "rule", "severity")
-    found = materialize(found, fingerprint=fingerprint("source_key", "rule"))
-    good = accepted(shop, {CUSTOMER: found.frame}, CUSTOMER)
-    merges = fingerprint_of(customer_aliases(good, clean_customers(good, code_map))).first()
-    return {"findings": found.metrics["fingerprint"], "merges": merges.fingerprint}
+    found = find_problems({CUSTOMER.table: customers}, code_map)[CUSTOMER]
+    good = acceptable_customers(customers, code_map)
+    merges = customer_aliases(good, clean_customers(good, code_map))
+    return fingerprints({"findings": found.select("source_key", "rule"), "merges": merges})

@@ -37,9 +37,29 @@ def partition_events(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each event once in monthly partitions, and describe those that have rows."""
-    table = MonthlyTable(workspace(spark, data_dir, warehouse), "events_by_month", "created_at")
-    events = read_table(spark, data_dir, "shop_events").dropDuplicates(["event_id", "created_at"])
-    table.create(events, FIRST_EVENT_MONTH, END_OF_EVENT_MONTHS)
+    return _partitions(_partitioned_events(workspace(spark, data_dir, warehouse), data_dir))
+
+
+def open_event_month(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Open the next month of the partitioned events; its rows leave the default partition."""
+    table = _partitioned_events(workspace(spark, data_dir, warehouse), data_dir)
+    table.add_month()
+    return _partitions(table)
+
+
+def _partitioned_events(warehouse: Warehouse, data_dir: str) -> MonthlyTable:
+    table = MonthlyTable(warehouse, "events_by_month", "created_at")
+    if table.name not in warehouse:
+        # Copies of an event share its time, and naming that lets time filters reach the scan.
+        events = read_table(warehouse.spark, data_dir, "shop_events")
+        once = events.dropDuplicates(["event_id", "created_at"])
+        table.create(once, FIRST_EVENT_MONTH, END_OF_EVENT_MONTHS)
+    return table
+
+
+def _partitions(table: MonthlyTable) -> DataFrame:
     partitions = table.read().groupBy(PARTITION)
     return partitions.agg(
         F.count("*").alias("row_count"),

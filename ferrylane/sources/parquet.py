@@ -33,8 +33,7 @@ def read_folders(spark: SparkSession, schema_json: str, paths: Sequence[str]) ->
     """The rows of Parquet folders. Without any, the optimizer knows the frame to be empty."""
     schema = StructType.fromJson(json.loads(schema_json))
     if not paths:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(0).select(*nulls).where(F.lit(False))
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
     return spark.read.schema(schema).parquet(*paths)
 
 

@@ -16,6 +16,7 @@ from ferrylane.errors import PhaseRefused
 from ferrylane.functions.text import names_where
 from ferrylane.operators.changes import left_out
 from ferrylane.operators.comparison import unmatched
+from ferrylane.operators.frames import in_few_files
 from ferrylane.operators.versions import FEW_REVISIONS, latest_versions
 from ferrylane.sources.inline import struct_of
 from ferrylane.sources.warehouse import Draft, Warehouse
@@ -49,9 +50,9 @@ class SourceTable:
     def delta(self, known: DataFrame, source: DataFrame, watermark: str | None) -> DataFrame:
         """The source's changed rows, and the last known version of each row that it lost.
 
-        Changes are found by time where the table has one, and by content otherwise.
+        Changes are found by time if there is a watermark, and by content otherwise.
         """
-        if self.changed_at:
+        if watermark:
             changed = source.where(self.newer_than(watermark))
         else:
             changed = unmatched(source, known, self.keys)
@@ -114,14 +115,18 @@ class RawLayer:
             draft.put("raw/full_run", run_id)
         return True
 
-    def land_delta(self, source: Snapshot) -> dict[str, Landed]:
-        """Land what changed in the source since the last batch, as a new batch."""
+    def land_delta(self, source: Snapshot, by_content: bool = False) -> dict[str, Landed]:
+        """Land what changed in the source since the last batch, as a new batch.
+
+        ``by_content`` compares every row instead of trusting its time of change. That costs a
+        join of all columns, and also finds edits by hand and rows that were committed late.
+        """
         if not self.last_batch:
             raise PhaseRefused("a delta needs a full extract before it")
-        batch = {
-            name: self.tables[name].delta(self.live(name), rows, self.watermark(name))
-            for name, rows in source.items()
-        }
+        batch = {}
+        for name, rows in source.items():
+            watermark = None if by_content else self.watermark(name)
+            batch[name] = in_few_files(self.tables[name].delta(self.live(name), rows, watermark))
         with self.warehouse.transaction() as draft:
             landed = self._land(draft, batch, self.last_batch + 1)
         map_concurrently(draft.spark, lambda name, _: self._store_live(name), landed)
@@ -185,12 +190,12 @@ class RawLayer:
             DELETED,
         )
         # The watermark comes from the rows that were written, not from a second read.
-        changed_at = F.expr(f"CAST({table.changed_at or 'NULL'} AS timestamp_ntz)")
-        newest = F.max(F.when(~F.col(DELETED), changed_at)).cast("string")
+        old = self.watermark(name) if batch_id > FIRST_BATCH else None
+        landed = F.max(F.expr(f"CAST({table.changed_at or 'NULL'} AS timestamp_ntz)"))
+        newest = F.greatest(landed, F.lit(old).cast("timestamp_ntz")).cast("string")
         written = draft.append(
             f"raw_{name}", text, label=batch_id, newest=newest, deleted=F.count_if(DELETED)
         )
-        old = self.watermark(name) if batch_id > FIRST_BATCH else None
-        new, deleted = written.metrics["newest"] or old, written.metrics["deleted"]
+        new, deleted = written.metrics["newest"], written.metrics["deleted"]
         draft.put(f"watermark/{name}", new)
         return Landed(written.rows - deleted, deleted, old, new)

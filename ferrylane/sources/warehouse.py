@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from ferrylane.concurrency import map_concurrently
 from ferrylane.errors import ConcurrentCommit
 from ferrylane.operators.changes import ACTION, ACTIONS, DELETE, INSERT
-from ferrylane.operators.frames import union_all
+from ferrylane.operators.frames import in_few_files, union_all
 from ferrylane.operators.versions import latest_versions
 from ferrylane.session import scratch_path
 from ferrylane.sources.files import Folder
@@ -109,6 +109,10 @@ class Tables:
         current = latest_versions(history, revisions, table.keys, PART)
         return current.where(~F.col(ACTION).eqNullSafe(DELETE)).drop(PART, LABEL, ACTION)
 
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """Like `read`, for a table that may not exist yet."""
+        return self.read(name) if name in self else self._read_folders(schema.json(), ())
+
     def read_parts(self, name: str, parts: Sequence[Part]) -> DataFrame:
         """The rows stored in some folders of a table."""
         return self._scan(self._tables[name], parts, self._schema(name))
@@ -206,7 +210,7 @@ class Warehouse(Tables):
                 elif not table.keys and len(small) > MAX_PARTS:
                     others = tuple(part for part in table.parts if not part.is_small)
                     draft.changed_tables[name] = replace(table, parts=others)
-                    rows = self.read_parts(name, small).hint("rebalance")
+                    rows = in_few_files(self.read_parts(name, small))
                     draft.append(name, rows, partition_by=table.partition_by)
 
     def purge(self, *names: str) -> int:
