@@ -41,7 +41,7 @@ def upserts(current: DataFrame, desired: DataFrame, keys: Sequence[str]) -> Data
 
     Columns that only the table has, such as its ids, keep their value and are null in new rows.
     """
-    return _merge(current, desired, keys, ~_equals_stored(desired))
+    return _merge(current, desired, keys, desired.columns, ~_equals_stored(desired))
 
 
 def newer_writes(
@@ -54,22 +54,28 @@ def newer_writes(
     latest = latest_per_key(writes, keys, version)
     touched = current.join(latest.select(*keys), list(keys), "left_semi")
     is_newer = F.struct(*version) > F.struct(*(f"_stored.{column}" for column in version))
-    return _merge(touched, latest, keys, is_newer)
+    return _merge(touched, latest, keys, version, is_newer)
 
 
 def _merge(
-    current: DataFrame, desired: DataFrame, keys: Sequence[str], overwrites: Column
+    current: DataFrame,
+    desired: DataFrame,
+    keys: Sequence[str],
+    compared: Sequence[str],
+    overwrites: Column,
 ) -> DataFrame:
-    given = desired.columns
-    columns = [f"`{name}`" if name in given else f"_stored.`{name}`" for name in current.columns]
+    carried = [name for name in current.columns if name not in desired.columns]
+    joined = _with_stored(desired, current, keys, [*compared, *carried])
+    columns = [f"_stored.`{name}`" if name in carried else f"`{name}`" for name in current.columns]
     action = f"IF(_stored IS NULL, '{INSERT}', '{UPDATE}') AS {ACTION}"
-    changed = _with_stored(desired, current, keys).where(F.isnull("_stored") | overwrites)
-    return changed.selectExpr(*columns, action)
+    return joined.where(F.isnull("_stored") | overwrites).selectExpr(*columns, action)
 
 
-def _with_stored(rows: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    stored = current.select(*keys, F.expr("struct(*) AS _stored"))
-    return rows.join(stored, list(keys), "left")
+def _with_stored(
+    rows: DataFrame, current: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    stored = F.expr(f"struct({', '.join(f'`{name}`' for name in columns)}) AS _stored")
+    return rows.join(current.select(*keys, stored), list(keys), "left")
 
 
 def _equals_stored(rows: DataFrame) -> Column:
@@ -107,5 +113,5 @@ def with_action(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
 def compared_with(rows: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``action``: whether each row is an insert, an update or the same as it was earlier."""
     action = F.when(F.isnull("_stored"), INSERT).when(_equals_stored(rows), SAME).otherwise(UPDATE)
-    compared = _with_stored(rows, earlier.select(*rows.columns), keys)
-    return compared.select(*rows.columns, action.alias("action"))
+    compared = _with_stored(rows, earlier, keys, rows.columns)
+    return compared.withColumn("action", action).drop("_stored")

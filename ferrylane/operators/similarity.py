@@ -35,12 +35,15 @@ def near_pairs(
     content = [*block, *fields]
     stored = materialize(records).frame
     texts = stored.groupBy(*content).agg(
-        F.min(key).alias("id"), F.collect_set(_salt(key)).alias("salts")
+        F.min(key).alias("id"),
+        F.collect_set(_salt(key)).alias("salts"),
+        (F.count("*") > 1).alias("repeated"),
     )
     texts = materialize(texts).frame
 
     block_hash, text = F.xxhash64(*block).alias("block"), F.concat_ws(" ", *fields).alias("rest")
     pairs = candidate_pairs(texts.select("id", block_hash, text), max_edits, max_bucket_pairs)
+    pairs = materialize(pairs.union(texts.where("repeated").select("id", "id"))).frame
     for side in ("left", "right"):
         details = texts.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
         pairs = join_one(pairs, details, f"{side}_id", "inner")
@@ -50,7 +53,7 @@ def near_pairs(
     }
     # A distance beyond the limit is reported as -1.
     in_reach = (F.least(F.lit(0), *distances) == 0) & (sum(map(F.col, distances)) <= max_edits)
-    near = pairs.withColumns(distances).where(in_reach)
+    near = materialize(pairs.withColumns(distances).where(in_reach)).frame
     return _pairs_of_copies(near, stored, key, content, list(distances))
 
 
@@ -83,7 +86,7 @@ def _pairs_of_copies(
 def candidate_pairs(
     texts: DataFrame, max_edits: int, max_bucket_pairs: int = MAX_BUCKET_PAIRS
 ) -> DataFrame:
-    """Distinct id pairs that include all near ones, and each id with itself.
+    """Distinct id pairs, the lower id first, that include all near ones.
 
     ``texts`` has an ``id``, a ``block`` and the text as ``rest``. Every text enters once as an
     anchor, and as a probe for anchors that are shorter by a ``surplus`` of up to ``max_edits``.
@@ -109,7 +112,7 @@ def candidate_pairs(
         entries = materialize(semi_join(entries, crowded.frame, "bucket")).frame
 
     ids = F.least("id", "anchor").alias("left_id"), F.greatest("id", "anchor").alias("right_id")
-    return union_all(found).select(*ids).distinct()
+    return union_all(found).where("id <> anchor").select(*ids).distinct()
 
 
 def _split_buckets(entries: DataFrame, max_edits: int) -> DataFrame:

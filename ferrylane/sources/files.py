@@ -1,6 +1,7 @@
-"""Small text files on any file system that Spark can reach."""
+"""Folders and small text files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ class Folder:
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_subfolders: set[str] = set()
 
     def portable_uri(self) -> str:
         """The folder's full address, in the form that libraries other than Hadoop understand."""
@@ -22,6 +24,11 @@ class Folder:
         """How many entries match a pattern."""
         return len(self._files.globStatus(self._entry(glob)) or ())
 
+    def last_name(self, glob: str) -> str | None:
+        """The greatest name among the entries that match a pattern."""
+        in_order = self._files.globStatus(self._entry(glob))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._entry(name))
@@ -44,9 +51,17 @@ class Folder:
         if not self._files.rename(unfinished, final):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def remove(self, name: str) -> None:
-        """Remove an entry that the caller created itself."""
-        self._files.delete(self._entry(name), True)
+    def new_subfolder(self, parent: str) -> str:
+        """The path of an unused folder below ``parent``, for the caller to fill."""
+        path = f"{self.path}/{parent}/{uuid.uuid4().hex}"
+        self._own_subfolders.add(path)
+        return path
+
+    def remove_own(self, is_done_with: Callable[[str], bool]) -> None:
+        """Remove some of the folders that `new_subfolder` made. No other path can be removed."""
+        for path in filter(is_done_with, list(self._own_subfolders)):
+            self._files.delete(self._hadoop_path(path), True)
+            self._own_subfolders.remove(path)
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -9,7 +9,6 @@ as it was. One process writes to a warehouse at a time.
 import json
 import math
 import threading
-import uuid
 from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, MutableMapping, Sequence
 from contextlib import contextmanager
@@ -159,10 +158,10 @@ class Warehouse(Tables):
         self.root = root.rstrip("/")
         self._folder = Folder(spark, self.root)
         self._lock = threading.Lock()
-        self._own: set[str] = set()
-        self._version = self._folder.count("commits/*.json")
-        if self._version:
-            commit = json.loads(self._folder.read_text(_commit_file(self._version)))
+        newest = self._folder.last_name("commits/*.json")
+        self._version = int(newest.removesuffix(".json")) if newest else 0
+        if newest:
+            commit = json.loads(self._folder.read_text(f"commits/{newest}"))
             self._state.update(commit["state"])
             for name, table in commit["tables"].items():
                 parts = tuple(Part(**part) for part in table["parts"])
@@ -219,23 +218,13 @@ class Warehouse(Tables):
         Folders of earlier processes are left to the owner of the storage. Returns how many of
         those are out of use. Call it only while no draft of these tables is open.
         """
-        left_over = 0
-        for name in names:
-            prefix = f"{self.root}/tables/{name}/"
-            in_use = {part.path for part in self.parts(name) if part.path.startswith(prefix)}
-            self._remove_own({path for path in self._own if path.startswith(prefix)} - in_use)
-            left_over += self._folder.count(f"tables/{name}/*") - len(in_use)
-        return left_over
+        return sum(map(self._purge_table, names))
 
-    def _new_folder(self, name: str) -> str:
-        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        self._own.add(path)
-        return path
-
-    def _remove_own(self, paths: set[str]) -> None:
-        for path in paths & self._own:
-            self._folder.remove(path.removeprefix(f"{self.root}/"))
-            self._own.remove(path)
+    def _purge_table(self, name: str) -> int:
+        prefix = f"{self.root}/tables/{name}/"
+        in_use = {part.path for part in self.parts(name) if part.path.startswith(prefix)}
+        self._folder.remove_own(lambda path: path.startswith(prefix) and path not in in_use)
+        return self._folder.count(f"tables/{name}/*") - len(in_use)
 
     def _commit(self, tables: Mapping[str, Table | None], state: Mapping[str, Any]) -> None:
         if not tables and not state:
@@ -247,7 +236,8 @@ class Warehouse(Tables):
                 "state": {**self._state, **state},
             }
             try:
-                self._folder.create_text(_commit_file(self._version + 1), json.dumps(commit))
+                name = f"commits/{self._version + 1:012}.json"
+                self._folder.create_text(name, json.dumps(commit))
             except FileExistsError as error:
                 raise ConcurrentCommit(f"{self.root} was changed by another writer") from error
             self._version += 1
@@ -261,7 +251,7 @@ class Draft(Tables):
     def __init__(self, warehouse: Warehouse):
         self.changed_tables: dict[str, Table | None] = {}
         self.changed_state: dict[str, Any] = {}
-        self._warehouse = warehouse
+        self._folder = warehouse._folder
         self._written: set[str] = set()
         super().__init__(
             warehouse.spark,
@@ -296,6 +286,7 @@ class Draft(Tables):
         **metrics: Column,
     ) -> Written:
         """Add rows. Those added earlier under the same label are replaced, so reruns are safe."""
+        self._require_columns(name, rows)
         written = write_folder(rows, self._new_folder(name), partition_by, **metrics)
         table = self._tables.get(name) or Table(written.schema.json(), partition_by=partition_by)
         kept = [part for part in table.parts if label is None or part.label != label]
@@ -318,6 +309,7 @@ class Draft(Tables):
 
         The metrics of the result also count the rows per action.
         """
+        self._require_columns(name, changes)
         per_action = {action: F.expr(f"count_if({ACTION} = '{action}')") for action in ACTIONS}
         written = write_folder(changes, self._new_folder(name), **per_action, **metrics)
         if written.rows or name not in self:
@@ -346,13 +338,16 @@ class Draft(Tables):
         """Forget the changes and remove the folders that this draft wrote."""
         self.changed_tables.clear()
         self.changed_state.clear()
-        self._warehouse._remove_own(self._written)
+        self._folder.remove_own(lambda path: path in self._written)
+
+    def _require_columns(self, name: str, rows: DataFrame) -> None:
+        """Parquet would quietly read a missing column as null, so a mismatch is refused here."""
+        if name in self:
+            stored = {(field.name, field.dataType.simpleString()) for field in self._schema(name)}
+            if differing := stored ^ (set(rows.dtypes) - {(ACTION, "string")}):
+                raise ValueError(f"the rows don't fit table {name}: {sorted(differing)}")
 
     def _new_folder(self, name: str) -> str:
-        path = self._warehouse._new_folder(name)
+        path = self._folder.new_subfolder(f"tables/{name}")
         self._written.add(path)
         return path
-
-
-def _commit_file(version: int) -> str:
-    return f"commits/{version:012}.json"

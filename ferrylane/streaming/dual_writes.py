@@ -1,6 +1,10 @@
 """Keep an old and a new representation in step while both application versions write."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrylane.concurrency import map_concurrently
@@ -30,6 +34,22 @@ _LAST_WRITES = "address_last_writes"
 _KEY = ["account_id"]
 
 
+def in_both_shapes(
+    writes: DataFrame, old_from_new: Mapping[str, Column], new_from_old: Mapping[str, Column]
+) -> DataFrame:
+    """Complete writes to either the old or the new columns with the other ones.
+
+    Each mapping says how the columns of one shape follow from the other's. The ``writer`` is
+    ``new`` if any new column has a value, else ``old``; a write without any value is left out.
+    """
+    by_new = reduce(or_, map(F.isnotnull, new_from_old))
+    completed = {"writer": F.when(by_new, "new").otherwise("old")}
+    for is_derived, columns in ((by_new, old_from_new), (~by_new, new_from_old)):
+        for name, derived in columns.items():
+            completed[name] = F.when(is_derived, derived).otherwise(F.col(name))
+    return writes.where(reduce(or_, map(F.isnotnull, old_from_new), by_new)).withColumns(completed)
+
+
 def stream_name_sync(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -54,16 +74,8 @@ def stream_name_sync(
 
 def _name_writes(events: DataFrame) -> DataFrame:
     writes = events.where(F.col("kind") == "name_write").select(*_KEY, "name_row.*", "event_id")
-    writes = writes.dropna(how="all", subset=["full_name", "first_name", "last_name"])
-    by_old = F.isnull("first_name") & F.isnull("last_name")
-    derived = {
-        name: F.when(by_old, part).otherwise(F.col(name))
-        for name, part in name_parts("full_name").items()
-    }
-    joined = display_name("first_name", "last_name")
-    derived["full_name"] = F.when(by_old, F.col("full_name")).otherwise(joined)
-    derived["writer"] = F.when(by_old, "old").otherwise("new")
-    return writes.withColumns(derived)
+    joined = {"full_name": display_name("first_name", "last_name")}
+    return in_both_shapes(writes, old_from_new=joined, new_from_old=name_parts("full_name"))
 
 
 def _merge_names(draft: Draft, batch: DataFrame) -> None:

@@ -4,11 +4,13 @@ All names and addresses are made up.
 """
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ferrylane.functions.money import float_to_money
 from ferrylane.plans.catalog import all_jobs
 from ferrylane.sources.warehouse import Warehouse
 from ferrylane.streaming.batches import catch_up
@@ -17,6 +19,7 @@ from ferrylane.streaming.dual_writes import (
     ADDRESS_WRITE_SCHEMA,
     ADDRESSES,
     OUTBOX,
+    in_both_shapes,
     sync_addresses,
 )
 from tests.awkward_tables import awkward_tables
@@ -95,6 +98,15 @@ def test_batches_run_with_adaptive_execution(spark, warehouse, tmp_path):
     assert warehouse.get("plan").startswith("AdaptiveSparkPlan")
 
 
+def test_a_float_and_its_decimal_twin_complete_each_other(frame):
+    amount = Decimal("2.68")
+    writes = frame("price double, amount decimal(12,2)", (2.675, None), (1.0, amount), (None, None))
+    completed = in_both_shapes(
+        writes, {"price": F.col("amount").cast("double")}, {"amount": float_to_money("price")}
+    )
+    assert bag(completed) == bag([(2.675, amount, "old"), (2.68, amount, "new")])
+
+
 def test_addresses_follow_each_other_without_an_echo(spark, warehouse, frame, tmp_path):
     def deliver(*writes):
         rows = frame(ADDRESS_WRITE_SCHEMA, *writes).toArrow().to_pylist()

@@ -62,6 +62,14 @@ def test_an_append_replaces_the_rows_of_its_own_label(warehouse, frame):
     assert bag(warehouse.read("a")) == bag([(1, "c"), (2, "b")])
 
 
+def test_rows_of_another_shape_are_refused(warehouse, frame):
+    warehouse.save("a", frame(ROWS))
+    with pytest.raises(ValueError, match="bigint"):
+        Draft(warehouse).append("a", frame("id bigint, value string"))
+    with pytest.raises(ValueError, match="value"):
+        Draft(warehouse).patch("a", frame("id int, _action string"), ["id"])
+
+
 def test_many_small_appends_are_merged(warehouse, frame):
     rows = [(number, "x") for number in range(MAX_PARTS + 1)]
     with warehouse.transaction() as draft:
