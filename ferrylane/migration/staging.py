@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import concurrently
+from ferrylane.concurrency import concurrently, map_concurrently
 from ferrylane.functions.contacts import address_parts, is_address, name_parts, strict_phone
 from ferrylane.functions.money import exact_total, line_cents, parse_cents, parse_quantity
 from ferrylane.functions.temporal import parse_shop_date
@@ -18,6 +18,7 @@ from ferrylane.operators.duplicates import alias_map, first_present, survivors
 from ferrylane.operators.frames import named
 from ferrylane.operators.joins import join_one, semi_join
 from ferrylane.operators.lookups import agreed_names, resolve, translate
+from ferrylane.sources.parquet import materialize
 from ferrylane.sources.raw import Snapshot
 from ferrylane.sources.warehouse import Draft, Tables
 
@@ -150,7 +151,10 @@ def restage(
         draft.patch(table, replacements(current, rows, keys), keys)
         return draft.read(table)
 
-    subset = {e.table: semi_join(shop[e.table], affected[e], e.key) for e in (CUSTOMER, ORDER)}
+    def affected_rows(table: str, entity: Entity) -> DataFrame:
+        return materialize(semi_join(shop[table], affected[entity], entity.key)).frame
+
+    subset = map_concurrently(draft.spark, affected_rows, {e.table: e for e in (CUSTOMER, ORDER)})
     _stage(store, {**shop, **subset}, found, code_map)
     return staged_tables(draft)
 

@@ -3,9 +3,10 @@
 Adaptive execution splits an oversized join partition only when both inputs come straight from a
 shuffle and no later step relies on the join's partitioning. The commonest joins of a migration
 meet neither condition: they attach a group's aggregate to its rows, or are grouped by the same
-key afterwards. Joining on the key *and its hash* matches the same rows, but gives the join a
-partitioning of its own, so Spark can always split it. Nothing here forces a broadcast; Spark
-chooses one when it knows the side to be small.
+key afterwards. So the joins here compare ``least(key, key)``. That is the key itself and costs
+nothing, but it gives the join a partitioning of its own, which Spark is free to split.
+
+Nothing here forces a broadcast; Spark chooses one when it knows the side to be small.
 """
 
 from collections.abc import Sequence
@@ -38,9 +39,9 @@ def with_match(rows: DataFrame, lookup: DataFrame, on: Keys, flag: str) -> DataF
 
 
 def _splittable_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str) -> DataFrame:
-    many, one = ([f"{side}.{key}" for key in _names(on)] for side in ("_many", "_one"))
-    pairs = [*zip(many, one, strict=True), (f"hash({', '.join(many)})", f"hash({', '.join(one)})")]
-    condition = " AND ".join(f"{left} = {right}" for left, right in pairs)
+    condition = " AND ".join(
+        f"least(_many.{key}, _many.{key}) = least(_one.{key}, _one.{key})" for key in _names(on)
+    )
     return rows.alias("_many").join(lookup.alias("_one"), F.expr(condition), how)
 
 
