@@ -4,6 +4,7 @@ Only new and changed rows are written, and a row keeps its id for good. Each tab
 together with its entries of the id map, so a load can stop anywhere and simply be run again.
 """
 
+import sys
 from collections.abc import Sequence
 from functools import partial
 
@@ -32,8 +33,12 @@ def load_target(
 ) -> None:
     """Bring all staged rows into the target. An order load that was cut short is resumed."""
     load_parents(warehouse, staged, run_id)
-    if Checkpoint.read(warehouse, ORDER_LOAD).finished:
+    checkpoint = Checkpoint.read(warehouse, ORDER_LOAD)
+    if checkpoint.finished or checkpoint.last_key is None:
         Checkpoint(ORDER_LOAD).store(warehouse)
+        if id_map_name("order") in warehouse:
+            # A later load writes little, so slices would only repeat the comparison.
+            orders_per_commit = sys.maxsize
     load_orders(warehouse, staged, run_id, orders_per_commit=orders_per_commit)
 
 

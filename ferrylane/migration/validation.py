@@ -44,14 +44,14 @@ def find_problems(shop: Snapshot, code_map: DataFrame | None) -> Findings:
         parents[CUSTOMER] = _customer_rules(shop[CUSTOMER.table], code_map)
     if PRODUCT.table in shop:
         parents[PRODUCT] = _product_rules(shop[PRODUCT.table])
-    found = {entity: _findings(entity, *judged) for entity, judged in parents.items()}
+    found = {entity: _findings(entity, *ruled) for entity, ruled in parents.items()}
     if ORDER.table in shop:
         # Each rule that needs other rows gets a join of its own. A join then shuffles only the
         # line's key and the one column concerned, and the formats need no shuffle at all.
         lines = shop[ORDER.table]
         parts = [_line_rules(lines, code_map), _header_rules(lines)]
-        parts += [_inherited_rules(lines, entity, *judged) for entity, judged in parents.items()]
-        found[ORDER] = union_all(_findings(ORDER, *judged) for judged in parts)
+        parts += [_inherited_rules(lines, entity, *ruled) for entity, ruled in parents.items()]
+        found[ORDER] = union_all(_findings(ORDER, *ruled) for ruled in parts)
     return found
 
 
@@ -104,8 +104,8 @@ def _inherited_rules(
     lines: DataFrame, parent: Entity, parent_rows: DataFrame, parent_rules: Sequence[Rule]
 ) -> RowsAndRules:
     """A line's customer, or its product, must exist and must not be rejected."""
-    verdicts = parent_rows.select(parent.key, is_rejected(parent_rules).alias("rejected"))
-    return join_one(lines, verdicts, parent.key), [
+    parents = parent_rows.select(parent.key, is_rejected(parent_rules).alias("rejected"))
+    return join_one(lines, parents, parent.key), [
         Rule(f"orphan_{parent.name}", parent.key, F.isnull("rejected"), f"no such {parent.name}"),
         Rule(f"{parent.name}_rejected", parent.key, F.col("rejected"), f"rejected {parent.name}"),
     ]
@@ -183,7 +183,7 @@ class RejectRate:
         return (Decimal(100 * self.rejected) / self.total).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
     def check(self, max_percent: float = MAX_REJECT_PERCENT) -> Check:
-        """Passes up to the limit, judged on the exact counts."""
+        """Passes up to the limit; the exact counts decide."""
         within = 100 * self.rejected <= Decimal(str(max_percent)) * self.total
         name = f"{self.entity}_reject_percent"
         return Check(name, f"at most {max_percent}", self.percent, within)

@@ -72,13 +72,17 @@ def record(
 
 
 def gate(
-    warehouse: Warehouse, step: str, checks: Sequence[Check], run_id: int | None = None
+    warehouse: Warehouse,
+    step: str,
+    checks: Sequence[Check],
+    run_id: int | None = None,
+    enforce: bool = True,
 ) -> None:
-    """Store the checks and raise `GateFailed` if any failed.
+    """Store the checks and raise `GateFailed` if any failed; without ``enforce``, only warn.
 
     Inside a transaction this keeps the draft from being published; the checks stay on record.
     """
-    if not record(warehouse, step, checks, run_id):
+    if not record(warehouse, step, checks, run_id) and enforce:
         raise GateFailed(step, "; ".join(_describe(c) for c in checks if not c.ok))
 
 
@@ -99,5 +103,5 @@ def utc_now() -> str:
 
 
 def _describe(check: Check) -> str:
-    verdict = "passed" if check.ok else "failed"
-    return f"{check.name} {verdict} (expected {check.expected}, found {check.actual})"
+    outcome = "passed" if check.ok else "failed"
+    return f"{check.name} {outcome} (expected {check.expected}, found {check.actual})"

@@ -1,7 +1,8 @@
 """Long jobs in key slices. A slice and its checkpoint are one commit, so a stop loses nothing.
 
 Spark's tasks already divide the work, so a slice holds as many whole batches as are worth one
-job. Its bounds are plain key comparisons, which reach the scan.
+job. Its bounds are plain key comparisons, which reach the scan. Files that are not ordered by the
+key are still read once per slice, so a call makes few slices however large the table is.
 """
 
 import math
@@ -18,6 +19,7 @@ from ferrylane.operators.numbering import with_position
 from ferrylane.sources.warehouse import Draft, Tables, Warehouse
 
 ROWS_PER_COMMIT = 2_000_000_000
+MAX_COMMITS = 8
 CHECKPOINT_SCHEMA = "job string, last_key string, rows_done bigint, attempt int, finished boolean"
 
 Key = int | str
@@ -102,7 +104,8 @@ def page_cuts(
     """Cuts that fall between pages of ``page_size`` unique keys, for at most ``max_pages``."""
     total = pending.count()
     stop = total if max_pages is None else min(total, max_pages * page_size)
-    step = max(1, rows_per_commit // page_size) * page_size
+    pages = max(1, rows_per_commit // page_size, math.ceil(stop / page_size / MAX_COMMITS))
+    step = pages * page_size
     positions = [*range(step, stop, step), *([stop] if 0 < stop < total else [])]
     cuts = []
     if positions:
@@ -127,7 +130,7 @@ def range_cuts(
         if found > max_ranges:
             stop = beyond - 1
             ranges = ranges.where(F.col("range") <= stop)
-    commits = math.ceil(ranges.count() / rows_per_commit)
+    commits = min(MAX_COMMITS, math.ceil(ranges.count() / rows_per_commit))
     ends = set()
     if commits > 1:
         shares = [number / commits for number in range(1, commits)]

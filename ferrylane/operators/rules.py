@@ -1,4 +1,4 @@
-"""Row rules: judge all of a table's rules in one pass, and say what is wrong with each row."""
+"""Row rules: test all of a table's rules in one pass, and say what is wrong with each row."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

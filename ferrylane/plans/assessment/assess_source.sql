@@ -16,7 +16,7 @@ UNION ALL SELECT 'email_upper', count(*) FROM legacy_customers WHERE email <> lo
 UNION ALL SELECT 'email_padded', count(*) FROM legacy_customers WHERE email <> trim(email, ' ')
 UNION ALL SELECT 'duplicate_groups', count(*) FROM shared_emails
 UNION ALL SELECT 'duplicate_extra', coalesce(sum(holders - 1), 0)::BIGINT FROM shared_emails
-UNION ALL SELECT 'address_unparseable', count(*) FROM {{judged_customers}} WHERE NOT address_ok
+UNION ALL SELECT 'address_unparseable', count(*) FROM {{validated_customers}} WHERE NOT address_ok
 UNION ALL SELECT 'unknown_customer_lines', count(*) FROM no_customer
 UNION ALL SELECT 'unknown_customer_orders', count(DISTINCT order_no) FROM no_customer
 UNION ALL SELECT 'unknown_product_lines', count(*) FROM no_product

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT o.order_id, o.quantity::BIGINT AS old_quantity, o.status AS old_status,
         CASE WHEN a.account_id IS NULL THEN 'orphan' WHEN o.quantity = 0 THEN 'zero_quantity' END
             AS reject_reason,
@@ -15,4 +15,4 @@ SELECT order_id, reject_reason,
     if(reject_reason IS NULL, abs(old_quantity), old_quantity) AS quantity,
     if(reject_reason IS NULL, new_status, old_status) AS status,
     quantity <> old_quantity OR status <> old_status AS repaired, email
-FROM judged
+FROM checked

@@ -44,7 +44,7 @@ def fuzzy_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customers along any chain of shared e-mails and phones, to judge a wider merge rule."""
+    """Group customers along any chain of shared e-mails and phones, to weigh a wider merge rule."""
     links = {"email": valid_email("email"), "phone": strict_phone("phone")}
     return linked_groups(read_table(spark, data_dir, "legacy_customers"), "cust_no", links)
 

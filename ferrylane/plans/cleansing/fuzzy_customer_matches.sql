@@ -3,7 +3,7 @@ WITH records AS (
     SELECT cust_no, folded_email, place.zip AS zip, lower(place.city) AS city,
         lower(place.street) AS street,
         trim(regexp_replace(lower(full_name), '[\s\v]+', ' ', 'g'), ' ') AS name
-    FROM {{judged_customers}}
+    FROM {{validated_customers}}
     WHERE address_ok AND name <> ''
 ), pairs AS (
     SELECT a, b,

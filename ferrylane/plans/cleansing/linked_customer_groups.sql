@@ -1,6 +1,6 @@
 WITH RECURSIVE holders AS (
     SELECT cust_no, unnest([if(email_ok, 'email ' || folded_email, NULL), clean_phone]) AS link
-    FROM {{judged_customers}}
+    FROM {{validated_customers}}
 ), links AS (
     SELECT DISTINCT a.cust_no, b.cust_no AS neighbour FROM holders a JOIN holders b USING (link)
 ), reached(cust_no, origin) AS (

@@ -1,4 +1,4 @@
-WITH payments AS {{judged_payments}}
+WITH payments AS {{validated_payments}}
 FROM (
     SELECT payment_id, 'paid_on' AS column_name, paid_on AS raw_value, date_error AS error
     FROM payments

@@ -1,4 +1,4 @@
 -- Each record of any entity with the rules that reject it; null if it is accepted.
 SELECT entity, source_key, string_agg(rule, ',' ORDER BY rule) FILTER (severity = 'REJECT') AS rules
-FROM {{record_verdicts}} LEFT JOIN {{broken_rules}} USING (entity, source_key)
+FROM {{validated_records}} LEFT JOIN {{broken_rules}} USING (entity, source_key)
 GROUP BY ALL

@@ -9,7 +9,7 @@ WITH rules AS (
 )
 SELECT entity, source_key,
     CASE WHEN rejected THEN 'rejected' WHEN is_merged THEN 'merged' ELSE 'loaded' END AS fate, rules
-FROM {{record_verdicts}} v
+FROM {{validated_records}} v
 LEFT JOIN rules USING (entity, source_key)
 LEFT JOIN merged USING (entity, source_key)
 WHERE v.rejected OR (SELECT bool_and(ok) FROM {{validate_gate}})

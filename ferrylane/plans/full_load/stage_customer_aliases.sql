@@ -1 +1 @@
-SELECT cust_no, survivor_cust_no, group_size FROM {{judged_customers}} WHERE NOT rejected
+SELECT cust_no, survivor_cust_no, group_size FROM {{validated_customers}} WHERE NOT rejected

@@ -1,7 +1,7 @@
 WITH survivors AS (
     SELECT *, regexp_split_to_array(trim(full_name, ' '), '[\s\v]+') AS words,
         len(words) > 1 AND words[-1] <> '' AS has_last_name
-    FROM {{judged_customers}}
+    FROM {{validated_customers}}
     WHERE NOT rejected AND cust_no = survivor_cust_no
 )
 SELECT cust_no AS legacy_cust_no, folded_email AS email,

@@ -1,3 +1,3 @@
 SELECT sku, trim(title, ' ') AS title, category_name, price_cents
-FROM {{judged_products}}
+FROM {{validated_products}}
 WHERE NOT rejected

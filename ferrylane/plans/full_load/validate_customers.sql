@@ -1,4 +1,4 @@
-WITH c AS {{judged_customers}}
+WITH c AS {{validated_customers}}
 SELECT cust_no, 'email_format' AS rule, 'email' AS column_name, email AS raw_value,
     'REJECT' AS severity
 FROM c WHERE NOT email_ok

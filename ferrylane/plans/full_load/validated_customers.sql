@@ -1,4 +1,4 @@
--- Every old customer with its parsed values, its verdict and the survivor of its group.
+-- Every old customer with its parsed values, its survivor, and whether it is rejected.
 WITH cleaned AS (
     SELECT *,
         lower(trim(email, ' ')) AS folded_email,

@@ -1,5 +1,5 @@
--- Every old order line with the rules that it breaks and the verdict on its order.
-WITH judged AS (
+-- Every old order line with the rules that it breaks and whether its order is rejected.
+WITH checked AS (
     SELECT l.*, m.new_code AS status, c.survivor_cust_no, c.folded_email, p.category_name,
         list_distinct([
             if(quantity IS NULL, 'qty_format', NULL),
@@ -15,8 +15,8 @@ WITH judged AS (
                 OVER (PARTITION BY order_no) > 1, 'inconsistent_header', NULL)
         ]) AS rules
     FROM {{parsed_lines}} l
-    LEFT JOIN {{judged_customers}} c ON c.cust_no = l.cust_no
-    LEFT JOIN {{judged_products}} p ON p.sku = l.sku
+    LEFT JOIN {{validated_customers}} c ON c.cust_no = l.cust_no
+    LEFT JOIN {{validated_products}} p ON p.sku = l.sku
     LEFT JOIN code_map m ON m.entity = 'order_status' AND m.old_code = lower(trim(status_code, ' '))
 )
-SELECT *, bool_or(len(rules) > 0) OVER (PARTITION BY order_no) AS rejected FROM judged
+SELECT *, bool_or(len(rules) > 0) OVER (PARTITION BY order_no) AS rejected FROM checked

@@ -1,4 +1,4 @@
--- Every old product with its price in cents, its verdict and the name of its category.
+-- Every old product with its price in cents, its category name, and whether it is rejected.
 SELECT p.*,
     c.name AS category_name,
     if(regexp_full_match(price, ' *\d{1,9}([.,]\d\d?)? *'),

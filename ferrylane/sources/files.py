@@ -10,9 +10,10 @@ class Folder:
     """A folder, addressed through Hadoop so that it may lie on HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = str(given if given.isAbsolute() else self._files.makeQualified(given))
         self._own_subfolders: set[str] = set()
 
     def portable_uri(self) -> str:

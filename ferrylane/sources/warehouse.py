@@ -155,8 +155,8 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, root: str):
         # Folders never change, so each needs to be listed only once.
         super().__init__(spark, {}, {}, lru_cache(partial(read_folders, spark)))
-        self.root = root.rstrip("/")
-        self._folder = Folder(spark, self.root)
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
         self._lock = threading.Lock()
         newest = self._folder.last_name("commits/*.json")
         self._version = int(newest.removesuffix(".json")) if newest else 0

@@ -1,4 +1,4 @@
-WITH payments AS {{judged_payments}}
+WITH payments AS {{validated_payments}}
 SELECT payment_id, 'payment' AS sink, day AS paid_on, money AS amount, currency_code AS currency,
     errors
 FROM payments WHERE errors IS NULL

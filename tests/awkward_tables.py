@@ -250,6 +250,7 @@ def _accounts(chance: random.Random) -> list[dict]:
         country_code=["", "XA"],
         fax=TEXTS,
         skype=["s"],
+        avatar=[b"", b"\0\xff", b"\0\xff"],
         bio=["é" * 32768, "a" * 65535],
     )
 

@@ -19,10 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
-        # The tests are thousands of tiny jobs, on which the optimising JIT never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

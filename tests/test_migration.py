@@ -82,7 +82,7 @@ def later_shop(spark):
 
 @pytest.fixture(scope="module")
 def synced(migrated, later_shop, tmp_path_factory) -> Migration:
-    settings = Settings(restage_affected_only=True, orders_per_commit=3000)
+    settings = Settings(restage_affected_only=True)
     migration = branch(migrated, tmp_path_factory.mktemp("delta"), settings)
     migration.delta(later_shop)
     return migration

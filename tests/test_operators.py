@@ -14,7 +14,7 @@ from ferrylane.operators.comparison import fingerprints, multiset_difference
 from ferrylane.operators.joins import anti_join
 from ferrylane.operators.numbering import fresh_id, with_position
 from ferrylane.operators.partitioning import MonthlyTable
-from ferrylane.operators.resumable import Checkpoint, backfill, page_cuts
+from ferrylane.operators.resumable import MAX_COMMITS, Checkpoint, backfill, page_cuts
 from ferrylane.operators.schema_changes import STEPS, SchemaChange
 from tests.support import bag, reopened, settings
 
@@ -77,6 +77,10 @@ def test_commits_end_between_pages(spark, max_pages, cuts):
     assert page_cuts(spark.range(14), "id", 3, max_pages, rows_per_commit=7) == cuts
 
 
+def test_a_larger_table_makes_larger_slices_and_not_more(spark):
+    assert len(page_cuts(spark.range(1000), "id", 3, None, rows_per_commit=3)) == MAX_COMMITS
+
+
 def test_a_backfill_resumes_after_a_crash_without_writing_twice(warehouse, frame):
     ids = [-3, 1, 2, 11, 12, 25, 26, 2**40, 2**63 - 1]
     source = warehouse.save("source", frame("id bigint", *zip(ids)))

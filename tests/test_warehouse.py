@@ -4,9 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from ferrylane.errors import ConcurrentCommit, GateFailed
 from ferrylane.operators.checks import Check, gate, record, stored_checks
+from ferrylane.operators.numbering import fresh_id
 from ferrylane.session import shared_folder
 from ferrylane.sources.warehouse import MAX_PARTS, Draft, Warehouse
 from tests.support import bag, failed_checks, reopened
@@ -80,6 +83,21 @@ def test_many_small_appends_are_merged(warehouse, frame):
     assert bag(warehouse.read("a")) == bag(rows)
 
 
+def test_tasks_that_fail_halfway_leave_exact_rows_counts_and_ids(spark, warehouse):
+    def fail_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield batch
+
+    flaky = spark.range(100_000, numPartitions=2).mapInArrow(fail_on_first_attempt, "id bigint")
+    with warehouse.transaction() as draft:
+        written = draft.replace("a", flaky.withColumn("new", fresh_id(0)), highest=F.max("new"))
+    stored = warehouse.read("a").selectExpr("count(*)", "count(DISTINCT new)", "max(new)").first()
+    assert stored == (written.rows, 100_000, written.metrics["highest"])
+    assert written.rows == 100_000
+
+
 def test_a_second_writer_is_noticed(warehouse):
     other = reopened(warehouse)
     warehouse.put("mark", 1)
