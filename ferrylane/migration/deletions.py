@@ -28,7 +28,7 @@ Deleted = Mapping[str, DataFrame]
 def apply_deletions(warehouse: Warehouse, deleted: Deleted) -> DataFrame:
     """Carry deletions into the migrated rows, in one commit.
 
-    Returns each record concerned with its ``action`` and its ``lines_removed``.
+    Returns the orders that lost lines, with their ``action`` and their ``lines_removed``.
     """
     with warehouse.transaction() as draft:
         orders, _ = concurrently(
@@ -36,12 +36,16 @@ def apply_deletions(warehouse: Warehouse, deleted: Deleted) -> DataFrame:
             lambda: _remove_lines(draft, deleted["order_lines"]),
             lambda: deactivate_customers(draft, deleted["customers"]),
         )
+    return orders
+
+
+def concerned_records(target: Target, deleted: Deleted, orders: DataFrame) -> DataFrame:
+    """The orders from `apply_deletions`, together with the deleted customers and products."""
 
     def outcome(rows: DataFrame, key: str, action: str) -> DataFrame:
         described = rows.select(F.col(key).cast("string"), F.lit(action), F.lit(0).cast("bigint"))
         return described.toDF(*orders.columns)
 
-    target = Target(warehouse)
     customers = _own_rows(target, deleted["customers"])
     products = semi_join(target.migrated("product"), deleted["products"], "sku")
     outcomes = {

@@ -31,6 +31,7 @@ from ferrylane.migration.verification import (
     verify,
 )
 from ferrylane.operators.checks import Check, expect_empty, gate, record, stored_checks
+from ferrylane.operators.comparison import fingerprint
 from ferrylane.operators.resumable import Checkpoint
 from ferrylane.operators.versions import FEW_REVISIONS
 from ferrylane.sources.raw import FIRST_BATCH, Snapshot
@@ -99,13 +100,21 @@ class Migration:
 
     def finish(self) -> None:
         """Run the phases of the newest run that are not done."""
-        self._run(PHASES[len(self.ledger.done_phases()) :])
+        pending = PHASES[len(self.ledger.done_phases()) :]
+        for position, phase in enumerate(pending):
+            try:
+                self.run_phase(phase)
+            except GateFailed:
+                for later in pending[position + 1 :]:
+                    self.ledger.refuse(later)
+                raise
+        self._close_if_complete()
 
     def retry(self, code_map: DataFrame | None = None) -> None:
         """Repeat everything after the extract as a new attempt, perhaps with a repaired map."""
         self.ledger.reopen()
         self._store_code_map(code_map)
-        self._run(PHASES[1:])
+        self.finish()
 
     def run_phase(
         self, phase: str, source: Snapshot | None = None, code_map: DataFrame | None = None
@@ -128,8 +137,7 @@ class Migration:
         except GateFailed:
             self.ledger.mark(FAILED)
             raise
-        if phase == PHASES[-1] and self.ledger.current.kind != "cutover":
-            self.ledger.mark(DONE)
+        self._close_if_complete()
 
     def current_shop(self) -> Snapshot:
         """The old shop as the raw layer knows it."""
@@ -139,14 +147,11 @@ class Migration:
         """The quarantine of the newest run."""
         return stored_findings(self.warehouse, self.ledger.current.run_id)
 
-    def _run(self, phases: Sequence[str]) -> None:
-        for position, phase in enumerate(phases):
-            try:
-                self.run_phase(phase)
-            except GateFailed:
-                for later in phases[position + 1 :]:
-                    self.ledger.refuse(later)
-                raise
+    def _close_if_complete(self) -> None:
+        """A run ends with its last phase; a cutover only with its decision."""
+        run = self.ledger.current
+        if run.status == RUNNING and run.kind != "cutover" and self.ledger.done_phases() == PHASES:
+            self.ledger.mark(DONE)
 
     def _extract(self, source: Snapshot | None, code_map: DataFrame | None) -> None:
         if source is None or (code_map is None and "code_map" not in self.warehouse):
@@ -162,10 +167,13 @@ class Migration:
         concurrently(self.warehouse.spark, land, lambda: self._store_code_map(code_map))
 
     def _store_code_map(self, code_map: DataFrame | None) -> None:
-        if code_map is not None:
-            with self.warehouse.transaction() as draft:
-                draft.replace("code_map", code_map)
+        if code_map is None:
+            return
+        with self.warehouse.transaction() as draft:
+            stored = draft.replace("code_map", code_map, content=fingerprint(*code_map.columns))
+            if stored.metrics["content"] != draft.get("code_map_content"):
                 # Other codes can affect any record, so staging can no longer be patched.
+                draft.put("code_map_content", stored.metrics["content"])
                 draft.put("staged_batch", None)
 
     def _validate(self) -> None:
@@ -197,17 +205,20 @@ class Migration:
         self.warehouse.compact(FEW_REVISIONS)
 
     def _verify(self) -> None:
-        offenders = {"repeated_ids": repeated_ids(self.target)}
-        if deleted := self._deleted():
-            offenders.update(unapplied_deletions(self.target, deleted))
-        rows, checks = concurrently(
-            self.warehouse.spark,
-            lambda: verify(self.target, staging.staged_tables(self.warehouse)),
-            lambda: expect_empty(**offenders),
-        )
-        if outcomes := self.settings.known_outcomes:
-            checks += check_known_outcomes(self.target.under_old_keys, outcomes)
-        self._gate("verify", [*(verified.check() for verified in rows), *checks])
+        def staged_rows() -> list[Check]:
+            results = verify(self.target, staging.staged_tables(self.warehouse))
+            return [result.check() for result in results]
+
+        def keys_and_deletions() -> list[Check]:
+            deleted = self._deleted()
+            left_behind = unapplied_deletions(self.target, deleted) if deleted else {}
+            return expect_empty(repeated_ids=repeated_ids(self.target), **left_behind)
+
+        def known_outcomes() -> list[Check]:
+            return check_known_outcomes(self.target.under_old_keys, self.settings.known_outcomes)
+
+        groups = concurrently(self.warehouse.spark, staged_rows, keys_and_deletions, known_outcomes)
+        self._gate("verify", [check for checks in groups for check in checks])
 
     def _deleted(self) -> Deleted:
         if self.raw.last_batch == FIRST_BATCH:

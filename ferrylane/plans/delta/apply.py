@@ -1,4 +1,7 @@
-"""Bring the later state of the old shop into a target that was loaded from the legacy tables."""
+"""Bring the later state of the old shop into a target that was loaded from the legacy tables.
+
+Given a warehouse without that first load, each job makes it first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +9,14 @@ from pyspark.sql import functions as F
 from ferrylane.concurrency import concurrently, map_concurrently
 from ferrylane.migration.deletions import (
     apply_deletions,
+    concerned_records,
     deactivate_customers,
     erase_customers,
     unapplied_deletions,
 )
 from ferrylane.migration.loading import load_customers, load_target
 from ferrylane.migration.model import CUSTOMER, SOURCE_TABLES, raw_layer, read_shop
+from ferrylane.migration.runner import Migration
 from ferrylane.migration.staging import rebuild
 from ferrylane.migration.target import Target
 from ferrylane.migration.validation import find_problems
@@ -32,11 +37,11 @@ from ferrylane.sources.warehouse import Draft, Warehouse
 def migrate_delta(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Migrate, then bring the later inserts, edits and deletions through the same gates.
+    """Bring the later inserts, edits and deletions into the target, through the same gates.
 
     Returns every order line of the target, with the ``action`` that the delta had on it.
     """
-    migration = migrated(spark, data_dir, warehouse)
+    migration = _after_first_run(spark, data_dir, warehouse)
     before = migration.target.order_book().drop("email", "category_name")
     with stopping_at_reject_gate():
         migration.delta(read_shop(spark, data_dir, "later"))
@@ -47,12 +52,19 @@ def migrate_delta(
 def migrate_cutover(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Migrate, run the last delta from the frozen shop, smoke-test the target, and decide."""
-    criteria = migrated(spark, data_dir, warehouse).cutover(read_shop(spark, data_dir, "later"))
+    """Run the last delta from the frozen shop, smoke-test the target, and decide go or no-go."""
+    migration = _after_first_run(spark, data_dir, warehouse)
+    criteria = migration.cutover(read_shop(spark, data_dir, "later"))
     rows = [(check.name, check.actual, check.ok) for check in criteria]
     return inline(spark, rows, "check_name string, actual bigint, ok boolean")
 
 
+def _after_first_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Migration:
+    if warehouse and raw_layer(warehouse).last_batch and "code_map" in warehouse:
+        return Migration(warehouse)
+    return migrated(spark, data_dir, warehouse)
+
+
 def delta_upsert_customers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -103,10 +115,9 @@ def delta_apply_deletes(
     _, deleted = concurrently(
         spark, load_first, lambda: map_concurrently(spark, lost, SOURCE_TABLES)
     )
-    concerned = apply_deletions(run.warehouse, deleted)
-    checks = expect_empty(**unapplied_deletions(Target(run.warehouse), deleted))
-    gate(run.warehouse, "verify", checks, run.run_id)
-    return concerned
+    orders, target = apply_deletions(run.warehouse, deleted), Target(run.warehouse)
+    gate(run.warehouse, "verify", expect_empty(**unapplied_deletions(target, deleted)), run.run_id)
+    return concerned_records(target, deleted, orders)
 
 
 def erase_deleted_customers(

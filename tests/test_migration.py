@@ -81,10 +81,10 @@ def later_shop(spark):
 
 
 @pytest.fixture(scope="module")
-def synced(migrated, later_shop, tmp_path_factory) -> Migration:
+def synced(spark, migrated, later_shop, tmp_path_factory) -> Migration:
     settings = Settings(restage_affected_only=True)
     migration = branch(migrated, tmp_path_factory.mktemp("delta"), settings)
-    migration.delta(later_shop)
+    migration.delta(later_shop, sample_code_map(spark))
     return migration
 
 
@@ -154,6 +154,19 @@ def test_a_delta_keeps_old_ids_and_puts_new_ones_above_them(migrated, synced):
     assert synced.target.id_map("order").where("legacy_key = 'O000000020'").isEmpty()
 
 
+def test_staging_is_patched_as_long_as_the_code_map_is_the_same(migrated, synced):
+    base, patch = synced.warehouse.parts("staged_order_line")
+    assert (base,) == migrated.warehouse.parts("staged_order_line")
+    assert 0 < patch.rows < base.rows / 10
+
+
+def test_a_run_that_died_after_its_last_phase_is_closed(synced, later_shop, tmp_path):
+    died = branch(synced, tmp_path)
+    died.ledger.mark("RUNNING")
+    died.delta(later_shop)
+    assert (died.ledger.current.run_id, died.ledger.current.status) == (2, "DONE")
+
+
 def test_a_cutover_without_news_changes_nothing_and_says_go(synced, later_shop, tmp_path):
     final = branch(synced, tmp_path)
     assert all(check.ok for check in final.cutover(later_shop))
@@ -260,6 +273,12 @@ def test_repeating_a_phase_voids_the_later_ones(migrated, tmp_path):
         again.run_phase("load")
 
 
+def test_a_new_attempt_keeps_only_the_extract(migrated, tmp_path):
+    again = branch(migrated, tmp_path)
+    again.ledger.reopen()
+    assert again.ledger.done_phases() == ("extract",)
+
+
 def test_a_rollback_removes_all_migrated_rows_and_no_others(synced, frame, tmp_path):
     undone = branch(synced, tmp_path)
     own = {
