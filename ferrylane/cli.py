@@ -90,9 +90,13 @@ def archive(spark: SparkSession, args: Arguments) -> None:
 
 
 def cleanup(spark: SparkSession, args: Arguments) -> None:
-    """Drop the raw and staging layers of an archived migration."""
-    left_over = audit.drop_working_layers(Warehouse(spark, args.warehouse))
-    print(f"Dropped. {left_over} folders under tables/raw_*, live_* and staged_* are now unused.")
+    """Drop the raw and staging layers of an archived migration, and list their folders."""
+    print(*audit.drop_working_layers(Warehouse(spark, args.warehouse)), sep="\n")
+
+
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that no table uses; they may be deleted while no job is running."""
+    print(*Warehouse(spark, args.warehouse).unused_folders(), sep="\n")
 
 
 def rollback(spark: SparkSession, args: Arguments) -> None:
@@ -150,10 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (full, delta, cutover, retry):
         add(command, *_RUN_OPTIONS)
     add(phase, *_RUN_OPTIONS).add_argument("name", choices=PHASES)
-    add(report, "--warehouse")
     add(archive, "--warehouse", "--to")
-    add(cleanup, "--warehouse")
-    add(rollback, "--warehouse")
+    for command in (report, cleanup, unused, rollback):
+        add(command, "--warehouse")
     add(jobs)
     one_job = add(job, "--source")
     one_job.add_argument("name", choices=all_jobs(), metavar="NAME")

@@ -96,10 +96,10 @@ def read_archive(spark: SparkSession, folder: str, *names: str) -> dict[str, Dat
     return {n: read_csv(spark, f"{folder}/{n}", files.read_text(f"{n}.schema.txt")) for n in names}
 
 
-def drop_working_layers(warehouse: Warehouse) -> int:
+def drop_working_layers(warehouse: Warehouse) -> list[str]:
     """Drop raw and staging, once the newest run is archived. Target and control tables stay.
 
-    Returns how many of their folders stem from earlier processes and are left in place.
+    Returns those of their folders that stem from earlier processes and are left in place.
     """
     if warehouse.get("archived_run") != asdict(Ledger(warehouse).current):
         raise PhaseRefused("archive the audit trail before dropping the working layers")

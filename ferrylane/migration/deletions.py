@@ -91,7 +91,7 @@ def erase_customers(warehouse: Warehouse, numbers: DataFrame) -> None:
     with warehouse.transaction() as draft:
         draft.replace_all({"customer": erased.select(*customers.columns), "address": addresses})
     if left_over := warehouse.purge("customer", "address"):
-        log.warning("%d unused folders of earlier processes may hold erased values", left_over)
+        log.warning("erased values may remain in these unused folders: %s", ", ".join(left_over))
 
 
 def _own_rows(target: Target, numbers: DataFrame) -> DataFrame:

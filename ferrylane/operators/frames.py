@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -50,18 +51,15 @@ def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def stacked(label: str, entries: Mapping[str, Columns]) -> Column:
     """A generator that turns one row into a row per entry, named in the ``label`` column."""
-    return F.inline(_entry_array(label, entries))
+    names = list(next(iter(entries.values())))
+    rows = ([F.lit(entry), *(entries[entry][name] for name in names)] for entry in entries)
+    return F.stack(F.lit(len(entries)), *chain.from_iterable(rows)).alias(label, *names)
 
 
 def summarize(rows: DataFrame, label: str, entries: Mapping[str, Columns]) -> DataFrame:
     """One row of aggregates per entry, all from a single pass; also when there are no rows."""
-    return rows.agg(_entry_array(label, entries).alias("entries")).select(F.inline("entries"))
-
-
-def _entry_array(label: str, entries: Mapping[str, Columns]) -> Column:
-    return F.array(
-        *(F.struct(F.lit(name).alias(label), *named(columns)) for name, columns in entries.items())
-    )
+    structs = (F.struct(*named({label: F.lit(entry), **entries[entry]})) for entry in entries)
+    return rows.agg(F.array(*structs).alias("entries")).select(F.inline("entries"))
 
 
 def as_text(title: str, rows: DataFrame, max_rows: int = 200) -> str:

@@ -1,7 +1,7 @@
 """Folders and small text files on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +21,10 @@ class Folder:
         uri = self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
         return uri.replace("s3a://", "s3://", 1)
 
-    def count(self, glob: str) -> int:
-        """How many entries match a pattern."""
-        return len(self._files.globStatus(self._entry(glob)) or ())
+    def names(self, glob: str) -> list[str]:
+        """The names of the entries that match a pattern."""
+        found = self._files.globStatus(self._entry(glob)) or ()
+        return [entry.getPath().getName() for entry in found]
 
     def last_name(self, glob: str) -> str | None:
         """The greatest name among the entries that match a pattern."""
@@ -58,9 +59,9 @@ class Folder:
         self._own_subfolders.add(path)
         return path
 
-    def remove_own(self, is_done_with: Callable[[str], bool]) -> None:
-        """Remove some of the folders that `new_subfolder` made. No other path can be removed."""
-        for path in filter(is_done_with, list(self._own_subfolders)):
+    def remove_own(self, unused: Iterable[str]) -> None:
+        """Remove those of the folders from `new_subfolder` that are unused, and never any other."""
+        for path in self._own_subfolders.intersection(unused):
             self._files.delete(self._hadoop_path(path), True)
             self._own_subfolders.remove(path)
 

@@ -4,6 +4,9 @@ Plain Parquet has no transactions, and a migration needs them: a batch must appe
 its checkpoint, and nothing may appear before its proof. So data always goes into a new folder,
 and becomes visible when one small commit file names it. A job that dies leaves the last commit
 as it was. One process writes to a warehouse at a time.
+
+A change to a few rows is stored as a patch: one more folder with only those rows. Reading the
+table then leaves out the versions that a patch has overtaken.
 """
 
 import json
@@ -14,6 +17,7 @@ from collections.abc import Callable, Iterator, Mapping, MutableMapping, Sequenc
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import lru_cache, partial
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,11 +33,12 @@ from ferrylane.session import scratch_path
 from ferrylane.sources.files import Folder
 from ferrylane.sources.parquet import Written, read_folders, write_folder
 
-PART = "_part"
-LABEL = "_label"
 MAX_PARTS = 12
 SMALL_PART_ROWS = 1_000_000
 
+# From a table's first patch on, rows are stored with the number of their part.
+_VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -100,13 +105,14 @@ class Tables:
         if name not in self:
             return self._read_view(name)
         table = self._tables[name]
-        revising = [number for number, part in enumerate(table.parts) if part.revisions]
+        revising = [part for part in table.parts if part.revisions]
         if not revising:
             return self.read_parts(name, table.parts)
-        history = self.history(name)
-        revisions = history.where(F.col(PART).isin(revising) & (F.col(ACTION) != INSERT))
-        current = latest_versions(history, revisions, table.keys, PART)
-        return current.where(~F.col(ACTION).eqNullSafe(DELETE)).drop(PART, LABEL, ACTION)
+        schema = self._schema(name).add(ACTION, "string").add(_VERSION, "integer")
+        history = self._scan(table, table.parts, schema).fillna({ACTION: INSERT, _VERSION: 0})
+        revisions = self._scan(table, revising, schema).where(F.col(ACTION) != INSERT)
+        current = latest_versions(history, revisions, table.keys, _VERSION)
+        return current.where(F.col(ACTION) != DELETE).drop(ACTION, _VERSION)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Like `read`, for a table that may not exist yet."""
@@ -116,17 +122,6 @@ class Tables:
         """The rows stored in some folders of a table."""
         return self._scan(self._tables[name], parts, self._schema(name))
 
-    def history(self, name: str) -> DataFrame:
-        """Every stored version of every row, with its action and its part's number and label."""
-        table = self._tables[name]
-        schema = self._schema(name).add(ACTION, "string")
-        return union_all(
-            self._scan(table, [part], schema).withColumns(
-                {PART: F.lit(number), LABEL: F.lit(part.label).cast("bigint")}
-            )
-            for number, part in enumerate(table.parts)
-        )
-
     def count(self, name: str) -> int:
         """A table's rows; the counts taken while writing answer unless rows were revised."""
         parts = self.parts(name)
@@ -212,19 +207,24 @@ class Warehouse(Tables):
                     rows = in_few_files(self.read_parts(name, small))
                     draft.append(name, rows, partition_by=table.partition_by)
 
-    def purge(self, *names: str) -> int:
-        """Remove the folders of these tables that this object wrote and that are out of use.
+    def unused_folders(self, *names: str) -> list[str]:
+        """The folders, of these tables or of all, that the newest commit doesn't name."""
+        stored = (
+            f"{self.root}/tables/{name}/{folder}"
+            for name in names or self._folder.names("tables/*")
+            for folder in self._folder.names(f"tables/{name}/*")
+        )
+        in_use = {basename(part.path) for name in self.names() for part in self.parts(name)}
+        return [path for path in stored if basename(path) not in in_use]
 
-        Folders of earlier processes are left to the owner of the storage. Returns how many of
-        those are out of use. Call it only while no draft of these tables is open.
-        """
-        return sum(map(self._purge_table, names))
+    def purge(self, *names: str) -> list[str]:
+        """Remove those `unused_folders` that this object wrote itself, and return the others.
 
-    def _purge_table(self, name: str) -> int:
-        prefix = f"{self.root}/tables/{name}/"
-        in_use = {part.path for part in self.parts(name) if part.path.startswith(prefix)}
-        self._folder.remove_own(lambda path: path.startswith(prefix) and path not in in_use)
-        return self._folder.count(f"tables/{name}/*") - len(in_use)
+        They stem from earlier processes and are left to the owner of the storage. Call it only
+        while no draft of these tables is open.
+        """
+        self._folder.remove_own(self.unused_folders(*names))
+        return self.unused_folders(*names)
 
     def _commit(self, tables: Mapping[str, Table | None], state: Mapping[str, Any]) -> None:
         if not tables and not state:
@@ -286,9 +286,8 @@ class Draft(Tables):
         **metrics: Column,
     ) -> Written:
         """Add rows. Those added earlier under the same label are replaced, so reruns are safe."""
-        self._require_columns(name, rows)
-        written = write_folder(rows, self._new_folder(name), partition_by, **metrics)
-        table = self._tables.get(name) or Table(written.schema.json(), partition_by=partition_by)
+        table = self._tables.get(name) or Table(rows.schema.json(), partition_by=partition_by)
+        written = self._write_part(name, table, rows, metrics)
         kept = [part for part in table.parts if label is None or part.label != label]
         self._tables[name] = replace(table, parts=(*kept, Part(written.path, written.rows, label)))
         return written
@@ -309,13 +308,13 @@ class Draft(Tables):
 
         The metrics of the result also count the rows per action.
         """
-        self._require_columns(name, changes)
+        table = self._tables.get(name) or Table(changes.drop(ACTION).schema.json())
+        table = replace(table, keys=tuple(keys))
         per_action = {action: F.expr(f"count_if({ACTION} = '{action}')") for action in ACTIONS}
-        written = write_folder(changes, self._new_folder(name), **per_action, **metrics)
+        written = self._write_part(name, table, changes, {**per_action, **metrics})
         if written.rows or name not in self:
-            table = self._tables.get(name) or Table(changes.drop(ACTION).schema.json())
             part = Part(written.path, written.rows, label, written.rows - written.metrics[INSERT])
-            self._tables[name] = replace(table, parts=(*table.parts, part), keys=tuple(keys))
+            self._tables[name] = replace(table, parts=(*table.parts, part))
         return written
 
     def drop(self, name: str) -> None:
@@ -338,7 +337,18 @@ class Draft(Tables):
         """Forget the changes and remove the folders that this draft wrote."""
         self.changed_tables.clear()
         self.changed_state.clear()
-        self._folder.remove_own(lambda path: path in self._written)
+        self._folder.remove_own(self._written)
+
+    def _write_part(
+        self, name: str, table: Table, rows: DataFrame, metrics: Mapping[str, Column]
+    ) -> Written:
+        self._require_columns(name, rows)
+        path = self._folder.new_subfolder(f"tables/{name}")
+        self._written.add(path)
+        is_versioned = table.keys and table.parts
+        stored = rows.withColumn(_VERSION, F.lit(len(table.parts))) if is_versioned else rows
+        written = write_folder(stored, path, table.partition_by, **metrics)
+        return replace(written, schema=rows.schema)
 
     def _require_columns(self, name: str, rows: DataFrame) -> None:
         """Parquet would quietly read a missing column as null, so a mismatch is refused here."""
@@ -346,8 +356,3 @@ class Draft(Tables):
             stored = {(field.name, field.dataType.simpleString()) for field in self._schema(name)}
             if differing := stored ^ (set(rows.dtypes) - {(ACTION, "string")}):
                 raise ValueError(f"the rows don't fit table {name}: {sorted(differing)}")
-
-    def _new_folder(self, name: str) -> str:
-        path = self._folder.new_subfolder(f"tables/{name}")
-        self._written.add(path)
-        return path

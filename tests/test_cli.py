@@ -1,6 +1,9 @@
 """The command line, from the sample shop to the rollback."""
 
+from pathlib import Path
+
 from ferrylane.cli import main
+from ferrylane.plans.catalog import all_jobs
 
 
 def test_a_migration_from_the_command_line(spark, tmp_path, capsys):
@@ -17,7 +20,9 @@ def test_a_migration_from_the_command_line(spark, tmp_path, capsys):
     assert "unmapped_country" in run("report", *warehouse)
     run("cleanup", *warehouse, status=1)
     run("archive", *warehouse, "--to", tmp_path / "archive")
-    run("cleanup", *warehouse)
+    dropped = run("cleanup", *warehouse).split()
+    assert len(dropped) == 10
+    assert set(dropped) < set(run("unused", *warehouse).split())
     assert "orders: 5797 rows before, 5797 removed, 0 left" in run("rollback", *warehouse)
 
 
@@ -27,3 +32,8 @@ def test_single_jobs_from_the_command_line(spark, data_dir, tmp_path, capsys):
     places = ["--warehouse", str(tmp_path / "warehouse"), "--to", str(tmp_path / "result")]
     assert main(["--quiet", "job", "validate_products", "--source", data_dir, *places]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+
+
+def test_the_job_list_in_the_docs_is_complete():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in documented] == []

@@ -58,6 +58,14 @@ def test_patches_update_delete_and_bring_back_rows(warehouse, frame):
     assert bag(warehouse.read("a")) == expected
 
 
+def test_an_appended_row_is_not_hidden_by_an_earlier_deletion(warehouse, frame):
+    warehouse.save("a", frame(ROWS, (1, "first")))
+    with warehouse.transaction() as draft:
+        draft.patch("a", frame(CHANGES, (1, "first", "delete")), ["id"])
+        draft.append("a", frame(ROWS, (1, "second")))
+    assert bag(warehouse.read("a")) == bag([(1, "second")])
+
+
 def test_an_append_replaces_the_rows_of_its_own_label(warehouse, frame):
     for label, value in [(1, "a"), (2, "b"), (1, "c")]:
         with warehouse.transaction() as draft:
@@ -116,7 +124,7 @@ def test_purge_removes_only_unused_folders_of_its_own(warehouse, frame, tmp_path
     later = reopened(warehouse)
     later.save("a", frame(ROWS, (2, "superseded")))
     later.save("a", frame(ROWS, (3, "in use")))
-    assert later.purge("a") == 1
+    assert later.purge("a") == [part.path for part in warehouse.parts("a")]
     assert len(list(Path(later.root, "tables", "a").iterdir())) == 2
     assert (tmp_path / "given").exists()
     assert bag(later.read("a")) == bag([(3, "in use")])
