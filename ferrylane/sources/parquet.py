@@ -4,6 +4,8 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from ferrylane.session import scratch_path
 
+METRICS_TIMEOUT_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class Written:
@@ -41,12 +45,24 @@ def write_folder(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
 ) -> Written:
     """Write to a new folder. The row count and the metrics cost no pass of their own."""
-    observation = Observation()
-    aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
-    observed = rows.observe(observation, F.count("*").alias("_rows"), *aggregates)
+    spark, observation = rows.sparkSession, Observation()
+    aggregates = [value.alias(name) for name, value in {"_rows": F.count("*"), **metrics}.items()]
+    observed = rows.observe(observation, *aggregates)
     observed.write.parquet(path, partitionBy=list(partition_by) or None)
-    measured = dict(observation.get)
-    return Written(rows.sparkSession, path, rows.schema, measured.pop("_rows"), measured)
+    measured = _delivered(observation)
+    if measured is None:
+        measured = spark.read.schema(rows.schema).parquet(path).agg(*aggregates).first().asDict()
+    return Written(spark, path, rows.schema, measured.pop("_rows"), measured)
+
+
+def _delivered(observation: Observation) -> dict[str, Any] | None:
+    """The observed values, or None. They travel as an event, which a busy Spark may drop."""
+    mailbox = SimpleQueue()
+    Thread(target=lambda: mailbox.put(observation.get), daemon=True).start()
+    try:
+        return dict(mailbox.get(timeout=METRICS_TIMEOUT_SECONDS))
+    except Empty:
+        return None
 
 
 def materialize(rows: DataFrame, **metrics: Column) -> Written:

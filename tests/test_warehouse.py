@@ -1,16 +1,19 @@
 """Publishing, patching and purging of stored tables."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ferrylane.errors import ConcurrentCommit, GateFailed
 from ferrylane.operators.checks import Check, gate, record, stored_checks
 from ferrylane.operators.numbering import fresh_id
 from ferrylane.session import shared_folder
+from ferrylane.sources import parquet
 from ferrylane.sources.warehouse import MAX_PARTS, Draft, Warehouse
 from tests.support import bag, failed_checks, reopened
 
@@ -106,6 +109,13 @@ def test_tasks_that_fail_halfway_leave_exact_rows_counts_and_ids(spark, warehous
     assert written.rows == 100_000
 
 
+def test_metrics_that_never_arrive_are_taken_from_the_files(frame, monkeypatch):
+    monkeypatch.setattr(parquet, "METRICS_TIMEOUT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    written = parquet.materialize(frame(ROWS, (1, "a"), (2, "b")), highest=F.max("id"))
+    assert (written.rows, written.metrics) == (2, {"highest": 2})
+
+
 def test_a_second_writer_is_noticed(warehouse):
     other = reopened(warehouse)
     warehouse.put("mark", 1)
