@@ -18,7 +18,7 @@ def linked_groups(rows: DataFrame, key: str, links: Columns) -> DataFrame:
     values = key_candidates(rows, "link", links, key)
     shared = repeated_keys(values, ["link", "key_value"], low=F.min(key))
     edges = join_one(values, shared, ["link", "key_value"], "inner")
-    stars = _contract(edges.select(F.col(key).alias("high"), "low").where("high <> low"))
+    stars = contract_edges(edges.select(F.col(key).alias("high"), "low").where("high <> low"))
 
     members = stars.select(F.col("high").alias(key), F.col("low").alias("group_id"))
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -29,7 +29,7 @@ def linked_groups(rows: DataFrame, key: str, links: Columns) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def contract_edges(edges: DataFrame) -> DataFrame:
     """Rewire (high, low) edges until every node points straight at its component's lowest.
 
     These are the alternating large-star and small-star steps of Kiveris et al., "Connected
