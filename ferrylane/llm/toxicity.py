@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from ferrylane.functions import ColumnOrName
 from ferrylane.llm.arrays import offsets, owners, ranges, sigmoid, sum_by, tally
 from ferrylane.llm.corpus import Sample, labelled_sample, score_column
+from ferrylane.llm.probminhash import shingle
 from ferrylane.llm.words import passages, slices, split_terms
 
 _BITS = 22
 _BUCKETS = 2**_BITS
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
+_COPY_SHINGLE_WORDS = 3
+_LEAST_TRUST, _DOUBTING_DOCUMENTS = 0.05, 8
 _PASSAGE_WORDS, _PASSAGE_STRIDE = 128, 96
 
 
@@ -27,16 +30,20 @@ class Training:
     """The size of the machine and how it is fitted.
 
     Only the ``terms`` buckets that tell most about the label, among those in ``min_documents``
-    documents, get parameters. ``sparsity`` is an L1 penalty and ``decay`` an L2 penalty.
+    documents, get parameters. ``sparsity`` is the L1 penalty on weights and ``decay`` the L2 penalty
+    on vectors. Both grow for terms that tell little, so that rare words are not learned by heart.
+    Each step hides the share ``dropout`` of the terms, so that no insult relies on others beside it;
+    that share fades out over the last third of the steps.
     """
 
     factors: int = 4
     terms: int = 2048
     min_documents: int = 2
     steps: int = 150
-    learning_rate: float = 0.2
-    sparsity: float = 0.5
-    decay: float = 1.0
+    learning_rate: float = 0.4
+    sparsity: float = 0.04
+    decay: float = 3.0
+    dropout: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -114,16 +121,18 @@ def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
 
 
 def _term_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per word two buckets, its own and its stem's, which its inflections share; words per text."""
+    """Per word its own bucket and those of its stems, which inflections share; words per text."""
     words = split_terms(texts)
-    hashes = np.stack([words.hashes(), words.prefix_hashes(_STEM_BYTES)], axis=1)
+    hashes = np.stack([words.hashes(), *map(words.prefix_hashes, _STEM_BYTES)], axis=1)
     return (hashes >> (64 - _BITS)).view(np.int64), words.counts
 
 
 def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
     """Minimise the log loss of each document's worst passage, by proximal Adam steps."""
-    buckets = _telling_buckets(sample, training)
-    start = np.random.default_rng(0).normal(0, 0.05, (training.factors, len(buckets)))
+    sample = _without_copies(sample)
+    buckets, trust = _telling_buckets(sample, training)
+    random = np.random.default_rng(0)
+    start = random.normal(0, 0.05, (training.factors, len(buckets)))
     toxic, clean = sample.labels.sum(), (~sample.labels).sum()
     if not toxic:
         return ToxicityModel(buckets, np.array([-np.inf]), np.zeros(len(buckets)), start)
@@ -132,10 +141,13 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
 
     bags = bags_of(sample.texts, buckets)
     parameters = (model.bias, model.weights, model.vectors)
-    penalties = (0.0, training.sparsity, 0.0)
+    penalties = (0.0, training.sparsity / trust**2, 0.0)
     moments = [np.zeros((2, *values.shape)) for values in parameters]
     for step in range(1, training.steps + 1):
-        gradients = loss_gradients(model, bags, sample.labels, training.decay)
+        hidden = training.dropout * min(1, 3 * (1 - step / training.steps))
+        shown = (random.random(len(buckets)) >= hidden)[bags.term]
+        thinned = Bags(bags.passage[shown], bags.term[shown], bags.bounds)
+        gradients = loss_gradients(model, thinned, sample.labels, training.decay / trust)
         for values, gradient, (mean, square), penalty in zip(
             parameters, gradients, moments, penalties, strict=True
         ):
@@ -148,7 +160,7 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
 
 
 def loss_gradients(
-    model: ToxicityModel, bags: Bags, labels: np.ndarray, decay: float
+    model: ToxicityModel, bags: Bags, labels: np.ndarray, decay: np.ndarray | float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The gradient of the summed log loss plus the vectors' decay: for bias, weights and vectors."""
     scores, sums = model.passage_scores(bags)
@@ -164,8 +176,22 @@ def loss_gradients(
     return errors.sum(keepdims=True), for_weights, for_vectors + (decay - for_weights) * model.vectors
 
 
-def _telling_buckets(sample: Sample, training: Training) -> np.ndarray:
-    """The buckets whose documents differ most from the sample in their share of toxic ones."""
+def _without_copies(sample: Sample) -> Sample:
+    """One document per label and lowest shingle hash. Copies would make all their words look toxic."""
+    first: dict[tuple[int, bool], int] = {}
+    for part in slices(sample.texts):
+        shingles = shingle(sample.texts[part], _COPY_SHINGLE_WORDS)
+        for row, lowest in enumerate(shingles.hashes[shingles.bounds[:-1]].tolist(), part.start):
+            first.setdefault((lowest, sample.labels[row]), row)
+    rows = np.array(list(first.values()), int)
+    return Sample(sample.texts.take(rows), sample.labels[rows])
+
+
+def _telling_buckets(sample: Sample, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose share of toxic documents is most surprising, and a trust in each.
+
+    Trust is at most 1, and grows with that share and with the number of documents behind it.
+    """
     counts = np.zeros((2, _BUCKETS), np.int32)
     for part in slices(sample.texts):
         hashed, words = _term_buckets(sample.texts[part])
@@ -178,4 +204,6 @@ def _telling_buckets(sample: Sample, training: Training) -> np.ndarray:
     shares = (np.bincount(sample.labels, minlength=2) + 1) / (len(sample.labels) + 2)
     expected = shares[:, None] * observed.sum(axis=0)
     surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    return np.sort(buckets[np.argsort(-surprise, kind="stable")[: training.terms]])
+    chosen = np.sort(np.argsort(-surprise, kind="stable")[: training.terms])
+    trust = (observed[1] - expected[1]) / (observed.sum(axis=0) + _DOUBTING_DOCUMENTS)
+    return buckets[chosen], np.maximum(trust[chosen], _LEAST_TRUST)
