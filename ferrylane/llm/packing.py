@@ -5,6 +5,7 @@ Best-fit decreasing is planned on the histogram of lengths, whose size does not
 list of slots per length, and the n-th piece of a length takes the n-th slot.
 """
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from itertools import chain
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ferrylane.llm.arrays import offsets
 from ferrylane.llm.corpus import text_or_empty
 from ferrylane.llm.words import slices
 from ferrylane.sources.inline import inline
@@ -26,7 +26,7 @@ from ferrylane.sources.parquet import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-_SHARED_WORDS_BYTES = 2**25
+_SHARED_WORDS_BYTES, _ENCODED_AT_ONCE_BYTES = 2**24, 2**16
 _MIN_LANES = 256
 _PIECES_PER_LANE = 1_000_000
 
@@ -57,6 +57,8 @@ def tokenize_pieces(
     encode = _encode_by_word if by_word else _encode_whole
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The tokenizer's own threads would only cost time and memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -80,20 +82,19 @@ def _cut(doc_id: int | None, ids: np.ndarray, capacity: int, end_id: int) -> Ite
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[list[int]]]:
-    for part in slices(texts):
+    for part in slices(texts, _ENCODED_AT_ONCE_BYTES):
         encoded = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
         yield [encoding.ids for encoding in encoded]
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[np.ndarray]]:
-    split = pc.ascii_split_whitespace(texts)
-    words, first_word = split.flatten().dictionary_encode(), offsets(split.value_lengths())
-    known = [pa.array(ids, pa.list_(pa.uint32())) for ids in _encode_whole(tokenizer, words.dictionary)]
-    ids_of_word = pa.concat_arrays(known)
-    for part in slices(texts):
-        bounds = first_word[part.start : part.stop + 1]
-        ids = ids_of_word.take(words.indices[bounds[0] : bounds[-1]])
-        yield np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds[1:-1] - bounds[0]])
+    splits = [pc.ascii_split_whitespace(texts[part]) for part in slices(texts)]
+    coded = pa.chunked_array(split.flatten() for split in splits).dictionary_encode().chunks
+    encoded = _encode_whole(tokenizer, coded[0].dictionary)
+    ids_of_word = pa.concat_arrays(pa.array(ids, pa.list_(pa.uint32())) for ids in encoded)
+    for split, words in zip(splits, coded, strict=True):
+        ids = ids_of_word.take(words.indices)
+        yield np.split(ids.values.to_numpy(), ids.offsets.take(split.offsets[1:-1]).to_numpy())
 
 
 def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
