@@ -55,7 +55,7 @@ def find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 def sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """The sums of a vector, or of each row of a matrix, by group number."""
     if values.ndim > 1:
-        return np.stack([sum_by(groups, row, size) for row in values])
+        return np.reshape([sum_by(groups, row, size) for row in values], (len(values), size))
     return np.bincount(groups, values, size).astype(np.result_type(values, np.int64))
 
 

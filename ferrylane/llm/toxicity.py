@@ -32,7 +32,8 @@ class Training:
     Only the ``terms`` buckets that tell most about the label, among those in ``min_documents``
     documents, get parameters. ``sparsity`` is the L1 penalty on weights and ``decay`` the L2 penalty
     on vectors. Both grow for terms that tell little, so that rare words are not learned by heart.
-    Each step hides the share ``dropout`` of the terms, so that no insult relies on others beside it.
+    Each step hides up to the share ``dropout`` of the most telling terms, so that no insult relies
+    on others beside it.
     """
 
     factors: int = 4
@@ -143,9 +144,9 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
     penalties = (0.0, training.sparsity / trust**2, 0.0)
     moments = [np.zeros((2, *values.shape)) for values in parameters]
     for step in range(1, training.steps + 1):
-        shown = (random.random(len(buckets)) >= training.dropout)[bags.term]
+        shown = random.random(len(bags.term), np.float32) >= training.dropout * trust[bags.term]
         thinned = Bags(bags.passage[shown], bags.term[shown], bags.bounds)
-        gradients = loss_gradients(model, thinned, sample.labels, training.decay / trust)
+        gradients = loss_gradients(model, thinned, sample.labels, training.decay / np.sqrt(trust))
         for values, gradient, (mean, square), penalty in zip(
             parameters, gradients, moments, penalties, strict=True
         ):
