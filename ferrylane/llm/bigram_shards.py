@@ -2,8 +2,8 @@
 
 A *shard* holds whole context restaurants, with every token that occurs after their contexts. Only
 heavy contexts are spread over shards by the next word, and heavy bigrams also by their position.
-Counts that several shards share meet at *keepers*: those of heavy keys, and per word the tables that
-serve it, which are its customers in the parent restaurant. The keepers seat the parent.
+Counts that several shards share meet at *keepers*: those of heavy keys, and per word the tables
+that serve it, which are its customers in the parent restaurant. The keepers seat the parent.
 """
 
 from collections.abc import Iterator
@@ -28,8 +28,8 @@ _BASE_UNIT, _SCORE_UNIT = 2.0**-32, 2.0**-22
 class PitmanYor:
     """A bigram restaurant per context, their shared unigram parent, and how long they are sampled.
 
-    Each of the independent ``chains`` makes ``sweeps`` Gibbs sweeps over the contexts, then over the
-    parent, and that ``rounds`` times. Predictions are averaged over the chains' last seatings.
+    Each of the independent ``chains`` makes ``sweeps`` Gibbs sweeps over the contexts, then over
+    the parent, and that ``rounds`` times. Predictions are averaged over the chains' last seatings.
     """
 
     contexts: Process = Process(discount=0.9, strength=50.0)
@@ -42,7 +42,7 @@ class PitmanYor:
 
 @dataclass(frozen=True)
 class Layout:
-    """The numbers of shards and keepers, the sorted heavy keys, and into how many parts each goes."""
+    """The numbers of shards and keepers, the sorted heavy keys, and the parts of each."""
 
     shards: int
     keepers: int
@@ -53,8 +53,8 @@ class Layout:
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every token's context and own hash, and the tokens per text.
 
-    One boundary token ends a text and is the context of its first word. So the contexts of a text are
-    its tokens over again, and a context's customers are also the unigram count of that token.
+    One boundary token ends a text and is the context of its first word. So the contexts of a text
+    are its tokens over again, and a context's customers are also the unigram count of that token.
     """
     parts = [split_words(pc.ascii_lower(texts[part])) for part in slices(texts)]
     tokens = np.concatenate([np.insert(w.hashes(), np.cumsum(w.counts), _BOUNDARY) for w in parts])
@@ -87,7 +87,9 @@ def deal_tokens(layout: Layout, docs: pa.RecordBatch) -> pa.Table:
         coded = (np.unique(words[chosen], return_inverse=True) for words in (contexts, tokens))
         return pack(keys[present], learn[present], per_doc, *next(coded), *next(coded))
 
-    return parcel_table([(target, 0, parcel(chosen)) for target, chosen in by_target(shard).items()])
+    return parcel_table(
+        [(target, 0, parcel(chosen)) for target, chosen in by_target(shard).items()]
+    )
 
 
 class Shard:
@@ -124,11 +126,19 @@ class Shard:
         pair = find(self.servings, self.heavy_pairs)
         counts = np.vstack([self.customers, self.tables])
         corpus = counts.sum(axis=1, keepdims=True)
-        own = np.hstack([corpus, self._by_restaurant(counts)[:, self.heavy_contexts], _at(counts, pair)])
+        own = np.hstack(
+            [corpus, self._by_restaurant(counts)[:, self.heavy_contexts], _at(counts, pair)]
+        )
         served = sum_by(self.dish, self.tables, len(self.dishes))
         values = np.hstack([own, np.vstack([np.zeros(len(self.dishes), np.int64), served])])
 
-        rows = [(self.number % self.layout.keepers, ~self.number, pack(self.tables[:, self.customers > 1]))]
+        rows = [
+            (
+                self.number % self.layout.keepers,
+                ~self.number,
+                pack(self.tables[:, self.customers > 1]),
+            )
+        ]
         for keeper in range(self.layout.keepers):
             chosen = self.by_keeper.get(keeper, [])
             rows.append((keeper, self.number, pack(self.shared_keys[chosen], values[:, chosen])))
@@ -139,7 +149,9 @@ class Shard:
         chains = self.model.chains
         totals = np.zeros((1 + 2 * chains, len(self.shared_keys)), np.int64)
         parent = np.zeros((1 + 2 * chains, 1), np.int64)
-        for source, parcel in zip(replies["source"].to_pylist(), replies["parcel"].to_pylist(), strict=True):
+        for source, parcel in zip(
+            replies["source"].to_pylist(), replies["parcel"].to_pylist(), strict=True
+        ):
             arrays = unpack(parcel)
             if source < 0:
                 self.tables[:, self.customers > 1] = arrays[0].reshape(chains, -1)
@@ -157,12 +169,14 @@ class Shard:
         return self
 
     def reseat(self, round_number: int) -> "Shard":
-        """Gibbs sweeps over the servings that have a choice, given the parent and the other shards."""
+        """Gibbs sweeps over the servings with a choice, given the parent and the other shards."""
         random = np.random.default_rng([self.model.seed, round_number, self.number])
         process, free = self.model.contexts, np.flatnonzero(self.customers > 1)
         restaurant, customers = self.restaurant[free], self.customers[free]
         # The parts of a heavy bigram share its wish for new tables.
-        parts = np.append(self.layout.parts, 1)[find(self.layout.heavy, self._pair_keys(self.servings[free]))]
+        parts = np.append(
+            self.layout.parts, 1
+        )[find(self.layout.heavy, self._pair_keys(self.servings[free]))]
         for tables, all_tables, parent in zip(
             self.tables, self.restaurant_totals[1:], self.parent_probability, strict=True
         ):
@@ -208,7 +222,9 @@ class Shard:
         return combine(self.contexts[context], self.dishes[dish])
 
 
-def _merge_codes(words: tuple[np.ndarray], codes: tuple[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _merge_codes(
+    words: tuple[np.ndarray], codes: tuple[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """Recode arrays that each have a dictionary of their own to one sorted dictionary."""
     merged, new_code = np.unique(np.concatenate(words).view(np.uint64), return_inverse=True)
     tables = np.split(new_code, np.cumsum([len(part) for part in words[:-1]], dtype=int))
@@ -220,7 +236,9 @@ def _at(counts: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.pad(counts, ((0, 0), (0, 1))).take(columns, axis=1)
 
 
-def sum_and_seat_parent(model: PitmanYor, layout: Layout, round_number: int, mail: pa.Table) -> pa.Table:
+def sum_and_seat_parent(
+    model: PitmanYor, layout: Layout, round_number: int, mail: pa.Table
+) -> pa.Table:
     """A keeper's replies: per key its customers, its tables, and the parent's tables for those."""
     keeper = mail["target"][0].as_py()
     letters = dict(zip(mail["source"].to_pylist(), mail["parcel"].to_pylist(), strict=True))
@@ -253,7 +271,9 @@ def sum_scores(mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, sums = np.empty(0, np.int64), np.empty((4, 0), np.int64)
     for batch in mail:
         for part in slices(batch["parcel"], BLOCK_BYTES // 4):
-            train_tokens, more, *values = zip(*map(unpack, batch["parcel"][part].to_pylist()), strict=True)
+            train_tokens, more, *values = zip(
+                *map(unpack, batch["parcel"][part].to_pylist()), strict=True
+            )
             keys, doc = np.unique(np.concatenate([keys, *more]), return_inverse=True)
             earlier, sums = sums, np.zeros((4, len(keys)), np.int64)
             for total, before, added in zip(sums, earlier, values, strict=True):

@@ -20,7 +20,10 @@ from ferrylane.llm.words import slices
 from ferrylane.operators.frames import totals
 from ferrylane.operators.joins import join_one
 
-_SUMS = "key bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+_SUMS = (
+    "key bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double,"
+    " score double"
+)
 _SHARDS_PER_KEEPER = 4
 _HEAVY_SHARE_OF_SHARD = 1 / 4
 
@@ -35,7 +38,8 @@ def score_documents(
     """Learn from all rows that are not ``held_out`` (null: not held out), and score every row.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text;
-    they are told apart by 64-bit hashes. All unknown words count as one more word of the vocabulary.
+    they are told apart by 64-bit hashes. All unknown words count as one more word of the
+    vocabulary.
 
     Gives per row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (the log10 probability under unigram counts plus one half),
@@ -45,7 +49,9 @@ def score_documents(
     A shard gets the tokens of about ``shard_bytes`` of text, which bounds the memory of a task.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    size = totals(rows, docs=F.count("*"), ids=F.count_distinct("doc_id"), text=F.sum(F.octet_length("text")))
+    size = totals(
+        rows, docs=F.count("*"), ids=F.count_distinct("doc_id"), text=F.sum(F.octet_length("text"))
+    )
     # Ids compress far better than hashes, so they are used wherever they tell the rows apart.
     rows = rows.withColumn("key", document_key()["id" if size.ids == size.docs else "content"])
     texts = rows.select("key", (~F.col("held_out")).alias("learn"), text_or_empty().alias("text"))
@@ -80,7 +86,9 @@ def _plan_layout(texts: DataFrame, shards: int) -> Layout:
     parts = {key % 2**64: min(int(n / limit) + 1, shards) for key, n in top.items() if n > limit}
     heavy = sorted(parts)
     keepers = -(-shards // _SHARDS_PER_KEEPER)
-    return Layout(shards, keepers, np.array(heavy, np.uint64), np.array([parts[key] for key in heavy], int))
+    return Layout(
+        shards, keepers, np.array(heavy, np.uint64), np.array([parts[key] for key in heavy], int)
+    )
 
 
 def _score_keys(texts: DataFrame, model: PitmanYor, layout: Layout) -> DataFrame:

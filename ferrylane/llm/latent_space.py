@@ -105,8 +105,10 @@ class LatentSpace:
         return latent
 
 
-def fit_latent_space(rows: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int) -> LatentSpace:
-    """The leading right singular vectors of a frame of ``passage`` cells, each with a ``weight``."""
+def fit_latent_space(
+    rows: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int
+) -> LatentSpace:
+    """The leading right singular vectors of ``passage`` cells, each with a ``weight``."""
 
     def gram_times(thin: np.ndarray) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -133,7 +135,9 @@ def fit_latent_space(rows: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, r
     return LatentSpace(idf, vocabulary, subspace @ directions)
 
 
-def _sparse_rows(rows: np.ndarray, idf: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sparse_rows(
+    rows: np.ndarray, idf: np.ndarray, vocabulary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Per passage, its terms' places in the vocabulary and their parts of its unit vector."""
     terms = distinct_terms(rows)
     place_of = np.zeros(len(idf), np.min_scalar_type(len(vocabulary)))

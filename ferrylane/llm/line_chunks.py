@@ -1,9 +1,9 @@
 """Remove runs of lines that the corpus has already, such as footers, notices and quoted pages.
 
 Texts are cut where a rolling hash over the hashes of their lines has a local minimum. A cut depends
-only on the few lines around it, so a repeated passage is cut alike wherever it stands; only the lines
-at its two ends may fall into chunks with their new neighbours. Hashes find the chunks that might be
-repeated, and only those are shuffled as text and compared byte by byte.
+only on the few lines around it, so a repeated passage is cut alike wherever it stands; only the
+lines at its two ends may fall into chunks with their new neighbours. Hashes find the chunks that
+might be repeated, and only those are shuffled as text and compared byte by byte.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,10 @@ from ferrylane.sources.parquet import materialize
 def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """Cut every text into chunks: ``key``, ``first_line`` (from 0), ``n_lines`` and ``chunk``.
 
-    The rolling hash covers ``window`` lines. A chunk starts at a line whose value is lower than that
-    of the ``radius`` lines on either side. So chunks have more than ``radius`` lines, unless their
-    text has not, and ``2 * radius + 1`` on average. Joined by line feeds, they are the text again.
+    The rolling hash covers ``window`` lines. A chunk starts at a line whose value is lower than
+    that of the ``radius`` lines on either side. So chunks have more than ``radius`` lines, unless
+    their text has not, and ``2 * radius + 1`` on average. Joined by line feeds, they are the text
+    again.
     """
     lines = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
     lines = _with(lines, "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
@@ -78,8 +79,12 @@ def remove_repeated_chunks(
     cuts = materialize(copies.groupBy("key").agg(spans), spans=F.sum(F.size("spans")))
     cuts = broadcast_if_few(cuts, broadcast_rows, cuts.metrics["spans"])
 
-    marked = docs.select(F.struct("*").alias("doc")).join(cuts, document_key("doc") == cuts["key"], "left")
-    numbers = F.expr("flatten(transform(spans, s -> sequence(s.first_line, s.first_line + s.n_lines - 1)))")
+    marked = docs.select(F.struct("*").alias("doc")).join(
+        cuts, document_key("doc") == cuts["key"], "left"
+    )
+    numbers = F.expr(
+        "flatten(transform(spans, s -> sequence(s.first_line, s.first_line + s.n_lines - 1)))"
+    )
     changed = {
         "text": F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(
             _without_lines(F.col("doc.text"), numbers)

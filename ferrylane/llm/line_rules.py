@@ -135,7 +135,9 @@ def _once(rows: DataFrame, *kept: str, **columns: Column) -> DataFrame:
 
 def _window_keys(words: Column) -> Column:
     """Per three-word window a number, sorted: its hash in the high half, its place in the low."""
-    places = F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    places = F.slice(
+        F.sequence(F.lit(0), F.size(words)), 1, F.greatest(F.size(words) - 2, F.lit(0))
+    )
 
     def key(place: Column) -> Column:
         return F.shiftleft(F.hash(*_window(words, place)).cast("bigint"), 32) + place

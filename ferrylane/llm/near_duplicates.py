@@ -6,8 +6,8 @@
 3. A group is verified in blocks of bounded size, each together with the group's most central node.
    Tasks return links that span their classes, never pairs.
 4. In a group of several blocks, the nodes that did not reach the centre's class are then compared
-   with all the others, two blocks at a time. No candidate is dropped, and a huge family of true near
-   copies takes linear time.
+   with all the others, two blocks at a time. No candidate is dropped, and a huge family of true
+   near copies takes linear time.
 """
 
 from dataclasses import dataclass
@@ -47,9 +47,10 @@ class NearDuplicates:
 def duplicate_classes(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Per row ``doc_id``, ``class_id`` (the lowest id that chains of links reach) and ``kept``.
 
-    ``kept`` marks that lowest document, with all its repeated rows. Null ids come last, and equal ids
-    are ordered by a hash of the text. Case and white space are ignored, so all null, empty and blank
-    texts form one class. A text shorter than a shingle is linked only to texts of the same words.
+    ``kept`` marks that lowest document, with all its repeated rows. Null ids come last, and equal
+    ids are ordered by a hash of the text. Case and white space are ignored, so all null, empty and
+    blank texts form one class. A text shorter than a shingle is linked only to texts of the same
+    words.
     """
     return _classify(docs, settings).drop("key")
 
@@ -79,7 +80,9 @@ def _classify(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
         )
     ).frame
     one_of = (F.first(name).alias(name) for name in ("bytes", "bands"))
-    distinct = signed.groupBy("digest").agg(F.min(F.struct("key", "doc_id")).alias("first"), *one_of)
+    distinct = signed.groupBy("digest").agg(
+        F.min(F.struct("key", "doc_id")).alias("first"), *one_of
+    )
     nodes = materialize(distinct.withColumn("node", fresh_id(0))).frame
 
     classes = _with_class(nodes, _verified_links(docs, nodes, settings))
@@ -94,7 +97,9 @@ def _bands(text: Column, settings: NearDuplicates) -> Column:
     @F.arrow_udf("array<bigint>")
     def bands(texts: pa.Array) -> pa.Array:
         shingled = (probminhash.shingle(texts[part], settings.words) for part in slices(texts))
-        keys = np.vstack([probminhash.band_keys(s, settings.bands, settings.rows) for s in shingled])
+        keys = np.vstack(
+            [probminhash.band_keys(s, settings.bands, settings.rows) for s in shingled]
+        )
         bounds = np.arange(len(texts) + 1, dtype=np.int32) * settings.bands
         return pa.ListArray.from_arrays(bounds, keys.ravel().view(np.int64))
 
@@ -135,13 +140,19 @@ def _verified_links(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates)
     plans = materialize(plans, large=F.count_if(F.col("blocks") > 1))
     members = join_one(members, plans.frame, "group", "inner")
 
-    wanted = broadcast_if_few(materialize(members.select("key", "node").distinct()), settings.broadcast_rows)
+    wanted = broadcast_if_few(
+        materialize(members.select("key", "node").distinct()), settings.broadcast_rows
+    )
     keyed = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    texts = materialize(join_one(keyed, wanted, "key", "inner").select("node", "text").distinct()).frame
+    texts = materialize(
+        join_one(keyed, wanted, "key", "inner").select("node", "text").distinct()
+    ).frame
 
     own_block = F.array(F.pmod("centrality", "blocks"))
     blocks = F.when(F.col("node") == F.col("centre"), _below(F.col("blocks"))).otherwise(own_block)
-    dealt = members.select("group", F.explode(blocks).alias("task"), "node", F.col("node").alias("class"))
+    dealt = members.select(
+        "group", F.explode(blocks).alias("task"), "node", F.col("node").alias("class")
+    )
     links = contract_edges(_link(dealt, texts, settings))
     if not plans.metrics["large"]:
         return links
@@ -157,11 +168,13 @@ def _verified_links(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates)
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """A task for each pair of blocks of which at least one holds nodes outside the central class."""
+    """A task for each pair of blocks of which one at least lies outside the central class."""
     out, outer, inner = F.col("out"), F.col("outer"), F.col("inner")
     block = F.when(out, F.pmod("centrality", outer)).otherwise(outer + F.pmod("centrality", inner))
     partners = F.array_remove(_below(F.when(out, outer + inner).otherwise(outer)), block)
-    tasks = F.transform(partners, lambda other: F.struct(F.least(block, other), F.greatest(block, other)))
+    tasks = F.transform(
+        partners, lambda other: F.struct(F.least(block, other), F.greatest(block, other))
+    )
     return members.select("group", F.explode(tasks).alias("task"), "node", "class")
 
 

@@ -1,8 +1,8 @@
 """Weighted shingles, their ProbMinHash signatures, and their exact probability Jaccard similarity.
 
-See Ertl, "ProbMinHash" (2019), and Moulton and Jiang, "Maximally Consistent Sampling and the Jaccard
-Index of Probability Distributions" (2018). Where no shingle repeats within a text, the similarity is
-the usual Jaccard index of the two sets.
+See Ertl, "ProbMinHash" (2019), and Moulton and Jiang, "Maximally Consistent Sampling and the
+Jaccard Index of Probability Distributions" (2018). Where no shingle repeats within a text, the
+similarity is the usual Jaccard index of the two sets.
 """
 
 from dataclasses import dataclass
@@ -108,8 +108,8 @@ def merge_similar(shingles: Shingles, classes: np.ndarray, threshold: float) ->
     """Merge the classes of all texts that reach the threshold; a merged class has the lowest id.
 
     If two texts have the shares a and b of their weight on common shingles, their similarity is at
-    most ``ab / (a + b - ab)``. Matrix products give that bound, and the exact value is computed only
-    where it could still join two classes.
+    most ``ab / (a + b - ab)``. Matrix products give that bound, and the exact value is computed
+    only where it could still join two classes.
     """
     classes, shares = classes.copy(), _shared_weight(shingles)
     present = np.sign(shares)

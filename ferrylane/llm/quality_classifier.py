@@ -99,7 +99,9 @@ def indicators(texts: pa.Array) -> list[np.ndarray]:
 
 def fit_sample(sample: Sample, cost: float) -> QualityModel:
     """Fit on all of the sample; calibrate on margins from separators that did not see the row."""
-    rows = [features for part in slices(sample.texts) for features in indicators(sample.texts[part])]
+    rows = [
+        features for part in slices(sample.texts) for features in indicators(sample.texts[part])
+    ]
     folds = np.empty(len(rows), int)
     folds[np.argsort(sample.labels, kind="stable")] = np.arange(len(rows)) % _CALIBRATION_FOLDS
     margins = np.zeros(len(rows))

@@ -98,7 +98,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.tokenize_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    pieces = packing.tokenize_pieces(
+        docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True
+    )
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

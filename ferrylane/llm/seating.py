@@ -41,7 +41,7 @@ class Process:
     def draw_tables(
         self, customers: np.ndarray, new_table: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
-        """Per dish, a number t of tables, with probability ``Stirling(customers, t) * new_table**t``.
+        """Per dish, a number t of tables, with weight ``Stirling(customers, t) * new_table**t``.
 
         Above `TABULATED_CUSTOMERS` the draw is binomial, around the saddle-point value of the mean.
         """
@@ -65,13 +65,15 @@ class Process:
         logs = np.full((size + 1, size + 1), -np.inf)
         logs[1, 1] = 0
         for seated in range(1, size):
-            joins = logs[seated, 1 : seated + 1] + np.log(seated - self.discount * np.arange(1, seated + 1))
+            joins = logs[seated, 1 : seated + 1] + np.log(
+                seated - self.discount * np.arange(1, seated + 1)
+            )
             logs[seated + 1, 1 : seated + 1] = np.logaddexp(joins, logs[seated, :seated])
             logs[seated + 1, seated + 1] = 0
         return logs
 
     def _further_tables(self, others: np.ndarray, new_table: np.ndarray) -> np.ndarray:
-        """The expected tables beside the first customer's; the saddle point is found by bisection."""
+        """The expected tables beside the first customer's; bisection finds the saddle point."""
         low, high = np.full(len(others), -60.0), np.full(len(others), 60.0)
         for _ in range(30):
             middle = (low + high) / 2

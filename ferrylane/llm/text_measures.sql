@@ -6,7 +6,8 @@ WITH split AS (
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT row_no, unnest([{'at': n, 'three': words[n:n + 2]} FOR n IN range(1, len(words) - 1)]) AS w
+    SELECT row_no,
+        unnest([{'at': n, 'three': words[n:n + 2]} FOR n IN range(1, len(words) - 1)]) AS w
     FROM split
 ), repeats AS (
     SELECT row_no, count(DISTINCT place) AS n_repeat_words

@@ -1,8 +1,9 @@
 """A toxicity classifier: a factorization machine (Rendle, 2010) over hashed terms.
 
-Besides a weight, each term has a short vector, and two terms in one passage add the product of their
-vectors to its score. So an insult next to the name of a group can weigh more than the two apart.
-A document is as toxic as its worst passage, so a long clean text cannot dilute a toxic ending.
+Besides a weight, each term has a short vector, and two terms in one passage add the product of
+their vectors to its score. So an insult next to the name of a group can weigh more than the two
+apart. A document is as toxic as its worst passage, so a long clean text cannot dilute a toxic
+ending.
 """
 
 from dataclasses import dataclass
@@ -30,10 +31,10 @@ class Training:
     """The size of the machine and how it is fitted.
 
     Only the ``terms`` buckets that tell most about the label, among those in ``min_documents``
-    documents, get parameters. ``sparsity`` is the L1 penalty on weights and ``decay`` the L2 penalty
-    on vectors. Both grow for terms that tell little, so that rare words are not learned by heart.
-    Each step hides up to the share ``dropout`` of the most telling terms, so that no insult relies
-    on others beside it.
+    documents, get parameters. ``sparsity`` is the L1 penalty on weights and ``decay`` the L2
+    penalty on vectors. Both grow for terms that tell little, so that rare words are not learned by
+    heart. Each step hides up to the share ``dropout`` of the most telling terms, so that no insult
+    relies on others beside it.
     """
 
     factors: int = 4
@@ -161,7 +162,7 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
 def loss_gradients(
     model: ToxicityModel, bags: Bags, labels: np.ndarray, decay: np.ndarray | float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The gradient of the summed log loss plus the vectors' decay: for bias, weights and vectors."""
+    """The gradient of the summed log loss and the decay: for bias, weights and vectors."""
     scores, sums = model.passage_scores(bags)
     text = owners(np.diff(bags.bounds))
     worst = np.maximum.reduceat(scores, bags.bounds[:-1])
@@ -172,11 +173,13 @@ def loss_gradients(
     passage, term, size = bags.passage[used], bags.term[used], len(model.buckets)
     for_weights = sum_by(term, errors[passage], size)
     for_vectors = sum_by(term, (errors * sums).take(passage, axis=1), size)
-    return errors.sum(keepdims=True), for_weights, for_vectors + (decay - for_weights) * model.vectors
+    return (
+        errors.sum(keepdims=True), for_weights, for_vectors + (decay - for_weights) * model.vectors
+    )
 
 
 def _without_copies(sample: Sample) -> Sample:
-    """One document per label and lowest shingle hash. Copies would make all their words look toxic."""
+    """One document per label and lowest shingle hash. Copies make all their words look toxic."""
     first: dict[tuple[int, bool], int] = {}
     for part in slices(sample.texts):
         shingles = shingle(sample.texts[part], _COPY_SHINGLE_WORDS)

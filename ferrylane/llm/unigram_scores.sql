@@ -4,7 +4,8 @@ WITH tokens AS (
     FROM (
         SELECT row_number() OVER () AS row_no, doc_id, coalesce(crc % 5 = 1, false) AS held_out,
             regexp_extract_all(translate(coalesce(text, ''),
-                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                    '[^\x20\x09-\x0D]+') AS words
         FROM documents LEFT JOIN {{id_checksums}} USING (doc_id)
     )
 ), counts AS (

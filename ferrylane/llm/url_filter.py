@@ -57,7 +57,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     cases = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(*named({"rule": F.lit(rule.host + rule.path), "verdict": F.lit(rule.verdict)})),
+            F.struct(
+                *named({"rule": F.lit(rule.host + rule.path), "verdict": F.lit(rule.verdict)})
+            ),
         )
         for rule in reversed(weakest_first)
     ]
@@ -90,7 +92,9 @@ def fit_url_model(
     block_rate = sample.metrics["block_rate"] or 0.0
 
     # A URL only ever sees the counts of the other folds, so its own label is never a feature.
-    suffixes = sample.frame.select("label", _fold().alias("own"), F.explode(_suffixes()).alias("key"))
+    suffixes = sample.frame.select(
+        "label", _fold().alias("own"), F.explode(_suffixes()).alias("key")
+    )
     others = F.array_remove(F.sequence(F.lit(0), F.lit(_FOLDS - 1)), F.col("own"))
     counts = materialize(
         suffixes.withColumn("fold", F.explode(others))

@@ -46,9 +46,9 @@ def write_archive(
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html``, and return the manifest.
 
-    The payload is the HTML in UTF-8, empty for null. Of records with equal payloads the one with the
-    smallest id (nulls last, then by URL) is the ``response``; the others, repeated rows too, are a
-    ``revisit`` of it. Other columns are ignored. No rows give an empty manifest.
+    The payload is the HTML in UTF-8, empty for null. Of records with equal payloads the one with
+    the smallest id (nulls last, then by URL) is the ``response``; the others, repeated rows too,
+    are a ``revisit`` of it. Other columns are ignored. No rows give an empty manifest.
 
     Files roll over at ``file_bytes`` compressed bytes, and a task writes about ``shard_bytes`` of
     pages at most. All records carry ``date``. A folder with a committed archive is refused.
@@ -69,7 +69,9 @@ def write_archive(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorted_rows = (row for batch in batches for row in batch.to_pylist())
         for shard, own in groupby(sorted_rows, itemgetter("shard")):
-            files = warc_records.write_files(uri, f"pages-{shard:06d}", _members(own, date), file_bytes, date)
+            files = warc_records.write_files(
+                uri, f"pages-{shard:06d}", _members(own, date), file_bytes, date
+            )
             yield pa.RecordBatch.from_pylist(list(files), schema)
 
     in_order.mapInArrow(write, MANIFEST).write.mode("append").json(f"{target.path}/manifest")
@@ -87,8 +89,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive, in the shape of `PAGES`. Files outside the manifest are ignored.
 
-    Size and digest are those of the full payload; a revisit has no ``payload`` of its own, and names
-    its response in ``refers_to``. Reading fails on a file or record that does not match its digest.
+    Size and digest are those of the full payload; a revisit has no ``payload`` of its own, and
+    names its response in ``refers_to``. Reading fails on a file or record that does not match its
+    digest.
     """
     uri, schema = Folder(spark, folder).portable_uri(), to_arrow_schema(struct_of(PAGES))
 
@@ -104,7 +107,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(pages, schema)
 
     manifest = materialize(read_manifest(spark, folder), bytes=F.sum("bytes"))
-    tasks = max(2 * spark.sparkContext.defaultParallelism, (manifest.metrics["bytes"] or 0) // 2**27)
+    tasks = max(
+        2 * spark.sparkContext.defaultParallelism, (manifest.metrics["bytes"] or 0) // 2**27
+    )
     return manifest.frame.repartition(max(1, min(tasks, manifest.rows))).mapInArrow(read, PAGES)
 
 
@@ -119,10 +124,14 @@ def _sort_key() -> Column:
 def _plan_records(rows: DataFrame) -> DataFrame:
     """A row per record, under a key of its own; a revisit has its response as ``original``."""
     digest, size = F.unhex(F.sha1("payload")), F.octet_length("payload").cast("bigint")
-    described = rows.groupBy("key", "page_id", "url", digest.alias("digest"), size.alias("payload_bytes"))
+    described = rows.groupBy(
+        "key", "page_id", "url", digest.alias("digest"), size.alias("payload_bytes")
+    )
     described = materialize(described.count()).frame
     first = F.min(F.struct(F.isnull("page_id").alias("no_id"), "page_id", "key", "url"))
-    planned = join_one(described, described.groupBy("digest").agg(first.alias("original")), "digest", "inner")
+    planned = join_one(
+        described, described.groupBy("digest").agg(first.alias("original")), "digest", "inner"
+    )
 
     # Repeated rows are numbered in two steps, so that no array grows with their count.
     last = F.col("count") - 1
@@ -144,7 +153,7 @@ def _plan_records(rows: DataFrame) -> DataFrame:
 
 
 def _shard_bounds(plan: Written, shard_bytes: int) -> list[str]:
-    """The first keys of all shards but the first. A key is drawn if its hash is below its weight."""
+    """The keys at which a new shard starts. A key is drawn if its hash is below its weight."""
     total = plan.metrics["bytes"] or 0
     size = min(shard_bytes, max(_MIN_SHARD_BYTES, total // _MIN_SHARDS))
     draw = F.pmod(F.xxhash64("key"), F.lit(max(1, size // _SAMPLES_PER_SHARD)))
@@ -157,7 +166,9 @@ def _with_shard(parts: DataFrame, bounds: list[str]) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kinds = zip(batch["key"].to_pylist(), batch["payload"].is_null().to_pylist(), strict=True)
+            kinds = zip(
+                batch["key"].to_pylist(), batch["payload"].is_null().to_pylist(), strict=True
+            )
             places = {kind: place for place, kind in enumerate(kinds)}
             shards = pa.array([bisect_right(bounds, key) for key, _ in places], pa.int32())
             yield batch.take(list(places.values())).append_column("shard", shards)

@@ -41,23 +41,33 @@ def target_uri(url: str | None) -> str:
 
 def http_head(payload_bytes: int) -> bytes:
     """The status line and headers of a response with an HTML page of that size."""
-    lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {payload_bytes}"]
+    lines = [
+        "HTTP/1.1 200 OK",
+        "Content-Type: text/html; charset=utf-8",
+        f"Content-Length: {payload_bytes}",
+    ]
     return "\r\n".join(lines).encode() + _END_OF_HEADERS
 
 
 def compress_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """One gzip member without a time stamp. Length and block digest are added; nulls left out."""
     headers = {**headers, "WARC-Block-Digest": f"sha1:{sha1(block)}", "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
+    lines = [
+        "WARC/1.1",
+        *(f"{name}: {value}" for name, value in headers.items() if value is not None),
+    ]
     record = _END_OF_HEADERS.join(["\r\n".join(lines).encode(), block, b""])
     return zlib.compress(record, wbits=16 + zlib.MAX_WBITS)
 
 
-def write_files(folder: str, stem: str, members: Iterable[bytes], max_bytes: int, date: str) -> Iterator[dict]:
+def write_files(
+    folder: str, stem: str, members: Iterable[bytes], max_bytes: int, date: str
+) -> Iterator[dict]:
     """Write compressed records to numbered files, and describe each file once it has its name.
 
     A file ends before the record that would take it over ``max_bytes``, but holds at least one. It
-    is written under a name of this attempt alone and then renamed, so it appears whole or not at all.
+    is written under a name of this attempt alone and then renamed, so it appears whole or not at
+    all.
     """
     files, root = fs.FileSystem.from_uri(folder)
     files.create_dir(root)
@@ -123,17 +133,23 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         lines = iter(lambda: stream.readline().rstrip(b"\r\n").decode(), "")
         headers = dict(line.split(": ", 1) for line in lines)
         block = stream.read(int(headers["Content-Length"]))
-        if stream.read(4) != _END_OF_HEADERS or headers["WARC-Block-Digest"] != f"sha1:{sha1(block)}":
+        if stream.read(
+            4
+        ) != _END_OF_HEADERS or headers["WARC-Block-Digest"] != f"sha1:{sha1(block)}":
             raise ValueError(f"record {headers['WARC-Record-ID']} is damaged")
         yield headers, block
 
 
 def _page(headers: Mapping[str, str], block: bytes) -> dict:
     head, _, payload = block.partition(_END_OF_HEADERS)
-    digest, is_response = headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"] == "response"
+    digest, is_response = (
+        headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"] == "response"
+    )
     if is_response and digest != sha1(payload):
         raise ValueError(f"the payload of {headers['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (int(headers[name]) if name in headers else None for name in (PAGE_ID, REFERS_TO_PAGE_ID))
+    page_id, refers_to = (
+        int(headers[name]) if name in headers else None for name in (PAGE_ID, REFERS_TO_PAGE_ID)
+    )
     return {
         "page_id": page_id,
         "payload_bytes": int(re.search(rb"Content-Length: (\d+)", head)[1]),

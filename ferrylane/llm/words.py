@@ -70,7 +70,7 @@ def _split(texts: pa.Array, word_bytes: bytes) -> Words:
 
 
 def slices(texts: pa.Array, size: int = 2**20) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``size`` bytes, to keep working arrays small."""
+    """Cut a batch into runs of whole texts of about ``size`` bytes, to keep arrays small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 64
     cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))

@@ -54,11 +54,22 @@ def odd_tables() -> dict[str, list[dict]]:
         "a://x.com?/fr/", "a://x.com/fr/://y.org/", "a://x.org:80/", "a://x.net/" + "long/" * 9000,
     ]
     pages = [(n, url, [None, "", "é", f"<p>{n}</p>\r\n\r\n"][n % 4]) for n, url in enumerate(urls)]
-    pages += [pages[2], pages[3], (None, None, "é"), (None, "a://b", "alone"), (3, "a://c", texts[13])]
+    pages += [
+        pages[2],
+        pages[3],
+        (None, None, "é"),
+        (None, "a://b", "alone"),
+        (3, "a://c", texts[13]),
+    ]
     return {
-        "documents": [{"doc_id": n, "text": text, "key": "k", "count": 1, "a.b": "c"} for n, text in rows],
+        "documents": [
+            {"doc_id": n, "text": text, "key": "k", "count": 1, "a.b": "c"} for n, text in rows
+        ],
         "labels": [dict(zip(("doc_id", "quality", "toxic"), row)) for row in labels],
-        "benchmark": [{"item_id": n, "text": text} for n, text in [(1, ITEM), (1, ITEM), (2, None), (None, "")]],
+        "benchmark": [
+            {"item_id": n, "text": text}
+            for n, text in [(1, ITEM), (1, ITEM), (2, None), (None, "")]
+        ],
         "pages": [dict(zip(("page_id", "url", "html"), row)) for row in pages],
     }
 

@@ -27,7 +27,9 @@ def is_held_out(doc_id: int | None) -> bool:
 @pytest.mark.parametrize(("job", "label", "threshold"), JOBS)
 def test_every_row_gets_a_probability(spark, corpus_dir, job, label, threshold):
     rows = job(spark, corpus_dir).collect()
-    assert bag([row[:1] for row in rows]) == bag(read_table(spark, corpus_dir, "documents")[["doc_id"]])
+    assert bag([row[:1] for row in rows]) == bag(
+        read_table(spark, corpus_dir, "documents")[["doc_id"]]
+    )
     for row in rows:
         assert 0 <= row.score <= 1
         assert (row.held_out, row.predicted) == (is_held_out(row.doc_id), row.score >= threshold)
@@ -36,14 +38,18 @@ def test_every_row_gets_a_probability(spark, corpus_dir, job, label, threshold):
 @pytest.mark.parametrize(("job", "label", "threshold"), JOBS)
 def test_both_classes_are_found_among_held_out_documents(spark, data_dir, job, label, threshold):
     larger = str(Path(data_dir).with_name("sf0.1"))
-    labelled = job(spark, larger).where("held_out").join(read_table(spark, larger, "labels"), "doc_id")
+    labelled = job(spark, larger).where("held_out").join(
+        read_table(spark, larger, "labels"), "doc_id"
+    )
     outcomes = bag(labelled.select(label, "predicted"))
     for truth in (0, 1):
         assert outcomes[truth, truth] >= 9 * outcomes[truth, 1 - truth]
 
 
 @pytest.mark.parametrize(("job", "label", "threshold"), JOBS)
-def test_held_out_labels_and_row_order_have_no_influence(spark, odd_dir, tmp_path, job, label, threshold):
+def test_held_out_labels_and_row_order_have_no_influence(
+    spark, odd_dir, tmp_path, job, label, threshold
+):
     tables = {name: rows[::-1] for name, rows in odd_tables().items()}
     for row in (row for row in tables["labels"] if is_held_out(row["doc_id"])):
         row[label] = int(not row[label])
@@ -62,7 +68,9 @@ def test_the_sample_keeps_its_bounds_when_one_id_has_most_rows(frame):
 def test_log_count_ratios_are_those_of_naive_bayes():
     rows = [np.array(features) for features in ([0, 1], [0], [1, 2])]
     ratios = quality_classifier.log_count_ratios(rows, np.array([True, True, False]))
-    assert ratios[:4] == pytest.approx([*np.log(np.array([3, 2, 1]) / 6 / (np.array([1, 2, 2]) / 5)), 0])
+    assert ratios[:4] == pytest.approx(
+        [*np.log(np.array([3, 2, 1]) / 6 / (np.array([1, 2, 2]) / 5)), 0]
+    )
 
 
 def test_dual_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
@@ -118,7 +126,9 @@ def test_gradients_are_those_of_the_log_loss(pairs):
 
 def test_a_toxic_ending_is_not_diluted_by_a_long_text():
     texts = [f"{prose(80, n)} {' '.join(INSULTS) * (n % 5 == 0)}" for n in range(300)]
-    model = toxicity.fit_sample(Sample(pa.array(texts), np.arange(300) % 5 == 0), toxicity.Training())
+    model = toxicity.fit_sample(
+        Sample(pa.array(texts), np.arange(300) % 5 == 0), toxicity.Training()
+    )
     long = prose(200_000, "long")
     clean, toxic = model.probabilities(pa.array([long, f"{long} Dolt, oaf!"]))
     assert clean < 0.3 < toxic

@@ -7,8 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ferrylane.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, heaviest_common_subsequence
-from ferrylane.llm.latent_space import Windows, distinct_terms, fit_latent_space, inverse_frequencies, to_cells
+from ferrylane.llm.decontamination import (
+    LeakSearch,
+    drop_contaminated,
+    find_leaks,
+    heaviest_common_subsequence,
+)
+from ferrylane.llm.latent_space import (
+    Windows,
+    distinct_terms,
+    fit_latent_space,
+    inverse_frequencies,
+    to_cells,
+)
 from ferrylane.llm.queries import benchmark_leaks
 from ferrylane.sources.tables import read_table
 from tests.llm.corpora import DOCS, prose, words
@@ -22,12 +33,21 @@ def plain(text: str | None) -> str:
 
 
 def embedded(passage: list[str], seed: int) -> str:
-    return " ".join([prose(100 + seed % 40, f"before {seed}"), *passage, prose(seed % 50, f"after {seed}")])
+    return " ".join(
+        [prose(100 + seed % 40, f"before {seed}"), *passage, prose(seed % 50, f"after {seed}")]
+    )
 
 
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, corpus_dir):
-    items = [plain(row.text).split() for row in read_table(spark, corpus_dir, "benchmark").collect()]
-    halves = [" ".join(part) for item in items if item for part in (item[: len(item) // 2], item[len(item) // 2 :])]
+    items = [
+        plain(row.text).split() for row in read_table(spark, corpus_dir, "benchmark").collect()
+    ]
+    halves = [
+        " ".join(part)
+        for item in items
+        if item
+        for part in (item[: len(item) // 2], item[len(item) // 2 :])
+    ]
     docs = read_table(spark, corpus_dir, "documents").collect()
     expected = [(row.doc_id, any(map(plain(row.text).__contains__, halves))) for row in docs]
     assert bag(benchmark_leaks(spark, corpus_dir).select("doc_id", "contaminated")) == bag(expected)
@@ -40,7 +60,9 @@ def test_the_search_finds_what_checking_every_passage_finds(frame):
         reworded = [word if chance.random() > 0.15 else "other" for word in item]
         reworded.insert(len(item) // 2, "“INDEED,”")
         docs += [(number, embedded(reworded, number)), (100 + number, embedded(item[3:8], ~number))]
-    docs, benchmark = frame(DOCS, *docs), frame(ITEMS, *((n, " ".join(w)) for n, w in items.items()))
+    docs, benchmark = frame(DOCS, *docs), frame(
+        ITEMS, *((n, " ".join(w)) for n, w in items.items())
+    )
 
     found, exhaustive = (
         set(bag(find_leaks(docs, benchmark, search).select("doc_id", "item_id")))
@@ -53,8 +75,13 @@ def test_the_search_finds_what_checking_every_passage_finds(frame):
 def test_a_loose_paraphrase_counts_only_with_its_answer(frame):
     question = words(30, "question")
     loose = [word if n % 5 < 3 else "other" for n, word in enumerate(question)]
-    docs = [(1, embedded([*loose, "So: Blue Whale!"], 1)), (2, embedded([*loose, "A blue car."], 2))]
-    benchmark = frame(f"{ITEMS}, answer string", (7, " ".join(question), "blue whale"), (8, "other", None))
+    docs = [
+        (1, embedded([*loose, "So: Blue Whale!"], 1)),
+        (2, embedded([*loose, "A blue car."], 2)),
+    ]
+    benchmark = frame(
+        f"{ITEMS}, answer string", (7, " ".join(question), "blue whale"), (8, "other", None)
+    )
     left = drop_contaminated(frame(DOCS, *docs), benchmark, LeakSearch(broadcast_rows=0))
     assert bag(left) == bag(docs[1:])
 
@@ -72,14 +99,18 @@ def test_the_randomised_svd_holds_as_much_as_the_exact_one(frame):
     matrix = np.zeros((300, len(vocabulary)))
     np.put_along_axis(matrix, columns, idf[terms], axis=1)
     exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), compute_uv=False)
-    cells = frame("passage binary, weight double", *((cell, 1.0) for cell in to_cells(rows).to_pylist()))
+    cells = frame(
+        "passage binary, weight double", *((cell, 1.0) for cell in to_cells(rows).to_pylist())
+    )
     space = fit_latent_space(cells.repartition(3), idf, vocabulary, rank=6)
     assert np.linalg.norm(space.project(rows), axis=0) == pytest.approx(exact[:6], rel=1e-3)
 
 
 def test_the_common_subsequence_is_the_textbook_one():
     chance = np.random.default_rng(0)
-    first, second, weights = chance.integers(0, 4, (50, 7)), chance.integers(0, 4, (50, 9)), chance.random((50, 7))
+    first, second, weights = (
+        chance.integers(0, 4, (50, 7)), chance.integers(0, 4, (50, 9)), chance.random((50, 7))
+    )
     for row, found in enumerate(heaviest_common_subsequence(first, weights, second)):
         table = np.zeros((8, 10))
         for i, j in np.ndindex(7, 9):

@@ -1,12 +1,9 @@
 """The Pitman-Yor seating, and the sharded language model built on it."""
 
-import random
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ferrylane.llm.bigram_shards import PitmanYor
 from ferrylane.llm.language_model import score_documents
 from ferrylane.llm.queries import language_model_scores
 from ferrylane.llm.seating import Process
@@ -24,7 +21,12 @@ def seatings(customers: int) -> list[tuple[float, tuple[int, ...]]]:
     for weight, sizes in seatings(customers - 1):
         grown.append((weight, (*sizes, 1)))
         for table, size in enumerate(sizes):
-            grown.append((weight * (size - PROCESS.discount), (*sizes[:table], size + 1, *sizes[table + 1 :])))
+            grown.append(
+                (
+                    weight * (size - PROCESS.discount),
+                    (*sizes[:table], size + 1, *sizes[table + 1 :]),
+                )
+            )
     return grown
 
 
@@ -34,7 +36,9 @@ def test_gibbs_sweeps_reach_the_posterior_over_all_seatings():
     for one_weight, one in seatings(customers[0]):
         for other_weight, other in seatings(customers[1]):
             opened = np.prod(PROCESS.strength + PROCESS.discount * np.arange(len(one) + len(other)))
-            exact[len(one), len(other)] += one_weight * other_weight * opened * np.prod(parent ** [len(one), len(other)])
+            exact[len(one), len(other)] += one_weight * other_weight * opened * np.prod(
+                parent ** [len(one), len(other)]
+            )
 
     chance, tables = np.random.default_rng(0), np.ones((copies, 2), int)
     for _ in range(10):
@@ -48,7 +52,9 @@ def test_gibbs_sweeps_reach_the_posterior_over_all_seatings():
 def test_a_crowded_dish_gets_the_right_number_of_tables_on_average(new_table):
     logs = PROCESS.log_stirling(600)[600] + np.arange(601) * np.log(new_table)
     exact = np.average(np.arange(601), weights=np.exp(logs - logs.max()))
-    drawn = PROCESS.draw_tables(np.full(20_000, 600), np.full(20_000, new_table), np.random.default_rng(0))
+    drawn = PROCESS.draw_tables(
+        np.full(20_000, 600), np.full(20_000, new_table), np.random.default_rng(0)
+    )
     assert drawn.mean() == pytest.approx(exact, rel=0.02)
 
 
@@ -71,7 +77,11 @@ def test_all_texts_together_have_probability_one(frame):
     Every bigram here is heavy, so its counts are put together from several shards.
     """
     texts = ["", "", "", "a", "a", "a a"] * 400
-    probes = [" ".join("a?"[code >> n & 1] for n in range(size)) for size in range(8) for code in range(2**size)]
+    probes = [
+        " ".join("a?"[code >> n & 1] for n in range(size))
+        for size in range(8)
+        for code in range(2**size)
+    ]
     docs = frame(DOCS, *enumerate(texts), *((~n, text) for n, text in enumerate(probes)))
     scored = score_documents(docs, F.col("doc_id") < 0, min_shards=5).where("held_out")
     p = {probes[~row.doc_id]: 10**row.score for row in scored.collect()}

@@ -35,21 +35,30 @@ def classes_by_all_pairs(rows: list[tuple]) -> list[tuple]:
         for key in shingles:
             holders[key].append(row)
     label = list(range(len(rows)))
-    for x, y in {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}:
+    for x, y in {
+        pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)
+    }:
         shared = sum(sets[x][key] for key in sets[x].keys() & sets[y].keys())
         if shared >= 0.79 * sets[x].total() and similarity(sets[x], sets[y]) >= 0.8 - 1e-9:
             label = [label[x] if old == label[y] else old for old in label]
     ids = defaultdict(set)
     for (doc_id, _), own in zip(rows, label, strict=True):
         ids[own] |= {doc_id} - {None}
-    return [(doc_id, min(ids[own], default=None)) for (doc_id, _), own in zip(rows, label, strict=True)]
+    return [
+        (doc_id, min(ids[own], default=None)) for (doc_id, _), own in zip(rows, label, strict=True)
+    ]
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_registers_agree_as_often_as_the_probability_jaccard_says(seed):
     chance = random.Random(seed)
-    texts = [" ".join(chance.choices("abcdefghij", [chance.random() ** 3 for _ in range(10)], k=60)) for _ in "xy"]
-    exact, shingles = similarity(*(shingles_of(text, 1) for text in texts)), shingle(pa.array(texts), 1)
+    texts = [
+        " ".join(chance.choices("abcdefghij", [chance.random() ** 3 for _ in range(10)], k=60))
+        for _ in "xy"
+    ]
+    exact, shingles = (
+        similarity(*(shingles_of(text, 1) for text in texts)), shingle(pa.array(texts), 1)
+    )
     assert probability_jaccard(shingles, 0, 1) == pytest.approx(exact)
     one, other = signatures(shingles, 8192)
     assert (one == other).mean() == pytest.approx(exact, abs=0.02)
@@ -64,7 +73,9 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_the_batch():
 
 def test_classes_are_those_of_comparing_all_pairs(spark, corpus_dir):
     rows = read_table(spark, corpus_dir, "documents").select("doc_id", "text").collect()
-    assert bag(near_duplicate_classes(spark, corpus_dir).drop("kept")) == bag(classes_by_all_pairs(rows))
+    assert bag(
+        near_duplicate_classes(spark, corpus_dir).drop("kept")
+    ) == bag(classes_by_all_pairs(rows))
 
 
 def test_no_link_is_lost_when_a_family_spans_many_blocks(frame):
@@ -79,7 +90,9 @@ def test_no_link_is_lost_when_a_family_spans_many_blocks(frame):
     expected = classes_by_all_pairs(rows)
     assert 10 < len({class_id for _, class_id in expected}) < 100
     found = duplicate_classes(frame(DOCS, *rows), settings)
-    assert bag(found) == bag([(doc_id, class_id, doc_id == class_id) for doc_id, class_id in expected])
+    assert bag(found) == bag(
+        [(doc_id, class_id, doc_id == class_id) for doc_id, class_id in expected]
+    )
 
 
 def test_exactly_one_row_of_each_class_stays(frame):

@@ -74,7 +74,9 @@ def test_pieces_are_the_tokenizers_ids_in_tight_sequences(spark, corpus_dir):
 
 
 def test_a_common_length_gets_the_same_slots_in_any_partitioning(spark):
-    pieces = spark.range(3000).selectExpr("id DIV 2 AS rank", "IF(id < 2000, 3, id % 7 + 1) AS length")
+    pieces = spark.range(3000).selectExpr(
+        "id DIV 2 AS rank", "IF(id < 2000, 3, id % 7 + 1) AS length"
+    )
     one, other = (bag(pack(pieces.repartition(tasks), 10)) for tasks in (1, 7))
     assert one == other
     fills = gapless_fills((sequence, offset, length) for _, length, sequence, offset in one)

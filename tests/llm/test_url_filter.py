@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrylane.llm.queries import url_verdicts
-from ferrylane.llm.url_filter import UrlRule, character_entropy, fit_url_model, judge_urls, weak_labels
+from ferrylane.llm.url_filter import (
+    UrlRule,
+    character_entropy,
+    fit_url_model,
+    judge_urls,
+    weak_labels,
+)
 from tests.llm.corpora import words
 from tests.support import bag, defined_result
 
@@ -31,7 +37,9 @@ def test_trees_recognise_unseen_urls_by_spelling_and_by_suffix(frame):
             f"https://{chance.getrandbits(40):x}.example/go?id={number}&a=1&b=2",
         ][number % 3]
         rows.append((number, url, number % 3 > 0))
-    model = fit_url_model(frame(LABELLED, *rows[:600], (0, None, True), (0, "a://b", None)), trees=4)
+    model = fit_url_model(
+        frame(LABELLED, *rows[:600], (0, None, True), (0, "a://b", None)), trees=4
+    )
     judged = judge_urls(frame(LABELLED, *rows[600:]), [], model).collect()
     assert sum((row.verdict == "block") == rows[row.page_id][2] for row in judged) >= 297
 
@@ -43,7 +51,11 @@ def test_one_class_gives_a_constant_model_that_rules_still_overrule(frame):
 
 
 def test_weak_labels_come_from_rules_and_then_from_whole_spam_words(frame):
-    expected = {"a://casino.test/": False, "a://top-casino.example/": True, "a://roads.example/": False}
+    expected = {
+        "a://casino.test/": False,
+        "a://top-casino.example/": True,
+        "a://roads.example/": False,
+    }
     pages = frame("page_id bigint, url string", *enumerate(expected))
     assert dict(weak_labels(pages, [UrlRule("allow", "test")]).collect()) == expected
 

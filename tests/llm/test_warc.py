@@ -34,7 +34,9 @@ def archive(spark, tmp_path_factory) -> Path:
 
 def test_records_match_their_sql_and_their_digests(spark, corpus_dir):
     result = archived_pages(spark, corpus_dir).toArrow()
-    assert bag(result.drop("payload_digest")) == bag(defined_result("archive_record_types", corpus_dir))
+    assert bag(result.drop("payload_digest")) == bag(
+        defined_result("archive_record_types", corpus_dir)
+    )
     digests = [
         (row.page_id, base64.b32encode(hashlib.sha1((row.html or "").encode()).digest()).decode())
         for row in read_table(spark, corpus_dir, "pages").collect()
@@ -44,8 +46,12 @@ def test_records_match_their_sql_and_their_digests(spark, corpus_dir):
 
 def test_every_page_comes_back_through_its_response(spark, archive):
     records = read_archive(spark, str(archive)).collect()
-    payloads = {row.page_id: row.payload.decode() for row in records if row.record_type == "response"}
-    restored = [(r.page_id, r.url, payloads.get(r.page_id) or payloads[r.refers_to]) for r in records]
+    payloads = {
+        row.page_id: row.payload.decode() for row in records if row.record_type == "response"
+    }
+    restored = [
+        (r.page_id, r.url, payloads.get(r.page_id) or payloads[r.refers_to]) for r in records
+    ]
     assert bag(restored) == bag(ROWS)
 
 
@@ -59,7 +65,11 @@ def test_files_are_in_url_order_and_roll_at_their_size(archive):
         assert info["WARC-Filename"] == name
         records += own
     assert [record["WARC-Target-URI"] for record in records] == sorted(url for _, url, _ in ROWS)
-    responses = {r["WARC-Record-ID"]: r["WARC-Payload-Digest"] for r in records if r["WARC-Type"] == "response"}
+    responses = {
+        r["WARC-Record-ID"]: r["WARC-Payload-Digest"]
+        for r in records
+        if r["WARC-Type"] == "response"
+    }
     for revisit in (record for record in records if record["WARC-Type"] == "revisit"):
         assert responses[revisit["WARC-Refers-To"]] == revisit["WARC-Payload-Digest"]
 
@@ -84,7 +94,9 @@ def test_an_attempt_that_dies_leaves_no_file_under_a_final_name(spark, tmp_path)
         read_archive(spark, str(tmp_path))
 
 
-def test_a_committed_archive_is_neither_overwritten_nor_trusted_blindly(spark, frame, archive, tmp_path):
+def test_a_committed_archive_is_neither_overwritten_nor_trusted_blindly(
+    spark, frame, archive, tmp_path
+):
     write_archive(frame(PAGES, *ROWS[:3]), str(tmp_path))
     with pytest.raises(FileExistsError):
         write_archive(frame(PAGES), str(tmp_path))

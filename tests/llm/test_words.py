@@ -24,7 +24,9 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
 
 
 def test_terms_ignore_case_and_punctuation():
-    one, other = (split_terms(pa.array([text])) for text in ("“Élan,” she—said_2!", "élan she said 2"))
+    one, other = (
+        split_terms(pa.array([text])) for text in ("“Élan,” she—said_2!", "élan she said 2")
+    )
     assert one.hashes().tolist() == other.hashes().tolist()
 
 
@@ -45,7 +47,9 @@ def test_slices_keep_every_text_whole():
 
 
 @examples
-@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3), max_size=5), max_size=4))
+@given(
+    st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3), max_size=5), max_size=4)
+)
 def test_a_parcel_gives_back_its_arrays(arrays):
     parcel = pack(*(np.array(values, np.int64) for values in arrays))
     assert [values.tolist() for values in unpack(parcel)] == arrays
