@@ -6,7 +6,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.functions import ColumnOrName
+from ferrylane.functions import ColumnOrName, as_column
+from ferrylane.functions.json_limits import within_limits
 from ferrylane.functions.text import matches
 
 # The strings that switch a flag on, in lower case.
@@ -24,14 +25,25 @@ def with_document(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
 
     Spark's parser needs help in three places. It ignores whatever follows the first value, so
     the text is parsed inside a list that must end with a mark. It shortens numbers, so they are
-    boxed as text; read the document with the functions of this module. And it refuses repeated
-    keys, so the session is told to let the last one count.
+    boxed as text; read the document with the functions of this module. And it refuses some valid
+    documents, so only what it refuses is checked again by `within_limits`. A valid document that is
+    too large for a variant raises an error; it is never called invalid.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def parse(boxed: Column) -> Column:
+        listed = F.try_parse_json(F.concat(F.lit("["), boxed, F.lit(f',"{_MARK}"]')))
+        return F.transform(F.array(listed), only_value)[0]
+
+    def only_value(listed: Column) -> Column:
+        complete = F.try_variant_get(listed, "$[1]", "string") == _MARK
+        return F.when(complete, value_at(listed, "$[0]"))
+
     boxed = F.regexp_replace(text, _UP_TO_NEXT_NUMBER + _NUMBER, f'$1{{"{_MARK}":"$2"}}')
-    listed = F.try_parse_json(F.concat(F.lit("["), boxed, F.lit(f',"{_MARK}"]')))
-    complete = F.try_variant_get(name, "$[1]", "string") == _MARK
-    return rows.withColumn(name, listed).withColumn(name, F.when(complete, value_at(name, "$[0]")))
+    rows = rows.withColumn(name, parse(boxed))
+    rows = rows.withColumn(_MARK, within_limits(F.when(F.isnull(name), as_column(text)), _MARK))
+    too_large = F.raise_error(F.lit("a JSON document is valid, but too large for a variant"))
+    second = F.when(F.isnotnull(_MARK), F.coalesce(parse(F.col(_MARK)), too_large))
+    return rows.withColumn(name, F.coalesce(name, second)).drop(_MARK)
 
 
 def value_at(document: ColumnOrName, path: str) -> Column:
@@ -68,9 +80,29 @@ def members_except(document: ColumnOrName, keys: Collection[str]) -> Column:
     return F.when(as_number(document).isNull(), kept)
 
 
+def member_keys(members: ColumnOrName) -> Column:
+    """The keys of `members_except`, sorted."""
+
+    def key_of(entry: Column) -> Column:
+        in_hex = F.substr(
+            F.try_variant_get(entry["value"], "$[2]", "string"), F.lit(len(_MARK) + 2)
+        )
+        is_long = entry["key"].startswith(f"{_MARK}k")
+        return F.when(is_long, F.unhex(in_hex).cast("string")).otherwise(entry["key"])
+
+    return F.sort_array(F.transform(F.map_entries(members), key_of))
+
+
 def to_text(value: ColumnOrName) -> Column:
     """The JSON text of a document or of its members, with every number as it was written."""
-    return F.regexp_replace(F.to_json(value), rf'\{{"{_MARK}":"([^"]*)"\}}', "$1")
+
+    def restored(piece: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.unhex(piece).cast("string")).otherwise(piece)
+
+    text = F.regexp_replace(F.to_json(value), rf',"{_MARK}e\w*+"\]', "")
+    pieces = F.split(text, rf'(?:"{_MARK}k\w++":)?\["{_MARK}x|{_MARK}x"[,\]]')
+    text = F.array_join(F.transform(pieces, restored), "")
+    return F.regexp_replace(text, rf'\{{"{_MARK}":"([^"]*)"\}}', "$1")
 
 
 def packed(columns: Sequence[str]) -> Column:

@@ -150,6 +150,26 @@ def test_documents_are_strict_and_written_back_unchanged(frame):
         assert strict_json(written) == strict_json(original), original
 
 
+def test_valid_documents_beyond_the_parsers_limits_are_read(spark, frame):
+    deep, key = '[{"a":' * 3000 + "1.50" + "}]" * 3000, "é" * 50_001
+    texts = [
+        f'{{"type":"x","deep":{deep}}}',
+        f'{{"type":"y","{key}":0,"type":"x","{key}":{{"{key}":1e2}}}}',
+        f'{{"type":"x","deep":{deep.replace("1.50", "01")}}}',
+        "[" * 3000,
+    ]
+    parsed = json_values.with_document(frame("text string", *zip(texts)), "text", "document")
+    nested, long_keyed, *broken = parsed.select(
+        json_values.as_string(json_values.value_at("document", "$.type")),
+        json_values.member_keys(json_values.members_except("document", ["type"])),
+        json_values.to_text(json_values.members_except("document", ["type"])),
+    ).collect()
+    assert nested == ("x", ["deep"], f'{{"deep":{deep}}}')
+    assert (*long_keyed[:2], strict_json(long_keyed[2])) == ("x", [key], [{key: {key: ("1e2",)}}])
+    assert broken == [(None, None, None)] * 2
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_sql_functions_equal_the_column_functions(spark, frame):
     register_sql_functions(spark)
     pools = ("NAMES", "EMAILS", "PHONES", "ADDRESSES", "DATES", "PRICES", "AMOUNTS")
