@@ -9,7 +9,8 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrylane.errors import FerrylaneError, GateFailed
-from ferrylane.migration import assessment, audit
+from ferrylane.migration import assessment, audit, publication
+from ferrylane.migration.constraints import measure_constraints
 from ferrylane.migration.ledger import PHASES
 from ferrylane.migration.model import read_shop
 from ferrylane.migration.rollback import roll_back
@@ -18,6 +19,7 @@ from ferrylane.migration.sample import sample_code_map, sample_shop
 from ferrylane.migration.validation import MAX_REJECT_PERCENT
 from ferrylane.operators.frames import as_text, log
 from ferrylane.plans.catalog import all_jobs
+from ferrylane.plans.imports.deliveries import land_delivery
 from ferrylane.session import build_session
 from ferrylane.sources.raw import Snapshot
 from ferrylane.sources.tables import read_table, table_path
@@ -30,9 +32,9 @@ _OPTIONS = {
     "--copy": {"default": "legacy", "help": "prefix of the old shop's tables (default: legacy)"},
     "--warehouse": {"required": True, "help": "folder of the migration's tables and ledger"},
     "--max-reject-percent": {"type": float, "default": MAX_REJECT_PERCENT},
-    "--restage-affected-only": {"action": "store_true", "help": "patch staging after a delta"},
+    "--reprocess-all": {"action": "store_true", "help": "let a delta take every record again"},
     "--delta-by-content": {"action": "store_true", "help": "compare rows, not times of change"},
-    "--to": {"required": True, "help": "a new folder to write into"},
+    "--to": {"required": True, "help": "the folder to write into"},
 }
 _RUN_OPTIONS = [option for option in _OPTIONS if option != "--to"]
 
@@ -84,6 +86,21 @@ def report(spark: SparkSession, args: Arguments) -> None:
     print(audit.report_text(Warehouse(spark, args.warehouse)))
 
 
+def constraints(spark: SparkSession, args: Arguments) -> None:
+    """Measure the new model's constraints on the target, and store the violating rows."""
+    print(as_text("target constraints", measure_constraints(Warehouse(spark, args.warehouse))))
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Release the verified target as plain Parquet tables, and show their folder."""
+    print(publication.publish(Warehouse(spark, args.warehouse), args.to).path)
+
+
+def deliver(spark: SparkSession, args: Arguments) -> None:
+    """Land the new CSV files of a delivery folder for the import jobs."""
+    print(land_delivery(Warehouse(spark, args.warehouse), args.source), "lines landed")
+
+
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Write the control tables as CSV files, and the report as text."""
     audit.archive(Warehouse(spark, args.warehouse), args.to)
@@ -121,7 +138,7 @@ def job(spark: SparkSession, args: Arguments) -> None:
     if args.to:
         result.write.parquet(args.to)
     else:
-        print(as_text(args.name, result, max_rows=20))
+        print(as_text(f"{args.name}, first 20 rows; --to writes all", result.limit(20)))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -154,8 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     for command in (full, delta, cutover, retry):
         add(command, *_RUN_OPTIONS)
     add(phase, *_RUN_OPTIONS).add_argument("name", choices=PHASES)
-    add(archive, "--warehouse", "--to")
-    for command in (report, cleanup, unused, rollback):
+    add(deliver, "--source", "--warehouse")
+    for command in (publish, archive):
+        add(command, "--warehouse", "--to")
+    for command in (report, constraints, cleanup, unused, rollback):
         add(command, "--warehouse")
     add(jobs)
     one_job = add(job, "--source")
@@ -168,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 def _migration(spark: SparkSession, args: Arguments) -> Migration:
     settings = Settings(
         max_reject_percent=args.max_reject_percent,
-        restage_affected_only=args.restage_affected_only,
+        reprocess_all=args.reprocess_all,
         delta_by_content=args.delta_by_content,
     )
     return Migration(Warehouse(spark, args.warehouse), settings)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from ferrylane.concurrency import concurrently, map_concurrently
 from ferrylane.errors import PhaseRefused
+from ferrylane.migration.constraints import CONSTRAINT_COUNTS
 from ferrylane.migration.ledger import Ledger
 from ferrylane.migration.loading import ORDER_LOAD
 from ferrylane.migration.model import ENTITIES, raw_layer
-from ferrylane.migration.staging import STAGED_KEYS, stored_name
+from ferrylane.migration.scope import SCOPE_TABLES, forget_baseline
+from ferrylane.migration.staging import STAGED_KEYS, restaged_name, stored_name
 from ferrylane.migration.target import Target
 from ferrylane.migration.validation import stored_findings
 from ferrylane.operators.checks import check_ledger
@@ -48,6 +50,8 @@ def report_sections(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
     if found := stored_findings(warehouse, ledger.current.run_id):
         sections["findings"] = rule_summary(union_all(found.values())).orderBy("entity", "rule")
+    if CONSTRAINT_COUNTS in warehouse:
+        sections["target constraints"] = warehouse.read(CONSTRAINT_COUNTS)
     return sections
 
 
@@ -103,12 +107,15 @@ def drop_working_layers(warehouse: Warehouse) -> list[str]:
     """
     if warehouse.get("archived_run") != asdict(Ledger(warehouse).current):
         raise PhaseRefused("archive the audit trail before dropping the working layers")
-    raw, staged = raw_layer(warehouse), [stored_name(name) for name in STAGED_KEYS]
+    raw = raw_layer(warehouse)
+    staged = sorted(
+        {*map(stored_name, STAGED_KEYS), *map(restaged_name, STAGED_KEYS), *SCOPE_TABLES}
+    )
     with warehouse.transaction() as draft:
         raw.drop(draft)
         for name in staged:
             draft.drop(name)
-        draft.put("staged_batch", None)
+        forget_baseline(draft)
     return warehouse.purge(*raw.stored_names(), *staged)
 
 

@@ -10,7 +10,6 @@ from ferrylane.concurrency import concurrently
 from ferrylane.migration.target import SCHEMAS, Target
 from ferrylane.operators.checks import Check
 from ferrylane.operators.frames import labelled, union_all
-from ferrylane.operators.joins import semi_join
 from ferrylane.sources.inline import inline
 from ferrylane.sources.raw import RawLayer, Snapshot
 from ferrylane.sources.warehouse import Draft, Warehouse
@@ -30,10 +29,11 @@ def smoke_tests(warehouse: Warehouse) -> list[Check]:
     """Try what the application does on its first day: log in, show orders and products, sell."""
     target = Target(warehouse)
     with_lines = target.table("order_line").select(F.col("order_id").alias("id")).distinct()
-    buyers = semi_join(target.table("orders"), with_lines, "id").select("customer_id").distinct()
+    orders = target.table("orders").join(with_lines, "id", "left_semi")
+    buyers = orders.select(F.col("customer_id").alias("id")).distinct()
     probes = {
         "smoke_login": target.table("customer").where("active").count,
-        "smoke_history": semi_join(target.table("customer"), buyers.toDF("id"), "id").count,
+        "smoke_history": target.table("customer").join(buyers, "id", "left_semi").count,
         "smoke_catalog": target.table("product").count,
         "smoke_write": lambda: int(trial_order_succeeds(warehouse)),
     }

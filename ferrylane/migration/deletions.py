@@ -13,27 +13,35 @@ from ferrylane.concurrency import concurrently
 from ferrylane.functions.contacts import placeholder_email
 from ferrylane.migration.model import ORDER
 from ferrylane.migration.target import Target, id_map_name
-from ferrylane.operators.changes import DELETE, deactivations, tagged
-from ferrylane.operators.frames import labelled, log
+from ferrylane.operators.changes import DELETE, deactivations, differs, tagged
+from ferrylane.operators.checks import Check, gate
+from ferrylane.operators.frames import labelled
 from ferrylane.operators.joins import anti_join, join_one, semi_join, with_match
+from ferrylane.sources.files import Folder
 from ferrylane.sources.parquet import Written
 from ferrylane.sources.warehouse import Draft, Warehouse
 
 ERASED_NAME = "Erased"
+_BEFORE_ERASURE = "folders_before_erasure"
 
 # Per source table, the keys that it has lost.
 Deleted = Mapping[str, DataFrame]
 
 
-def apply_deletions(warehouse: Warehouse, deleted: Deleted) -> DataFrame:
+def apply_deletions(
+    warehouse: Warehouse, deleted: Deleted, spared: DataFrame | None = None
+) -> DataFrame:
     """Carry deletions into the migrated rows, in one commit.
 
+    ``spared`` has the numbers of orders that keep their header and id even without a line: the
+    source still has them, but they are in quarantine.
+
     Returns the orders that lost lines, with their ``action`` and their ``lines_removed``.
     """
     with warehouse.transaction() as draft:
         orders, _ = concurrently(
             draft.spark,
-            lambda: _remove_lines(draft, deleted["order_lines"]),
+            lambda: _remove_lines(draft, deleted["order_lines"], spared),
             lambda: deactivate_customers(draft, deleted["customers"]),
         )
     return orders
@@ -73,25 +81,37 @@ def erase_customers(warehouse: Warehouse, numbers: DataFrame) -> None:
     """Overwrite the personal data of migrated customers; their rows stay for their orders.
 
     A patch would leave the old values in the files beneath it. So both tables are rewritten and
-    their earlier folders removed, as far as this process wrote them; any others are reported.
+    their earlier folders removed, as far as this process wrote them. If any others are left, the
+    erasure is not complete: `GateFailed` names them. Delete those, and erase again to prove it.
     """
     target = Target(warehouse)
-    customers, ids = target.table("customer"), _own_rows(target, numbers).select("id")
+    customers, own = target.table("customer"), _own_rows(target, numbers)
+    ids, owners = own.select("id"), own.select(F.col("id").alias("customer_id"))
     blanks = {
         "email": placeholder_email("erased", "id"),
         "first_name": F.lit(ERASED_NAME),
-        "last_name": F.lit(None),
-        "phone": F.lit(None),
+        "last_name": F.lit(None).cast("string"),
+        "phone": F.lit(None).cast("string"),
         "active": F.lit(False),
     }
     erased = with_match(customers, ids, "id", "_erase").withColumns(
         {name: F.when(F.col("_erase"), blanks[name]).otherwise(F.col(name)) for name in blanks}
     )
-    addresses = anti_join(target.table("address"), ids.toDF("customer_id"), "customer_id")
-    with warehouse.transaction() as draft:
-        draft.replace_all({"customer": erased.select(*customers.columns), "address": addresses})
-    if left_over := warehouse.purge("customer", "address"):
-        log.warning("erased values may remain in these unused folders: %s", ", ".join(left_over))
+    clean = {
+        "customer": erased.select(*customers.columns),
+        "address": anti_join(target.table("address"), owners, "customer_id"),
+    }
+    named = own.where(differs(list(blanks), [blanks[name].alias(name) for name in blanks]))
+    housed = semi_join(target.table("address"), owners, "customer_id")
+    if not named.select("id").union(housed.select("customer_id")).isEmpty():
+        in_use = (part.path for name in clean for part in warehouse.parts(name))
+        earlier = {*in_use, *warehouse.unused_folders(*clean), *warehouse.get(_BEFORE_ERASURE, [])}
+        with warehouse.transaction() as draft:
+            draft.replace_all(clean)
+            draft.put(_BEFORE_ERASURE, sorted(earlier))
+    warehouse.purge(*clean)
+    left = [p for p in warehouse.get(_BEFORE_ERASURE, []) if Folder(warehouse.spark, p).names("*")]
+    gate(warehouse, "erase_customers", [Check.equal("folders_with_erased_values", [], left)])
 
 
 def _own_rows(target: Target, numbers: DataFrame) -> DataFrame:
@@ -104,14 +124,17 @@ def _deleted_lines(target: Target, deleted: DataFrame) -> DataFrame:
     return semi_join(target.table("order_line"), keys, ["order_id", "line_no"])
 
 
-def _remove_lines(draft: Draft, deleted: DataFrame) -> DataFrame:
+def _remove_lines(draft: Draft, deleted: DataFrame, spared: DataFrame | None) -> DataFrame:
     target = Target(draft)
     order_numbers = target.old_keys("order")
     removed = draft.patch("order_line", tagged(_deleted_lines(target, deleted), DELETE), ["id"])
     touched = removed.frame.groupBy("order_id").agg(F.count("*").alias("lines_removed"))
 
-    in_use = semi_join(target.table("order_line"), touched, "order_id").select("order_id")
-    empty_ids = anti_join(touched, in_use.distinct(), "order_id").selectExpr("order_id AS id")
+    at_risk = target.new_ids("order").join(deleted.select("order_no").distinct(), "order_no")
+    if spared is not None:
+        at_risk = at_risk.join(spared, "order_no", "left_anti")
+    in_use = semi_join(target.table("order_line"), at_risk, "order_id").select("order_id")
+    empty_ids = anti_join(at_risk, in_use.distinct(), "order_id").selectExpr("order_id AS id")
     emptied = tagged(semi_join(target.table("orders"), empty_ids, "id"), DELETE)
     emptied = draft.patch("orders", emptied, ["id"]).frame
     entries = semi_join(target.id_map("order"), emptied.selectExpr("id AS own_id"), "own_id")

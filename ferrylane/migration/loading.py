@@ -4,41 +4,45 @@ Only new and changed rows are written, and a row keeps its id for good. Each tab
 together with its entries of the id map, so a load can stop anywhere and simply be run again.
 """
 
-import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.concurrency import concurrently
+from ferrylane.functions.text import folded
 from ferrylane.migration.staging import Staged
-from ferrylane.migration.target import MAPPED, SCHEMAS, Target, id_map_name
-from ferrylane.operators.changes import ACTION, INSERT, UPDATE, upserts
+from ferrylane.migration.target import CHILD_KEYS, MAPPED, SCHEMAS, Target, id_map_name, loaded_name
+from ferrylane.operators.changes import ACTION, INSERT, UPDATE, replacements, upserts
 from ferrylane.operators.frames import log
 from ferrylane.operators.joins import join_one, semi_join
 from ferrylane.operators.numbering import fresh_id
-from ferrylane.operators.resumable import Checkpoint, Cuts, KeyRange, page_cuts, run_in_slices
+from ferrylane.operators.resumable import (
+    BYTES_PER_COMMIT,
+    Checkpoint,
+    Cuts,
+    KeyRange,
+    page_cuts,
+    rows_per_commit,
+    run_in_slices,
+)
 from ferrylane.sources.inline import struct_of
 from ferrylane.sources.parquet import Written
 from ferrylane.sources.warehouse import Draft, Warehouse
 
 ORDER_LOAD = "load_orders"
 ORDERS_PER_BATCH = 1000
-ORDERS_PER_COMMIT = 500_000_000
 
 
 def load_target(
-    warehouse: Warehouse, staged: Staged, run_id: int, orders_per_commit: int = ORDERS_PER_COMMIT
+    warehouse: Warehouse, staged: Staged, run_id: int, orders_per_commit: int | None = None
 ) -> None:
     """Bring all staged rows into the target. An order load that was cut short is resumed."""
     load_parents(warehouse, staged, run_id)
     checkpoint = Checkpoint.read(warehouse, ORDER_LOAD)
     if checkpoint.finished or checkpoint.last_key is None:
         Checkpoint(ORDER_LOAD).store(warehouse)
-        if id_map_name("order") in warehouse:
-            # A later load writes little, so slices would only repeat the comparison.
-            orders_per_commit = sys.maxsize
     load_orders(warehouse, staged, run_id, orders_per_commit=orders_per_commit)
 
 
@@ -60,12 +64,14 @@ def load_customers(warehouse: Warehouse, staged: Staged, run_id: int) -> Written
         ids = target.old_keys("customer").where(F.isnotnull("legacy_cust_no"))
 
         def upsert_addresses() -> None:
-            rows = join_one(staged["address"], ids, "legacy_cust_no").drop("legacy_cust_no")
-            key = ["customer_id"]
-            draft.patch("address", upserts(target.table("address"), rows, key), key)
+            rows = staged["address"].join(ids, "legacy_cust_no", "left").drop("legacy_cust_no")
+            addresses = upserts(target.table("address"), rows, ["customer_id"])
+            _note_loaded(draft, "address", draft.patch("address", addresses, ["customer_id"]))
 
         def map_aliases() -> None:
-            aliases = join_one(staged["customer_alias"], ids.toDF("own_id", "cust_no"), "cust_no")
+            aliases = staged["customer_alias"].join(
+                ids.toDF("own_id", "cust_no"), "cust_no", "left"
+            )
             aliases = join_one(aliases, ids.toDF("new_id", "survivor_cust_no"), "survivor_cust_no")
             _map_ids(draft, "customer", aliases.select("cust_no", "new_id", "own_id"), run_id)
 
@@ -74,21 +80,26 @@ def load_customers(warehouse: Warehouse, staged: Staged, run_id: int) -> Written
 
 
 def load_catalog(warehouse: Warehouse, staged: Staged, run_id: int) -> None:
-    """Upsert categories, then products. Neither is ever removed: old orders refer to them."""
+    """Upsert categories, then products. Neither is ever removed: old orders refer to them.
+
+    A category whose commonest spelling has changed is renamed, and keeps its id.
+    """
     with warehouse.transaction() as draft:
         target = Target(draft)
-        known = target.migrated("category")
-        categories = _upsert(draft, "category", known, staged["category"].select("name"), ["name"])
+        known = target.migrated("category").withColumn("key", folded("name"))
+        changed = _upsert(draft, "category", known, staged["category"], ["key"]).frame
+        categories = known.join(changed, "id", "left_anti").drop("key").union(changed.drop(ACTION))
 
         def load_products() -> None:
-            ids = _with_inserted(known, categories).toDF("category_id", "category_name")
+            ids = categories.toDF("category_id", "category_name")
             products = join_one(staged["product"], ids, "category_name").drop("category_name")
             changes = _upsert(draft, "product", target.migrated("product"), products, ["sku"])
             _map_inserted(draft, "product", changes, run_id)
 
-        concurrently(
-            draft.spark, load_products, lambda: _map_inserted(draft, "category", categories, run_id)
-        )
+        def map_categories() -> None:
+            _map_ids(draft, "category", categories.select("name", "id", "id"), run_id, replacements)
+
+        concurrently(draft.spark, load_products, map_categories)
 
 
 def load_orders(
@@ -97,58 +108,57 @@ def load_orders(
     run_id: int,
     max_batches: int | None = None,
     orders_per_batch: int = ORDERS_PER_BATCH,
-    orders_per_commit: int = ORDERS_PER_COMMIT,
+    orders_per_commit: int | None = None,
 ) -> Checkpoint:
     """Upsert orders in batches by order number, from the checkpoint on.
 
     Headers, lines, id map entries and the checkpoint are one commit, so an order is loaded whole
-    or not at all.
+    or not at all. Unless ``orders_per_commit`` is given, commits are sized by the bytes of staging.
     """
+    inputs = {name: staged[name] for name in ("orders", "order_line")}
 
     def plan_cuts(pending: KeyRange) -> Cuts:
-        orders = staged["orders"].where(pending.holds)
-        return page_cuts(orders, "order_no", orders_per_batch, max_batches, orders_per_commit)
+        orders = staged["orders"]
+        size = orders_per_commit or rows_per_commit(
+            orders.count(), BYTES_PER_COMMIT, *inputs.values()
+        )
+        return page_cuts(
+            orders.where(pending.holds), "order_no", orders_per_batch, max_batches, size
+        )
 
-    def write_slice(draft: Draft, keys: KeyRange, checkpoint: Checkpoint) -> int:
-        in_slice = {name: staged[name].where(keys.holds) for name in ("orders", "order_line")}
-        return _load_order_slice(draft, in_slice, keys, run_id, checkpoint.attempt)
+    def write_slice(draft: Draft, in_slice: Staged, keys: KeyRange, _: Checkpoint) -> int:
+        return _load_order_slice(draft, in_slice, keys, run_id)
 
-    return run_in_slices(warehouse, ORDER_LOAD, "order_no", plan_cuts, write_slice)
+    return run_in_slices(warehouse, ORDER_LOAD, "order_no", inputs, plan_cuts, write_slice)
 
 
-def _load_order_slice(
-    draft: Draft, staged: Staged, keys: KeyRange, run_id: int, attempt: int
-) -> int:
+def _load_order_slice(draft: Draft, staged: Staged, keys: KeyRange, run_id: int) -> int:
     target = Target(draft)
     known, known_lines = target.migrated("order").where(keys.holds), target.table("order_line")
     if not keys.is_everything:
         known_lines = semi_join(known_lines, known.selectExpr("id AS order_id"), "order_id")
     headers = join_one(staged["orders"], target.new_ids("customer"), "legacy_cust_no")
-    changes = _upsert(draft, "orders", known, headers.drop("legacy_cust_no"), ["order_no"], attempt)
+    changes = _upsert(draft, "orders", known, headers.drop("legacy_cust_no"), ["order_no"])
 
     def upsert_lines() -> None:
         ids = _with_inserted(known, changes).selectExpr("order_no", "id AS order_id")
         lines = join_one(staged["order_line"], target.new_ids("product"), "sku")
         lines = join_one(lines, ids, "order_no").drop("order_no", "sku")
-        _upsert(draft, "order_line", known_lines, lines, ["order_id", "line_no"])
+        written = _upsert(draft, "order_line", known_lines, lines, ["order_id", "line_no"])
+        _note_loaded(draft, "order_line", written)
 
     concurrently(draft.spark, upsert_lines, lambda: _map_inserted(draft, "order", changes, run_id))
     return changes.rows
 
 
 def _upsert(
-    draft: Draft,
-    table: str,
-    current: DataFrame,
-    desired: DataFrame,
-    keys: Sequence[str],
-    label: int | None = None,
+    draft: Draft, table: str, current: DataFrame, desired: DataFrame, keys: Sequence[str]
 ) -> Written:
     """Upsert by natural key. New rows get ids above every id that the table ever had."""
     highest = Target(draft).highest_id(table)
     changes = upserts(current, desired, keys).withColumn("id", F.coalesce("id", fresh_id(highest)))
     changes = changes.select(*struct_of(SCHEMAS[table]).names, ACTION)
-    written = draft.patch(table, changes, ["id"], label, highest=F.max("id"))
+    written = draft.patch(table, changes, ["id"], highest=F.max("id"))
     draft.put(f"highest_id/{table}", max(highest, written.metrics["highest"] or 0))
     log.info("%s: %d inserted, %d updated", table, written.metrics[INSERT], written.metrics[UPDATE])
     return written
@@ -164,10 +174,19 @@ def _map_inserted(draft: Draft, entity: str, changes: Written, run_id: int) -> N
     _map_ids(draft, entity, inserted.select(MAPPED[entity][1], "id", "id"), run_id)
 
 
-def _map_ids(draft: Draft, entity: str, entries: DataFrame, run_id: int) -> None:
-    """Upsert (old key, new id, own id) rows; an entry names the run that last changed it."""
+def _note_loaded(draft: Draft, table: str, changes: Written) -> None:
+    """Remember which rows of a child table are the migration's, as the id map does for parents."""
+    if changes.metrics[INSERT]:
+        inserted = changes.frame.where(F.col(ACTION) == INSERT)
+        draft.append(loaded_name(table), inserted.select(CHILD_KEYS[table]))
+
+
+def _map_ids(
+    draft: Draft, entity: str, entries: DataFrame, run_id: int, merge: Callable = upserts
+) -> None:
+    """Merge (old key, new id, own id) rows; an entry names the run that last changed it."""
     entries = entries.toDF("legacy_key", "new_id", "own_id")
     entries = entries.withColumn("legacy_key", F.col("legacy_key").cast("string"))
-    changes = upserts(Target(draft).id_map(entity), entries, ["legacy_key"])
+    changes = merge(Target(draft).id_map(entity), entries, ["legacy_key"])
     stamped = changes.withColumn("run_id", F.lit(run_id).cast("bigint"))
     draft.patch(id_map_name(entity), stamped, ["legacy_key"])

@@ -4,23 +4,13 @@ from dataclasses import dataclass
 
 from ferrylane.migration.ledger import Ledger
 from ferrylane.migration.loading import ORDER_LOAD
-from ferrylane.migration.target import MAPPED, Target, id_map_name
+from ferrylane.migration.scope import forget_baseline
+from ferrylane.migration.target import CHILD_KEYS, MAPPED, SCHEMAS, Target, id_map_name, loaded_name
 from ferrylane.migration.verification import missing_parents
 from ferrylane.operators.checks import expect_empty, gate
-from ferrylane.operators.joins import anti_join
 from ferrylane.operators.resumable import Checkpoint
 from ferrylane.sources.warehouse import Warehouse
 
-# Children first: each table, with the entity and the column that mark a row as migrated.
-_OWNERS = {
-    "order_line": ("order", "order_id"),
-    "orders": ("order", "id"),
-    "address": ("customer", "customer_id"),
-    "customer": ("customer", "id"),
-    "product": ("product", "id"),
-    "category": ("category", "id"),
-}
-
 
 @dataclass(frozen=True)
 class Removal:
@@ -35,21 +25,24 @@ class Removal:
 def roll_back(warehouse: Warehouse) -> list[Removal]:
     """Remove the rows that the id map names, and clear the map and the checkpoint, in one commit.
 
-    Raises `GateFailed` and changes nothing once the application's own rows refer to migrated
-    ones: from then on a rollback would break real work.
+    Raises `GateFailed` and changes nothing once the application's own rows, be it one line or one
+    address, refer to migrated ones: from then on a rollback would break real work.
     """
     target = Target(warehouse)
+    loaded = {table: target.loaded_ids(entity) for entity, (table, _) in MAPPED.items()}
+    loaded |= {child: target.loaded_children(child) for child in CHILD_KEYS}
     kept = {
-        name: anti_join(target.table(name), target.loaded_ids(entity, column), column)
-        for name, (entity, column) in _OWNERS.items()
+        name: target.table(name).join(loaded[name], loaded[name].columns, "left_anti")
+        for name in reversed(SCHEMAS)
     }
     before = {name: warehouse.count(name) for name in kept}
 
     with warehouse.transaction() as draft:
         after = draft.replace_all(kept)
         gate(warehouse, "rollback", expect_empty(**missing_parents(Target(draft))))
-        for entity in MAPPED:
-            draft.drop(id_map_name(entity))
+        for name in (*map(id_map_name, MAPPED), *map(loaded_name, CHILD_KEYS)):
+            draft.drop(name)
+        forget_baseline(draft)
         Checkpoint(ORDER_LOAD).store(draft)
         Ledger(warehouse).mark_all_rolled_back(draft)
     return [Removal(n, before[n], before[n] - after[n].rows, after[n].rows) for n in kept]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,17 +11,20 @@ from ferrylane.errors import GateFailed, PhaseRefused
 from ferrylane.migration import staging
 from ferrylane.migration.cutover import late_rows, smoke_tests
 from ferrylane.migration.deletions import Deleted, apply_deletions, unapplied_deletions
-from ferrylane.migration.impact import affected_keys
 from ferrylane.migration.ledger import DONE, FAILED, PHASES, RUNNING, Ledger
-from ferrylane.migration.loading import ORDER_LOAD, ORDERS_PER_COMMIT, load_target
-from ferrylane.migration.model import raw_layer
+from ferrylane.migration.loading import ORDER_LOAD, load_target
+from ferrylane.migration.model import ORDER, raw_layer
 from ferrylane.migration.reconciliation import reconcile
+from ferrylane.migration.scope import Scope, forget_baseline, set_baseline
 from ferrylane.migration.target import Target
 from ferrylane.migration.validation import (
     MAX_REJECT_PERCENT,
     Findings,
-    quarantine,
+    RejectRate,
+    find_problems,
     reject_rates,
+    rejected_keys,
+    store_findings,
     stored_findings,
 )
 from ferrylane.migration.verification import (
@@ -33,7 +36,6 @@ from ferrylane.migration.verification import (
 from ferrylane.operators.checks import Check, expect_empty, gate, record, stored_checks
 from ferrylane.operators.comparison import fingerprint
 from ferrylane.operators.resumable import Checkpoint
-from ferrylane.operators.versions import FEW_REVISIONS
 from ferrylane.sources.raw import FIRST_BATCH, Snapshot
 from ferrylane.sources.warehouse import Warehouse
 
@@ -44,9 +46,10 @@ class Settings:
 
     max_reject_percent: float = MAX_REJECT_PERCENT
     known_outcomes: Sequence[KnownOutcome] = ()
-    orders_per_commit: int = ORDERS_PER_COMMIT
-    # After a delta, patch staging for the affected keys instead of rebuilding it.
-    restage_affected_only: bool = False
+    # By default, commits of the order load are sized by bytes.
+    orders_per_commit: int | None = None
+    # Let a delta validate, stage, load and verify every record, not only those that it affects.
+    reprocess_all: bool = False
     # Let a delta compare whole rows instead of trusting their time of change.
     delta_by_content: bool = False
 
@@ -113,6 +116,8 @@ class Migration:
     def retry(self, code_map: DataFrame | None = None) -> None:
         """Repeat everything after the extract as a new attempt, perhaps with a repaired map."""
         self.ledger.reopen()
+        # What was repaired may be a rule, and so concern any record.
+        forget_baseline(self.warehouse)
         self._store_code_map(code_map)
         self.finish()
 
@@ -172,55 +177,93 @@ class Migration:
         with self.warehouse.transaction() as draft:
             stored = draft.replace("code_map", code_map, content=fingerprint(*code_map.columns))
             if stored.metrics["content"] != draft.get("code_map_content"):
-                # Other codes can affect any record, so staging can no longer be patched.
+                # Other codes can affect any record.
                 draft.put("code_map_content", stored.metrics["content"])
-                draft.put("staged_batch", None)
+                forget_baseline(draft)
 
     def _validate(self) -> None:
-        shop, code_map = self.current_shop(), self.warehouse.read("code_map")
-        found = quarantine(self.warehouse, self.ledger.current.run_id, shop, code_map)
-        limit = self.settings.max_reject_percent
-        self._gate("validate", [rate.check(limit) for rate in reject_rates(shop, found)])
+        run, code_map = self.ledger.current, self.warehouse.read("code_map")
+        if run.kind == "full" or self.settings.reprocess_all:
+            forget_baseline(self.warehouse)
+        shop, scope = self.current_shop(), Scope.open(self.raw, run.run_id)
+        shares = [scope.standing_findings()] if scope else []
+        if not self._nothing_changed():
+            shares.insert(0, find_problems(scope.shop() if scope else shop, code_map, shop))
+        found = store_findings(self.warehouse, run.run_id, *shares)
+        if not self._nothing_changed():
+            self.warehouse.put("reject_rates", [astuple(r) for r in reject_rates(shop, found)])
+        rates = (RejectRate(*rate) for rate in self.warehouse.get("reject_rates"))
+        self._gate("validate", [rate.check(self.settings.max_reject_percent) for rate in rates])
 
     def _transform(self) -> None:
-        inputs = self.current_shop(), self.findings(), self.warehouse.read("code_map")
-        staged_batch = self.warehouse.get("staged_batch")
+        if self._nothing_changed():
+            return
+        found, code_map = self.findings(), self.warehouse.read("code_map")
         with self.warehouse.transaction() as draft:
-            if self.settings.restage_affected_only and staged_batch:
-                staging.restage(draft, *inputs, affected_keys(self.raw, staged_batch))
+            if scope := Scope.stored(self.raw):
+                staging.restage(draft, scope.shop(), found, code_map, scope.keys())
             else:
-                staging.rebuild(draft, *inputs)
-            draft.put("staged_batch", self.raw.last_batch)
+                staging.rebuild(draft, self.current_shop(), found, code_map)
             Checkpoint(ORDER_LOAD).store(draft)
 
     def _reconcile(self) -> None:
+        """The proof covers the whole state, so it also shows that no change was overlooked."""
         staged = staging.staged_tables(self.warehouse)
-        self._gate("reconcile", reconcile(self.current_shop(), self.findings(), staged))
+        standing = self._standing_checks("reconcile")
+        self._gate("reconcile", standing or reconcile(self.current_shop(), self.findings(), staged))
 
     def _load(self) -> None:
-        staged, run_id = staging.staged_tables(self.warehouse), self.ledger.current.run_id
-        load_target(self.warehouse, staged, run_id, self.settings.orders_per_commit)
+        if self._nothing_changed():
+            return
+        run_id = self.ledger.current.run_id
+        load_target(
+            self.warehouse, self._staged_in_scope(), run_id, self.settings.orders_per_commit
+        )
         if deleted := self._deleted():
-            apply_deletions(self.warehouse, deleted)
-        self.warehouse.compact(FEW_REVISIONS)
+            apply_deletions(self.warehouse, deleted, rejected_keys(self.findings(), ORDER))
+        self.warehouse.compact()
 
     def _verify(self) -> None:
+        deleted, outcomes = self._deleted(), self.settings.known_outcomes
+
         def staged_rows() -> list[Check]:
-            results = verify(self.target, staging.staged_tables(self.warehouse))
-            return [result.check() for result in results]
+            spared = rejected_keys(self.findings(), ORDER) if deleted else None
+            return [found.check() for found in verify(self.target, self._staged_in_scope(), spared)]
 
         def keys_and_deletions() -> list[Check]:
-            deleted = self._deleted()
             left_behind = unapplied_deletions(self.target, deleted) if deleted else {}
             return expect_empty(repeated_ids=repeated_ids(self.target), **left_behind)
 
         def known_outcomes() -> list[Check]:
-            return check_known_outcomes(self.target.under_old_keys, self.settings.known_outcomes)
-
-        groups = concurrently(self.warehouse.spark, staged_rows, keys_and_deletions, known_outcomes)
-        self._gate("verify", [check for checks in groups for check in checks])
+            return check_known_outcomes(self.target.under_old_keys, outcomes)
+
+        standing = self._standing_checks("verify")
+        steps = [known_outcomes] if standing else [staged_rows, keys_and_deletions, known_outcomes]
+        groups = [standing, *concurrently(self.warehouse.spark, *steps)]
+        self._gate("verify", list({c.name: c for checks in groups for c in checks}.values()))
+        set_baseline(self.raw, self.ledger.current.run_id)
+
+    def _nothing_changed(self) -> bool:
+        scope = Scope.stored(self.raw)
+        return scope is not None and scope.is_empty
+
+    def _standing_checks(self, phase: str) -> list[Check]:
+        """The last verified run's checks of a phase, if no source row has changed since."""
+        if not self._nothing_changed():
+            return []
+        place = (Scope.stored(self.raw).run_id, phase)
+        earlier = (c for c in stored_checks(self.warehouse) if (c["run_id"], c["step"]) == place)
+        checks = [Check(c["check_name"], c["expected"], c["actual"], c["ok"]) for c in earlier]
+        return checks if all(check.ok for check in checks) else []
+
+    def _staged_in_scope(self) -> staging.Staged:
+        if Scope.stored(self.raw) and not self._nothing_changed():
+            return staging.restaged_tables(self.warehouse)
+        return staging.staged_tables(self.warehouse)
 
     def _deleted(self) -> Deleted:
+        if scope := Scope.stored(self.raw):
+            return scope.deleted()
         if self.raw.last_batch == FIRST_BATCH:
             return {}
         return {name: self.raw.deleted(name) for name in self.raw.tables}
@@ -229,10 +272,10 @@ class Migration:
         gate(self.warehouse, phase, checks, self.ledger.current.run_id)
 
     def _cutover_criteria(self, source: Snapshot) -> list[Check]:
-        late, rates, smoke = concurrently(
+        rates = [RejectRate(*rate) for rate in self.warehouse.get("reject_rates")]
+        late, smoke = concurrently(
             self.warehouse.spark,
             lambda: late_rows(self.raw, source),
-            lambda: reject_rates(self.current_shop(), self.findings()),
             lambda: smoke_tests(self.warehouse),
         )
         limit = self.settings.max_reject_percent

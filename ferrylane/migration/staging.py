@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import concurrently, map_concurrently
+from ferrylane.concurrency import concurrently
 from ferrylane.functions.contacts import address_parts, is_address, name_parts, strict_phone
 from ferrylane.functions.money import exact_total, line_cents, parse_cents, parse_quantity
 from ferrylane.functions.temporal import parse_shop_date
@@ -18,7 +18,6 @@ from ferrylane.operators.duplicates import alias_map, first_present, survivors
 from ferrylane.operators.frames import named
 from ferrylane.operators.joins import join_one, semi_join
 from ferrylane.operators.lookups import agreed_names, resolve, translate
-from ferrylane.sources.parquet import materialize
 from ferrylane.sources.raw import Snapshot
 from ferrylane.sources.warehouse import Draft, Tables
 
@@ -138,25 +137,23 @@ def restage(
     found: Findings,
     code_map: DataFrame,
     affected: Mapping[Entity, DataFrame],
-) -> Staged:
-    """Patch existing staging for the affected customers and orders, and leave the others alone."""
+) -> None:
+    """Stage the affected records alone, as `restaged_tables`, and patch staging with them."""
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        table, keys = stored_name(name), STAGED_KEYS[name]
         if name not in _PATCHED_BY:
-            return draft.replace(table, rows).frame
-        entity = _PATCHED_BY[name]
-        scope = affected[entity].select(F.col(entity.key).alias(keys[0]))
-        current = semi_join(draft.read(table), scope, keys[0])
-        draft.patch(table, replacements(current, rows, keys), keys)
+            return draft.replace(stored_name(name), rows).frame
+        rows = draft.replace(restaged_name(name), rows).frame
+        return patch(name) if name == "customer_alias" else rows
+
+    def patch(name: str) -> DataFrame:
+        table, keys, entity = stored_name(name), STAGED_KEYS[name], _PATCHED_BY[name]
+        current = semi_join(draft.read(table), affected[entity].toDF(keys[0]), keys[0])
+        draft.patch(table, replacements(current, draft.read(restaged_name(name)), keys), keys)
         return draft.read(table)
 
-    def affected_rows(table: str, entity: Entity) -> DataFrame:
-        return materialize(semi_join(shop[table], affected[entity], entity.key)).frame
-
-    subset = map_concurrently(draft.spark, affected_rows, {e.table: e for e in (CUSTOMER, ORDER)})
-    _stage(store, {**shop, **subset}, found, code_map)
-    return staged_tables(draft)
+    _stage(store, shop, found, code_map)
+    concurrently(draft.spark, *(partial(patch, n) for n in _PATCHED_BY if n != "customer_alias"))
 
 
 def _stage(
@@ -199,3 +196,13 @@ def stored_name(name: str) -> str:
 def staged_tables(tables: Tables) -> Staged:
     """The staged tables that exist, by their short names."""
     return {n: tables.read(stored_name(n)) for n in STAGED_KEYS if stored_name(n) in tables}
+
+
+def restaged_name(name: str) -> str:
+    """The table with those rows of a staged table that the last `restage` made."""
+    return f"restaged_{name}" if name in _PATCHED_BY else stored_name(name)
+
+
+def restaged_tables(tables: Tables) -> Staged:
+    """The staged rows of the records that the last `restage` was given."""
+    return {name: tables.read(restaged_name(name)) for name in STAGED_KEYS}

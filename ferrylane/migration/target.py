@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.operators.frames import labelled
-from ferrylane.operators.joins import join_one, semi_join
+from ferrylane.operators.joins import join_one
 from ferrylane.sources.inline import struct_of
 from ferrylane.sources.warehouse import Tables
 
@@ -47,6 +47,9 @@ MAPPED = {
     "order": ("orders", "order_no"),
 }
 
+# The tables without an old key of their own, and what identifies a row there.
+CHILD_KEYS = {"address": "customer_id", "order_line": "id"}
+
 # ``new_id`` is the row that stands for an old key today. ``own_id`` is the row that was loaded
 # for that very key: null for a merged duplicate, another id for a survivor that was merged later.
 ID_MAP_SCHEMA = "legacy_key string, new_id bigint, own_id bigint, run_id bigint"
@@ -57,6 +60,11 @@ def id_map_name(entity: str) -> str:
     return f"id_map_{entity}"
 
 
+def loaded_name(child: str) -> str:
+    """The table that lists the migrated rows of one of `CHILD_KEYS`."""
+    return f"loaded_{child}"
+
+
 @dataclass(frozen=True)
 class Target:
     """Read access to the target in a warehouse or a draft. Tables start out empty."""
@@ -87,7 +95,12 @@ class Target:
 
     def migrated(self, entity: str) -> DataFrame:
         """The rows that the migration loaded."""
-        return semi_join(self.table(MAPPED[entity][0]), self.loaded_ids(entity), "id")
+        return self.table(MAPPED[entity][0]).join(self.loaded_ids(entity), "id", "left_semi")
+
+    def loaded_children(self, child: str) -> DataFrame:
+        """The keys of the addresses, or of the order lines, that the migration loaded."""
+        schema = struct_of(f"{CHILD_KEYS[child]} bigint")
+        return self.tables.read_or_empty(loaded_name(child), schema)
 
     def old_keys(self, entity: str) -> DataFrame:
         """A lookup from ``ENTITY_id`` to the old key that the target row itself carries."""

@@ -37,24 +37,33 @@ Findings = Mapping[Entity, DataFrame]
 RowsAndRules = tuple[DataFrame, Sequence[Rule]]
 
 
-def find_problems(shop: Snapshot, code_map: DataFrame | None) -> Findings:
-    """The findings of every entity whose table is in the snapshot."""
-    parents = {}
-    if CUSTOMER.table in shop:
-        parents[CUSTOMER] = _customer_rules(shop[CUSTOMER.table], code_map)
-    if PRODUCT.table in shop:
-        parents[PRODUCT] = _product_rules(shop[PRODUCT.table])
-    found = {entity: _findings(entity, *ruled) for entity, ruled in parents.items()}
+def find_problems(
+    shop: Snapshot, code_map: DataFrame | None, whole_shop: Snapshot | None = None
+) -> Findings:
+    """The findings of every entity whose table is in the snapshot.
+
+    If the snapshot holds only some records, the lines' parents are looked up in ``whole_shop``.
+    """
+    found = {e: _findings(e, *ruled) for e, ruled in _parent_rules(shop, code_map).items()}
     if ORDER.table in shop:
         # Each rule that needs other rows gets a join of its own. A join then shuffles only the
         # line's key and the one column concerned, and the formats need no shuffle at all.
-        lines = shop[ORDER.table]
+        lines, parents = shop[ORDER.table], _parent_rules(whole_shop or shop, code_map)
         parts = [_line_rules(lines, code_map), _header_rules(lines)]
         parts += [_inherited_rules(lines, entity, *ruled) for entity, ruled in parents.items()]
         found[ORDER] = union_all(_findings(ORDER, *ruled) for ruled in parts)
     return found
 
 
+def _parent_rules(shop: Snapshot, code_map: DataFrame | None) -> dict[Entity, RowsAndRules]:
+    parents = {}
+    if CUSTOMER.table in shop:
+        parents[CUSTOMER] = _customer_rules(shop[CUSTOMER.table], code_map)
+    if PRODUCT.table in shop:
+        parents[PRODUCT] = _product_rules(shop[PRODUCT.table])
+    return parents
+
+
 def acceptable_customers(customers: DataFrame, code_map: DataFrame) -> DataFrame:
     """The customers that no rule rejects, without the detour through a quarantine."""
     rows, rules = _customer_rules(customers, code_map)
@@ -129,14 +138,20 @@ def quarantine(
     warehouse: Warehouse, run_id: int, shop: Snapshot, code_map: DataFrame | None
 ) -> Findings:
     """Validate the snapshot and store the findings in place of the run's earlier ones."""
+    return store_findings(warehouse, run_id, find_problems(shop, code_map))
+
+
+def store_findings(warehouse: Warehouse, run_id: int, *shares: Findings) -> Findings:
+    """Make the findings of all shares together the quarantine of a run."""
     stamp = {"run_id": F.lit(run_id).cast("bigint"), "logged_at": F.current_timestamp()}
     with warehouse.transaction() as draft:
 
-        def store(entity: Entity, rows: DataFrame) -> DataFrame:
+        def store(entity: Entity, _: DataFrame) -> DataFrame:
+            rows = union_all(share[entity].drop(*stamp) for share in shares if entity in share)
             stamped = in_few_files(rows).withColumns(stamp)
             return draft.append(_table(entity), stamped, label=run_id).frame
 
-        return map_concurrently(draft.spark, store, find_problems(shop, code_map))
+        return map_concurrently(draft.spark, store, shares[0])
 
 
 def stored_findings(tables: Tables, run_id: int | None = None) -> Findings:

@@ -94,9 +94,13 @@ def desired_state(current: DataFrame, desired: DataFrame, keys: Sequence[str]) -
 
 
 def replacements(current: DataFrame, desired: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert the desired rows and delete all others."""
-    gone = tagged(left_out(current, desired, keys), DELETE)
-    return upserts(current, desired, keys).unionByName(gone)
+    """Upsert the desired rows and delete all others, reading each side once."""
+    stored = current.select(*keys, F.struct("*").alias("_stored"))
+    both = desired.withColumn("_wanted", F.lit(True)).join(stored, list(keys), "full")
+    action = F.when(F.isnull("_wanted"), DELETE).when(F.isnull("_stored"), INSERT).otherwise(UPDATE)
+    changed = both.where((action != UPDATE) | ~_equals_stored(desired))
+    columns = (f"`{n}`" if n in desired.columns else f"_stored.`{n}`" for n in current.columns)
+    return changed.select(*columns, action.alias(ACTION))
 
 
 def left_out(current: DataFrame, desired: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ferrylane.operators.constraints import key_candidates, repeated_keys
 from ferrylane.operators.frames import Columns
 from ferrylane.operators.joins import join_one
-from ferrylane.sources.parquet import materialize
+from ferrylane.sources.parquet import materialize, scratch_tables
 
 
 def linked_groups(rows: DataFrame, key: str, links: Columns) -> DataFrame:
@@ -36,23 +36,25 @@ def contract_edges(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014). They never add an edge, and even a long chain
     takes a number of passes that grows only with the logarithm of its length.
     """
-    edges = materialize(edges).frame
-    while True:
-        parents = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-        jumped = join_one(edges, parents, "low").select(
-            "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
-        )
-        sideways = F.col("low") != F.col("lowest")
-        hooked = join_one(jumped, _lowest_neighbours(jumped), "high", "inner").select(
-            F.when(sideways, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-            (F.col("moved") | sideways).alias("moved"),
-        )
-        distinct = hooked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        stored = materialize(distinct, moved=F.count_if("moved"))
-        edges = stored.frame.drop("moved")
-        if not stored.metrics["moved"]:
-            return edges
+    with scratch_tables(edges.sparkSession) as store:
+        stored = store(edges, moved=F.count("*"))
+        while stored.metrics["moved"]:
+            stored = store(_rewired(stored.frame), moved=F.count_if("moved"))
+        return materialize(stored.frame.select("high", "low")).frame
+
+
+def _rewired(edges: DataFrame) -> DataFrame:
+    parents = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    jumped = join_one(edges, parents, "low").select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
+    )
+    sideways = F.col("low") != F.col("lowest")
+    hooked = join_one(jumped, _lowest_neighbours(jumped), "high", "inner").select(
+        F.when(sideways, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.col("lowest").alias("low"),
+        (F.col("moved") | sideways).alias("moved"),
+    )
+    return hooked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

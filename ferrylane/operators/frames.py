@@ -1,7 +1,8 @@
 """Small helpers to shape frames and reports."""
 
 import logging
-from collections.abc import Iterable, Mapping
+import sys
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from itertools import chain
 
@@ -13,6 +14,7 @@ from ferrylane.functions import ColumnOrName, as_column
 log = logging.getLogger("ferrylane")
 
 Columns = Mapping[str, ColumnOrName]
+Report = Callable[[str, DataFrame], object]
 
 
 def named(columns: Columns) -> list[Column]:
@@ -62,16 +64,14 @@ def summarize(rows: DataFrame, label: str, entries: Mapping[str, Columns]) -> Da
     return rows.agg(F.array(*structs).alias("entries")).select(F.inline("entries"))
 
 
-def as_text(title: str, rows: DataFrame, max_rows: int = 200) -> str:
-    """The first rows of a frame as a plain-text table, for people to read."""
-    shown = rows.limit(max_rows + 1).collect()
-    cells = [rows.columns, *(["" if v is None else str(v) for v in r] for r in shown[:max_rows])]
+def as_text(title: str, rows: DataFrame) -> str:
+    """All rows of a report, which has a row per run, rule or metric, as a plain-text table."""
+    cells = [rows.columns, *(["" if v is None else str(v) for v in row] for row in rows.collect())]
     widths = [max(map(len, column)) for column in zip(*cells, strict=True)]
     lines = [" | ".join(map(str.ljust, line, widths)).rstrip() for line in cells]
-    return "\n".join([f"== {title}", *lines, *(["(more rows)"] if shown[max_rows:] else [])])
+    return "\n".join([f"== {title}", *lines])
 
 
-def log_report(title: str, rows: DataFrame) -> None:
-    """Show a frame in the log. It is computed only if the log would keep it."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("\n%s", as_text(title, rows))
+def show_report(title: str, rows: DataFrame) -> None:
+    """Print a whole report to standard error, whatever the log level."""
+    print(as_text(title, rows), file=sys.stderr)

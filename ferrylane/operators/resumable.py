@@ -1,30 +1,33 @@
 """Long jobs in key slices. A slice and its checkpoint are one commit, so a stop loses nothing.
 
 Spark's tasks already divide the work, so a slice holds as many whole batches as are worth one
-job. Its bounds are plain key comparisons, which reach the scan. Files that are not ordered by the
-key are still read once per slice, so a call makes few slices however large the table is.
+job: about `BYTES_PER_COMMIT` of input, however many slices that makes. Input for several slices is
+first stored partitioned by slice, so that each of them reads its own files only.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import concurrently
+from ferrylane.concurrency import map_concurrently
 from ferrylane.functions.identifiers import range_number
 from ferrylane.operators.frames import log
 from ferrylane.operators.numbering import with_position
 from ferrylane.sources.warehouse import Draft, Tables, Warehouse
 
-ROWS_PER_COMMIT = 2_000_000_000
-MAX_COMMITS = 8
+BYTES_PER_COMMIT = 32 * 2**30
 CHECKPOINT_SCHEMA = "job string, last_key string, rows_done bigint, attempt int, finished boolean"
 
+_SLICE = "_slice"
+
 Key = int | str
 # The last key of each slice that one call will do. None stands for "all the rest".
 Cuts = Sequence[Key | None]
+Inputs = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -67,32 +70,105 @@ class KeyRange:
         return above if self.up_to is None else above & (F.col(self.key) <= self.up_to)
 
 
+def rows_per_commit(rows: int, bytes_per_commit: int, *inputs: DataFrame) -> int:
+    """How many of a job's rows go with so many bytes of its stored inputs."""
+    plans = (frame._jdf.queryExecution().optimizedPlan().collectLeaves() for frame in inputs)
+    scans = (leaves.apply(place) for leaves in plans for place in range(leaves.size()))
+    size = sum(int(scan.stats().sizeInBytes()) for scan in scans)
+    return max(1, rows * bytes_per_commit // max(size, 1))
+
+
 def run_in_slices(
     warehouse: Warehouse,
     job: str,
     key: str,
+    inputs: Inputs,
     plan_cuts: Callable[[KeyRange], Cuts],
-    write_slice: Callable[[Draft, KeyRange, Checkpoint], int],
+    write_slice: Callable[[Draft, Inputs, KeyRange, Checkpoint], int],
 ) -> Checkpoint:
     """Go on with a job from its checkpoint; a finished job does nothing.
 
-    ``plan_cuts`` gets the keys that are still to do. ``write_slice`` gets those of one slice,
-    writes it into the draft and returns how many rows it wrote.
+    ``plan_cuts`` gets the keys that are still to do. ``write_slice`` gets the inputs and keys of
+    one slice, writes it into the draft and returns how many rows it wrote.
     """
     checkpoint = Checkpoint.read(warehouse, job)
     if checkpoint.finished:
         return checkpoint
-    checkpoint = replace(checkpoint, attempt=checkpoint.attempt + 1)
-    checkpoint.store(warehouse)
-    for cut in plan_cuts(KeyRange(key, checkpoint.last_key, None)):
+    cuts = plan_cuts(KeyRange(key, checkpoint.last_key))
+    sliced = _SlicedInputs(job, key, inputs)
+    with warehouse.transaction() as draft:
+        checkpoint = replace(checkpoint, attempt=checkpoint.attempt + 1)
+        checkpoint.store(draft)
+        earlier = draft.get(f"attempts/{job}", [])[: checkpoint.attempt - 1]
+        draft.put(f"attempts/{job}", [*earlier, checkpoint.last_key])
+        if checkpoint.last_key is None:
+            sliced.drop(draft)
+        sliced.store(draft, checkpoint.last_key, cuts[:-1])
+    for cut in cuts:
         with warehouse.transaction() as draft:
-            rows = write_slice(draft, KeyRange(key, checkpoint.last_key, cut), checkpoint)
+            keys = KeyRange(key, checkpoint.last_key, cut)
+            rows = write_slice(draft, sliced.within(draft, keys), keys, checkpoint)
             reached = {"finished": True} if cut is None else {"last_key": cut}
             checkpoint = replace(checkpoint, rows_done=checkpoint.rows_done + rows, **reached)
             checkpoint.store(draft)
+            dropped = sliced.drop(draft) if checkpoint.finished else []
+        if dropped:
+            warehouse.purge(*dropped)
     return checkpoint
 
 
+def attempt_of(tables: Tables, job: str, key: str) -> Column:
+    """The attempt of a job that wrote a key, from the checkpoints at which the attempts began."""
+    began = (KeyRange(key, after).holds.cast("int") for after in tables.get(f"attempts/{job}", []))
+    return sum(began, F.lit(0))
+
+
+@dataclass(frozen=True, eq=False)
+class _SlicedInputs:
+    """A job's inputs, and their stored copy with a partition per slice, which outlives a stop."""
+
+    job: str
+    key: str
+    inputs: Inputs
+
+    def store(self, draft: Draft, after: Key | None, bounds: Cuts) -> None:
+        def write(name: str, rows: DataFrame) -> None:
+            pending = rows.where(KeyRange(self.key, after).holds)
+            numbered = pending.withColumn(_SLICE, self._slice(bounds, 0)).hint("rebalance", _SLICE)
+            draft.append(self._table(name), numbered, partition_by=[_SLICE])
+
+        if bounds and not draft.get(f"slices/{self.job}"):
+            map_concurrently(draft.spark, write, self.inputs)
+            draft.put(f"slices/{self.job}", list(bounds))
+
+    def within(self, tables: Tables, keys: KeyRange) -> Inputs:
+        inputs = self.inputs
+        if bounds := tables.get(f"slices/{self.job}"):
+            first = 0 if keys.after is None else bisect_right(bounds, keys.after)
+            last = len(bounds) if keys.up_to is None else bisect_left(bounds, keys.up_to)
+            own = F.col(_SLICE).between(first, last)
+            inputs = {n: tables.read(self._table(n)).where(own).drop(_SLICE) for n in inputs}
+        return {name: rows.where(keys.holds) for name, rows in inputs.items()}
+
+    def drop(self, draft: Draft) -> list[str]:
+        stored = [table for table in map(self._table, self.inputs) if table in draft]
+        for table in stored:
+            draft.drop(table)
+        draft.put(f"slices/{self.job}", None)
+        return stored
+
+    def _table(self, name: str) -> str:
+        return f"{self.job}_pending_{name}"
+
+    def _slice(self, bounds: Cuts, first: int) -> Column:
+        """The number of a key's slice, by binary search."""
+        if not bounds:
+            return F.lit(first)
+        middle = len(bounds) // 2
+        lower = F.when(F.col(self.key) <= bounds[middle], self._slice(bounds[:middle], first))
+        return lower.otherwise(self._slice(bounds[middle + 1 :], first + middle + 1))
+
+
 def with_page(rows: DataFrame, key: str, page_size: int, name: str) -> DataFrame:
     """Number the pages, from 1, that consecutive runs of ``page_size`` unique keys make."""
     return with_position(rows, [key], name).withColumn(name, range_number(name, page_size))
@@ -104,8 +180,7 @@ def page_cuts(
     """Cuts that fall between pages of ``page_size`` unique keys, for at most ``max_pages``."""
     total = pending.count()
     stop = total if max_pages is None else min(total, max_pages * page_size)
-    pages = max(1, rows_per_commit // page_size, math.ceil(stop / page_size / MAX_COMMITS))
-    step = pages * page_size
+    step = max(1, rows_per_commit // page_size) * page_size
     positions = [*range(step, stop, step), *([stop] if 0 < stop < total else [])]
     cuts = []
     if positions:
@@ -130,11 +205,12 @@ def range_cuts(
         if found > max_ranges:
             stop = beyond - 1
             ranges = ranges.where(F.col("range") <= stop)
-    commits = min(MAX_COMMITS, math.ceil(ranges.count() / rows_per_commit))
+    commits = math.ceil(ranges.count() / rows_per_commit)
     ends = set()
     if commits > 1:
         shares = [number / commits for number in range(1, commits)]
-        quantiles, last = ranges.agg(F.percentile_approx("range", shares), F.max("range")).first()
+        at_shares = F.percentile_approx("range", shares, max(10_000, 10 * commits))
+        quantiles, last = ranges.agg(at_shares, F.max("range")).first()
         ends = set(quantiles) - {last}
     last_cut = None if stop is None else stop * range_size
     return [*(end * range_size for end in sorted(ends)), last_cut]
@@ -144,31 +220,29 @@ def backfill(
     warehouse: Warehouse,
     table: str,
     source: DataFrame,
+    fill: Callable[[DataFrame], DataFrame],
     key: str,
     batch_size: int,
     max_batches: int | None = None,
-    rows_per_commit: int = ROWS_PER_COMMIT,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> Checkpoint:
-    """Write a frame with derived columns into ``table``, in id ranges of ``batch_size``.
+    """Write what ``fill`` makes of the source into ``table``, in id ranges of ``batch_size``.
 
     Each row also gets its ``batch_no`` and the ``attempt`` that wrote it. Call it again to go on.
     """
+    total = warehouse.get(f"progress/{table}", {}).get("total") or source.count()
 
     def plan_cuts(pending: KeyRange) -> Cuts:
-        rows = source.where(pending.holds)
-        return range_cuts(rows, key, batch_size, max_batches, rows_per_commit)
+        per_commit = rows_per_commit(total, bytes_per_commit, source)
+        return range_cuts(source.where(pending.holds), key, batch_size, max_batches, per_commit)
 
-    def write_slice(draft: Draft, keys: KeyRange, checkpoint: Checkpoint) -> int:
+    def write_slice(draft: Draft, inputs: Inputs, _: KeyRange, checkpoint: Checkpoint) -> int:
         trace = {"batch_no": range_number(key, batch_size), "attempt": F.lit(checkpoint.attempt)}
-        rows, total = concurrently(
-            draft.spark,
-            lambda: draft.append(table, source.where(keys.holds).withColumns(trace)).rows,
-            lambda: draft.get(f"progress/{table}", {}).get("total") or source.count(),
-        )
+        rows = draft.append(table, fill(inputs["rows"]).withColumns(trace)).rows
         done = checkpoint.rows_done + rows
         percent = 100 * done / total if total else 100.0
         draft.put(f"progress/{table}", {"done": done, "total": total, "percent": percent})
         log.info("%s: %d of %d rows done (%.1f%%)", table, done, total, percent)
         return rows
 
-    return run_in_slices(warehouse, table, key, plan_cuts, write_slice)
+    return run_in_slices(warehouse, table, key, {"rows": source}, plan_cuts, write_slice)

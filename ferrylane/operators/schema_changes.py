@@ -1,5 +1,6 @@
 """Change the schema of stored tables while their readers keep working."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +15,8 @@ from ferrylane.sources.warehouse import Draft, Tables, Warehouse
 
 STEPS = ("expand", "backfill", "contract")
 
+_LITERAL = r"(?i)'[^']*'|-?[\d.]+|true|false"
+
 
 @dataclass(frozen=True)
 class SchemaChange:
@@ -23,8 +26,9 @@ class SchemaChange:
     * backfill: the new columns are stored and the required ones proven to have no null.
     * contract: the old columns go.
 
-    From the backfill on, the old name is a view of the old shape, less any dropped column.
-    ``added`` and ``required`` map columns to their default, as a SQL expression.
+    From the backfill on, the old name is a read-only view of the old shape, less dropped columns.
+    ``added`` and ``required`` map columns to their default, as a SQL expression. Until the
+    backfill stores it, an added default that is not a literal, such as ``uuid()``, reads as null.
     """
 
     table: str
@@ -45,7 +49,10 @@ class SchemaChange:
                 draft.put(marker, number + 1)
 
     def _expand(self, draft: Draft) -> list[Check]:
-        new_columns = {**{new: f"`{old}`" for old, new in self.renamed.items()}, **self.added}
+        new_columns = {new: f"`{old}`" for old, new in self.renamed.items()}
+        for name, default in self.added.items():
+            is_literal = re.fullmatch(_LITERAL, default)
+            new_columns[name] = default if is_literal else f"IF(false, {default}, NULL)"
         taken = sorted(set(new_columns) & set(draft.read(self.table).columns))
         expressions = [f"{value} AS `{name}`" for name, value in new_columns.items()]
         draft.define_view(self.new_table, self.table, ["*", *expressions])
@@ -53,7 +60,10 @@ class SchemaChange:
 
     def _backfill(self, draft: Draft) -> list[Check]:
         filled = {name: F.coalesce(name, F.expr(value)) for name, value in self.required.items()}
-        return self._rewrite(draft, draft.read(self.new_table).withColumns(filled), dropped=())
+        defaults = {name: F.expr(value) for name, value in self.added.items()}
+        rows = draft.read(self.new_table).withColumns(defaults).withColumns(filled)
+        draft.drop_view(self.new_table)
+        return self._rewrite(draft, rows, dropped=())
 
     def _contract(self, draft: Draft) -> list[Check]:
         slim = draft.read(self.new_table).drop(*self.renamed, *self.dropped)

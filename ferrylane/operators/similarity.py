@@ -6,14 +6,14 @@ compared. Where many share it, as a common street name makes them, the piece is
 same argument is applied to the rest, until every bucket is small. No pair is missed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.operators.frames import union_all
 from ferrylane.operators.joins import anti_join, join_one, semi_join
-from ferrylane.sources.parquet import materialize
+from ferrylane.sources.parquet import Written, materialize
 
 MAX_BUCKET_PAIRS = 4096
 _SALTS = 256
@@ -26,24 +26,26 @@ def near_pairs(
     fields: Sequence[str],
     max_edits: int,
     max_bucket_pairs: int = MAX_BUCKET_PAIRS,
+    store: Callable[[DataFrame], Written] = materialize,
 ) -> DataFrame:
     """The pairs with equal ``block`` columns whose ``fields`` are at most so many edits apart.
 
     Returns both records as structs ``a`` and ``b``, the lower key first, and a ``FIELD_distance``
-    for each field. Block columns and fields must not be null.
+    for each field. Block columns and fields must not be null. Working tables go through ``store``.
     """
     content = [*block, *fields]
-    stored = materialize(records).frame
+    stored = store(records).frame
     texts = stored.groupBy(*content).agg(
         F.min(key).alias("id"),
         F.collect_set(_salt(key)).alias("salts"),
         (F.count("*") > 1).alias("repeated"),
     )
-    texts = materialize(texts).frame
+    texts = store(texts).frame
 
     block_hash, text = F.xxhash64(*block).alias("block"), F.concat_ws(" ", *fields).alias("rest")
-    pairs = candidate_pairs(texts.select("id", block_hash, text), max_edits, max_bucket_pairs)
-    pairs = materialize(pairs.union(texts.where("repeated").select("id", "id"))).frame
+    searched = texts.select("id", block_hash, text)
+    pairs = candidate_pairs(searched, max_edits, max_bucket_pairs, store)
+    pairs = store(pairs.union(texts.where("repeated").select("id", "id"))).frame
     for side in ("left", "right"):
         details = texts.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
         pairs = join_one(pairs, details, f"{side}_id", "inner")
@@ -53,7 +55,7 @@ def near_pairs(
     }
     # A distance beyond the limit is reported as -1.
     in_reach = (F.least(F.lit(0), *distances) == 0) & (sum(map(F.col, distances)) <= max_edits)
-    near = materialize(pairs.withColumns(distances).where(in_reach)).frame
+    near = store(pairs.withColumns(distances).where(in_reach)).frame
     return _pairs_of_copies(near, stored, key, content, list(distances))
 
 
@@ -84,7 +86,10 @@ def _pairs_of_copies(
 
 
 def candidate_pairs(
-    texts: DataFrame, max_edits: int, max_bucket_pairs: int = MAX_BUCKET_PAIRS
+    texts: DataFrame,
+    max_edits: int,
+    max_bucket_pairs: int = MAX_BUCKET_PAIRS,
+    store: Callable[[DataFrame], Written] = materialize,
 ) -> DataFrame:
     """Distinct id pairs, the lower id first, that include all near ones.
 
@@ -102,14 +107,14 @@ def candidate_pairs(
         pair_count = F.count_if("probe").cast("double") * F.count_if(~F.col("probe"))
         divisible = entries.where(anchor_length > max_edits)
         sizes = divisible.groupBy("bucket").agg(pair_count.alias("pairs"))
-        crowded = materialize(sizes.where(F.col("pairs") > max_bucket_pairs))
+        crowded = store(sizes.where(F.col("pairs") > max_bucket_pairs))
 
         anchors = anti_join(entries.where("NOT probe"), crowded.frame, "bucket")
         anchors = anchors.select("bucket", F.col("id").alias("anchor"))
         found.append(join_one(entries.where("probe"), anchors, "bucket", "inner"))
         if not crowded.rows:
             break
-        entries = materialize(semi_join(entries, crowded.frame, "bucket")).frame
+        entries = store(semi_join(entries, crowded.frame, "bucket")).frame
 
     ids = F.least("id", "anchor").alias("left_id"), F.greatest("id", "anchor").alias("right_id")
     return union_all(found).where("id <> anchor").select(*ids).distinct()

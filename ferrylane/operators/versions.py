@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About as many keys as Spark broadcasts. With more revisions, `latest_versions` shuffles the whole
-# history, and a result that is read several times is better stored.
-FEW_REVISIONS = 200_000
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in the given order. Every task reduces its own rows first."""

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrylane.concurrency import concurrently
 from ferrylane.functions.sql_names import register_sql_functions
 from ferrylane.functions.text import folded
 from ferrylane.migration.assessment import quality_metrics, volumes
 from ferrylane.migration.model import read_shop
 from ferrylane.operators import profiling
-from ferrylane.operators.frames import labelled, log_report, summarize, union_all
+from ferrylane.operators.frames import Report, labelled, show_report, summarize, union_all
 from ferrylane.operators.joins import join_one
 from ferrylane.sources.parquet import materialize
 from ferrylane.sources.tables import read_table
@@ -40,15 +41,17 @@ PARSERS = {
 }
 
 
-def assess_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def assess_source(spark: SparkSession, data_dir: str, report: Report = show_report) -> DataFrame:
     """Size up the old shop: volumes, e-mail and address quality, duplicates, names and orphans.
 
-    The log also gets each table's span of changes and an example of every problem.
+    ``report`` gets each table's span of changes and an example of every problem. Nothing is stored.
     """
     shop = read_shop(spark, data_dir, "legacy")
-    metrics = quality_metrics(shop)
-    log_report("volumes", volumes(shop))
-    log_report("examples", metrics.orderBy("metric"))
+    found, _ = concurrently(
+        spark, quality_metrics(shop).toArrow, lambda: report("volumes", volumes(shop))
+    )
+    metrics = spark.createDataFrame(found.sort_by("metric"))
+    report("examples", metrics)
     return metrics.drop("example")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferrylane.concurrency import concurrently
 from ferrylane.operators.checks import expect_empty, gate
-from ferrylane.plans.workspace import workspace
+from ferrylane.plans.workspace import APPLICATION, workspace
 from ferrylane.sources.parquet import materialize
 from ferrylane.sources.tables import read_table
 from ferrylane.sources.warehouse import Warehouse
@@ -17,9 +17,9 @@ def counter_cache_backfill(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store ``orders_count`` and ``last_order_at`` on every account."""
-    accounts = read_table(spark, data_dir, "shop_accounts")
-    counted = ORDER_COUNTERS.recount(accounts, read_table(spark, data_dir, "shop_orders"))
-    return workspace(spark, data_dir, warehouse).save("accounts", counted).select(*_COUNTER_COLUMNS)
+    warehouse = workspace(spark, data_dir, warehouse, **APPLICATION)
+    counted = ORDER_COUNTERS.recount(warehouse.read("accounts"), warehouse.read("shop_orders"))
+    return warehouse.save("accounts", counted).select(*_COUNTER_COLUMNS)
 
 
 def counter_drift_repair(

@@ -9,7 +9,7 @@ from ferrylane.functions.text import word_count
 from ferrylane.operators.changes import UPDATE, tagged, with_action
 from ferrylane.operators.checks import Check, gate, record
 from ferrylane.operators.constraints import repeated_keys
-from ferrylane.operators.resumable import backfill, with_page
+from ferrylane.operators.resumable import BYTES_PER_COMMIT, backfill, with_page
 from ferrylane.plans.workspace import workspace
 from ferrylane.sources.tables import read_table
 from ferrylane.sources.warehouse import Warehouse
@@ -20,13 +20,19 @@ DOCUMENT_IDS_PER_BATCH = 20_000
 
 
 def backfill_order_numbers(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
     """Give every order a number like ``ORD-0000000042``, in id ranges that a rerun skips."""
+
+    def numbered(orders: DataFrame) -> DataFrame:
+        return orders.withColumn("order_number", business_number("ORD-", "order_id", width=10))
+
     warehouse = workspace(spark, data_dir, warehouse)
-    number = business_number("ORD-", "order_id", width=10)
-    orders = read_table(spark, data_dir, "shop_orders").withColumn("order_number", number)
-    backfill(warehouse, "numbered_orders", orders, "order_id", ORDER_IDS_PER_BATCH)
+    job = warehouse, "numbered_orders", read_table(spark, data_dir, "shop_orders"), numbered
+    backfill(*job, "order_id", ORDER_IDS_PER_BATCH, bytes_per_commit=bytes_per_commit)
     return warehouse.read("numbered_orders").select("order_id", "order_number", "batch_no")
 
 
@@ -45,11 +51,14 @@ def resumable_word_count(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count every document's words: one batch as a trial, then the rest from the checkpoint."""
+
+    def counted(documents: DataFrame) -> DataFrame:
+        return documents.select("doc_id", word_count("text").alias("word_count"))
+
     warehouse = workspace(spark, data_dir, warehouse)
-    documents = read_table(spark, data_dir, "documents")
-    counts = documents.select("doc_id", word_count("text").alias("word_count"))
-    backfill(warehouse, "word_counts", counts, "doc_id", DOCUMENT_IDS_PER_BATCH, max_batches=1)
-    backfill(warehouse, "word_counts", counts, "doc_id", DOCUMENT_IDS_PER_BATCH)
+    job = warehouse, "word_counts", read_table(spark, data_dir, "documents"), counted
+    backfill(*job, "doc_id", DOCUMENT_IDS_PER_BATCH, max_batches=1)
+    backfill(*job, "doc_id", DOCUMENT_IDS_PER_BATCH)
     return warehouse.read("word_counts")
 
 

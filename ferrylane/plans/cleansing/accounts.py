@@ -19,10 +19,10 @@ from ferrylane.operators.duplicates import (
 )
 from ferrylane.operators.frames import named
 from ferrylane.operators.joins import join_one, semi_join, with_match
-from ferrylane.plans.workspace import workspace
+from ferrylane.plans.workspace import APPLICATION, apply_once, workspace
 from ferrylane.sources.parquet import materialize
 from ferrylane.sources.tables import read_table
-from ferrylane.sources.warehouse import Warehouse
+from ferrylane.sources.warehouse import Draft, Warehouse
 
 # Among the accounts of one person, the first in this order survives.
 SENIORITY = ("created_at", "account_id")
@@ -41,12 +41,11 @@ def merge_duplicate_accounts(
     A survivor without a phone takes its newest duplicate's. Accounts, orders and
     ``account_merge_map`` are published together, after the proof that no order was lost.
     """
-    warehouse = workspace(
-        spark, data_dir, warehouse, accounts="shop_accounts", orders="shop_orders"
-    )
+    warehouse = workspace(spark, data_dir, warehouse, **APPLICATION)
     chosen = _merge_accounts(warehouse)
     sizes = chosen.select("account_id", (F.col("group_size") - 1).alias("merged_accounts"))
-    counts = warehouse.read("orders").groupBy("account_id").agg(F.count("*").alias("order_count"))
+    orders = warehouse.read("shop_orders")
+    counts = orders.groupBy("account_id").agg(F.count("*").alias("order_count"))
     return (
         warehouse.read("accounts")
         .select("account_id", "email", "phone")
@@ -57,7 +56,7 @@ def merge_duplicate_accounts(
 
 
 def _merge_accounts(warehouse: Warehouse) -> DataFrame:
-    accounts, orders = warehouse.read("accounts"), warehouse.read("orders")
+    accounts, orders = warehouse.read("accounts"), warehouse.read("shop_orders")
     members = with_person(accounts).select("person", "phone", *SENIORITY)
     chosen = survivors(members, "person", SENIORITY, spare=last_present("phone", SENIORITY))
     chosen = materialize(chosen).frame
@@ -71,7 +70,7 @@ def _merge_accounts(warehouse: Warehouse) -> DataFrame:
         merged, repointed, order_count = concurrently(
             warehouse.spark,
             lambda: draft.replace("accounts", remaining.withColumn("email", folded("email"))),
-            lambda: draft.replace("orders", repoint(orders, moves, "account_id")),
+            lambda: draft.replace("shop_orders", repoint(orders, moves, "account_id")),
             orders.count,
         )
         owners = repointed.frame.select("account_id").distinct()
@@ -122,9 +121,12 @@ def normalize_contacts(
     changed = differs(list(canonical), named(canonical))
     proposal = accounts.withColumns({**canonical, "phone_raw": original, "changed": changed})
 
-    with warehouse.transaction() as draft:
-        collisions = draft.replace("email_collisions", repeated_keys(proposal, ["email"]))
-        if record(warehouse, "normalize_contacts", [Check.equal("collisions", 0, collisions.rows)]):
+    def normalize(draft: Draft) -> bool:
+        collisions = draft.replace("email_collisions", repeated_keys(proposal, ["email"])).rows
+        if record(warehouse, "normalize_contacts", [Check.equal("collisions", 0, collisions)]):
             draft.replace("accounts", proposal.drop("changed"))
-    flagged = with_match(proposal, collisions.frame, "email", "collides")
+        return not collisions
+
+    apply_once(warehouse, "normalize_contacts", normalize)
+    flagged = with_match(proposal, warehouse.read("email_collisions"), "email", "collides")
     return flagged.select("account_id", *canonical, "phone_raw", "changed", "collides")

@@ -15,6 +15,7 @@ from ferrylane.operators.comparison import fingerprint_of, fingerprints
 from ferrylane.operators.components import linked_groups
 from ferrylane.operators.similarity import near_pairs
 from ferrylane.plans.workspace import workspace
+from ferrylane.sources.parquet import materialize, scratch_tables
 from ferrylane.sources.tables import read_table
 from ferrylane.sources.warehouse import Draft, Warehouse
 
@@ -34,13 +35,17 @@ def fuzzy_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         folded(single_spaced("full_name")).alias("name"),
         *(F.lower(value).alias(part) for part, value in address_parts("address").items()),
     ).where(F.col("name") != "")
-    return near_pairs(records, "cust_no", ["zip", "city"], ["name", "street"], MAX_EDITS).select(
-        F.col("a.cust_no").alias("cust_no_a"),
-        F.col("b.cust_no").alias("cust_no_b"),
-        "name_distance",
-        "street_distance",
-        (F.col("a.email") == F.col("b.email")).eqNullSafe(True).alias("same_email"),
-    )
+    # The working tables hold names and e-mails, so only the result outlives the job.
+    with scratch_tables(spark) as store:
+        compared = ["zip", "city"], ["name", "street"]
+        matches = near_pairs(records, "cust_no", *compared, MAX_EDITS, store=store).select(
+            F.col("a.cust_no").alias("cust_no_a"),
+            F.col("b.cust_no").alias("cust_no_b"),
+            "name_distance",
+            "street_distance",
+            (F.col("a.email") == F.col("b.email")).eqNullSafe(True).alias("same_email"),
+        )
+        return materialize(matches).frame
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,14 @@
 Given a warehouse without that first load, each job makes it first.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrylane.concurrency import concurrently, map_concurrently
+from ferrylane.functions.money import exact_total, line_cents
+from ferrylane.migration.constraints import measure_constraints
 from ferrylane.migration.deletions import (
     apply_deletions,
     concerned_records,
@@ -14,16 +18,19 @@ from ferrylane.migration.deletions import (
     erase_customers,
     unapplied_deletions,
 )
+from ferrylane.migration.ledger import PHASES
 from ferrylane.migration.loading import load_customers, load_target
 from ferrylane.migration.model import CUSTOMER, SOURCE_TABLES, raw_layer, read_shop
+from ferrylane.migration.publication import latest_publication, publish
 from ferrylane.migration.runner import Migration
 from ferrylane.migration.staging import rebuild
-from ferrylane.migration.target import Target
+from ferrylane.migration.target import SCHEMAS, Target
 from ferrylane.migration.validation import find_problems
 from ferrylane.operators.changes import compared_with, left_out, with_action
 from ferrylane.operators.checks import expect_empty, gate
 from ferrylane.operators.constraints import repeated_keys
-from ferrylane.operators.joins import with_match
+from ferrylane.operators.frames import named, side_by_side
+from ferrylane.operators.joins import join_one, with_match
 from ferrylane.plans.delta.detect import run_after_delta
 from ferrylane.plans.full_load.runs import migrated, stopping_at_reject_gate
 from ferrylane.plans.full_load.ungated import ungated_run
@@ -59,6 +66,77 @@ def migrate_cutover(
     return inline(spark, rows, "check_name string, actual bigint, ok boolean")
 
 
+def publish_target(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Publish the target as plain Parquet after the first load, and again after the delta.
+
+    ``folder`` defaults to ``published`` in the warehouse. A run that stops at a gate publishes
+    nothing. Returns every customer, product and order as the last publication alone describes it.
+    """
+    migration = _after_first_run(spark, data_dir, warehouse)
+    folder = folder or f"{migration.warehouse.root}/published"
+
+    def publish_if_verified() -> None:
+        if migration.ledger.done_phases() == PHASES:
+            publish(migration.warehouse, folder)
+
+    publish_if_verified()
+    with stopping_at_reject_gate():
+        migration.delta(read_shop(spark, data_dir, "later"))
+    publish_if_verified()
+    last = latest_publication(spark, folder)
+    return _described_records(
+        {n: last.read(spark, n) if last else inline(spark, [], SCHEMAS[n]) for n in SCHEMAS}
+    )
+
+
+def _described_records(tables: Mapping[str, DataFrame]) -> DataFrame:
+    customers = tables["customer"].withColumnRenamed("id", "customer_id")
+    categories = tables["category"].selectExpr("id AS category_id", "lower(name) AS category_key")
+    skus = tables["product"].selectExpr("id AS product_id", "sku")
+    lines = join_one(tables["order_line"], skus, "product_id").groupBy(
+        F.col("order_id").alias("id")
+    )
+    sums = {
+        "line_count": F.count("*"),
+        "sku_count": F.count_distinct("sku"),
+        "cents": exact_total(line_cents("qty", "unit_price_cents")),
+    }
+    orders = tables["orders"].join(lines.agg(*named(sums)), "id", "left").fillna(0, list(sums))
+    return side_by_side(
+        customers.join(tables["address"], "customer_id", "left").selectExpr(
+            "'customer' AS entity",
+            "string(legacy_cust_no) AS source_key",
+            "email",
+            "active",
+            "concat(street, ', ', zip, ' ', city) AS address",
+        ),
+        join_one(tables["product"], categories, "category_id").selectExpr(
+            "'product' AS entity", "sku AS source_key", "category_key", "price_cents AS cents"
+        ),
+        join_one(orders, customers, "customer_id").selectExpr(
+            "'order' AS entity", "order_no AS source_key", "email", "active", *sums
+        ),
+    ).select("entity", "source_key", "email", "active", "address", "category_key", *sums)
+
+
+def target_constraint_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Show which constraints of the new model the rows break after a delta that passed its gates.
+
+    The violating rows are listed in ``target_violations``, and the counts join the run's report.
+    """
+    migration = _after_first_run(spark, data_dir, warehouse)
+    with stopping_at_reject_gate():
+        migration.delta(read_shop(spark, data_dir, "later"))
+    return measure_constraints(migration.warehouse)
+
+
 def _after_first_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Migration:
     if warehouse and raw_layer(warehouse).last_batch and "code_map" in warehouse:
         return Migration(warehouse)

@@ -7,6 +7,7 @@ from ferrylane.functions.contacts import display_name, name_parts
 from ferrylane.functions.json_values import (
     as_flag,
     as_string,
+    member_keys,
     members_except,
     packed,
     to_text,
@@ -16,14 +17,14 @@ from ferrylane.functions.json_values import (
 from ferrylane.functions.text import folded_key, matches
 from ferrylane.operators.checks import expect_empty, gate
 from ferrylane.operators.constraints import ForeignKey
-from ferrylane.operators.frames import named
+from ferrylane.operators.frames import named, side_by_side
 from ferrylane.operators.lookups import agreed_names, numbered_entries, resolve
 from ferrylane.operators.rules import WARN, Rule, findings
 from ferrylane.operators.schema_changes import SchemaChange, key_census, widen_key
-from ferrylane.plans.workspace import workspace
+from ferrylane.plans.workspace import apply_once, workspace
 from ferrylane.sources.inline import inline
 from ferrylane.sources.tables import read_table
-from ferrylane.sources.warehouse import Warehouse
+from ferrylane.sources.warehouse import Draft, Warehouse
 
 ACCOUNT_CHANGE = SchemaChange(
     table="accounts",
@@ -62,9 +63,11 @@ def evolve_account_schema(
 
 def widen_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Widen the nation key to 64 bits in all three tables at once, and take a census of it."""
-    warehouse = workspace(spark, data_dir, warehouse, **{name: name for name in NATION_KEYS})
-    widen_key(warehouse, "nation", NATION_KEYS)
-    return key_census(warehouse, "nation", NATION_KEYS)
+    warehouse = workspace(spark, data_dir, warehouse, **{f"sales_{n}": n for n in NATION_KEYS})
+    keys = {f"sales_{name}": column for name, column in NATION_KEYS.items()}
+    widen_key(warehouse, "sales_nation", keys)
+    census = key_census(warehouse, "sales_nation", keys)
+    return census.withColumn("table_name", F.substring_index("table_name", "_", -1))
 
 
 def split_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def category_lookup(
     products = read_table(spark, data_dir, "legacy_products")
     entries = numbered_entries(agreed_names(products, "category"))
     with workspace(spark, data_dir, warehouse).transaction() as draft:
-        lookup = draft.replace("category", entries).frame
+        lookup = draft.replace("product_category", entries).frame
         resolved = resolve(products, "category", lookup, category_id="id").drop("category")
         stored = draft.replace("categorized_product", resolved).frame
 
@@ -109,17 +112,20 @@ def retire_status_code(
     Orders with a status outside the list go to ``orders_unknown_status``. Returns the remaining
     codes in their declared order, with their orders and how many of those moved in.
     """
-    warehouse = workspace(spark, data_dir, warehouse)
-    orders, status = read_table(spark, data_dir, "shop_orders"), F.col("status")
-    lookup = inline(spark, STATUSES, "code string, label string, sort_order int")
+    warehouse = workspace(spark, data_dir, warehouse, shop_orders="shop_orders")
+    orders, status = warehouse.read("shop_orders"), F.col("status")
+    lookup, former = inline(spark, STATUSES, "code string, label string, sort_order int"), None
+    if "order_status" in warehouse:
+        lookup, former = warehouse.read("order_status"), F.col("former_status")
     listed = status.isin([code for code, _, _ in STATUSES]).eqNullSafe(True)
     moves = {
         "status": F.when(status == retired, successor).otherwise(status),
-        "former_status": F.when(status == retired, status),
+        "former_status": F.when(status == retired, status).otherwise(former),
     }
+    set_aside = warehouse.read_or_empty("orders_unknown_status", orders.schema)
     tables = {
-        "orders": orders.where(listed).withColumns(moves),
-        "orders_unknown_status": orders.where(~listed),
+        "shop_orders": orders.where(listed).withColumns(moves),
+        "orders_unknown_status": side_by_side(set_aside, orders.where(~listed)),
         "order_status": lookup.where(F.col("code") != retired),
     }
     with warehouse.transaction() as draft:
@@ -141,14 +147,26 @@ def json_keys_to_columns(
     The rest of each document stays. One that is no JSON object stays whole, and is listed in
     ``preference_findings`` along with languages that aren't two letters.
     """
-    parsed = with_document(read_table(spark, data_dir, "shop_accounts"), "preferences", "document")
+    warehouse = workspace(spark, data_dir, warehouse, accounts="shop_accounts")
+    apply_once(warehouse, "json_keys_to_columns", _promote_keys)
+    return warehouse.read("accounts").select(
+        "account_id",
+        "newsletter",
+        "language",
+        F.col("preferences").alias("rest"),
+        F.array_join("preference_keys", ",").alias("rest_keys"),
+    )
+
+
+def _promote_keys(draft: Draft) -> None:
+    parsed = with_document(draft.read("accounts"), "preferences", "document")
     parsed = parsed.withColumn("rest", members_except("document", ["newsletter", *LANGUAGE_KEYS]))
     languages = (as_string(value_at("document", f"$.{key}")) for key in LANGUAGE_KEYS)
     columns = {
         "newsletter": as_flag(value_at("document", "$.newsletter")),
         "language": F.lower(F.coalesce(*languages)),
         "preferences": F.coalesce(to_text("rest"), "preferences"),
-        "preference_keys": F.sort_array(F.map_keys("rest")),
+        "preference_keys": member_keys("rest"),
     }
     broken = F.isnotnull("preferences") & F.isnull("preference_keys")
     odd_language = ~matches("language", "[a-z]{2}")
@@ -156,24 +174,20 @@ def json_keys_to_columns(
         Rule("broken_document", "preferences", broken, "not a JSON object", WARN),
         Rule("language_format", "language", odd_language, "not two letters", WARN),
     ]
-    with workspace(spark, data_dir, warehouse).transaction() as draft:
-        stored = draft.replace("accounts", parsed.withColumns(columns).drop("document", "rest"))
-        draft.replace("preference_findings", findings(stored.frame, ["account_id"], rules))
-    return stored.frame.select(
-        "account_id",
-        "newsletter",
-        "language",
-        F.col("preferences").alias("rest"),
-        F.array_join("preference_keys", ",").alias("rest_keys"),
-    )
+    stored = draft.replace("accounts", parsed.withColumns(columns).drop("document", "rest"))
+    draft.replace("preference_findings", findings(stored.frame, ["account_id"], rules))
 
 
 def sparse_columns_to_json(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Pack the rarely filled contact columns of accounts into one JSON document."""
-    accounts = read_table(spark, data_dir, "shop_accounts")
-    slim = accounts.withColumn("contact_extra", packed(SPARSE_COLUMNS)).drop(*SPARSE_COLUMNS)
-    stored = workspace(spark, data_dir, warehouse).save("accounts", slim)
-    keys = F.array_join(F.sort_array(F.json_object_keys("contact_extra")), ",")
-    return stored.select("account_id", "contact_extra", keys.alias("packed_keys"))
+
+    def pack(draft: Draft) -> None:
+        accounts = draft.read("accounts").withColumn("contact_extra", packed(SPARSE_COLUMNS))
+        draft.replace("accounts", accounts.drop(*SPARSE_COLUMNS))
+
+    warehouse = workspace(spark, data_dir, warehouse, accounts="shop_accounts")
+    apply_once(warehouse, "sparse_columns_to_json", pack)
+    keys = F.array_join(F.sort_array(F.json_object_keys("contact_extra")), ",").alias("packed_keys")
+    return warehouse.read("accounts").select("account_id", "contact_extra", keys)

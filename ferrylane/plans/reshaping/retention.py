@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ferrylane.operators.archiving import Retention, archive_old_rows, both_tiers
 from ferrylane.operators.cascade import Link, cascade_delete
 from ferrylane.operators.partitioning import PARTITION, MonthlyTable
-from ferrylane.plans.workspace import workspace
+from ferrylane.plans.workspace import APPLICATION, workspace
 from ferrylane.sources.tables import read_table
 from ferrylane.sources.warehouse import Warehouse
 
@@ -16,20 +16,20 @@ FIRST_EVENT_MONTH = date(2026, 7, 1)
 END_OF_EVENT_MONTHS = date(2027, 1, 1)
 
 ORDER_RETENTION = Retention(
-    parent="orders",
+    parent="sales_orders",
     key="o_orderkey",
     time="o_orderdate",
     parent_amount="o_totalprice",
-    child="lineitem",
+    child="sales_lines",
     child_key="l_orderkey",
     child_amount="l_extendedprice",
     months=24,
 )
 
 ACCOUNT_LINKS = (
-    Link("account_orders", "orders", "account_id", "accounts", "account_id"),
-    Link("order_events", "events", "order_id", "orders", "order_id"),
-    Link("order_payments", "payments", "order_id", "orders", "order_id", restricts=True),
+    Link("account_orders", "shop_orders", "account_id", "accounts", "account_id"),
+    Link("order_events", "events", "order_id", "shop_orders", "order_id"),
+    Link("order_payments", "payments", "order_id", "shop_orders", "order_id", restricts=True),
 )
 
 
@@ -75,11 +75,11 @@ def archive_old_orders(
 
     Returns every order with its ``tier`` and the number of its lines there.
     """
-    warehouse = workspace(spark, data_dir, warehouse, orders="orders", lineitem="lineitem")
+    warehouse = workspace(spark, data_dir, warehouse, sales_orders="orders", sales_lines="lineitem")
     archive_old_rows(warehouse, ORDER_RETENTION)
     place = ["o_orderkey", "tier"]
-    lines = both_tiers(warehouse, "lineitem").groupBy("l_orderkey", "tier").count()
-    orders = both_tiers(warehouse, "orders").select(*place)
+    lines = both_tiers(warehouse, "sales_lines").groupBy("l_orderkey", "tier").count()
+    orders = both_tiers(warehouse, "sales_orders").select(*place)
     return orders.join(lines.toDF(*place, "line_count"), place, "left").fillna({"line_count": 0})
 
 
@@ -87,8 +87,8 @@ def cascade_delete_accounts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Purge closed accounts with their orders and events, unless a payment names such an order."""
-    tables = {name: f"shop_{name}" for name in ("accounts", "orders", "events")}
-    warehouse = workspace(spark, data_dir, warehouse, payments="legacy_payments", **tables)
+    tables = {**APPLICATION, "events": "shop_events", "payments": "legacy_payments"}
+    warehouse = workspace(spark, data_dir, warehouse, **tables)
     is_closed, blocked = F.isnotnull("deleted_at"), F.col("blocked")
     return cascade_delete(warehouse, "accounts", "account_id", is_closed, ACCOUNT_LINKS).select(
         "account_id",

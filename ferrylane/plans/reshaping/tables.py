@@ -13,7 +13,7 @@ from ferrylane.operators.frames import named, totals
 from ferrylane.operators.joins import anti_join, join_one
 from ferrylane.operators.numbering import fresh_id
 from ferrylane.plans.cleansing.accounts import SENIORITY, with_person
-from ferrylane.plans.workspace import workspace
+from ferrylane.plans.workspace import apply_once, workspace
 from ferrylane.sources.tables import read_table
 from ferrylane.sources.warehouse import Draft, Warehouse
 
@@ -109,17 +109,20 @@ def split_address_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Move the accounts' address columns into a table of their own; stored addresses are kept."""
-    warehouse = workspace(spark, data_dir, warehouse)
-    accounts = read_table(spark, data_dir, "shop_accounts")
-    addresses = addresses_of(accounts)
-    warehouse.create_missing({"account_address": addresses.schema})
-    new = inserts(warehouse.read("account_address"), addresses, ["account_id"])
-    with warehouse.transaction() as draft:
+
+    def split(draft: Draft) -> None:
+        accounts = draft.read("accounts")
+        addresses = addresses_of(accounts)
+        stored = draft.read_or_empty("account_address", addresses.schema)
+        new = inserts(stored, addresses, ["account_id"])
         concurrently(
             spark,
             lambda: draft.patch("account_address", new, ["account_id"]),
             lambda: draft.replace("accounts", accounts.drop(*ADDRESS_COLUMNS)),
         )
+
+    warehouse = workspace(spark, data_dir, warehouse, accounts="shop_accounts")
+    apply_once(warehouse, "split_address_table", split)
     return warehouse.read("account_address")
 
 

@@ -1,9 +1,17 @@
-"""The warehouse in which a job works."""
+"""The warehouse in which a job works.
+
+Jobs on the running application all change the same ``accounts`` and ``shop_orders``, each going on
+from what the others left. No job uses a name of the migration's target for a table of its own.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from ferrylane.sources.tables import read_table, table_path
-from ferrylane.sources.warehouse import Warehouse
+from ferrylane.sources.warehouse import Draft, Warehouse
+
+APPLICATION = {"accounts": "shop_accounts", "shop_orders": "shop_orders"}
 
 
 def workspace(
@@ -21,3 +29,13 @@ def workspace(
                 schema = read_table(spark, data_dir, source).schema
                 draft.adopt(name, table_path(data_dir, source), schema)
     return warehouse
+
+
+def apply_once(warehouse: Warehouse, job: str, change: Callable[[Draft], bool | None]) -> None:
+    """Commit a one-time change together with a mark that makes reruns skip it.
+
+    A change that returns False was only a proposal, and is tried again next time.
+    """
+    if not warehouse.get(f"applied/{job}"):
+        with warehouse.transaction() as draft:
+            draft.put(f"applied/{job}", change(draft) is not False)

@@ -1,14 +1,18 @@
 """Whole files as binary values."""
 
+import os
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrylane.operators.frames import union_all
 from ferrylane.sources.files import Folder
 from ferrylane.sources.inline import inline
+from ferrylane.sources.parquet import materialize
 
 
 def read_binary_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -26,27 +30,38 @@ def read_binary_files(spark: SparkSession, folder: str, suffix: str) -> DataFram
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the folder's top level in one task, then its subfolders spread over many."""
+    """Walk the tree one level per job, with each level's folders spread over the tasks.
+
+    A mounted folder is read entry by entry. Other file systems hand over one folder's entries at
+    once.
+    """
     uri = Folder(spark, folder).portable_uri()
 
-    def list_entries(recursive: bool):
-        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = fs.FileSystem.from_uri(uri)
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                found = [row]
-                if row["is_folder"]:
-                    selector = fs.FileSelector(row["path"] or root, recursive=recursive)
-                    found = [
-                        {"path": entry.path, "is_folder": not entry.is_file}
-                        for entry in files.get_file_info(selector)
-                        if not entry.size
-                    ]
-                if found:
-                    yield pa.RecordBatch.from_pylist(found)
-
-        return entries
+    def entries(files: fs.FileSystem, path: str) -> Iterator[tuple[str, bool]]:
+        if isinstance(files, fs.LocalFileSystem):
+            with os.scandir(path) as listing:
+                yield from (
+                    (e.path, e.is_dir()) for e in listing if e.is_dir() or not e.stat().st_size
+                )
+        else:
+            listing = files.get_file_info(fs.FileSelector(path))
+            yield from ((e.path, not e.is_file) for e in listing if not e.size)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(uri)
+        paths = (path or root for batch in batches for path in batch["path"].to_pylist())
+        found = (entry for path in paths for entry in entries(files, path))
+        while some := list(islice(found, 10_000)):
+            yield pa.record_batch([*map(list, zip(*some, strict=True))], ["path", "is_folder"])
 
     schema = "path string, is_folder boolean"
-    top = inline(spark, [("", True)], schema).mapInArrow(list_entries(recursive=False), schema)
-    spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(list_entries(recursive=True), schema).where("NOT is_folder")
+    folders, levels = inline(spark, [("", True)], schema), []
+    while True:
+        level = materialize(
+            folders.mapInArrow(list_folders, schema), folders=F.count_if("is_folder")
+        )
+        levels.append(level.frame.where("NOT is_folder"))
+        if not level.metrics["folders"]:
+            return union_all(levels)
+        tasks = min(level.metrics["folders"], spark.sparkContext.defaultParallelism)
+        folders = level.frame.where("is_folder").repartition(tasks)

@@ -4,18 +4,24 @@ Spark's defaults trim values, escape with backslashes and read empty text as nul
 doubled, null is an empty field and empty text is ``""``, as databases write it.
 """
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrylane.errors import GateFailed
 from ferrylane.operators.comparison import multiset_difference
+from ferrylane.sources.files import Folder
 
 MANIFEST_SCHEMA = "file string, row_count bigint, byte_count bigint, sha256 string"
 ROWS_PER_FILE = 1_000_000
+_BLOCK_BYTES = 2**22
 
 _DIALECT = {
     "header": True,
@@ -55,8 +61,7 @@ def write_export(rows: DataFrame, folder: str, group: str, separator: str = ";")
     tool. A large group is split over several tasks and files.
     """
     write_csv(rows.hint("rebalance", group), f"{folder}/data", separator, [group])
-    written = read_csv(rows.sparkSession, f"{folder}/data", rows.schema, separator)
-    write_csv(_describe_files(written, folder), f"{folder}/manifest", separator)
+    write_csv(_describe_files(rows.sparkSession, folder), f"{folder}/manifest", separator)
 
 
 def read_export(
@@ -65,21 +70,32 @@ def read_export(
     """The rows of an export. Raises `GateFailed` if a file is missing, altered or not listed."""
     rows = read_csv(spark, f"{folder}/data", schema, separator)
     manifest = read_csv(spark, f"{folder}/manifest", MANIFEST_SCHEMA, separator)
-    wrong = multiset_difference(manifest, _describe_files(rows, folder))
+    wrong = multiset_difference(manifest, _describe_files(spark, folder))
     count, example = wrong.agg(F.count_distinct("file"), F.min("file")).first()
     if count:
         raise GateFailed("read_export", f"{count} files don't match the manifest, first {example}")
     return rows
 
 
-def _describe_files(rows: DataFrame, folder: str) -> DataFrame:
-    file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-    counts = rows.select(file).groupBy("file").agg(F.count("*").alias("row_count"))
-    contents = rows.sparkSession.read.load(f"{folder}/data", "binaryFile", recursiveFileLookup=True)
-    sums = contents.select(file, "length", F.sha2("content", 256).alias("sha256"))
-    return sums.join(counts, "file", "left").select(
-        "file",
-        F.zeroifnull("row_count").alias("row_count"),
-        F.col("length").alias("byte_count"),
-        "sha256",
-    )
+def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash and count each file, a block at a time. A line feed outside quotes ends a record."""
+    uri, block_bytes = Folder(spark, f"{folder}/data").portable_uri(), _BLOCK_BYTES
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
+            checksum, size, quotes, records = hashlib.sha256(), 0, 0, 0
+            with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                while block := stream.read(block_bytes):
+                    checksum.update(block)
+                    marks, ends = (
+                        np.flatnonzero(np.frombuffer(block, np.uint8) == c) for c in b'"\n'
+                    )
+                    records += int(((quotes + np.searchsorted(marks, ends)) % 2 == 0).sum())
+                    size, quotes = size + len(block), quotes + len(marks)
+            columns = [[name], [max(records - 1, 0)], [size], [checksum.hexdigest()]]
+            yield pa.record_batch(columns, ["file", "row_count", "byte_count", "sha256"])
+
+    listed = spark.read.load(f"{folder}/data", "binaryFile", recursiveFileLookup=True)
+    names = listed.select(F.substring_index("path", "/", -2).alias("file"))
+    return names.mapInArrow(describe, MANIFEST_SCHEMA)

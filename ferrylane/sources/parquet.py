@@ -1,7 +1,8 @@
 """Write a frame once, measure it on the way, and go on from the files."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from queue import Empty, SimpleQueue
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ferrylane.session import scratch_path
+from ferrylane.session import scratch_path, shared_folder
+from ferrylane.sources.files import Folder
 
 METRICS_TIMEOUT_SECONDS = 60
 
@@ -68,3 +70,18 @@ def _delivered(observation: Observation) -> dict[str, Any] | None:
 def materialize(rows: DataFrame, **metrics: Column) -> Written:
     """Cut a frame's lineage through the shared folder, where it outlives any executor."""
     return write_folder(rows, scratch_path(rows.sparkSession, "step"), **metrics)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., Written]]:
+    """A `materialize` whose folders are removed when the block ends."""
+    folder, paths = Folder(spark, shared_folder(spark)), []
+
+    def store(rows: DataFrame, **metrics: Column) -> Written:
+        paths.append(path := folder.new_subfolder("ferrylane"))
+        return write_folder(rows, path, **metrics)
+
+    try:
+        yield store
+    finally:
+        folder.remove_own(paths)

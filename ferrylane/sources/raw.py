@@ -17,7 +17,7 @@ from ferrylane.functions.text import names_where
 from ferrylane.operators.changes import left_out
 from ferrylane.operators.comparison import unmatched
 from ferrylane.operators.frames import in_few_files
-from ferrylane.operators.versions import FEW_REVISIONS, latest_versions
+from ferrylane.operators.versions import latest_versions
 from ferrylane.sources.inline import struct_of
 from ferrylane.sources.warehouse import Draft, Warehouse
 
@@ -90,7 +90,6 @@ class RawLayer:
 
     warehouse: Warehouse
     tables: Mapping[str, SourceTable]
-    few_revisions: int = FEW_REVISIONS
 
     @property
     def last_batch(self) -> int:
@@ -103,7 +102,11 @@ class RawLayer:
 
     def stored_names(self) -> list[str]:
         """The names that the raw tables have in the warehouse."""
-        return [f"{kind}_{name}" for kind in ("raw", "live") for name in self.tables]
+        return [f"raw_{name}" for name in self.tables]
+
+    def rows_after(self, name: str, batch: int) -> int:
+        """How many changed rows and tombstones a table has in the batches after this one."""
+        return sum(part.rows for part in self.warehouse.parts(f"raw_{name}") if part.label > batch)
 
     def land_full(self, source: Snapshot, run_id: int) -> bool:
         """Land batch 1. The same run may repeat that; any other skips it and gets False."""
@@ -128,9 +131,7 @@ class RawLayer:
             watermark = None if by_content else self.watermark(name)
             batch[name] = in_few_files(self.tables[name].delta(self.live(name), rows, watermark))
         with self.warehouse.transaction() as draft:
-            landed = self._land(draft, batch, self.last_batch + 1)
-        map_concurrently(draft.spark, lambda name, _: self._store_live(name), landed)
-        return landed
+            return self._land(draft, batch, self.last_batch + 1)
 
     def drop(self, draft: Draft) -> None:
         """Take the raw tables out of the warehouse, so that the next extract is a full one."""
@@ -161,21 +162,11 @@ class RawLayer:
 
     def live(self, name: str, up_to: int | None = None) -> DataFrame:
         """The source table as the raw layer knows it now, or knew it after an earlier batch."""
-        stored = self.warehouse.parts(f"live_{name}")
-        if stored and stored[0].label == (up_to or self.last_batch):
-            return self.warehouse.read(f"live_{name}")
         return self.latest(name, up_to=up_to).where(~F.col(DELETED)).drop(BATCH, DELETED)
 
-    def deleted(self, name: str) -> DataFrame:
-        """The keys that the source has lost. The full extract has none and is not read."""
-        return self.latest(name, FIRST_BATCH).where(DELETED).select(*self.tables[name].keys)
-
-    def _store_live(self, name: str) -> None:
-        """Keep the live rows as a table once working them out takes a shuffle of the history."""
-        if sum(part.rows for part in self.warehouse.parts(f"raw_{name}")[1:]) > self.few_revisions:
-            with self.warehouse.transaction() as draft:
-                draft.drop(f"live_{name}")
-                draft.append(f"live_{name}", self.live(name), label=self.last_batch)
+    def deleted(self, name: str, after: int = FIRST_BATCH) -> DataFrame:
+        """The keys that the source has lost after a batch. Earlier batches are not read."""
+        return self.latest(name, after).where(DELETED).select(*self.tables[name].keys)
 
     def _land(self, draft: Draft, batch: Snapshot, batch_id: int) -> dict[str, Landed]:
         draft.put("raw/last_batch", batch_id)

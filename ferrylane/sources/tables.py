@@ -11,6 +11,7 @@ ORDER_LINES = (
     "order_no string, line_no bigint, cust_no bigint, order_date string, status_code string,"
     " sku string, qty string, unit_price string, updated_at timestamp_ntz"
 )
+_WRITE = "write_id bigint, written_at timestamp_ntz"
 
 SCHEMAS = {
     "legacy_customers": CUSTOMERS,
@@ -41,6 +42,21 @@ SCHEMAS = {
         " name_row struct<full_name string, first_name string, last_name string>,"
         " payload string, client_time string"
     ),
+    "price_writes": f"{_WRITE}, order_id bigint, price double, unit_price decimal(12,2)",
+    "customer_writes": (
+        f"{_WRITE}, cust_no bigint, deleted boolean, email string, first_name string,"
+        " last_name string, phone string, street string, zip string, city string,"
+        " country_code string, created_on date, active boolean"
+    ),
+    "product_writes": (
+        f"{_WRITE}, sku string, deleted boolean, title string, category_name string,"
+        " price_cents bigint"
+    ),
+    "order_writes": (
+        f"{_WRITE}, order_no string, deleted boolean, cust_no bigint, order_date date,"
+        " status string,"
+        " lines array<struct<line_no bigint, sku string, qty int, unit_price_cents bigint>>"
+    ),
 }
 
 

@@ -6,14 +6,14 @@ and becomes visible when one small commit file names it. A job that dies leaves
 as it was. One process writes to a warehouse at a time.
 
 A change to a few rows is stored as a patch: one more folder with only those rows. Reading the
-table then leaves out the versions that a patch has overtaken.
+table then leaves out the versions that a patch has overtaken. A table that is patched all the time
+can be partitioned by ranges of its key, so that a batch reads and rewrites only those it touches.
 """
 
 import json
-import math
 import threading
 from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping, MutableMapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, MutableMapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import lru_cache, partial
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrylane.concurrency import map_concurrently
-from ferrylane.errors import ConcurrentCommit
+from ferrylane.errors import ConcurrentCommit, PhaseRefused
 from ferrylane.operators.changes import ACTION, ACTIONS, DELETE, INSERT
 from ferrylane.operators.frames import in_few_files, union_all
 from ferrylane.operators.versions import latest_versions
@@ -35,19 +35,26 @@ from ferrylane.sources.parquet import Written, read_folders, write_folder
 
 MAX_PARTS = 12
 SMALL_PART_ROWS = 1_000_000
+# Rows are rewritten once their patches have grown to this share of them, whatever the table's size.
+REWRITE_SHARE = 0.25
 
-# From a table's first patch on, rows are stored with the number of their part.
+# From a table's first patch on, rows are stored with the number of the write that brought them.
 _VERSION = "_version"
+_RANGE = "_range"
 
 
 @dataclass(frozen=True)
 class Part:
-    """One immutable Parquet folder. ``revisions`` of its rows replace or delete earlier ones."""
+    """One immutable Parquet folder. ``revisions`` of its rows replace or delete earlier ones.
+
+    A folder that is partitioned by key range lists the ``ranges`` for which it is still in use.
+    """
 
     path: str
     rows: int | None
     label: int | None = None
     revisions: int = 0
+    ranges: Sequence[int] | None = None
 
     @property
     def is_small(self) -> bool:
@@ -57,12 +64,26 @@ class Part:
 
 @dataclass(frozen=True)
 class Table:
-    """The folders that make up a table, oldest first."""
+    """The folders that make up a table. ``key_range`` is the SQL for the range of a row's key."""
 
     schema_json: str
     parts: tuple[Part, ...] = ()
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    key_range: str | None = None
+    writes: int = 0
+
+    @property
+    def next_version(self) -> int:
+        """A number above that of every stored row."""
+        return max(self.writes, len(self.parts))
+
+    @property
+    def patches(self) -> list[Part]:
+        """The folders that came after the bulk of the rows."""
+        if self.key_range:
+            return [part for part in self.parts if part.ranges is None]
+        return [part for part in self.parts[1:] if part.revisions or part.is_small]
 
 
 class Tables:
@@ -104,15 +125,14 @@ class Tables:
         """The current rows of a table or view."""
         if name not in self:
             return self._read_view(name)
-        table = self._tables[name]
-        revising = [part for part in table.parts if part.revisions]
-        if not revising:
-            return self.read_parts(name, table.parts)
-        schema = self._schema(name).add(ACTION, "string").add(_VERSION, "integer")
-        history = self._scan(table, table.parts, schema).fillna({ACTION: INSERT, _VERSION: 0})
-        revisions = self._scan(table, revising, schema).where(F.col(ACTION) != INSERT)
-        current = latest_versions(history, revisions, table.keys, _VERSION)
-        return current.where(F.col(ACTION) != DELETE).drop(ACTION, _VERSION)
+        return self._current(name, None)
+
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """The current rows of those key ranges that the given rows fall into."""
+        if not (key_range := self._tables[name].key_range):
+            return self.read(name)
+        touched = rows.selectExpr(key_range).distinct().collect()
+        return self._current(name, {number for (number,) in touched})
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Like `read`, for a table that may not exist yet."""
@@ -132,10 +152,43 @@ class Tables:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(json.loads(self._tables[name].schema_json))
 
-    def _scan(self, table: Table, parts: Sequence[Part], schema: StructType) -> DataFrame:
+    def _current(self, name: str, ranges: Collection[int] | None) -> DataFrame:
+        table = self._tables[name]
+        if not any(part.revisions for part in table.parts):
+            return self._scan(table, table.parts, self._schema(name), ranges)
+        latest = self._latest(name, table.parts, ranges)
+        return latest.where(F.col(ACTION) != DELETE).drop(ACTION, _VERSION)
+
+    def _latest(
+        self, name: str, parts: Sequence[Part], ranges: Collection[int] | None
+    ) -> DataFrame:
+        table, schema = self._tables[name], self._schema(name)
+        schema = schema.add(ACTION, "string").add(_VERSION, "integer")
+        history = self._scan(table, parts, schema, ranges).fillna({ACTION: INSERT, _VERSION: 0})
+        revising = self._scan(table, [part for part in parts if part.revisions], schema, ranges)
+        revisions = revising.where(F.col(ACTION) != INSERT)
+        return latest_versions(history, revisions, table.keys, _VERSION)
+
+    def _scan(
+        self,
+        table: Table,
+        parts: Sequence[Part],
+        schema: StructType,
+        ranges: Collection[int] | None = None,
+    ) -> DataFrame:
         if table.partition_by:
             return union_all(self._read_folders(schema.json(), (part.path,)) for part in parts)
-        return self._read_folders(schema.json(), tuple(part.path for part in parts))
+        plain = tuple(part.path for part in parts if part.ranges is None and part.rows != 0)
+        rows = self._read_folders(schema.json(), plain)
+        if ranges is not None:
+            rows = rows.where(F.expr(table.key_range).isin(*ranges))
+        with_range = StructType([*schema]).add(_RANGE, "long").json()
+        for part in (part for part in parts if part.ranges):
+            wanted = F.col(_RANGE).isin([n for n in part.ranges if ranges is None or n in ranges])
+            rows = rows.union(
+                self._read_folders(with_range, (part.path,)).where(wanted).drop(_RANGE)
+            )
+        return rows
 
     def _read_view(self, name: str) -> DataFrame:
         if not self.has_view(name):
@@ -188,24 +241,20 @@ class Warehouse(Tables):
         """Store one control value."""
         self._commit({}, {key: value})
 
-    def compact(self, max_revisions: float = math.inf) -> None:
-        """Rewrite what has become costly to read.
-
-        That is a patched table with too many parts or more than ``max_revisions`` revised rows,
-        and the many small parts that a stream appends to a table.
-        """
+    def compact(self, max_parts: int = MAX_PARTS) -> list[str]:
+        """Merge the patches or small parts of tables that have too many; return their names."""
         with self.transaction() as draft:
             for name in self.names():
                 table = self._tables[name]
                 small = [part for part in table.parts if part.is_small]
-                revisions = sum(part.revisions for part in table.parts)
-                if table.keys and (len(table.parts) > MAX_PARTS or revisions > max_revisions):
-                    draft.replace(name, self.read(name))
-                elif not table.keys and len(small) > MAX_PARTS:
+                if table.keys and len(table.patches) > max_parts:
+                    draft.merge_patches(name)
+                elif not table.keys and len(small) > max_parts:
                     others = tuple(part for part in table.parts if not part.is_small)
                     draft.changed_tables[name] = replace(table, parts=others)
                     rows = in_few_files(self.read_parts(name, small))
                     draft.append(name, rows, partition_by=table.partition_by)
+        return list(draft.changed_tables)
 
     def unused_folders(self, *names: str) -> list[str]:
         """The folders, of these tables or of all, that the newest commit doesn't name."""
@@ -277,6 +326,13 @@ class Draft(Tables):
         """Replace several independent tables, writing them side by side."""
         return map_concurrently(self.spark, self.replace, tables)
 
+    def replace_in_ranges(
+        self, name: str, rows: DataFrame, keys: Sequence[str], key_range: str
+    ) -> None:
+        """Make these rows the whole table, partitioned by an expression from `key_ranges`."""
+        self._tables[name] = Table(rows.schema.json(), keys=tuple(keys), key_range=key_range)
+        self._add_ranges(name, rows)
+
     def append(
         self,
         name: str,
@@ -289,7 +345,7 @@ class Draft(Tables):
         table = self._tables.get(name) or Table(rows.schema.json(), partition_by=partition_by)
         written = self._write_part(name, table, rows, metrics)
         kept = [part for part in table.parts if label is None or part.label != label]
-        self._tables[name] = replace(table, parts=(*kept, Part(written.path, written.rows, label)))
+        self._set_parts(name, table, *kept, Part(written.path, written.rows, label))
         return written
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Written]:
@@ -297,12 +353,7 @@ class Draft(Tables):
         return map_concurrently(self.spark, self.append, tables)
 
     def patch(
-        self,
-        name: str,
-        changes: DataFrame,
-        keys: Sequence[str],
-        label: int | None = None,
-        **metrics: Column,
+        self, name: str, changes: DataFrame, keys: Sequence[str], **metrics: Column
     ) -> Written:
         """Apply a change set with at most one row per key, without rewriting any other row.
 
@@ -313,10 +364,40 @@ class Draft(Tables):
         per_action = {action: F.expr(f"count_if({ACTION} = '{action}')") for action in ACTIONS}
         written = self._write_part(name, table, changes, {**per_action, **metrics})
         if written.rows or name not in self:
-            part = Part(written.path, written.rows, label, written.rows - written.metrics[INSERT])
-            self._tables[name] = replace(table, parts=(*table.parts, part))
+            revisions = written.rows - written.metrics[INSERT]
+            self._set_parts(
+                name, table, *table.parts, Part(written.path, written.rows, None, revisions)
+            )
         return written
 
+    def merge_patches(self, name: str) -> None:
+        """Make many patches one, and rewrite only the key ranges where they reach `REWRITE_SHARE`.
+
+        A table without ranges counts as one range.
+        """
+        table = self._tables[name]
+        patches, changes = table.patches, self._latest(name, table.patches, None)
+        base = [part for part in table.parts if part not in patches]
+        n_ranges = sum(len(part.ranges or ()) for part in base) or 1
+        limit = REWRITE_SHARE * self.read_parts(name, base).count() / n_ranges
+        key_range = F.expr(table.key_range or "bigint(0)")
+        crowded = {n for n, rows in changes.groupBy(key_range).count().collect() if rows > limit}
+        if crowded and not table.key_range:
+            self.replace(name, self.read(name))
+            return
+        rewritten = self._current(name, crowded) if crowded else None
+        merged = write_folder(
+            in_few_files(changes.where(~key_range.isin(*crowded))), self._new_folder(name)
+        )
+        for place, part in enumerate(base):
+            if crowded.intersection(part.ranges or ()):
+                base[place] = replace(part, rows=None, ranges=sorted(set(part.ranges) - crowded))
+        revisions = min(merged.rows, sum(part.revisions for part in patches))
+        in_use = (part for part in base if part.ranges != [])
+        self._set_parts(name, table, *in_use, Part(merged.path, merged.rows, None, revisions))
+        if crowded:
+            self._add_ranges(name, rewritten)
+
     def drop(self, name: str) -> None:
         """Take a table out of the warehouse. Its files stay until `Warehouse.purge`."""
         self._tables[name] = None
@@ -333,6 +414,10 @@ class Draft(Tables):
         self.drop(name)
         self.put(f"view/{name}", {"table": table, "columns": list(columns), "where": where})
 
+    def drop_view(self, name: str) -> None:
+        """Free a view's name for a table."""
+        self.put(f"view/{name}", None)
+
     def discard(self) -> None:
         """Forget the changes and remove the folders that this draft wrote."""
         self.changed_tables.clear()
@@ -343,15 +428,31 @@ class Draft(Tables):
         self, name: str, table: Table, rows: DataFrame, metrics: Mapping[str, Column]
     ) -> Written:
         self._require_columns(name, rows)
-        path = self._folder.new_subfolder(f"tables/{name}")
-        self._written.add(path)
         is_versioned = table.keys and table.parts
-        stored = rows.withColumn(_VERSION, F.lit(len(table.parts))) if is_versioned else rows
-        written = write_folder(stored, path, table.partition_by, **metrics)
+        stored = rows.withColumn(_VERSION, F.lit(table.next_version)) if is_versioned else rows
+        written = write_folder(stored, self._new_folder(name), table.partition_by, **metrics)
         return replace(written, schema=rows.schema)
 
+    def _add_ranges(self, name: str, rows: DataFrame) -> None:
+        table = self._tables[name]
+        ranged = rows.withColumn(_RANGE, F.expr(table.key_range)).hint("rebalance", _RANGE)
+        present = F.to_json(F.sort_array(F.collect_set(_RANGE)))
+        written = write_folder(ranged, self._new_folder(name), [_RANGE], ranges=present)
+        part = Part(written.path, written.rows, ranges=json.loads(written.metrics["ranges"]))
+        self._set_parts(name, table, part, *table.parts)
+
+    def _set_parts(self, name: str, table: Table, *parts: Part) -> None:
+        self._tables[name] = replace(table, parts=parts, writes=table.next_version + 1)
+
+    def _new_folder(self, name: str) -> str:
+        path = self._folder.new_subfolder(f"tables/{name}")
+        self._written.add(path)
+        return path
+
     def _require_columns(self, name: str, rows: DataFrame) -> None:
         """Parquet would quietly read a missing column as null, so a mismatch is refused here."""
+        if name not in self and self.has_view(name):
+            raise PhaseRefused(f"{name} is a view of {self.get(f'view/{name}')['table']} by now")
         if name in self:
             stored = {(field.name, field.dataType.simpleString()) for field in self._schema(name)}
             if differing := stored ^ (set(rows.dtypes) - {(ACTION, "string")}):

@@ -3,13 +3,32 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ferrylane.sources.warehouse import Draft, Warehouse
 
+ROWS_PER_RANGE, MIN_RANGES = 20_000_000, 8
+
 BatchStep = Callable[[Draft, DataFrame], object]
 
 
+def key_ranges(rows: DataFrame, key: str) -> str:
+    """SQL that numbers ranges of an integer key, for `Draft.replace_in_ranges`.
+
+    The ranges divide the bulk of today's keys evenly. There are twice as many numbers, so that new
+    keys get ranges of their own, and they wrap around, so that stray keys cannot make any more.
+    """
+    count, bulk = rows.agg(F.count("*"), F.percentile_approx(key, [0.01, 0.99], 100)).first()
+    ranges, (low, high) = max(MIN_RANGES, count // ROWS_PER_RANGE), bulk or (0, 0)
+    return f"pmod(coalesce(`{key}`, 0) DIV {(high - low) // ranges + 1}, {2 * ranges})"
+
+
+def start_state(draft: Draft, name: str, rows: DataFrame, *keys: str) -> None:
+    """Store a table that a stream will patch, partitioned by ranges of its first key."""
+    draft.replace_in_ranges(name, rows, keys, key_ranges(rows, keys[0]))
+
+
 def exactly_once(
     stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep
 ) -> DataStreamWriter:
@@ -25,7 +44,8 @@ def exactly_once(
         with warehouse.transaction() as draft:
             step(draft, batch)
             draft.put(f"stream/{name}", number)
-        warehouse.compact()
+        if merged := warehouse.compact():
+            warehouse.purge(*merged)
 
     writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
     return writer.foreachBatch(apply_batch)

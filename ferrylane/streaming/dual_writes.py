@@ -1,7 +1,7 @@
 """Keep an old and a new representation in step while both application versions write."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from ferrylane.plans.workspace import workspace
 from ferrylane.sources.inline import struct_of
 from ferrylane.sources.tables import read_table, stream_table
 from ferrylane.sources.warehouse import Draft, Warehouse
-from ferrylane.streaming.batches import catch_up
+from ferrylane.streaming.batches import catch_up, key_ranges, start_state
 
 ACCOUNTS = "accounts"
 ADDRESSES = "account_address"
@@ -66,7 +66,8 @@ def stream_name_sync(
             F.lit("backfill").alias("writer"),
             F.lit(None).cast("bigint").alias("event_id"),
         )
-        warehouse.save("account_names", backfilled)
+        with warehouse.transaction() as draft:
+            start_state(draft, "account_names", backfilled, *_KEY)
     writes = _name_writes(stream_table(spark, data_dir, "shop_events"))
     catch_up(writes, warehouse, "account_names", _merge_names)
     return warehouse.read("account_names").drop("event_id")
@@ -79,7 +80,7 @@ def _name_writes(events: DataFrame) -> DataFrame:
 
 
 def _merge_names(draft: Draft, batch: DataFrame) -> None:
-    changes = newer_writes(draft.read("account_names"), batch, _KEY, ["event_id"])
+    changes = newer_writes(draft.read_around("account_names", batch), batch, _KEY, ["event_id"])
     of_known_accounts = changes.where(F.col(ACTION) == UPDATE)
     draft.patch("account_names", of_known_accounts, _KEY)
 
@@ -94,9 +95,9 @@ def sync_addresses(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
 
     Returns each account's address on both sides, and whether they are ``in_step``.
     """
-    if ADDRESSES not in warehouse:
-        warehouse.save(ADDRESSES, addresses_of(warehouse.read(ACCOUNTS)))
-    warehouse.create_missing(dict.fromkeys([_LAST_WRITES, OUTBOX], struct_of(ADDRESS_WRITE_SCHEMA)))
+    warehouse.create_missing({OUTBOX: struct_of(ADDRESS_WRITE_SCHEMA)})
+    if _LAST_WRITES not in warehouse:
+        _partition_by_account(warehouse)
     by_applications = writes.where(~F.col("origin").eqNullSafe(SYNC_ORIGIN))
     catch_up(by_applications, warehouse, "address_sync", _sync_batch)
 
@@ -111,13 +112,25 @@ def sync_addresses(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     )
 
 
+def _partition_by_account(warehouse: Warehouse) -> None:
+    accounts = warehouse.read(ACCOUNTS)
+    addresses = warehouse.read(ADDRESSES) if ADDRESSES in warehouse else addresses_of(accounts)
+    tables = {ACCOUNTS: accounts, ADDRESSES: addresses, _LAST_WRITES: warehouse.read(OUTBOX)}
+    with warehouse.transaction() as draft:
+        store = partial(draft.replace_in_ranges, keys=_KEY, key_range=key_ranges(accounts, *_KEY))
+        map_concurrently(draft.spark, store, tables)
+
+
 def _sync_batch(draft: Draft, batch: DataFrame) -> None:
-    decided = newer_writes(draft.read(_LAST_WRITES), batch, _KEY, ["write_id"])
-    decided = draft.patch(_LAST_WRITES, semi_join(decided, draft.read(ACCOUNTS), _KEY), _KEY).frame
+    near = map_concurrently(
+        draft.spark, draft.read_around, dict.fromkeys([ACCOUNTS, ADDRESSES, _LAST_WRITES], batch)
+    )
+    decided = newer_writes(near[_LAST_WRITES], batch, _KEY, ["write_id"])
+    decided = draft.patch(_LAST_WRITES, semi_join(decided, near[ACCOUNTS], _KEY), _KEY).frame
     addresses = decided.select(*_KEY, *ADDRESS_COLUMNS)
 
     def bring_in_step(table: str, desired: DataFrame) -> DataFrame:
-        touched = semi_join(draft.read(table), decided, _KEY)
+        touched = semi_join(near[table], decided, _KEY)
         changed = draft.patch(table, replacements(touched, desired, _KEY), _KEY).frame
         made_elsewhere = decided.where(F.col("table_name") != table).drop("table_name")
         return semi_join(made_elsewhere, changed, _KEY)

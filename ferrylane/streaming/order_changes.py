@@ -2,7 +2,8 @@
 
 Per order the highest event id decides. A deleted order stays as a marked row, so that an older
 event arriving after the deletion cannot bring it back. No event is ever too late, so there is no
-watermark, and the state is the stored table and not executor memory.
+watermark, and the state is the stored table and not executor memory. A batch reads only the key
+ranges that it touches.
 """
 
 from functools import partial
@@ -10,25 +11,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrylane.operators.changes import newer_writes
+from ferrylane.concurrency import concurrently
+from ferrylane.operators.changes import newer_writes, replacements
 from ferrylane.operators.counters import CounterCache
 from ferrylane.operators.joins import anti_join, semi_join
 from ferrylane.operators.versions import latest_per_key
 from ferrylane.plans.workspace import workspace
 from ferrylane.sources.tables import read_table, stream_table
 from ferrylane.sources.warehouse import Draft, Warehouse
-from ferrylane.streaming.batches import catch_up
+from ferrylane.streaming.batches import catch_up, start_state
 
 ORDER_COUNTERS = CounterCache("account_id", "created_at", "orders_count", "last_order_at")
 
 _ORDER_KINDS = ("order_insert", "order_update", "order_delete")
 _ORDER_FIELDS = ("created_at", "status", "quantity", "price")
+_OWNED = ["account_id", "order_id"]
 
 
 def orders_after(orders: DataFrame, events: DataFrame) -> DataFrame:
     """The orders that remain once all events are applied: the stream's outcome, as a batch."""
-    decided = latest_per_key(_writes(events), ["order_id"], ["last_event_id"])
-    return _remaining(anti_join(_untouched(orders), decided, "order_id").unionByName(decided))
+    decided = latest_per_key(order_writes(events), ["order_id"], ["last_event_id"])
+    return _remaining(anti_join(untouched_orders(orders), decided, "order_id").unionByName(decided))
 
 
 def stream_apply_changes(
@@ -37,9 +40,11 @@ def stream_apply_changes(
     """Merge the stream of order inserts, updates and deletes into the stored orders."""
     warehouse = workspace(spark, data_dir, warehouse)
     if "order_state" not in warehouse:
-        warehouse.save("order_state", _untouched(read_table(spark, data_dir, "shop_orders")))
-    writes = _writes(stream_table(spark, data_dir, "shop_events"))
-    catch_up(writes, warehouse, "order_state", partial(_merge, "order_state"))
+        orders = untouched_orders(read_table(spark, data_dir, "shop_orders"))
+        with warehouse.transaction() as draft:
+            start_state(draft, "order_state", orders, "order_id")
+    writes = order_writes(stream_table(spark, data_dir, "shop_events"))
+    catch_up(writes, warehouse, "order_state", partial(merge_order_writes, "order_state"))
     return _remaining(warehouse.read("order_state"))
 
 
@@ -48,44 +53,55 @@ def stream_order_counters(
 ) -> DataFrame:
     """Keep each account's order count and last order time current as orders change.
 
-    A maximum cannot be decremented, so the accounts that a batch touches are counted afresh.
+    A maximum cannot be decremented, so the accounts that a batch touches are counted afresh, from
+    a narrow copy of the orders that is partitioned by account.
     """
     warehouse = workspace(spark, data_dir, warehouse)
     if "counted_orders" not in warehouse:
         orders = read_table(spark, data_dir, "shop_orders")
         accounts = read_table(spark, data_dir, "shop_accounts").select("account_id")
-        start = {
-            "counted_orders": _countable(_untouched(orders)),
-            "order_counters": ORDER_COUNTERS.recount(accounts, orders),
-        }
+        start = [
+            ("counted_orders", _countable(untouched_orders(orders)), "order_id"),
+            ("orders_by_account", _by_account(untouched_orders(orders)), *_OWNED),
+            ("order_counters", ORDER_COUNTERS.recount(accounts, orders), "account_id"),
+        ]
         with warehouse.transaction() as draft:
-            draft.replace_all(start)
-    writes = _countable(_writes(stream_table(spark, data_dir, "shop_events")))
+            concurrently(spark, *(partial(start_state, draft, *table) for table in start))
+    writes = _countable(order_writes(stream_table(spark, data_dir, "shop_events")))
     catch_up(writes, warehouse, "order_counters", _count_batch)
     return warehouse.read("order_counters")
 
 
 def _count_batch(draft: Draft, batch: DataFrame) -> None:
-    before = draft.read("counted_orders")
-    changed = _merge("counted_orders", draft, batch)
-    former_owners = semi_join(before, changed, "order_id").select("account_id")
-    touched = former_owners.union(changed.select("account_id")).distinct()
-    counters = semi_join(draft.read("order_counters"), touched, "account_id")
-    orders = semi_join(_remaining(draft.read("counted_orders")), touched, "account_id")
+    before = draft.read_around("counted_orders", batch)
+    changes = newer_writes(before, batch, ["order_id"], ["last_event_id"])
+    changed = draft.patch("counted_orders", changes, ["order_id"]).frame
+    former = _by_account(before.join(changed, "order_id", "left_semi"))
+    moves = draft.patch(
+        "orders_by_account", replacements(former, _by_account(changed), _OWNED), _OWNED
+    )
+    touched = moves.frame.select("account_id").distinct()
+    counters, orders = (
+        semi_join(draft.read_around(table, moves.frame), touched, "account_id")
+        for table in ("order_counters", "orders_by_account")
+    )
     draft.patch("order_counters", ORDER_COUNTERS.repairs(counters, orders), ["account_id"])
 
 
-def _merge(table: str, draft: Draft, writes: DataFrame) -> DataFrame:
-    changes = newer_writes(draft.read(table), writes, ["order_id"], ["last_event_id"])
-    return draft.patch(table, changes, ["order_id"]).frame
+def merge_order_writes(table: str, draft: Draft, writes: DataFrame) -> None:
+    """Apply `order_writes` to a table that began as `untouched_orders`."""
+    current = draft.read_around(table, writes)
+    draft.patch(table, newer_writes(current, writes, ["order_id"], ["last_event_id"]), ["order_id"])
 
 
-def _untouched(orders: DataFrame) -> DataFrame:
+def untouched_orders(orders: DataFrame) -> DataFrame:
+    """Orders in the shape of `order_writes`, before any event."""
     no_event = {"last_event_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
     return orders.select("order_id", "account_id", *_ORDER_FIELDS).withColumns(no_event)
 
 
-def _writes(events: DataFrame) -> DataFrame:
+def order_writes(events: DataFrame) -> DataFrame:
+    """The state of an order after each of its events, with ``last_event_id`` and ``deleted``."""
     return events.where(F.col("kind").isin(*_ORDER_KINDS) & F.isnotnull("order_id")).select(
         "order_id",
         "account_id",
@@ -95,6 +111,10 @@ def _writes(events: DataFrame) -> DataFrame:
     )
 
 
+def _by_account(state: DataFrame) -> DataFrame:
+    return _remaining(state).where(F.isnotnull("account_id")).select(*_OWNED, "created_at")
+
+
 def _countable(state: DataFrame) -> DataFrame:
     return state.drop("status", "quantity", "price")
 

@@ -6,7 +6,8 @@ clean rows around them for the reject-rate gates to pass.
 
 import random
 import uuid
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 START = datetime(2026, 1, 1)
 LATER = datetime(2026, 6, 1)
@@ -103,6 +104,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "shop_orders": _shop_orders(),
         "shop_events": _events(chance),
         **_other_tables(),
+        **_write_logs(chance),
     }
 
 
@@ -277,6 +279,7 @@ def _events(chance: random.Random) -> list[dict]:
     events += [{"kind": "search", "client_time": time} for time in CLIENT_TIMES]
     for _ in range(200):
         order_row = {"created_at": chance.choice([None, LATER, START]), "status": "paid"}
+        order_row |= {"quantity": len(events) % 7, "price": FLOATS[len(events) % len(FLOATS)]}
         events.append(
             {
                 "kind": chance.choice(["order_insert", "order_update", "order_delete", "visit"]),
@@ -316,3 +319,59 @@ def _other_tables() -> dict[str, list[dict]]:
         "documents": _rows("doc_id text", *zip(ids, texts, strict=True)),
         "labels": _rows("doc_id quality toxic", (0, 1, None), (1, None, None), (5, 0, 0)),
     }
+
+
+def _write_logs(chance: random.Random) -> dict[str, list[dict]]:
+    def log(writes: int, **choices: list) -> list[dict]:
+        drawn = (
+            {name: chance.choice(values) for name, values in choices.items()} for _ in range(writes)
+        )
+        rows = [
+            {"write_id": n, "written_at": LATER + timedelta(n % 9), **r}
+            for n, r in enumerate(drawn)
+        ]
+        return chance.sample(rows, writes) + rows[::5]
+
+    lines = _rows(
+        "line_no sku qty unit_price_cents",
+        *[(2, "a", 1, -5), (None, "b", 1, 1), (1, None, None, None), (2, "c", -3, 2**63 - 1)],
+    )
+    kept, days = [False, False, True], [None, date(1, 2, 3), date(2026, 5, 1)]
+    return {
+        "price_writes": log(
+            900,
+            order_id=[*range(25), *range(-40, 0), *[3] * 30],
+            price=[*[None, 1.1, 2.675, 0.29] * 12, *FLOATS],
+            unit_price=[None, None, None, *map(Decimal, ("1.10", "2.68", "-9999999999.99"))],
+        ),
+        "customer_writes": log(
+            150,
+            cust_no=[-1, *(row["cust_no"] for row in _customers()[:60])],
+            deleted=kept,
+            first_name=[None, "", "Made"],
+            last_name=[None, "Up"],
+            street=[None, "", "Quay 1"],
+            zip=["01234"],
+            city=[None, "Town", "Town"],
+            country_code=[None, "AX", "XX", "ax", "cancelled"],
+            created_on=days,
+            active=[None, True, False],
+        ),
+        "product_writes": log(
+            60,
+            sku=["new", *(row["sku"] for row in _products()[:20])],
+            deleted=kept,
+            title=[None, " t "],
+            category_name=[None, "Toys"],
+            price_cents=[None, 0, -5, 123450, -(2**63)],
+        ),
+        "order_writes": log(
+            90,
+            order_no=["new", *(row["order_no"] for row in _order_lines(chance)[:60])],
+            deleted=kept,
+            cust_no=[None, 1],
+            order_date=days,
+            status=[None, "new", "on_hold"],
+            lines=[None, [], [None], lines, lines[::-1], lines[:1]],
+        ),
+    }

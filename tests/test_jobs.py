@@ -48,15 +48,16 @@ def run(spark, awkward_dir, warehouse):
 @pytest.mark.parametrize(
     ("name", "table"),
     [
-        ("archive_old_orders", "orders"),
+        ("archive_old_orders", "sales_orders"),
         ("backfill_order_numbers", "numbered_orders"),
         ("backfill_public_ids", "accounts"),
-        ("bulk_load_products", "product"),
+        ("bulk_load_products", "catalog_product"),
         ("counter_drift_repair", "account_counters"),
         ("delta_upsert_customers", "customer"),
         ("evolve_account_schema", "customer_accounts"),
-        ("merge_duplicate_accounts", "orders"),
+        ("merge_duplicate_accounts", "shop_orders"),
         ("resumable_word_count", "word_counts"),
+        ("reverse_sync_after_cutover", "fallback_order_lines"),
         ("split_address_table", "account_address"),
         ("sync_product_catalog", "catalog"),
         ("upsert_prices_from_csv", "price_list"),
@@ -232,11 +233,11 @@ def test_billing_codes_are_stored_only_once_all_are_mapped(run, warehouse, frame
     folder = write_tables(tmp_path, shop_orders=[ORDER, ORDER | {"billing_code": "Q"}])
     run("remap_billing_codes", folder)
     assert bag(warehouse.read("billing_codes_unmapped")) == bag([("Q", 1)])
-    assert bag(warehouse.read("orders").select("billing_code")) == bag([("N",), ("Q",)])
+    assert bag(warehouse.read("shop_orders").select("billing_code")) == bag([("N",), ("Q",)])
     with warehouse.transaction() as draft:
         draft.append("billing_code_map", frame("old_code string, new_code string", ("Q", "queued")))
     run("remap_billing_codes", folder)
-    assert bag(warehouse.read("orders").select("billing_code")) == bag([("new",), ("queued",)])
+    assert bag(warehouse.read("shop_orders").select("billing_code")) == bag([("new",), ("queued",)])
 
 
 @pytest.mark.parametrize(
@@ -251,12 +252,12 @@ def test_billing_codes_are_stored_only_once_all_are_mapped(run, warehouse, frame
 )
 def test_the_float_goes_only_without_loss(run, warehouse, tmp_path, name, prices, float_stays):
     run(name, write_tables(tmp_path, shop_orders=[ORDER | {"price": price} for price in prices]))
-    assert ("price" in warehouse.read("orders").columns) == float_stays
+    assert ("price" in warehouse.read("shop_orders").columns) == float_stays
 
 
 def test_cleaning_clean_orders_changes_nothing(run, warehouse):
     run("cleanup_before_constraints")
-    orders = warehouse.read("orders").drop("repaired")
+    orders = warehouse.read("shop_orders").drop("repaired")
     kept, rejected = split_repairable(orders, warehouse.read("accounts"))
     assert bag(kept) == bag(orders.withColumn("repaired", F.lit(False)))
     assert rejected.isEmpty()
@@ -279,7 +280,8 @@ def test_a_catalog_entry_that_returns_is_active_again(run, warehouse, tmp_path):
 def test_a_code_is_not_retired_while_orders_would_use_it(run, warehouse):
     with pytest.raises(GateFailed):
         run("retire_status_code", retired="new", successor="new")
-    assert warehouse.names() == []
+    assert warehouse.names() == ["shop_orders"]
+    assert "former_status" not in warehouse.read("shop_orders").columns
 
 
 def test_failed_checks_raise_when_enforced(run, tmp_path):

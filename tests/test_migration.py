@@ -7,14 +7,18 @@ import shutil
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ferrylane.errors import GateFailed, PhaseRefused
 from ferrylane.migration import audit, loading
+from ferrylane.migration.constraints import measure_constraints
 from ferrylane.migration.cutover import late_rows, trial_order_succeeds
+from ferrylane.migration.deletions import erase_customers
 from ferrylane.migration.ledger import PHASES
 from ferrylane.migration.model import SOURCE_TABLES
+from ferrylane.migration.publication import latest_publication, publish
 from ferrylane.migration.reconciliation import reconcile
 from ferrylane.migration.rollback import roll_back
 from ferrylane.migration.runner import Migration, Settings
@@ -68,9 +72,12 @@ def later_shop(spark):
     overtaking = edited(repaired, "cust_no = 1902", created="01.01.2001")
     broken = edited(overtaking, "cust_no = 351", country="abroad")
     new_line = ("NEW", 1, 1901, "2026-03-31", "open", "P1", "1", "2,01", LATER)
-    lines = edited(lines, "order_no = 'O000000010'", status_code="sent").union(
-        inline(spark, [new_line], SOURCE_TABLES["order_lines"].schema)
+    faulty_line = ("O000000030", 9, 30, "2026-03-31", "open", "P1", "many", "1", LATER)
+    lines = edited(
+        lines.where("order_no <> 'O000000030'"), "order_no = 'O000000010'", status_code="sent"
     )
+    lines = lines.union(inline(spark, [new_line, faulty_line], SOURCE_TABLES["order_lines"].schema))
+    products = edited(products, "sku = 'P4'", title="t" * 201)
     return {
         "customers": broken.where("cust_no NOT IN (301, 3)"),
         "products": edited(products, "sku = 'P2'", price="9").where("sku <> 'P3'"),
@@ -82,8 +89,7 @@ def later_shop(spark):
 
 @pytest.fixture(scope="module")
 def synced(spark, migrated, later_shop, tmp_path_factory) -> Migration:
-    settings = Settings(restage_affected_only=True)
-    migration = branch(migrated, tmp_path_factory.mktemp("delta"), settings)
+    migration = branch(migrated, tmp_path_factory.mktemp("delta"))
     migration.delta(later_shop, sample_code_map(spark))
     return migration
 
@@ -134,6 +140,8 @@ def test_every_kind_of_change_arrives_with_the_delta(synced, tmp_path):
         KnownOutcome("new_order_of_survivor", "orders", "order_no = 'NEW' AND legacy_cust_no = 1"),
         KnownOutcome("shipped", "orders", "order_no = 'O000000010' AND status = 'shipped'"),
         KnownOutcome("order_deleted", "orders", "order_no = 'O000000020'", rows=0),
+        KnownOutcome("rejected_header_stays", "orders", "order_no = 'O000000030'"),
+        KnownOutcome("rejected_lines_deleted", "order_line", "order_no = 'O000000030'", rows=0),
         KnownOutcome("line_deleted", "order_line", "order_no = 'O000000011'", rows=3),
         KnownOutcome("repriced", "product", "sku = 'P2' AND price_cents = 900"),
         KnownOutcome("product_kept", "product", "sku = 'P3'"),
@@ -160,6 +168,86 @@ def test_staging_is_patched_as_long_as_the_code_map_is_the_same(migrated, synced
     assert 0 < patch.rows < base.rows / 10
 
 
+def test_a_delta_ends_where_taking_every_record_again_would(migrated, synced, later_shop, tmp_path):
+    def outcome(migration: Migration) -> dict:
+        tables = {e.name: rows.drop("logged_at") for e, rows in migration.findings().items()}
+        tables |= {f"staged {n}": rows for n, rows in staged_tables(migration.warehouse).items()}
+        for name in SCHEMAS:
+            rows = migration.target.under_old_keys(name)
+            tables[f"target {name}"] = rows.drop(*(c for c in rows.columns if c.endswith("id")))
+        checks = stored_checks(migration.warehouse)
+        gates = [(check["check_name"], check["expected"], check["actual"]) for check in checks]
+        return {"gates": gates, **{name: bag(rows) for name, rows in tables.items()}}
+
+    rebuilt = branch(migrated, tmp_path, Settings(reprocess_all=True))
+    rebuilt.delta(later_shop)
+    assert len(rebuilt.warehouse.parts("staged_order_line")) == 1
+    assert outcome(synced) == outcome(rebuilt)
+
+
+def test_a_kept_header_goes_with_the_last_source_line_of_its_order(synced, later_shop, tmp_path):
+    later = branch(synced, tmp_path)
+    later.delta({**later_shop, "order_lines": later_shop["order_lines"].where("line_no <> 9")})
+    assert later.target.table("orders").where("order_no = 'O000000030'").isEmpty()
+
+
+def test_a_respelled_category_is_renamed_and_keeps_its_id(migrated, tmp_path):
+    later, staged = branch(migrated, tmp_path), dict(staged_tables(migrated.warehouse))
+    staged["category"] = staged["category"].withColumn("name", F.upper("name"))
+    staged["product"] = staged["product"].withColumn("category_name", F.upper("category_name"))
+    loading.load_catalog(later.warehouse, staged, run_id=2)
+    expected = bag(migrated.target.table("category").withColumn("name", F.upper("name")))
+    assert bag(later.target.table("category")) == expected
+    assert bag(later.target.id_map("category").select("new_id", "legacy_key")) == expected
+    assert later.warehouse.parts("product") == migrated.warehouse.parts("product")
+
+
+def test_a_publication_is_the_target_in_plain_parquet(spark, migrated, synced, tmp_path):
+    folder = str(tmp_path / "published")
+    states = [branch(migrated, tmp_path / "first"), branch(synced, tmp_path / "second")]
+    published = [publish(state.warehouse, folder) for state in states]
+    states[1].ledger.open("delta")
+    with pytest.raises(PhaseRefused):
+        publish(states[1].warehouse, folder)
+    assert latest_publication(spark, folder) == published[1]
+    for run_id, (state, publication) in enumerate(zip(states, published), start=1):
+        assert publication.run_id == run_id
+        for name in SCHEMAS:
+            rows = pq.read_table(f"{publication.path}/{name}")
+            assert (bag(rows), len(rows)) == (bag(state.target.table(name)), publication.rows[name])
+
+
+def test_the_constraint_report_finds_what_the_gates_let_in(synced, frame, tmp_path):
+    measured = branch(synced, tmp_path)
+    with measured.warehouse.transaction() as draft:
+        draft.append("order_line", frame(SCHEMAS["order_line"], (-7, -1, 1, None, 0, 5)))
+    before = stored_parts(measured), stored_checks(measured.warehouse)
+    broken = measure_constraints(measured.warehouse).where("NOT ok").collect()
+    assert {row[:3]: row.violations for row in broken} == {
+        ("customer", "email", "unique"): 4,
+        ("product", "title", "length"): 1,
+        ("order_line", "order_id", "reference"): 1,
+        ("order_line", "product_id", "not_null"): 1,
+        ("order_line", "qty", "check"): 1,
+    }
+    assert measured.warehouse.read("target_violations").where("row_key = -7").count() == 3
+    assert (stored_parts(measured), stored_checks(measured.warehouse)) == before
+    assert "target constraints" in audit.report_sections(measured.warehouse)
+
+
+def test_an_erasure_fails_while_files_of_an_earlier_process_remain(migrated, warehouse, frame):
+    loading.load_customers(warehouse, staged_tables(migrated.warehouse), run_id=1)
+    erased = frame("cust_no bigint", (301,))
+    with pytest.raises(GateFailed, match="folders_with_erased_values"):
+        erase_customers(reopened(warehouse), erased)
+    for folder in reopened(warehouse).unused_folders():
+        shutil.rmtree(folder)
+    erase_customers(reopened(warehouse), erased)
+    assert not failed_checks(reopened(warehouse))
+    for file in Path(warehouse.root, "tables", "customer").rglob("*.parquet"):
+        assert "buyer301@sample.example" not in pq.read_table(file)["email"].to_pylist()
+
+
 def test_a_run_that_died_after_its_last_phase_is_closed(synced, later_shop, tmp_path):
     died = branch(synced, tmp_path)
     died.ledger.mark("RUNNING")
@@ -171,6 +259,8 @@ def test_a_cutover_without_news_changes_nothing_and_says_go(synced, later_shop,
     final = branch(synced, tmp_path)
     assert all(check.ok for check in final.cutover(later_shop))
     assert (final.ledger.current.kind, final.ledger.current.status) == ("cutover", "DONE")
+    written = {folder.name for folder in (tmp_path / "tables").iterdir()}
+    assert all(name.startswith(("raw_", "findings_", "order")) for name in written)
     assert stored_parts(final) == stored_parts(synced)
 
 
@@ -182,7 +272,7 @@ def test_a_cutover_says_no_go_after_a_failed_gate(synced, later_shop, tmp_path):
 
 
 def test_a_source_that_is_not_frozen_has_late_rows(migrated, later_shop):
-    assert late_rows(migrated.raw, later_shop).actual == 3 + 3 + 1
+    assert late_rows(migrated.raw, later_shop).actual == 3 + 3 + 2
 
 
 def test_the_trial_order_leaves_no_trace(migrated, warehouse, tmp_path):
@@ -306,6 +396,21 @@ def test_a_rollback_is_refused_once_new_orders_use_migrated_customers(migrated,
     assert stored_parts(in_use) == before
 
 
+def test_a_rollback_is_refused_once_migrated_rows_have_new_children(migrated, frame, tmp_path):
+    in_use, target = branch(migrated, tmp_path), migrated.target
+    line = (-1, target.highest_id("orders"), 99, None, 1, 1)
+    homeless = target.loaded_ids("customer").subtract(target.loaded_children("address")).first()[0]
+    with in_use.warehouse.transaction() as draft:
+        draft.append("order_line", frame(SCHEMAS["order_line"], line))
+        draft.append("address", frame(SCHEMAS["address"], (homeless, "Quay 1", "0001", "Town")))
+    with pytest.raises(GateFailed):
+        roll_back(in_use.warehouse)
+    assert failed_checks(in_use.warehouse) == {
+        "order_line_without_orders",
+        "address_without_customer",
+    }
+
+
 def test_working_layers_go_only_after_a_faithful_archive(spark, synced, tmp_path):
     done = branch(synced, tmp_path / "warehouse")
     with pytest.raises(PhaseRefused):

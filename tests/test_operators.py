@@ -1,6 +1,7 @@
 """The generic operators, on small hand-made rows."""
 
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,9 +15,9 @@ from ferrylane.operators.comparison import fingerprints, multiset_difference
 from ferrylane.operators.joins import anti_join
 from ferrylane.operators.numbering import fresh_id, with_position
 from ferrylane.operators.partitioning import MonthlyTable
-from ferrylane.operators.resumable import MAX_COMMITS, Checkpoint, backfill, page_cuts
+from ferrylane.operators.resumable import Checkpoint, backfill, page_cuts
 from ferrylane.operators.schema_changes import STEPS, SchemaChange
-from tests.support import bag, reopened, settings
+from tests.support import bag, final_plan, reopened, settings
 
 ROWS = "id int, value string"
 
@@ -77,26 +78,37 @@ def test_commits_end_between_pages(spark, max_pages, cuts):
     assert page_cuts(spark.range(14), "id", 3, max_pages, rows_per_commit=7) == cuts
 
 
-def test_a_larger_table_makes_larger_slices_and_not_more(spark):
-    assert len(page_cuts(spark.range(1000), "id", 3, None, rows_per_commit=3)) == MAX_COMMITS
+def test_a_larger_table_makes_more_slices_of_the_same_size(spark):
+    assert page_cuts(
+        spark.range(999), "id", 3, None, rows_per_commit=3
+    ) == [*range(2, 996, 3), None]
 
 
 def test_a_backfill_resumes_after_a_crash_without_writing_twice(warehouse, frame):
+    def crashing(rows):
+        crash = F.when(F.col("id") == 26, F.raise_error(F.lit("crash")))
+        return rows.withColumn("copy", crash.otherwise(F.col("id")))
+
+    def repaired(rows):
+        assert re.search(r"PartitionFilters: \[[^]]*_slice", final_plan(rows))
+        return rows.withColumn("copy", F.col("id"))
+
     ids = [-3, 1, 2, 11, 12, 25, 26, 2**40, 2**63 - 1]
     source = warehouse.save("source", frame("id bigint", *zip(ids)))
-    crashing = F.when(F.col("id") == 26, F.raise_error(F.lit("crash"))).otherwise(F.col("id"))
+    size = sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet"))
     with pytest.raises(Exception, match="crash"):
-        backfill(warehouse, "filled", source.withColumn("copy", crashing), "id", 10, None, 2)
+        backfill(warehouse, "filled", source, crashing, "id", 10, bytes_per_commit=size // 4)
     stopped = Checkpoint.read(reopened(warehouse), "filled")
     assert (stopped.last_key, stopped.rows_done, stopped.finished) == (20, 5, False)
     assert warehouse.get("progress/filled") == {"done": 5, "total": 9, "percent": 500 / 9}
 
-    later, repaired = reopened(warehouse), source.withColumn("copy", F.col("id"))
-    assert not backfill(later, "filled", repaired, "id", 10, max_batches=1).finished
-    assert backfill(later, "filled", repaired, "id", 10).finished
+    later = reopened(warehouse)
+    job = later, "filled", source, repaired, "id", 10
+    assert not backfill(*job, max_batches=1).finished
+    assert backfill(*job).finished
     parts = later.parts("filled")
-    assert backfill(later, "filled", repaired, "id", 10).attempt == 3
-    assert later.parts("filled") == parts
+    assert backfill(*job).attempt == 3
+    assert (later.parts("filled"), later.names()) == (parts, ["filled", "source"])
     attempts = [1, 1, 1, 1, 1, 2, 2, 3, 3]
     assert bag(later.read("filled").select("copy", "attempt")) == bag(list(zip(ids, attempts)))
 
@@ -183,3 +195,15 @@ def test_a_schema_change_stops_when_a_required_column_stays_null(warehouse, fram
     with pytest.raises(GateFailed, match="null_land"):
         SchemaChange("old", "new", required={"land": "spare"}).apply(warehouse)
     assert warehouse.names() == ["old"]
+
+
+def test_a_default_per_row_is_null_until_it_is_stored_and_then_stays(warehouse, frame):
+    warehouse.save("old", frame("id int", (1,), (2,)))
+    change = SchemaChange("old", "new", added={"ref": "uuid()", "rank": "7"})
+    change.apply(warehouse, until="expand")
+    assert bag(warehouse.read("new")) == bag([(1, None, 7), (2, None, 7)])
+    change.apply(warehouse, until="backfill")
+    stored = bag(warehouse.read("new"))
+    assert len({ref for _, ref, _ in stored} - {None}) == 2
+    change.apply(warehouse)
+    assert bag(warehouse.read("new")) == stored

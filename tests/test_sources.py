@@ -1,5 +1,6 @@
 """The raw layer, files and databases."""
 
+import hashlib
 import random
 import uuid
 from contextlib import closing
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ferrylane.errors import GateFailed, PhaseRefused
 from ferrylane.plans.imports.attachments import load_attachments
+from ferrylane.sources import csv_files
 from ferrylane.sources.binary_files import read_binary_files
 from ferrylane.sources.csv_files import read_csv, read_export, write_csv, write_export
 from ferrylane.sources.database import Database
@@ -37,12 +39,11 @@ def test_the_full_extract_is_repeated_only_by_its_own_run(warehouse, frame):
     assert dict(raw.stored("notes").dtypes)["id"] == "string"
 
 
-@pytest.mark.parametrize("few_revisions", [0, 100])
-def test_deltas_track_a_key_that_goes_and_returns(warehouse, frame, few_revisions):
+def test_deltas_track_a_key_that_goes_and_returns(warehouse, frame):
     def land(*rows) -> Landed:
         return raw.land_delta({"notes": frame(NOTES.schema, *rows)})["notes"]
 
-    raw = RawLayer(warehouse, {"notes": NOTES}, few_revisions)
+    raw = RawLayer(warehouse, {"notes": NOTES})
     kept, newest = (1, "a", day(1)), (2, "b", day(5))
     raw.land_full({"notes": frame(NOTES.schema, kept, newest)}, run_id=1)
 
@@ -51,7 +52,7 @@ def test_deltas_track_a_key_that_goes_and_returns(warehouse, frame, few_revision
     back, too_late = (2, "c", day(6)), (3, "d", day(5))
     assert land(kept, back, too_late) == Landed(1, 0, str(day(5)), str(day(6)))
 
-    raw = RawLayer(reopened(warehouse), {"notes": NOTES}, few_revisions)
+    raw = RawLayer(reopened(warehouse), {"notes": NOTES})
     assert land(kept, back, too_late) == Landed(0, 0, str(day(6)), str(day(6)))
     assert bag(raw.live("notes")) == bag([kept, back])
     assert bag(raw.live("notes", up_to=1)) == bag([kept, newest])
@@ -82,6 +83,17 @@ def test_an_export_is_refused_when_a_file_is_not_as_listed(spark, frame, tmp_pat
         read_export(spark, str(tmp_path), rows.schema)
 
 
+def test_a_manifest_counts_records_and_hashes_files_across_blocks(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(csv_files, "_BLOCK_BYTES", 3)
+    rows = frame("note string, part string", ('two\n"lines"\n', "a"), ("", "a"), ("x", "a"))
+    write_export(rows, str(tmp_path), "part")
+    [entry] = read_csv(spark, str(tmp_path / "manifest"), csv_files.MANIFEST_SCHEMA, ";").collect()
+    content = (tmp_path / "data" / entry.file).read_bytes()
+    assert entry[1:] == (3, len(content), hashlib.sha256(content).hexdigest())
+
+
 def test_binary_files_include_empty_and_nested_ones(spark, warehouse, frame, tmp_path):
     contents = {"1.bin": b"\0\xff", "2.bin": b"", "a/3.bin": b"\0\xff", "a/b/4.bin": b""}
     folder = tmp_path / "some files"

@@ -4,6 +4,7 @@ All names and addresses are made up.
 """
 
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ferrylane.functions.money import float_to_money
+from ferrylane.operators.changes import newer_writes
 from ferrylane.plans.catalog import all_jobs
 from ferrylane.sources.warehouse import Warehouse
-from ferrylane.streaming.batches import catch_up
+from ferrylane.streaming import prices
+from ferrylane.streaming.batches import catch_up, start_state
 from ferrylane.streaming.dual_writes import (
     ACCOUNTS,
     ADDRESS_WRITE_SCHEMA,
@@ -23,7 +26,7 @@ from ferrylane.streaming.dual_writes import (
     sync_addresses,
 )
 from tests.awkward_tables import awkward_tables
-from tests.support import bag, defined_result, reopened, write_file, write_tables
+from tests.support import bag, defined_result, final_plan, reopened, write_file, write_tables
 
 
 def crash(*_):
@@ -61,6 +64,8 @@ def in_three_deliveries(spark, warehouse, tmp_path, monkeypatch):
         ("stream_apply_changes", "shop_events"),
         ("stream_order_counters", "shop_events"),
         ("stream_name_sync", "shop_events"),
+        ("stream_price_sync", "price_writes"),
+        ("stream_constraint_guard", "shop_events"),
         ("stream_translate_codes", "legacy_order_lines"),
         ("stream_payment_quarantine", "legacy_payments"),
     ],
@@ -87,6 +92,43 @@ def test_an_unknown_category_is_created_once(spark, warehouse, tmp_path):
     assert deliver("New", "Also") == first + bag([("new", 2, True), ("also", 3, True)])
 
 
+def test_a_busy_order_is_folded_in_many_runs_to_the_same_price(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    monkeypatch.setattr(prices, "WRITES_PER_RUN", 16)
+    result = prices.stream_price_sync(spark, awkward_dir, warehouse)
+    assert bag(result) == bag(defined_result("stream_price_sync", awkward_dir))
+    unusable = {
+        (write["write_id"],)
+        for write in awkward_tables()["price_writes"]
+        if (
+            write["unit_price"] is None
+            if write["price"] is None
+            else not abs(write["price"]) < 9999999999.995
+        )
+    }
+    assert bag(warehouse.read(prices.REFUSED).select("write_id")) == bag(list(unusable))
+
+
+def test_small_batches_read_and_rewrite_only_the_ranges_they_touch(spark, warehouse, frame):
+    with warehouse.transaction() as draft:
+        start_state(draft, "state", spark.range(800).withColumn("version", F.lit(0)), "id")
+    [first] = warehouse.parts("state")
+    for version in range(1, 31):
+        batch = frame("id bigint, version int", *((version + n, version) for n in (0, 30, 31)))
+        with warehouse.transaction() as draft:
+            current = draft.read_around("state", batch)
+            draft.patch("state", newer_writes(current, batch, ["id"], ["version"]), ["id"])
+        warehouse.compact()
+    assert re.search(r"PartitionFilters: \[[^]]*_range", final_plan(current))
+    assert current.count() < 150
+
+    kept = {part.path: part.ranges for part in reopened(warehouse).parts("state")}
+    assert kept[first.path] == first.ranges[1:]
+    expected = [(n, n if n <= 30 else min(n - 30, 30) if n <= 61 else 0) for n in range(800)]
+    assert bag(reopened(warehouse).read("state")) == bag(expected)
+
+
 def test_batches_run_with_adaptive_execution(spark, warehouse, tmp_path):
     def note_plan(draft, batch):
         plan = batch.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()

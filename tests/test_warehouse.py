@@ -56,11 +56,34 @@ def test_patches_update_delete_and_bring_back_rows(warehouse, frame):
     assert bag(reopened(warehouse).read("a")) == expected
     assert (len(warehouse.parts("a")), warehouse.count("a")) == (3, 3)
 
-    warehouse.compact(max_revisions=2)
+    warehouse.compact(max_parts=1)
     assert len(warehouse.parts("a")) == 1
     assert bag(warehouse.read("a")) == expected
 
 
+def test_small_patches_are_merged_without_rewriting_the_table(spark, warehouse, frame):
+    warehouse.save("a", spark.range(100).selectExpr("int(id) AS id", "'old' AS value"))
+    [base] = warehouse.parts("a")
+    for change in [
+        (1, None, "delete"),
+        (2, "new", "update"),
+        (1, "back", "insert"),
+        (2, None, "delete"),
+    ]:
+        with warehouse.transaction() as draft:
+            draft.patch("a", frame(CHANGES, change), ["id"])
+        warehouse.compact(max_parts=2)
+    assert (warehouse.parts("a")[0], len(warehouse.parts("a"))) == (base, 3)
+    assert bag(reopened(warehouse).read("a").where("id < 3")) == bag([(0, "old"), (1, "back")])
+
+
+def test_scratch_tables_are_gone_after_their_block(spark, frame):
+    with parquet.scratch_tables(spark) as store:
+        path = Path(store(frame(ROWS, (1, "a"))).path.removeprefix("file:"))
+        assert path.exists()
+    assert not path.exists()
+
+
 def test_an_appended_row_is_not_hidden_by_an_earlier_deletion(warehouse, frame):
     warehouse.save("a", frame(ROWS, (1, "first")))
     with warehouse.transaction() as draft:
