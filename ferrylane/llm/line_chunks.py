@@ -1,12 +1,18 @@
 """Remove runs of lines that the corpus has already, such as footers, notices and quoted pages.
 
 Texts are cut where a rolling hash over the hashes of their lines has a local minimum. A cut depends
-only on the few lines around it, so a repeated passage is cut alike wherever it stands; only the
-lines at its two ends may fall into chunks with their new neighbours. Hashes find the chunks that
-might be repeated, and only those are shuffled as text and compared byte by byte.
+only on the few lines around it, so a passage is cut alike wherever it stands and whichever part of
+it is quoted. A line that occurs once in the corpus can be in no repeated chunk, so it ends a chunk
+too; that keeps the first and last lines of a passage from being tied to their new neighbours.
+
+All this works on hashes. Only the chunks that seem repeated are fetched and compared byte by byte.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrylane.llm.corpus import BROADCAST_ROWS, broadcast_if_few, document_key
@@ -14,98 +20,123 @@ from ferrylane.operators.joins import join_one, semi_join
 from ferrylane.sources.parquet import materialize
 
 
-def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Cut every text into chunks: ``key``, ``first_line`` (from 0), ``n_lines`` and ``chunk``.
+@dataclass(frozen=True)
+class Chunking:
+    """How texts are cut, and which chunks may be removed.
 
-    The rolling hash covers ``window`` lines. A chunk starts at a line whose value is lower than
-    that of the ``radius`` lines on either side. So chunks have more than ``radius`` lines, unless
-    their text has not, and ``2 * radius + 1`` on average. Joined by line feeds, they are the text
-    again.
+    The rolling hash covers ``window`` lines. A chunk starts at a line whose value is below that of
+    the ``radius`` lines on either side, so chunks have about ``2 * radius + 1`` lines. A chunk
+    counts if it has two non-blank lines, or one of more than ``long_line_words`` words.
     """
-    lines = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
-    lines = _with(lines, "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
 
-    def rolling(line_hash: Column, line: Column) -> Column:
-        for back in range(1, window):
-            earlier = F.coalesce(F.get("hashes", line - back), F.lit(0))
-            rotated = F.shiftleft(earlier, back).bitwiseOR(F.shiftrightunsigned(earlier, 64 - back))
-            line_hash = line_hash.bitwiseXOR(rotated)
-        return line_hash
+    window: int = 2
+    radius: int = 1
+    long_line_words: int = 50
+    broadcast_rows: int = BROADCAST_ROWS
+
+
+def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The chunks that count: the document's ``key``, ``first`` and ``last`` line, ``hash``."""
+    is_long = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{chunking.long_line_words}}}\S")
+    weight = F.when(is_long, 2).otherwise(F.col("text").rlike(r"\S").cast("int"))
+    split = F.posexplode(F.split("text", "\n")).alias("line", "text")
+    lines = docs.select(document_key().alias("key"), "text").select("key", split)
+    hashed = lines.select("key", "line", line_hash().alias("hash"), weight.alias("weight"))
+    shared = _repeated(materialize(hashed).frame).distinct()
+
+    run = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
+    in_run = Window.partitionBy("key", "run").orderBy("line")
+    covered = (_rotated(F.lag("hash", n, 0).over(in_run), n) for n in range(chunking.window))
+    rolled = shared.withColumn("run", run).withColumn("rolling", reduce(_xor, covered))
+
+    # Beyond a run's ends the neighbours are null, so no cut leaves a stump there.
+    steps = (step for step in range(-chunking.radius, chunking.radius + 1) if step)
+    is_cut = F.lag("rolling", chunking.radius + 1).over(in_run).isNotNull()
+    for step in steps:
+        is_cut &= F.col("rolling") < F.lag("rolling", step).over(in_run)
+    numbered = rolled.withColumn("cut", is_cut).withColumn("chunk", F.count_if("cut").over(in_run))
+    chunks = numbered.groupBy("key", "run", "chunk").agg(
+        F.min("line").alias("first"),
+        F.max("line").alias("last"),
+        F.xxhash64(F.sort_array(F.collect_list(F.struct("line", "hash")))["hash"]).alias("hash"),
+        F.sum("weight").alias("weight"),
+    )
+    return chunks.where("weight >= 2").select("key", "first", "last", "hash")
 
-    def is_cut(line: Column) -> Column:
-        around = (F.get("rolling", line + step) for step in range(-radius, radius + 1) if step)
-        lowest = F.get("rolling", line) < F.least(*around)
-        inside = (line > radius) & (line < F.size("lines") - radius)
-        return (line == 0) | (line == F.size("lines")) | (inside & lowest)
 
-    def span(start: Column, index: Column) -> Column:
-        n_lines = F.get("cuts", index + 1) - start
-        chunk = F.concat_ws("\n", F.transform(F.sequence(start, start + n_lines - 1), line_at))
-        return F.struct(start.alias("first_line"), n_lines.alias("n_lines"), chunk.alias("chunk"))
+def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """All rows and columns, with each repeated chunk left only where it occurs first.
+
+    First means the lowest id (nulls last, equal ids by a hash of the text), then the lowest line,
+    so a chunk repeated within one text goes too. ``removed_chunks`` and ``removed_lines`` are
+    added, or replaced if present. A text that loses nothing, null included, stays as it is; one
+    that loses every line becomes empty.
+    """
+    candidates = _repeated(materialize(line_chunks(docs, chunking)).frame)
+    texts = docs.select(document_key().alias("key"), "text")
+    suspects = join_one(texts, _spans_per_document(candidates, chunking), "key", "inner")
+    suspects = materialize(suspects.select("key", F.inline(_on_lines("text", _spelled_out)))).frame
 
-    def line_at(line: Column) -> Column:
-        return F.get("lines", line)
+    places = suspects.withColumn("place", F.struct("key", "first"))
+    originals = places.groupBy("bytes").agg(F.min("place").alias("original"))
+    copies = join_one(places, originals, "bytes", "inner").where("place <> original")
 
-    lines = _with(lines, "rolling", F.transform("hashes", rolling))
-    lines = _with(lines, "cuts", F.filter(F.sequence(F.lit(0), F.array_size("lines")), is_cut))
-    starts = F.slice("cuts", 1, F.array_size("cuts") - 1)
-    return lines.select("key", F.inline(F.transform(starts, span)))
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
+    marked = join_one(rows, _spans_per_document(copies, chunking), "key")
+    changed = {
+        "text": F.nvl2("spans", _on_lines("doc.text", _without_spans), "doc.text"),
+        "removed_chunks": F.zeroifnull(F.array_size("spans")),
+        "removed_lines": F.zeroifnull(F.array_size(_lines_in_spans())),
+    }
+    doc = reduce(lambda row, name: row.withField(name, changed[name]), changed, F.col("doc"))
+    return marked.select(F.inline(F.array(doc)))
 
 
-def _with(rows: DataFrame, name: str, array: Column) -> DataFrame:
-    """Add an array behind a generator; inlined into a lambda, it would be made once per element."""
-    return rows.withColumn(name, F.explode(F.array(array)))
+def line_hash() -> Column:
+    """The hash of a line's ``text``. A collision costs a comparison, never any text."""
+    return F.xxhash64("text")
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, radius: int = 1, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
-    """All rows and columns, with each repeated chunk left only where it occurs first.
+def _repeated(rows: DataFrame) -> DataFrame:
+    return semi_join(rows, rows.groupBy("hash").count().where("count > 1"), "hash")
 
-    First means the lowest id (nulls last, equal ids by a hash of the text), then the lowest line,
-    so a chunk repeated within one text goes too. Only chunks with two or more non-blank lines
-    count. ``removed_chunks`` and ``removed_lines`` are added, or replaced if present. A text that
-    loses nothing, null included, stays as it is; one that loses every line becomes empty.
-    """
-    chunks = line_chunks(docs, window, radius).where(F.col("chunk").rlike(r"^\s*+\S[^\n]*+\s++\S"))
-    chunks = chunks.withColumn("hash", chunk_hash(F.col("chunk")))
-    repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = materialize(semi_join(chunks, broadcast_if_few(repeated, broadcast_rows), "hash"))
-
-    places = suspects.frame.withColumn("place", F.struct("key", "first_line"))
-    originals = places.groupBy("hash", "chunk").agg(F.min("place").alias("original"))
-    copies = join_one(places, originals, ["hash", "chunk"], "inner").where("place <> original")
-    spans = F.collect_set(F.struct("first_line", "n_lines")).alias("spans")
-    cuts = materialize(copies.groupBy("key").agg(spans), spans=F.sum(F.size("spans")))
-    cuts = broadcast_if_few(cuts, broadcast_rows, cuts.metrics["spans"])
-
-    marked = docs.select(F.struct("*").alias("doc")).join(
-        cuts, document_key("doc") == cuts["key"], "left"
-    )
-    numbers = F.expr(
-        "flatten(transform(spans, s -> sequence(s.first_line, s.first_line + s.n_lines - 1)))"
+
+def _spans_per_document(chunks: DataFrame, chunking: Chunking) -> DataFrame:
+    spans = chunks.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    stored = materialize(spans, entries=F.sum(F.size("spans")))
+    return broadcast_if_few(stored, chunking.broadcast_rows, stored.metrics["entries"])
+
+
+def _on_lines(text: str, function: Callable[[Column], Column]) -> Column:
+    """Call a function on a text's lines. As a lambda's argument, they are split only once."""
+    return F.transform(F.array(F.split(text, "\n")), function)[0]
+
+
+def _spelled_out(lines: Column) -> Column:
+    def with_bytes(span: Column) -> Column:
+        text = _joined(lines, F.sequence(span["first"], span["last"]))
+        return span.withField("bytes", text.cast("binary"))
+
+    return F.transform("spans", with_bytes)
+
+
+def _without_spans(lines: Column) -> Column:
+    return _joined(
+        lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _lines_in_spans())
     )
-    changed = {
-        "text": F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(
-            _without_lines(F.col("doc.text"), numbers)
-        ),
-        "removed_chunks": F.coalesce(F.array_size("spans"), F.lit(0)),
-        "removed_lines": F.coalesce(F.array_size(numbers), F.lit(0)),
-    }
-    doc = F.col("doc")
-    for name, value in changed.items():
-        doc = doc.withField(name, value)
-    return marked.select(F.inline(F.array(doc)))
 
 
-def chunk_hash(chunk: Column) -> Column:
-    """The hash that nominates chunks for comparison. A collision costs time, never text."""
-    return F.xxhash64(chunk)
+def _lines_in_spans() -> Column:
+    return F.flatten(F.transform("spans", lambda span: F.sequence(span["first"], span["last"])))
+
+
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.concat_ws("\n", F.transform(numbers, lambda number: F.get(lines, number)))
+
 
+def _rotated(value: Column, bits: int) -> Column:
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def others(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.concat_ws("\n", F.transform(kept, lambda line: F.get(lines, line)))
 
-    return F.transform(F.array(F.split(text, "\n")), others)[0]
+def _xor(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)

@@ -7,50 +7,54 @@ from pyspark.sql import functions as F
 
 from ferrylane.llm import line_chunks as chunking
 from ferrylane.llm.corpus import document_key
-from ferrylane.llm.line_chunks import line_chunks, remove_repeated_chunks
+from ferrylane.llm.line_chunks import Chunking, line_chunks, remove_repeated_chunks
 from ferrylane.llm.queries import without_repeated_chunks
 from ferrylane.sources.tables import read_table
 from tests.llm.corpora import DOCS, prose
 from tests.support import bag
 
 
-def chunks_by_key(docs) -> dict[tuple, list[str]]:
-    chunks = defaultdict(list)
-    for key, _, _, chunk in sorted(set(line_chunks(docs).collect())):
-        chunks[key].append(chunk)
-    return chunks
-
-
 def test_the_result_is_that_of_reading_all_chunks_in_order(spark, corpus_dir):
     docs = read_table(spark, corpus_dir, "documents")
-    chunks, seen, left = chunks_by_key(docs), set(), defaultdict(list)
-    for key in chunks:
-        for chunk in chunks[key]:
-            if chunk not in seen:
-                left[key].append(chunk)
-            if sum(bool(line.strip(" \t\r\v\f")) for line in chunk.split("\n")) > 1:
-                seen.add(chunk)
-    expected = []
-    for key, doc_id, text in docs.select(document_key(), "doc_id", "text").collect():
-        assert "\n".join(chunks[key]) == (text or "")
-        expected.append((doc_id, text and "\n".join(left[key]), len(chunks[key]) - len(left[key])))
-    assert bag(without_repeated_chunks(spark, corpus_dir).drop("removed_lines")) == bag(expected)
+    rows = docs.select(document_key(), "doc_id", "text").collect()
+    lines = {key: (text or "").split("\n") for key, _, text in rows}
+    seen, gone = set(), defaultdict(set)
+    for key, first, last, _ in sorted(line_chunks(docs).collect()):
+        chunk = tuple(lines[key][first : last + 1])
+        if chunk in seen:
+            gone[key].update(range(first, last + 1))
+        seen.add(chunk)
+    left = {key: [line for n, line in enumerate(lines[key]) if n not in gone[key]] for key in lines}
+    expected = [(n, text and "\n".join(left[key]), len(gone[key])) for key, n, text in rows]
+    assert bag(without_repeated_chunks(spark, corpus_dir).drop("removed_chunks")) == bag(expected)
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_a_passage_goes_wherever_it_is_shifted_to(frame, broadcast_rows):
-    passage = prose(12 * 40, "shared")
-    texts = {n: f"{prose(12 * n, n)}\n{passage}\n{prose(30, -n)}" for n in range(1, 12)}
-    result = remove_repeated_chunks(frame(DOCS, *texts.items()), broadcast_rows=broadcast_rows)
-    for row in result.collect():
-        lost = set(texts[row.doc_id].split("\n")) - set(row.text.split("\n"))
-        assert lost <= set(passage.split("\n"))
-        assert len(lost) == row.removed_lines
-        assert not lost if row.doc_id == 1 else len(lost) >= 30
+def test_passages_go_wherever_they_are_shifted_to(frame, broadcast_rows):
+    passages = [prose(12 * 40, "long"), prose(20, "two lines"), prose(51, "one line", line=51)]
+    spared = [prose(50, "short line", line=50), "\n\nHeading\n"]
+    texts, expected = {}, {}
+    for number, passage in enumerate((passages + spared) * 4):
+        before, after = prose(12 * number + 12, number), prose(30, ~number)
+        texts[number] = expected[number] = f"{before}\n{passage}\n{after}"
+        if number >= 5 and passage in passages:
+            expected[number] = f"{before}\n{after}"
+    docs = frame(DOCS, *texts.items())
+    result = remove_repeated_chunks(docs, Chunking(broadcast_rows=broadcast_rows))
+    assert dict(result.select("doc_id", "text").collect()) == expected
+
+
+def test_cuts_agree_between_excerpts_that_start_at_different_lines(frame):
+    lines = prose(12 * 80, "book").split("\n")
+    excerpts = [(start, "\n".join(lines[start : start + 60])) for start in range(1, 12)]
+    result = remove_repeated_chunks(frame(DOCS, (0, "\n".join(lines)), *excerpts))
+    removed = dict(result.select("doc_id", "removed_lines").collect())
+    assert removed.pop(0) == 0
+    assert min(removed.values()) >= 48
 
 
 def test_colliding_hashes_remove_no_text(frame, monkeypatch):
-    monkeypatch.setattr(chunking, "chunk_hash", lambda chunk: F.length(chunk) * 0)
+    monkeypatch.setattr(chunking, "line_hash", lambda: F.length("text").cast("bigint") * 0)
     docs = frame(DOCS, (1, "a\nb"), (2, "a\nB"), (3, "a\nb"), (4, "a\nb "))
     texts = dict(remove_repeated_chunks(docs).select("doc_id", "text").collect())
     assert texts == {1: "a\nb", 2: "a\nB", 3: "", 4: "a\nb "}
