@@ -132,7 +132,8 @@ def _verified_links(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates)
     """Each linked node as ``high``, with the lowest node of its class as ``low``."""
 
     def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("bytes")).otherwise(0)) / settings.block_bytes)
+        by_size = F.ceil(F.sum(F.when(chosen, F.col("bytes"))) / settings.block_bytes)
+        return F.least(by_size, F.count_if(chosen))
 
     members = materialize(_groups(nodes)).frame
     centre = F.max_by("node", "centrality").alias("centre")
