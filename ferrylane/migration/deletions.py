@@ -5,6 +5,7 @@ a product is kept, because the order history refers to both. Erasure goes furthe
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ferrylane.operators.checks import Check, gate
 from ferrylane.operators.frames import labelled
 from ferrylane.operators.joins import anti_join, join_one, semi_join, with_match
 from ferrylane.sources.files import Folder
-from ferrylane.sources.parquet import Written
+from ferrylane.sources.parquet import Written, materialize
 from ferrylane.sources.warehouse import Draft, Warehouse
 
 ERASED_NAME = "Erased"
@@ -125,21 +126,25 @@ def _deleted_lines(target: Target, deleted: DataFrame) -> DataFrame:
 
 
 def _remove_lines(draft: Draft, deleted: DataFrame, spared: DataFrame | None) -> DataFrame:
-    target = Target(draft)
-    order_numbers = target.old_keys("order")
-    removed = draft.patch("order_line", tagged(_deleted_lines(target, deleted), DELETE), ["id"])
-    touched = removed.frame.groupBy("order_id").agg(F.count("*").alias("lines_removed"))
-
-    at_risk = target.new_ids("order").join(deleted.select("order_no").distinct(), "order_no")
-    if spared is not None:
-        at_risk = at_risk.join(spared, "order_no", "left_anti")
-    in_use = semi_join(target.table("order_line"), at_risk, "order_id").select("order_id")
-    empty_ids = anti_join(at_risk, in_use.distinct(), "order_id").selectExpr("order_id AS id")
-    emptied = tagged(semi_join(target.table("orders"), empty_ids, "id"), DELETE)
-    emptied = draft.patch("orders", emptied, ["id"]).frame
-    entries = semi_join(target.id_map("order"), emptied.selectExpr("id AS own_id"), "own_id")
-    draft.patch(id_map_name("order"), tagged(entries, DELETE), ["legacy_key"])
-
-    orders = with_match(touched.join(order_numbers, "order_id"), emptied, "order_no", "emptied")
-    action = F.when(F.col("emptied"), "deleted").otherwise("trimmed")
-    return orders.select(ORDER.source_key(), action.alias("action"), "lines_removed")
+    target = Target(draft).narrowed_to(deleted, materialize)
+    lines = join_one(target.table("order_line"), target.old_keys("order"), "order_id")
+    lines = materialize(with_match(lines, deleted, ["order_no", "line_no"], "is_deleted")).frame
+    orders = lines.groupBy("order_no").agg(
+        F.count_if("is_deleted").alias("lines_removed"), F.bool_and("is_deleted").alias("emptied")
+    )
+    staying = orders.where("NOT emptied").select("order_no")
+    staying = staying if spared is None else staying.union(spared.select("order_no"))
+    gone = target.table("orders").join(staying, "order_no", "left_anti")
+
+    entry = ("order_no AS legacy_key", "id AS new_id", "id AS own_id", "bigint(NULL) AS run_id")
+    removals = [
+        ("order_line", lines.where("is_deleted").drop("order_no", "is_deleted"), "id"),
+        ("orders", gone, "id"),
+        (id_map_name("order"), gone.selectExpr(*entry), "legacy_key"),
+    ]
+    patches = (partial(draft.patch, n, tagged(rows, DELETE), [key]) for n, rows, key in removals)
+    concurrently(draft.spark, *patches)
+
+    touched = with_match(orders.where("lines_removed > 0"), gone, "order_no", "gone")
+    action = F.when(F.col("gone"), "deleted").otherwise("trimmed")
+    return touched.select(ORDER.source_key(), action.alias("action"), "lines_removed")

@@ -16,19 +16,19 @@ from ferrylane.migration.staging import Staged
 from ferrylane.migration.target import CHILD_KEYS, MAPPED, SCHEMAS, Target, id_map_name, loaded_name
 from ferrylane.operators.changes import ACTION, INSERT, UPDATE, replacements, upserts
 from ferrylane.operators.frames import log
-from ferrylane.operators.joins import join_one, semi_join
+from ferrylane.operators.joins import join_one
 from ferrylane.operators.numbering import fresh_id
 from ferrylane.operators.resumable import (
     BYTES_PER_COMMIT,
     Checkpoint,
     Cuts,
     KeyRange,
+    commits_for,
     page_cuts,
-    rows_per_commit,
     run_in_slices,
 )
 from ferrylane.sources.inline import struct_of
-from ferrylane.sources.parquet import Written
+from ferrylane.sources.parquet import Store, Written, scratch_tables
 from ferrylane.sources.warehouse import Draft, Warehouse
 
 ORDER_LOAD = "load_orders"
@@ -118,25 +118,25 @@ def load_orders(
     inputs = {name: staged[name] for name in ("orders", "order_line")}
 
     def plan_cuts(pending: KeyRange) -> Cuts:
-        orders = staged["orders"]
-        size = orders_per_commit or rows_per_commit(
-            orders.count(), BYTES_PER_COMMIT, *inputs.values()
-        )
-        return page_cuts(
-            orders.where(pending.holds), "order_no", orders_per_batch, max_batches, size
-        )
+        orders, commits = staged["orders"], commits_for(BYTES_PER_COMMIT, *inputs.values())
+        if commits <= 1 and orders_per_commit is max_batches is None:
+            return [None]
+        size = orders_per_commit or int(orders.count() / commits)
+        pending_orders = orders.where(pending.holds)
+        return page_cuts(pending_orders, "order_no", orders_per_batch, max_batches, size)
 
     def write_slice(draft: Draft, in_slice: Staged, keys: KeyRange, _: Checkpoint) -> int:
-        return _load_order_slice(draft, in_slice, keys, run_id)
+        with scratch_tables(draft.spark) as store:
+            return _load_order_slice(draft, in_slice, keys, run_id, store)
 
     return run_in_slices(warehouse, ORDER_LOAD, "order_no", inputs, plan_cuts, write_slice)
 
 
-def _load_order_slice(draft: Draft, staged: Staged, keys: KeyRange, run_id: int) -> int:
-    target = Target(draft)
-    known, known_lines = target.migrated("order").where(keys.holds), target.table("order_line")
-    if not keys.is_everything:
-        known_lines = semi_join(known_lines, known.selectExpr("id AS order_id"), "order_id")
+def _load_order_slice(
+    draft: Draft, staged: Staged, keys: KeyRange, run_id: int, store: Store
+) -> int:
+    target = Target(draft).narrowed_to(staged["orders"], store)
+    known, known_lines = target.table("orders"), target.table("order_line")
     headers = join_one(staged["orders"], target.new_ids("customer"), "legacy_cust_no")
     changes = _upsert(draft, "orders", known, headers.drop("legacy_cust_no"), ["order_no"])
 
@@ -148,6 +148,7 @@ def _load_order_slice(draft: Draft, staged: Staged, keys: KeyRange, run_id: int)
         _note_loaded(draft, "order_line", written)
 
     concurrently(draft.spark, upsert_lines, lambda: _map_inserted(draft, "order", changes, run_id))
+    log.info("orders up to %s are loaded", keys.up_to or "the last")
     return changes.rows
 
 
@@ -159,7 +160,8 @@ def _upsert(
     changes = upserts(current, desired, keys).withColumn("id", F.coalesce("id", fresh_id(highest)))
     changes = changes.select(*struct_of(SCHEMAS[table]).names, ACTION)
     written = draft.patch(table, changes, ["id"], highest=F.max("id"))
-    draft.put(f"highest_id/{table}", max(highest, written.metrics["highest"] or 0))
+    highest = max(highest, written.metrics["highest"] or 0)
+    draft.put(f"ids/{table}", {"id": highest, "of_parts": [p.path for p in draft.parts(table)]})
     log.info("%s: %d inserted, %d updated", table, written.metrics[INSERT], written.metrics[UPDATE])
     return written
 
@@ -170,8 +172,9 @@ def _with_inserted(mapped: DataFrame, changes: Written) -> DataFrame:
 
 
 def _map_inserted(draft: Draft, entity: str, changes: Written, run_id: int) -> None:
-    inserted = changes.frame.where(F.col(ACTION) == INSERT)
-    _map_ids(draft, entity, inserted.select(MAPPED[entity][1], "id", "id"), run_id)
+    if changes.metrics[INSERT]:
+        inserted = changes.frame.where(F.col(ACTION) == INSERT)
+        _map_ids(draft, entity, inserted.select(MAPPED[entity][1], "id", "id"), run_id)
 
 
 def _note_loaded(draft: Draft, table: str, changes: Written) -> None:

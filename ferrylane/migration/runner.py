@@ -228,7 +228,9 @@ class Migration:
 
         def staged_rows() -> list[Check]:
             spared = rejected_keys(self.findings(), ORDER) if deleted else None
-            return [found.check() for found in verify(self.target, self._staged_in_scope(), spared)]
+            is_part = Scope.stored(self.raw) is not None
+            results = verify(self.target, self._staged_in_scope(), spared, is_part)
+            return [result.check() for result in results]
 
         def keys_and_deletions() -> list[Check]:
             left_behind = unapplied_deletions(self.target, deleted) if deleted else {}

@@ -4,14 +4,16 @@ The target may also hold rows that the new application made. They are in no id m
 migration never matches, changes or removes them.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.operators.frames import labelled
-from ferrylane.operators.joins import join_one
+from ferrylane.operators.joins import join_one, semi_join
 from ferrylane.sources.inline import struct_of
+from ferrylane.sources.parquet import Store
 from ferrylane.sources.warehouse import Tables
 
 # Parents come before their children.
@@ -70,9 +72,12 @@ class Target:
     """Read access to the target in a warehouse or a draft. Tables start out empty."""
 
     tables: Tables
+    narrowed: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """All rows of a target table."""
+        if name in self.narrowed:
+            return self.narrowed[name]
         return self.tables.read_or_empty(name, struct_of(SCHEMAS[name]))
 
     def id_map(self, entity: str) -> DataFrame:
@@ -108,10 +113,31 @@ class Target:
         return self.table(table).select(F.col("id").alias(f"{entity}_id"), key)
 
     def highest_id(self, name: str) -> int:
-        """An id that no row of the table has exceeded, not even a deleted one."""
-        parts = self.tables.parts(name)
-        stored = self.tables.read_parts(name, parts).agg(F.max("id")).first()[0] if parts else None
-        return max(stored or 0, self.tables.get(f"highest_id/{name}", 0))
+        """An id that no row of the table has exceeded, not even a deleted one.
+
+        Only the folders that were added since the last load are read.
+        """
+        known = self.tables.get(f"ids/{name}", {"id": 0, "of_parts": []})
+        unseen = [part for part in self.tables.parts(name) if part.path not in known["of_parts"]]
+        if not unseen:
+            return known["id"]
+        return max(
+            known["id"], self.tables.read_parts(name, unseen).agg(F.max("id")).first()[0] or 0
+        )
+
+    def narrowed_to(self, order_numbers: DataFrame, store: Store) -> "Target":
+        """The target without any other migrated order, or line of one.
+
+        The few orders are stored, so that the large tables are then only scanned and not shuffled.
+        """
+        numbers = order_numbers.select("order_no")
+        entries = semi_join(self.id_map("order"), numbers.toDF("legacy_key"), "legacy_key")
+        orders = semi_join(self.table("orders"), numbers, "order_no")
+        orders = orders.join(entries.selectExpr("own_id AS id"), "id", "left_semi")
+        if id_map_name("order") in self.tables:
+            orders = store(orders).frame
+        lines = semi_join(self.table("order_line"), orders.selectExpr("id AS order_id"), "order_id")
+        return Target(self.tables, {"orders": orders, "order_line": lines})
 
     def under_old_keys(self, name: str) -> DataFrame:
         """A table with its foreign keys followed back to old keys, as staging has them."""

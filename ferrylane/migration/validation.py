@@ -44,11 +44,14 @@ def find_problems(
 
     If the snapshot holds only some records, the lines' parents are looked up in ``whole_shop``.
     """
-    found = {e: _findings(e, *ruled) for e, ruled in _parent_rules(shop, code_map).items()}
+    parents = _parent_rules(shop, code_map)
+    found = {entity: _findings(entity, *ruled) for entity, ruled in parents.items()}
+    if whole_shop is not None and whole_shop is not shop:
+        parents = _parent_rules(whole_shop, code_map)
     if ORDER.table in shop:
         # Each rule that needs other rows gets a join of its own. A join then shuffles only the
         # line's key and the one column concerned, and the formats need no shuffle at all.
-        lines, parents = shop[ORDER.table], _parent_rules(whole_shop or shop, code_map)
+        lines = shop[ORDER.table]
         parts = [_line_rules(lines, code_map), _header_rules(lines)]
         parts += [_inherited_rules(lines, entity, *ruled) for entity, ruled in parents.items()]
         found[ORDER] = union_all(_findings(ORDER, *ruled) for ruled in parts)

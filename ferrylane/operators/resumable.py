@@ -58,11 +58,6 @@ class KeyRange:
     after: Key | None
     up_to: Key | None = None
 
-    @property
-    def is_everything(self) -> bool:
-        """Whether both ends are open."""
-        return self.after is None and self.up_to is None
-
     @property
     def holds(self) -> Column:
         """Whether a row lies in the range."""
@@ -70,12 +65,11 @@ class KeyRange:
         return above if self.up_to is None else above & (F.col(self.key) <= self.up_to)
 
 
-def rows_per_commit(rows: int, bytes_per_commit: int, *inputs: DataFrame) -> int:
-    """How many of a job's rows go with so many bytes of its stored inputs."""
-    plans = (frame._jdf.queryExecution().optimizedPlan().collectLeaves() for frame in inputs)
+def commits_for(bytes_per_commit: int, *inputs: DataFrame) -> float:
+    """How many commits' worth of stored bytes lie behind the inputs; always above zero."""
+    plans = (frame._jdf.queryExecution().analyzed().collectLeaves() for frame in inputs)
     scans = (leaves.apply(place) for leaves in plans for place in range(leaves.size()))
-    size = sum(int(scan.stats().sizeInBytes()) for scan in scans)
-    return max(1, rows * bytes_per_commit // max(size, 1))
+    return max(1, sum(int(scan.stats().sizeInBytes()) for scan in scans)) / bytes_per_commit
 
 
 def run_in_slices(
@@ -233,7 +227,9 @@ def backfill(
     total = warehouse.get(f"progress/{table}", {}).get("total") or source.count()
 
     def plan_cuts(pending: KeyRange) -> Cuts:
-        per_commit = rows_per_commit(total, bytes_per_commit, source)
+        per_commit = max(1, int(total / commits_for(bytes_per_commit, source)))
+        if per_commit >= total and max_batches is None:
+            return [None]
         return range_cuts(source.where(pending.holds), key, batch_size, max_batches, per_commit)
 
     def write_slice(draft: Draft, inputs: Inputs, _: KeyRange, checkpoint: Checkpoint) -> int:

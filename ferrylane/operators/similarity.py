@@ -6,14 +6,14 @@ compared. Where many share it, as a common street name makes them, the piece is
 same argument is applied to the rest, until every bucket is small. No pair is missed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.operators.frames import union_all
 from ferrylane.operators.joins import anti_join, join_one, semi_join
-from ferrylane.sources.parquet import Written, materialize
+from ferrylane.sources.parquet import Store, materialize
 
 MAX_BUCKET_PAIRS = 4096
 _SALTS = 256
@@ -26,7 +26,7 @@ def near_pairs(
     fields: Sequence[str],
     max_edits: int,
     max_bucket_pairs: int = MAX_BUCKET_PAIRS,
-    store: Callable[[DataFrame], Written] = materialize,
+    store: Store = materialize,
 ) -> DataFrame:
     """The pairs with equal ``block`` columns whose ``fields`` are at most so many edits apart.
 
@@ -89,7 +89,7 @@ def candidate_pairs(
     texts: DataFrame,
     max_edits: int,
     max_bucket_pairs: int = MAX_BUCKET_PAIRS,
-    store: Callable[[DataFrame], Written] = materialize,
+    store: Store = materialize,
 ) -> DataFrame:
     """Distinct id pairs, the lower id first, that include all near ones.
 

@@ -1 +1 @@
-"""Read-only jobs that show what the data holds before anything is changed."""
+"""Jobs that show what the data holds before anything is changed; they store reports at most."""

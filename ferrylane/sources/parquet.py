@@ -35,6 +35,10 @@ class Written:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
+# `materialize`, or what `scratch_tables` gives.
+Store = Callable[..., Written]
+
+
 def read_folders(spark: SparkSession, schema_json: str, paths: Sequence[str]) -> DataFrame:
     """The rows of Parquet folders. Without any, the optimizer knows the frame to be empty."""
     schema = StructType.fromJson(json.loads(schema_json))
@@ -73,7 +77,7 @@ def materialize(rows: DataFrame, **metrics: Column) -> Written:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., Written]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A `materialize` whose folders are removed when the block ends."""
     folder, paths = Folder(spark, shared_folder(spark)), []
 

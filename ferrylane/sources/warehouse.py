@@ -100,6 +100,7 @@ class Tables:
         self._tables = tables
         self._state = state
         self._read_folders = read_folders
+        self._last_read: dict[str, tuple[Table, DataFrame]] = {}
 
     def __contains__(self, name: str) -> bool:
         return self._tables.get(name) is not None
@@ -125,7 +126,10 @@ class Tables:
         """The current rows of a table or view."""
         if name not in self:
             return self._read_view(name)
-        return self._current(name, None)
+        table, rows = self._last_read.get(name, (None, None))
+        if table is not self._tables[name]:
+            self._last_read[name] = _, rows = self._tables[name], self._current(name, None)
+        return rows
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
         """The current rows of those key ranges that the given rows fall into."""
