@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ferrylane.llm.arrays import combine, find, mix, owners, ranges, sum_by, tally
-from ferrylane.llm.parcels import by_target, pack, parcel_table, unpack
+from ferrylane.llm.parcels import by_source, by_target, pack, parcel_table, unpack
 from ferrylane.llm.seating import Process
 from ferrylane.llm.words import slices, split_words
 
@@ -29,13 +29,13 @@ class PitmanYor:
     """A bigram restaurant per context, their shared unigram parent, and how long they are sampled.
 
     Each of the independent ``chains`` makes ``sweeps`` Gibbs sweeps over the contexts, then over
-    the parent, and that ``rounds`` times. Predictions are averaged over the chains' last seatings.
+    the parent, and that ``cycles`` times. Predictions are averaged over the chains' last seatings.
     """
 
     contexts: Process = Process(discount=0.9, strength=50.0)
     parent: Process = Process(discount=0.5, strength=1.0)
     chains: int = 3
-    rounds: int = 2
+    cycles: int = 2
     sweeps: int = 2
     seed: int = 0
 
@@ -49,6 +49,10 @@ class Layout:
     heavy: np.ndarray
     parts: np.ndarray
 
+    def parts_of(self, keys: np.ndarray) -> np.ndarray:
+        """Into how many parts each key is split; one unless it is heavy."""
+        return np.append(self.parts, 1).astype(np.uint64)[find(self.heavy, keys)]
+
 
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every token's context and own hash, and the tokens per text.
@@ -78,24 +82,23 @@ def deal_tokens(layout: Layout, docs: pa.RecordBatch) -> pa.Table:
 
     spread = np.flatnonzero(find(layout.heavy, contexts) >= 0)
     pairs = combine(contexts[spread], tokens[spread])
-    parts = np.append(layout.parts, 1).astype(np.uint64)[find(layout.heavy, pairs)]
     position = combine(keys.view(np.uint64)[doc[spread]], ranges(0, counts)[spread].view(np.uint64))
-    shard[spread] = (pairs % layout.shards + position % parts) % layout.shards
+    shard[spread] = (pairs % layout.shards + position % layout.parts_of(pairs)) % layout.shards
 
     def parcel(chosen: np.ndarray) -> bytes:
         present, per_doc = tally(doc[chosen])
-        coded = (np.unique(words[chosen], return_inverse=True) for words in (contexts, tokens))
-        return pack(keys[present], learn[present], per_doc, *next(coded), *next(coded))
+        coded_contexts = np.unique(contexts[chosen], return_inverse=True)
+        coded_tokens = np.unique(tokens[chosen], return_inverse=True)
+        return pack(keys[present], learn[present], per_doc, *coded_contexts, *coded_tokens)
 
-    return parcel_table(
-        [(target, 0, parcel(chosen)) for target, chosen in by_target(shard).items()]
-    )
+    return parcel_table((target, 0, parcel(chosen)) for target, chosen in by_target(shard).items())
 
 
 class Shard:
     """The restaurants of one shard, rebuilt from its parcels of tokens, and their seating.
 
-    A *serving* is a dish in a restaurant. Arrays of tables have a row per chain.
+    A *serving* is a dish in a restaurant. Arrays of tables have a row per chain, and arrays of
+    counts have the customers in their first row and the tables below.
     """
 
     def __init__(self, model: PitmanYor, layout: Layout, parcels: pa.Table):
@@ -126,19 +129,13 @@ class Shard:
         pair = find(self.servings, self.heavy_pairs)
         counts = np.vstack([self.customers, self.tables])
         corpus = counts.sum(axis=1, keepdims=True)
-        own = np.hstack(
-            [corpus, self._by_restaurant(counts)[:, self.heavy_contexts], _at(counts, pair)]
-        )
-        served = sum_by(self.dish, self.tables, len(self.dishes))
-        values = np.hstack([own, np.vstack([np.zeros(len(self.dishes), np.int64), served])])
-
-        rows = [
-            (
-                self.number % self.layout.keepers,
-                ~self.number,
-                pack(self.tables[:, self.customers > 1]),
-            )
-        ]
+        contexts = self._by_restaurant(counts)[:, self.heavy_contexts]
+        served = np.pad(sum_by(self.dish, self.tables, len(self.dishes)), ((1, 0), (0, 0)))
+        values = np.hstack([corpus, contexts, _at(counts, pair), served])
+
+        # A negative source asks the keeper to send the parcel back unopened.
+        seating = pack(self.tables[:, self.customers > 1])
+        rows = [(self.number % self.layout.keepers, ~self.number, seating)]
         for keeper in range(self.layout.keepers):
             chosen = self.by_keeper.get(keeper, [])
             rows.append((keeper, self.number, pack(self.shared_keys[chosen], values[:, chosen])))
@@ -149,9 +146,7 @@ class Shard:
         chains = self.model.chains
         totals = np.zeros((1 + 2 * chains, len(self.shared_keys)), np.int64)
         parent = np.zeros((1 + 2 * chains, 1), np.int64)
-        for source, parcel in zip(
-            replies["source"].to_pylist(), replies["parcel"].to_pylist(), strict=True
-        ):
+        for source, parcel in by_source(replies).items():
             arrays = unpack(parcel)
             if source < 0:
                 self.tables[:, self.customers > 1] = arrays[0].reshape(chains, -1)
@@ -168,15 +163,13 @@ class Shard:
         )
         return self
 
-    def reseat(self, round_number: int) -> "Shard":
+    def reseat(self, cycle: int) -> "Shard":
         """Gibbs sweeps over the servings with a choice, given the parent and the other shards."""
-        random = np.random.default_rng([self.model.seed, round_number, self.number])
+        random = np.random.default_rng([self.model.seed, cycle, self.number])
         process, free = self.model.contexts, np.flatnonzero(self.customers > 1)
         restaurant, customers = self.restaurant[free], self.customers[free]
         # The parts of a heavy bigram share its wish for new tables.
-        parts = np.append(
-            self.layout.parts, 1
-        )[find(self.layout.heavy, self._pair_keys(self.servings[free]))]
+        parts = self.layout.parts_of(self._pair_keys(self.servings[free]))
         for tables, all_tables, parent in zip(
             self.tables, self.restaurant_totals[1:], self.parent_probability, strict=True
         ):
@@ -208,10 +201,8 @@ class Shard:
         sums = np.rint(sums).astype(np.int64)
         by_keeper = by_target(mix(keys.view(np.uint64)) % self.layout.keepers)
         return parcel_table(
-            [
-                (keeper, self.number, pack([self.train_tokens], keys[chosen], *sums[:, chosen]))
-                for keeper, chosen in by_keeper.items()
-            ]
+            (keeper, self.number, pack([self.train_tokens], keys[chosen], *sums[:, chosen]))
+            for keeper, chosen in by_keeper.items()
         )
 
     def _by_restaurant(self, counts: np.ndarray) -> np.ndarray:
@@ -236,12 +227,10 @@ def _at(counts: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.pad(counts, ((0, 0), (0, 1))).take(columns, axis=1)
 
 
-def sum_and_seat_parent(
-    model: PitmanYor, layout: Layout, round_number: int, mail: pa.Table
-) -> pa.Table:
+def sum_and_seat_parent(model: PitmanYor, layout: Layout, cycle: int, mail: pa.Table) -> pa.Table:
     """A keeper's replies: per key its customers, its tables, and the parent's tables for those."""
     keeper = mail["target"][0].as_py()
-    letters = dict(zip(mail["source"].to_pylist(), mail["parcel"].to_pylist(), strict=True))
+    letters = by_source(mail)
     rows = [(~source, -1, parcel) for source, parcel in letters.items() if source < 0]
     reports = {source: unpack(parcel) for source, parcel in letters.items() if source >= 0}
     keys = tally(np.concatenate([asked for asked, _ in reports.values()]))[0]
@@ -252,7 +241,7 @@ def sum_and_seat_parent(
 
     # Words come with tables alone. A keeper's words are a fair sample of the parent's dishes.
     words = np.flatnonzero((totals[0] == 0) & (totals[1] > 0))
-    random = np.random.default_rng([model.seed, round_number, layout.shards + keeper])
+    random = np.random.default_rng([model.seed, cycle, layout.shards + keeper])
     for chain in range(1, 1 + model.chains):
         tables = np.ones(len(words), np.int64)
         for _ in range(model.sweeps):

@@ -1,7 +1,7 @@
 """Score documents with a hierarchical Pitman-Yor bigram model (Teh, 2006) of the whole corpus.
 
 The model is never pruned, collected or broadcast. Tokens are shuffled once, to the shards of their
-contexts. Every Gibbs round and the scoring read that same shuffle, and between them only counts per
+contexts. Every Gibbs cycle and the scoring read that same shuffle, and between them only counts per
 word travel. All draws are seeded, so a task that is run again gives the same result.
 """
 
@@ -38,8 +38,7 @@ def score_documents(
     """Learn from all rows that are not ``held_out`` (null: not held out), and score every row.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text;
-    they are told apart by 64-bit hashes. All unknown words count as one more word of the
-    vocabulary.
+    they are told apart by 64-bit hashes. All unknown words together count as one more word.
 
     Gives per row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (the log10 probability under unigram counts plus one half),
@@ -92,7 +91,7 @@ def _plan_layout(texts: DataFrame, shards: int) -> Layout:
 
 
 def _score_keys(texts: DataFrame, model: PitmanYor, layout: Layout) -> DataFrame:
-    """Start from one table per bigram, reseat round after round, and sum the scores per key."""
+    """Start from one table per bigram, reseat cycle after cycle, and sum the scores per key."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +115,7 @@ def _score_keys(texts: DataFrame, model: PitmanYor, layout: Layout) -> DataFrame
 
     first = tokens.applyInArrow(lambda parcels: Shard(model, layout, parcels).report(), PARCELS)
     replies = at_keepers(first, 0)
-    for number in range(1, model.rounds + 1):
+    for number in range(1, model.cycles + 1):
         replies = reseat(replies, number)
     scored = at_shards(replies, Shard.score)
     return scored.groupBy("target").applyInArrow(bigram_shards.sum_scores, _SUMS)

@@ -49,8 +49,7 @@ def duplicate_classes(docs: DataFrame, settings: NearDuplicates = NearDuplicates
 
     ``kept`` marks that lowest document, with all its repeated rows. Null ids come last, and equal
     ids are ordered by a hash of the text. Case and white space are ignored, so all null, empty and
-    blank texts form one class. A text shorter than a shingle is linked only to texts of the same
-    words.
+    blank texts form one class. A text shorter than a shingle is linked only to equal ones.
     """
     return _classify(docs, settings).drop("key")
 
@@ -80,9 +79,8 @@ def _classify(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
         )
     ).frame
     one_of = (F.first(name).alias(name) for name in ("bytes", "bands"))
-    distinct = signed.groupBy("digest").agg(
-        F.min(F.struct("key", "doc_id")).alias("first"), *one_of
-    )
+    first = F.min(F.struct("key", "doc_id")).alias("first")
+    distinct = signed.groupBy("digest").agg(first, *one_of)
     nodes = materialize(distinct.withColumn("node", fresh_id(0))).frame
 
     classes = _with_class(nodes, _verified_links(docs, nodes, settings))
@@ -130,52 +128,52 @@ def _groups(nodes: DataFrame) -> DataFrame:
 
 def _verified_links(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Each linked node as ``high``, with the lowest node of its class as ``low``."""
-
-    def blocks_for(chosen: Column) -> Column:
-        by_size = F.ceil(F.sum(F.when(chosen, F.col("bytes"))) / settings.block_bytes)
-        return F.least(by_size, F.count_if(chosen))
-
     members = materialize(_groups(nodes)).frame
-    centre = F.max_by("node", "centrality").alias("centre")
-    plans = members.groupBy("group").agg(blocks_for(F.lit(True)).alias("blocks"), centre)
+    texts = _texts_of(members, docs, settings)
+    plans = members.groupBy("group").agg(
+        _blocks_for(F.lit(True), settings).alias("blocks"),
+        F.max_by("node", "centrality").alias("centre"),
+    )
     plans = materialize(plans, large=F.count_if(F.col("blocks") > 1))
     members = join_one(members, plans.frame, "group", "inner")
 
-    wanted = broadcast_if_few(
-        materialize(members.select("key", "node").distinct()), settings.broadcast_rows
-    )
-    keyed = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    texts = materialize(
-        join_one(keyed, wanted, "key", "inner").select("node", "text").distinct()
-    ).frame
-
     own_block = F.array(F.pmod("centrality", "blocks"))
     blocks = F.when(F.col("node") == F.col("centre"), _below(F.col("blocks"))).otherwise(own_block)
-    dealt = members.select(
-        "group", F.explode(blocks).alias("task"), "node", F.col("node").alias("class")
-    )
-    links = contract_edges(_link(dealt, texts, settings))
+    dealt = members.select("group", F.explode(blocks).alias("task"), "node")
+    links = contract_edges(_link(dealt.withColumn("class", F.col("node")), texts, settings))
     if not plans.metrics["large"]:
         return links
-
-    large = _with_class(members.where("blocks > 1"), links)
-    centres = large.where("node = centre").select("group", F.col("class").alias("central"))
-    large = join_one(large, centres, "group", "inner").withColumn("out", F.expr("class <> central"))
-    large = materialize(large).frame
-    sides = {"outer": blocks_for(F.col("out")), "inner": blocks_for(~F.col("out"))}
-    sizes = large.groupBy("group").agg(*(value.alias(name) for name, value in sides.items()))
-    tiled = _tiles(join_one(large, sizes.where("outer > 0"), "group", "inner"))
+    tiled = _tiles(_with_class(members.where("blocks > 1"), links), settings)
     return contract_edges(links.union(_link(tiled, texts, settings)))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _texts_of(members: DataFrame, docs: DataFrame, settings: NearDuplicates) -> DataFrame:
+    wanted = materialize(members.select("key", "node").distinct())
+    keyed = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    found = join_one(keyed, broadcast_if_few(wanted, settings.broadcast_rows), "key", "inner")
+    return materialize(found.select("node", "text").distinct()).frame
+
+
+def _blocks_for(chosen: Column, settings: NearDuplicates) -> Column:
+    """Aggregate: into how many blocks the chosen nodes go."""
+    by_size = F.ceil(F.sum(F.when(chosen, F.col("bytes"))) / settings.block_bytes)
+    return F.least(by_size, F.count_if(chosen))
+
+
+def _tiles(members: DataFrame, settings: NearDuplicates) -> DataFrame:
     """A task for each pair of blocks of which one at least lies outside the central class."""
     out, outer, inner = F.col("out"), F.col("outer"), F.col("inner")
+    centres = members.where("node = centre").select("group", F.col("class").alias("central"))
+    members = join_one(members, centres, "group", "inner")
+    members = materialize(members.withColumn("out", F.expr("class <> central"))).frame
+    sizes = members.groupBy("group").agg(
+        _blocks_for(out, settings).alias("outer"), _blocks_for(~out, settings).alias("inner")
+    )
+    members = join_one(members, sizes.where(outer > 0), "group", "inner")
+
     block = F.when(out, F.pmod("centrality", outer)).otherwise(outer + F.pmod("centrality", inner))
     partners = F.array_remove(_below(F.when(out, outer + inner).otherwise(outer)), block)
-    tasks = F.transform(
-        partners, lambda other: F.struct(F.least(block, other), F.greatest(block, other))
-    )
+    tasks = F.transform(partners, lambda other: F.sort_array(F.array(block, other)))
     return members.select("group", F.explode(tasks).alias("task"), "node", "class")
 
 

@@ -48,8 +48,7 @@ def tokenize_pieces(
     """Each text's token ids, then ``end_id``, cut into pieces of ``capacity`` and a shorter last.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (unsigned 32-bit, little
-    endian). An empty text is one piece with the end id alone; every repeated row has its own
-    pieces.
+    endian). An empty text is one piece with the end id alone; each repeated row has its own.
 
     ``by_word`` encodes each distinct word of a batch only once, which is several times faster. It
     is right for tokenizers that drop white space and never merge across it.
@@ -125,11 +124,8 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
             filled, rest = divmod(pieces, per_sequence)
             touched = filled + (rest > 0)
-            for taken, start, end in (
-                (per_sequence, 0, filled),
-                (rest, filled, touched),
-                (0, touched, sequences),
-            ):
+            shares = (per_sequence, 0, filled), (rest, filled, touched), (0, touched, sequences)
+            for taken, start, end in shares:
                 if end > start and room > taken * length:
                     insort(runs, (room - taken * length, first + start, end - start))
     return plan

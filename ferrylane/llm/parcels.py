@@ -1,5 +1,7 @@
 """Carry integer arrays through a shuffle as one binary value, at a few bytes per entry."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,11 +39,17 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     return arrays
 
 
-def parcel_table(rows: list[tuple[int, int, bytes]]) -> pa.Table:
+def parcel_table(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
     """Rows of target, source and parcel, in the shape of `PARCELS`."""
+    rows = list(rows)
     return pa.table([[row[column] for row in rows] for column in range(3)], schema=_SCHEMA)
 
 
+def by_source(mail: pa.Table) -> dict[int, bytes]:
+    """The parcels for one target, of which each source has sent one."""
+    return dict(zip(mail["source"].to_pylist(), mail["parcel"].to_pylist(), strict=True))
+
+
 def by_target(targets: np.ndarray) -> dict[int, np.ndarray]:
     """For each target that occurs, the positions of its entries, in their order."""
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")

@@ -31,7 +31,7 @@ PAGES = (
 )
 _HEADER_BYTES = 512
 _SORTED_URL_CHARACTERS = 200
-_MIN_SHARDS, _MIN_SHARD_BYTES = 64, 2**18
+_MIN_SHARDS, _MIN_SHARD_BYTES = 64, 2**20
 _SAMPLES_PER_SHARD = 16
 _COPIES_PER_ROW = 10_000
 _BATCH_BYTES = 2**22
@@ -41,8 +41,8 @@ def write_archive(
     pages: DataFrame,
     folder: str,
     date: str = "1970-01-01T00:00:00Z",
-    file_bytes: int = 2**28,
-    shard_bytes: int = 2**31,
+    file_bytes: int = 2**27,
+    shard_bytes: int = 2**30,
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html``, and return the manifest.
 
@@ -62,8 +62,9 @@ def write_archive(
     plan = materialize(_plan_records(rows), bytes=F.sum("weight"))
 
     parts = side_by_side(plan.frame.drop("weight"), rows.select("key", "payload"))
-    sharded = _with_shard(parts, _shard_bounds(plan, shard_bytes))
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "key", "payload_bytes")
+    bounds = _shard_bounds(plan, shard_bytes)
+    sharded = _with_shard(parts, bounds).repartitionById(len(bounds) + 1, "shard")
+    in_order = sharded.sortWithinPartitions("shard", "key", "payload_bytes")
     uri, schema = target.portable_uri(), to_arrow_schema(struct_of(MANIFEST))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
