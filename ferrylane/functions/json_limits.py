@@ -26,9 +26,8 @@ def within_limits(text: Column, mark: str) -> Column:
 
     @F.arrow_udf("string")
     def rewritten(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [one and _rewrite(one, mark) or None for one in texts.to_pylist()], "string"
-        )
+        documents = [_rewrite(one, mark) if one else None for one in texts.to_pylist()]
+        return pa.array(documents, pa.string())
 
     return rewritten(text)
 

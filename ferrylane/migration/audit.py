@@ -11,7 +11,7 @@ from ferrylane.errors import PhaseRefused
 from ferrylane.migration.constraints import CONSTRAINT_COUNTS
 from ferrylane.migration.ledger import Ledger
 from ferrylane.migration.loading import ORDER_LOAD
-from ferrylane.migration.model import ENTITIES, raw_layer
+from ferrylane.migration.model import ENTITIES, HEADERS, raw_layer
 from ferrylane.migration.scope import SCOPE_TABLES, forget_baseline
 from ferrylane.migration.staging import STAGED_KEYS, restaged_name, stored_name
 from ferrylane.migration.target import Target
@@ -108,9 +108,8 @@ def drop_working_layers(warehouse: Warehouse) -> list[str]:
     if warehouse.get("archived_run") != asdict(Ledger(warehouse).current):
         raise PhaseRefused("archive the audit trail before dropping the working layers")
     raw = raw_layer(warehouse)
-    staged = sorted(
-        {*map(stored_name, STAGED_KEYS), *map(restaged_name, STAGED_KEYS), *SCOPE_TABLES}
-    )
+    staged = [name(table) for name in (stored_name, restaged_name) for table in STAGED_KEYS]
+    staged = sorted({*staged, *SCOPE_TABLES, HEADERS})
     with warehouse.transaction() as draft:
         raw.drop(draft)
         for name in staged:

@@ -7,21 +7,22 @@ patched.
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import concurrently, map_concurrently
+from ferrylane.concurrency import map_concurrently
 from ferrylane.functions.contacts import display_name
 from ferrylane.migration.model import CUSTOMER, ORDER, PRODUCT, SOURCE_TABLES, Entity, codes_of
 from ferrylane.operators.changes import newer_writes, replacements
-from ferrylane.operators.checks import expect_empty, gate, utc_now
+from ferrylane.operators.checks import Check, gate, utc_now
 from ferrylane.operators.comparison import multiset_difference
 from ferrylane.operators.frames import labelled, named
 from ferrylane.operators.joins import semi_join
 from ferrylane.operators.lookups import translate, unmapped_codes
 from ferrylane.operators.versions import latest_per_key
-from ferrylane.sources.warehouse import Warehouse
+from ferrylane.sources.warehouse import Draft, Warehouse
 
 UNMAPPED, RUNS = "values_without_old_code", "reverse_syncs"
 
@@ -42,42 +43,38 @@ def sync_back(
     Per record the highest ``write_id`` replaces it wholly or deletes it. Codes that the old shop
     never had are carried over unchanged, and listed in ``values_without_old_code``.
     """
-    started_at, patched = utc_now(), {}
+    started_at = utc_now()
     with warehouse.transaction() as draft:
-
-        def apply(entity: Entity, log: DataFrame) -> DataFrame:
-            table, keys = fallback_name(entity.table), SOURCE_TABLES[entity.table].keys
-            known = draft.read_or_empty(_deciding(entity), log.schema)
-            draft.patch(
-                _deciding(entity),
-                newer_writes(known, log, [entity.key], ["write_id"]),
-                [entity.key],
-            )
-            deciding = draft.read(_deciding(entity))
-            desired = _OLD_SHAPES[entity](deciding.where("NOT deleted"), code_map)
-            current = semi_join(draft.read(table), deciding, entity.key)
-            patched[table] = draft.patch(table, replacements(current, desired, keys), keys).rows
-            return multiset_difference(desired, semi_join(draft.read(table), deciding, entity.key))
-
-        differences = map_concurrently(draft.spark, apply, writes)
-        unmapped = {}
-        for name, (entity, column) in _CODED.items():
-            used = draft.read(_deciding(entity)).where(~F.col("deleted") & F.isnotnull(column))
-            unmapped[name] = (
-                unmapped_codes(used, column, _reversed(code_map, name)).toDF("value", "records")
-            )
-        checks, _ = concurrently(
-            draft.spark,
-            lambda: expect_empty(
-                **{f"{e.table}_not_arrived": rows for e, rows in differences.items()}
-            ),
-            lambda: draft.replace(UNMAPPED, labelled("entity", unmapped)),
-        )
-        gate(warehouse, "reverse_sync", checks)
-        run = {"started_at": started_at, "finished_at": utc_now(), "changed_rows": patched}
+        applied = map_concurrently(draft.spark, partial(_apply, draft, code_map), writes)
+        draft.replace(UNMAPPED, _values_without_old_code(draft, code_map))
+        gate(warehouse, "reverse_sync", [proof for _, proof in applied.values()])
+        changed = {entity.table: rows for entity, (rows, _) in applied.items()}
+        run = {"started_at": started_at, "finished_at": utc_now(), "changed_rows": changed}
         draft.put(RUNS, [*draft.get(RUNS, []), run])
 
 
+def _apply(draft: Draft, code_map: DataFrame, entity: Entity, log: DataFrame) -> tuple[int, Check]:
+    """Patch one table. Returns the rows changed, and the proof that every deciding write is in."""
+    table, keys = fallback_name(entity.table), SOURCE_TABLES[entity.table].keys
+    record, known = [entity.key], draft.read_or_empty(_deciding(entity), log.schema)
+    draft.patch(_deciding(entity), newer_writes(known, log, record, ["write_id"]), record)
+    deciding = draft.read(_deciding(entity))
+
+    desired = _OLD_SHAPES[entity](deciding.where("NOT deleted"), code_map)
+    current = semi_join(draft.read(table), deciding, record)
+    patch = draft.patch(table, replacements(current, desired, keys), keys)
+    missing = multiset_difference(desired, semi_join(draft.read(table), deciding, record))
+    return patch.rows, Check.equal(f"{entity.table}_not_arrived", 0, missing.count())
+
+
+def _values_without_old_code(draft: Draft, code_map: DataFrame) -> DataFrame:
+    unmapped = {}
+    for name, (entity, column) in _CODED.items():
+        used = draft.read(_deciding(entity)).where(~F.col("deleted") & F.isnotnull(column))
+        unmapped[name] = unmapped_codes(used, column, _reversed(code_map, name))
+    return labelled("entity", unmapped).toDF("entity", "value", "records")
+
+
 def _deciding(entity: Entity) -> str:
     return f"deciding_{entity.name}_writes"
 

@@ -17,6 +17,8 @@ SOURCE_TABLES = {
 
 # The columns that the old shop repeats on every line of an order.
 ORDER_HEADER = ("cust_no", "order_date", "status_code")
+# Under this name a snapshot may carry the result of `order_headers`, once that is stored.
+HEADERS = "order_headers"
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,9 @@ class Entity:
 
     def keys_in(self, shop: Snapshot) -> DataFrame:
         """The key of each record, once."""
-        keys = shop[self.table].select(self.key)
-        return keys if SOURCE_TABLES[self.table].keys == (self.key,) else keys.distinct()
+        if SOURCE_TABLES[self.table].keys == (self.key,):
+            return shop[self.table].select(self.key)
+        return shop.get(HEADERS, shop[self.table]).select(self.key).distinct()
 
     def source_key(self) -> Column:
         """The key as text, the form in which control tables name records of every kind."""
@@ -56,6 +59,13 @@ def read_shop(spark: SparkSession, data_dir: str, copy: str, *names: str) -> dic
     }
 
 
+def order_headers(shop: Snapshot) -> DataFrame:
+    """Each order with every distinct header that its lines have."""
+    if HEADERS in shop:
+        return shop[HEADERS]
+    return shop[ORDER.table].select("order_no", *ORDER_HEADER).distinct()
+
+
 def raw_layer(warehouse: Warehouse) -> RawLayer:
     """The raw copy of the old shop in a warehouse."""
     return RawLayer(warehouse, SOURCE_TABLES)

@@ -13,7 +13,7 @@ from ferrylane.migration.cutover import late_rows, smoke_tests
 from ferrylane.migration.deletions import Deleted, apply_deletions, unapplied_deletions
 from ferrylane.migration.ledger import DONE, FAILED, PHASES, RUNNING, Ledger
 from ferrylane.migration.loading import ORDER_LOAD, load_target
-from ferrylane.migration.model import ORDER, raw_layer
+from ferrylane.migration.model import HEADERS, ORDER, order_headers, raw_layer
 from ferrylane.migration.reconciliation import reconcile
 from ferrylane.migration.scope import Scope, forget_baseline, set_baseline
 from ferrylane.migration.target import Target
@@ -22,6 +22,7 @@ from ferrylane.migration.validation import (
     Findings,
     RejectRate,
     find_problems,
+    quarantine,
     reject_rates,
     rejected_keys,
     store_findings,
@@ -182,28 +183,35 @@ class Migration:
                 forget_baseline(draft)
 
     def _validate(self) -> None:
-        run, code_map = self.ledger.current, self.warehouse.read("code_map")
+        run = self.ledger.current
         if run.kind == "full" or self.settings.reprocess_all:
             forget_baseline(self.warehouse)
-        shop, scope = self.current_shop(), Scope.open(self.raw, run.run_id)
-        shares = [scope.standing_findings()] if scope else []
-        if not self._nothing_changed():
-            shares.insert(0, find_problems(scope.shop() if scope else shop, code_map, shop))
-        found = store_findings(self.warehouse, run.run_id, *shares)
-        if not self._nothing_changed():
-            self.warehouse.put("reject_rates", [astuple(r) for r in reject_rates(shop, found)])
+        scope = Scope.open(self.raw, run.run_id)
+        if self._nothing_changed():
+            store_findings(self.warehouse, run.run_id, scope.standing_findings())
+        else:
+            self.warehouse.put("reject_rates", list(map(astuple, self._quarantine(scope))))
         rates = (RejectRate(*rate) for rate in self.warehouse.get("reject_rates"))
         self._gate("validate", [rate.check(self.settings.max_reject_percent) for rate in rates])
 
+    def _quarantine(self, scope: Scope | None) -> list[RejectRate]:
+        whole, code_map = self.current_shop(), self.warehouse.read("code_map")
+        self.warehouse.save(HEADERS, order_headers(scope.shop() if scope else whole))
+        shop, run_id = self._shop_in_scope(), self.ledger.current.run_id
+        if not scope:
+            return reject_rates(shop, quarantine(self.warehouse, run_id, shop, code_map))
+        shares = find_problems(shop, code_map, whole), scope.standing_findings()
+        return reject_rates(whole, store_findings(self.warehouse, run_id, *shares))
+
     def _transform(self) -> None:
         if self._nothing_changed():
             return
-        found, code_map = self.findings(), self.warehouse.read("code_map")
+        inputs = self._shop_in_scope(), self.findings(), self.warehouse.read("code_map")
         with self.warehouse.transaction() as draft:
             if scope := Scope.stored(self.raw):
-                staging.restage(draft, scope.shop(), found, code_map, scope.keys())
+                staging.restage(draft, *inputs, scope.keys())
             else:
-                staging.rebuild(draft, self.current_shop(), found, code_map)
+                staging.rebuild(draft, *inputs)
             Checkpoint(ORDER_LOAD).store(draft)
 
     def _reconcile(self) -> None:
@@ -258,6 +266,11 @@ class Migration:
         checks = [Check(c["check_name"], c["expected"], c["actual"], c["ok"]) for c in earlier]
         return checks if all(check.ok for check in checks) else []
 
+    def _shop_in_scope(self) -> Snapshot:
+        scope = Scope.stored(self.raw)
+        shop = scope.shop() if scope else self.current_shop()
+        return {**shop, HEADERS: self.warehouse.read(HEADERS)}
+
     def _staged_in_scope(self) -> staging.Staged:
         if Scope.stored(self.raw) and not self._nothing_changed():
             return staging.restaged_tables(self.warehouse)

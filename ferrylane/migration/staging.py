@@ -11,7 +11,7 @@ from ferrylane.functions.contacts import address_parts, is_address, name_parts,
 from ferrylane.functions.money import exact_total, line_cents, parse_cents, parse_quantity
 from ferrylane.functions.temporal import parse_shop_date
 from ferrylane.functions.text import folded
-from ferrylane.migration.model import CUSTOMER, ORDER, ORDER_HEADER, PRODUCT, Entity, codes_of
+from ferrylane.migration.model import CUSTOMER, ORDER, PRODUCT, Entity, codes_of, order_headers
 from ferrylane.migration.validation import Findings, accepted
 from ferrylane.operators.changes import replacements
 from ferrylane.operators.duplicates import alias_map, first_present, survivors
@@ -174,7 +174,7 @@ def _stage(
         aliases = store("customer_alias", customer_aliases(good[CUSTOMER], clean))
         if ORDER in good:
             # The lines of an accepted order agree on its header, so it is left exactly once.
-            headers = {ORDER.table: shop[ORDER.table].select("order_no", *ORDER_HEADER).distinct()}
+            headers = {ORDER.table: order_headers(shop)}
             store("orders", clean_orders(accepted(headers, found, ORDER), aliases, code_map))
 
     def stage_catalog() -> None:

@@ -21,9 +21,10 @@ from ferrylane.migration.model import (
     PRODUCT,
     Entity,
     codes_of,
+    order_headers,
 )
 from ferrylane.operators.checks import Check
-from ferrylane.operators.constraints import conflicting_headers
+from ferrylane.operators.constraints import repeated_keys
 from ferrylane.operators.frames import in_few_files, labelled, union_all
 from ferrylane.operators.joins import anti_join, join_one, semi_join, with_match
 from ferrylane.operators.lookups import translate
@@ -46,13 +47,13 @@ def find_problems(
     """
     parents = _parent_rules(shop, code_map)
     found = {entity: _findings(entity, *ruled) for entity, ruled in parents.items()}
-    if whole_shop is not None and whole_shop is not shop:
+    if whole_shop is not None:
         parents = _parent_rules(whole_shop, code_map)
     if ORDER.table in shop:
         # Each rule that needs other rows gets a join of its own. A join then shuffles only the
         # line's key and the one column concerned, and the formats need no shuffle at all.
         lines = shop[ORDER.table]
-        parts = [_line_rules(lines, code_map), _header_rules(lines)]
+        parts = [_line_rules(lines, code_map), _header_rules(lines, order_headers(shop))]
         parts += [_inherited_rules(lines, entity, *ruled) for entity, ruled in parents.items()]
         found[ORDER] = union_all(_findings(ORDER, *ruled) for ruled in parts)
     return found
@@ -105,9 +106,9 @@ def _line_rules(lines: DataFrame, code_map: DataFrame) -> RowsAndRules:
     ]
 
 
-def _header_rules(lines: DataFrame) -> RowsAndRules:
+def _header_rules(lines: DataFrame, headers: DataFrame) -> RowsAndRules:
     """All lines of an order must repeat the same header."""
-    disputed = semi_join(lines, conflicting_headers(lines, "order_no", ORDER_HEADER), "order_no")
+    disputed = semi_join(lines, repeated_keys(headers, ["order_no"]), "order_no")
     rows = disputed.withColumn("header", F.to_json(F.struct(*ORDER_HEADER)))
     return rows, [Rule("inconsistent_header", "header", F.lit(True), "the order's lines disagree")]
 

@@ -2,7 +2,7 @@
 
 What a write does depends on what is stored when its turn comes, so the last write alone does not
 decide. Accepted writes are therefore logged. An order whose new writes all follow those it has seen
-goes on from its stored values; one that gets a late or repeated write replays its own log.
+goes on from its stored values; one that gets a late write replays its own log.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,9 +12,9 @@ from ferrylane.concurrency import concurrently
 from ferrylane.functions.money import MONEY, float_to_money
 from ferrylane.operators.changes import inserts, upserts
 from ferrylane.operators.frames import named
-from ferrylane.operators.joins import join_one, semi_join
+from ferrylane.operators.joins import anti_join, join_one, semi_join
 from ferrylane.plans.workspace import workspace
-from ferrylane.sources.parquet import scratch_tables
+from ferrylane.sources.parquet import Store, scratch_tables
 from ferrylane.sources.tables import read_table, stream_table
 from ferrylane.sources.warehouse import Draft, Warehouse
 from ferrylane.streaming.batches import catch_up, key_ranges
@@ -77,23 +77,26 @@ def _sync_batch(draft: Draft, batch: DataFrame) -> None:
     arrived = new.groupBy(*_KEY).agg(F.min("write_id").alias("earliest"))
     orders = arrived.join(stored.join(arrived, _KEY, "left_semi"), _KEY, "left")
     with scratch_tables(draft.spark) as store:
-        late = (F.col("earliest") < F.col("seen")).eqNullSafe(True)
-        orders = store(orders.withColumn("late", late)).frame
-        replayed = semi_join(
-            draft.read_around(LOG, orders.where("late")), orders.where("late"), _KEY
-        )
-        runs = _runs(replayed.unionByName(semi_join(new, orders.where("NOT late"), _KEY)), orders)
-        while (
-            folded := store(_fold(runs), unsettled=F.count_if("unsettled"))
-        ).metrics["unsettled"]:
-            runs = folded.frame
-        outcome = folded.frame.groupBy(*_KEY).agg(
-            F.max_by("outcome.now", "run").alias("now"),
-            F.max(F.greatest("outcome.last_write_id", "last_write_id")).alias("last_write_id"),
-            F.max(F.array_max("writes.write_id")).alias("seen"),
-        )
+        is_late = (F.col("earliest") < F.col("seen")).eqNullSafe(True)
+        orders = store(orders.withColumn("late", is_late)).frame
+        late = orders.where("late")
+        replayed = semi_join(draft.read_around(LOG, late), late, _KEY)
+        runs = _runs(replayed.unionByName(anti_join(new, late, _KEY)), orders)
         known = orders.where(F.isnotnull("now")).select(*stored.columns)
-        draft.patch(PRICES, upserts(known, outcome, _KEY), _KEY)
+        draft.patch(PRICES, upserts(known, _outcomes(runs, store), _KEY), _KEY)
+
+
+def _outcomes(runs: DataFrame, store: Store) -> DataFrame:
+    """Each order's state after all its runs."""
+    unsettled = True
+    while unsettled:
+        folded = store(_fold(runs), unsettled=F.count_if("unsettled"))
+        runs, unsettled = folded.frame, folded.metrics["unsettled"]
+    return runs.groupBy(*_KEY).agg(
+        F.max_by("outcome.now", "run").alias("now"),
+        F.max(F.greatest("outcome.last_write_id", "last_write_id")).alias("last_write_id"),
+        F.max(F.array_max("writes.write_id")).alias("seen"),
+    )
 
 
 def _runs(writes: DataFrame, orders: DataFrame) -> DataFrame:
@@ -133,16 +136,13 @@ def _fold(runs: DataFrame) -> DataFrame:
 def _apply(state: Column, write: Column) -> Column:
     now, price, unit_price = state["now"], write["price"], write["unit_price"]
     as_float = unit_price.cast("double")
+    completed = _pair(F.coalesce(price, as_float), F.coalesce(unit_price, write["converted"]))
+    new_decimal = unit_price.isNotNull() & ~unit_price.eqNullSafe(now["unit_price"])
+    new_float = price.isNotNull() & ~price.eqNullSafe(now["price"])
     written = (
-        F.when(
-            now.isNull(),
-            _pair(F.coalesce(price, as_float), F.coalesce(unit_price, write["converted"])),
-        )
-        .when(
-            unit_price.isNotNull() & ~unit_price.eqNullSafe(now["unit_price"]),
-            _pair(as_float, unit_price),
-        )
-        .when(price.isNotNull() & ~price.eqNullSafe(now["price"]), _pair(price, write["converted"]))
+        F.when(now.isNull(), completed)
+        .when(new_decimal, _pair(as_float, unit_price))
+        .when(new_float, _pair(price, write["converted"]))
     )
     changed = F.struct(written.alias("now"), write["write_id"].alias("last_write_id"))
     return F.when(written.isNull(), state).otherwise(changed)

@@ -19,6 +19,12 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs run faster without the optimizing compiler and large memory pages.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m"
+        ),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
     }
     # As on a cluster, a failed task is tried again.
     session = build_session("local[*,2]", settings)

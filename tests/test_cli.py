@@ -18,10 +18,13 @@ def test_a_migration_from_the_command_line(spark, tmp_path, capsys):
     run("phase", "load", *source, *warehouse, status=1)
     run("retry", *source, *warehouse)
     assert "unmapped_country" in run("report", *warehouse)
+    assert "not_null" in run("constraints", *warehouse)
+    published = run("publish", *warehouse, "--to", tmp_path / "published").strip()
+    assert spark.read.parquet(f"{published}/orders").count() == 5797
     run("cleanup", *warehouse, status=1)
     run("archive", *warehouse, "--to", tmp_path / "archive")
     dropped = run("cleanup", *warehouse).split()
-    assert len(dropped) == 10
+    assert len(dropped) == 11
     assert set(dropped) < set(run("unused", *warehouse).split())
     assert "orders: 5797 rows before, 5797 removed, 0 left" in run("rollback", *warehouse)
 
