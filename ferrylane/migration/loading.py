@@ -23,12 +23,11 @@ from ferrylane.operators.resumable import (
     Checkpoint,
     Cuts,
     KeyRange,
-    commits_for,
     page_cuts,
     run_in_slices,
 )
 from ferrylane.sources.inline import struct_of
-from ferrylane.sources.parquet import Store, Written, scratch_tables
+from ferrylane.sources.parquet import Store, Written, scratch_tables, stored_bytes
 from ferrylane.sources.warehouse import Draft, Warehouse
 
 ORDER_LOAD = "load_orders"
@@ -118,12 +117,12 @@ def load_orders(
     inputs = {name: staged[name] for name in ("orders", "order_line")}
 
     def plan_cuts(pending: KeyRange) -> Cuts:
-        orders, commits = staged["orders"], commits_for(BYTES_PER_COMMIT, *inputs.values())
-        if commits <= 1 and orders_per_commit is max_batches is None:
+        orders, size = staged["orders"], stored_bytes(*inputs.values())
+        if size <= BYTES_PER_COMMIT and orders_per_commit is None and max_batches is None:
             return [None]
-        size = orders_per_commit or int(orders.count() / commits)
+        per_commit = orders_per_commit or orders.count() * BYTES_PER_COMMIT // size
         pending_orders = orders.where(pending.holds)
-        return page_cuts(pending_orders, "order_no", orders_per_batch, max_batches, size)
+        return page_cuts(pending_orders, "order_no", orders_per_batch, max_batches, per_commit)
 
     def write_slice(draft: Draft, in_slice: Staged, keys: KeyRange, _: Checkpoint) -> int:
         with scratch_tables(draft.spark) as store:

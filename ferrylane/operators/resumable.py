@@ -17,6 +17,7 @@ from ferrylane.concurrency import map_concurrently
 from ferrylane.functions.identifiers import range_number
 from ferrylane.operators.frames import log
 from ferrylane.operators.numbering import with_position
+from ferrylane.sources.parquet import stored_bytes
 from ferrylane.sources.warehouse import Draft, Tables, Warehouse
 
 BYTES_PER_COMMIT = 32 * 2**30
@@ -65,13 +66,6 @@ class KeyRange:
         return above if self.up_to is None else above & (F.col(self.key) <= self.up_to)
 
 
-def commits_for(bytes_per_commit: int, *inputs: DataFrame) -> float:
-    """How many commits' worth of stored bytes lie behind the inputs; always above zero."""
-    plans = (frame._jdf.queryExecution().analyzed().collectLeaves() for frame in inputs)
-    scans = (leaves.apply(place) for leaves in plans for place in range(leaves.size()))
-    return max(1, sum(int(scan.stats().sizeInBytes()) for scan in scans)) / bytes_per_commit
-
-
 def run_in_slices(
     warehouse: Warehouse,
     job: str,
@@ -227,7 +221,7 @@ def backfill(
     total = warehouse.get(f"progress/{table}", {}).get("total") or source.count()
 
     def plan_cuts(pending: KeyRange) -> Cuts:
-        per_commit = max(1, int(total / commits_for(bytes_per_commit, source)))
+        per_commit = max(1, total * bytes_per_commit // stored_bytes(source))
         if per_commit >= total and max_batches is None:
             return [None]
         return range_cuts(source.where(pending.holds), key, batch_size, max_batches, per_commit)

@@ -47,6 +47,13 @@ def read_folders(spark: SparkSession, schema_json: str, paths: Sequence[str]) ->
     return spark.read.schema(schema).parquet(*paths)
 
 
+def stored_bytes(*frames: DataFrame) -> int:
+    """The size of the files behind some frames, as Spark's planner knows it; at least one byte."""
+    plans = (frame._jdf.queryExecution().analyzed().collectLeaves() for frame in frames)
+    scans = (leaves.apply(place) for leaves in plans for place in range(leaves.size()))
+    return max(1, sum(int(scan.stats().sizeInBytes()) for scan in scans))
+
+
 def write_folder(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
 ) -> Written:
