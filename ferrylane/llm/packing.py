@@ -8,6 +8,7 @@ list of slots per length, and the n-th piece of a length takes the n-th slot.
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -22,11 +23,12 @@ from tokenizers import Tokenizer
 from ferrylane.llm.corpus import text_or_empty
 from ferrylane.llm.words import slices
 from ferrylane.sources.inline import inline
-from ferrylane.sources.parquet import materialize
+from ferrylane.sources.parquet import materialize, stored_bytes
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-_SHARED_WORDS_BYTES, _ENCODED_AT_ONCE_BYTES = 2**24, 2**16
+_TASK_BYTES, _MEMORY_BYTES = 2**27, 48 * 2**20
+_LOOKED_UP_AT_ONCE_BYTES, _ENCODED_AT_ONCE_BYTES = 2**23, 2**16
 _MIN_LANES = 256
 _PIECES_PER_LANE = 1_000_000
 
@@ -50,11 +52,10 @@ def tokenize_pieces(
     Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (unsigned 32-bit, little
     endian). An empty text is one piece with the end id alone; each repeated row has its own.
 
-    ``by_word`` encodes each distinct word of a batch only once, which is several times faster. It
-    is right for tokenizers that drop white space and never merge across it.
+    With ``by_word``, a task remembers the ids of the words that it has met, which is several times
+    faster. That is right for tokenizers that drop white space and never merge across it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encode = _encode_by_word if by_word else _encode_whole
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core. The tokenizer's own threads would only cost time and memory.
@@ -62,16 +63,19 @@ def tokenize_pieces(
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        encode = _WordMemory(tokenizer).encode if by_word else partial(_encode_whole, tokenizer)
         for batch in batches:
-            for part in slices(batch["text"], _SHARED_WORDS_BYTES):
-                doc_ids = iter(batch["doc_id"][part].to_pylist())
-                for encoded in encode(tokenizer, batch["text"][part]):
-                    rows = [_cut(next(doc_ids), ids, capacity, end_id) for ids in encoded]
-                    columns = map(pa.array, zip(*chain(*rows), strict=True), _PIECE_TYPES)
-                    yield pa.record_batch([*columns], ["doc_id", "piece", "start", "length", "ids"])
+            doc_ids = iter(batch["doc_id"].to_pylist())
+            for encoded in encode(batch["text"]):
+                rows = [_cut(next(doc_ids), ids, capacity, end_id) for ids in encoded]
+                columns = map(pa.array, zip(*chain(*rows), strict=True), _PIECE_TYPES)
+                yield pa.record_batch([*columns], ["doc_id", "piece", "start", "length", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(tokenize, _PIECES)
+    # Every task starts with an empty memory, so small splits are joined, down to one per core.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, stored_bytes(docs) // _TASK_BYTES), 2**31 - 1)
+    return texts.coalesce(tasks).mapInArrow(tokenize, _PIECES)
 
 
 def _cut(doc_id: int | None, ids: np.ndarray, capacity: int, end_id: int) -> Iterator[tuple]:
@@ -87,14 +91,32 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[list[i
         yield [encoding.ids for encoding in encoded]
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[np.ndarray]]:
-    splits = [pc.ascii_split_whitespace(texts[part]) for part in slices(texts)]
-    coded = pa.chunked_array(split.flatten() for split in splits).dictionary_encode().chunks
-    encoded = _encode_whole(tokenizer, coded[0].dictionary)
-    ids_of_word = pa.concat_arrays(pa.array(ids, pa.list_(pa.uint32())) for ids in encoded)
-    for split, words in zip(splits, coded, strict=True):
-        ids = ids_of_word.take(words.indices)
-        yield np.split(ids.values.to_numpy(), ids.offsets.take(split.offsets[1:-1]).to_numpy())
+class _WordMemory:
+    """The ids of words, up to about `_MEMORY_BYTES`. The first met stay, so the common ones do."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+        """The ids of each text, in portions."""
+        for part in slices(texts, _LOOKED_UP_AT_ONCE_BYTES):
+            split = pc.ascii_split_whitespace(texts[part].cast(pa.string()))
+            words = split.flatten().dictionary_encode()
+            ids = self._ids_of(words.dictionary).take(words.indices)
+            yield np.split(ids.values.to_numpy(), ids.offsets.take(split.offsets[1:-1]).to_numpy())
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self.words, distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(unknown)
+        new_ids = [pa.array(ids, self.ids.type) for ids in _encode_whole(self.tokenizer, new_words)]
+        found = pa.concat_arrays([self.ids.filter(places.is_valid()), *new_ids])
+        if self.words.nbytes + self.ids.nbytes < _MEMORY_BYTES:
+            self.words = pa.concat_arrays([self.words, new_words])
+            self.ids = pa.concat_arrays([self.ids, *new_ids])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
 
 
 def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
