@@ -196,11 +196,11 @@ class Migration:
 
     def _quarantine(self, scope: Scope | None) -> list[RejectRate]:
         whole, code_map = self.current_shop(), self.warehouse.read("code_map")
-        self.warehouse.save(HEADERS, order_headers(scope.shop() if scope else whole))
-        shop, run_id = self._shop_in_scope(), self.ledger.current.run_id
+        run_id = self.ledger.current.run_id
         if not scope:
+            shop = {**whole, HEADERS: self.warehouse.save(HEADERS, order_headers(whole))}
             return reject_rates(shop, quarantine(self.warehouse, run_id, shop, code_map))
-        shares = find_problems(shop, code_map, whole), scope.standing_findings()
+        shares = find_problems(scope.shop(), code_map, whole), scope.standing_findings()
         return reject_rates(whole, store_findings(self.warehouse, run_id, *shares))
 
     def _transform(self) -> None:
@@ -267,9 +267,9 @@ class Migration:
         return checks if all(check.ok for check in checks) else []
 
     def _shop_in_scope(self) -> Snapshot:
-        scope = Scope.stored(self.raw)
-        shop = scope.shop() if scope else self.current_shop()
-        return {**shop, HEADERS: self.warehouse.read(HEADERS)}
+        if scope := Scope.stored(self.raw):
+            return scope.shop()
+        return {**self.current_shop(), HEADERS: self.warehouse.read(HEADERS)}
 
     def _staged_in_scope(self) -> staging.Staged:
         if Scope.stored(self.raw) and not self._nothing_changed():

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrylane.concurrency import concurrently
+from ferrylane.concurrency import concurrently, map_concurrently
 from ferrylane.functions.contacts import address_parts, is_address, name_parts, strict_phone
 from ferrylane.functions.money import exact_total, line_cents, parse_cents, parse_quantity
 from ferrylane.functions.temporal import parse_shop_date
@@ -16,7 +16,7 @@ from ferrylane.migration.validation import Findings, accepted
 from ferrylane.operators.changes import replacements
 from ferrylane.operators.duplicates import alias_map, first_present, survivors
 from ferrylane.operators.frames import named
-from ferrylane.operators.joins import join_one, semi_join
+from ferrylane.operators.joins import anti_join, join_one, semi_join
 from ferrylane.operators.lookups import agreed_names, resolve, translate
 from ferrylane.sources.raw import Snapshot
 from ferrylane.sources.warehouse import Draft, Tables
@@ -144,16 +144,19 @@ def restage(
         if name not in _PATCHED_BY:
             return draft.replace(stored_name(name), rows).frame
         rows = draft.replace(restaged_name(name), rows).frame
-        return patch(name) if name == "customer_alias" else rows
-
-    def patch(name: str) -> DataFrame:
-        table, keys, entity = stored_name(name), STAGED_KEYS[name], _PATCHED_BY[name]
-        current = semi_join(draft.read(table), affected[entity].toDF(keys[0]), keys[0])
+        if name != "customer_alias":
+            return rows
+        # An affected order may belong to any customer.
+        return rows.union(anti_join(draft.read(stored_name(name)), affected[CUSTOMER], "cust_no"))
+
+    def patch(name: str, entity: Entity) -> None:
+        table, keys = stored_name(name), STAGED_KEYS[name]
+        scope = affected[entity].select(F.col(entity.key).alias(keys[0]))
+        current = semi_join(draft.read(table), scope, keys[0])
         draft.patch(table, replacements(current, draft.read(restaged_name(name)), keys), keys)
-        return draft.read(table)
 
     _stage(store, shop, found, code_map)
-    concurrently(draft.spark, *(partial(patch, n) for n in _PATCHED_BY if n != "customer_alias"))
+    map_concurrently(draft.spark, patch, _PATCHED_BY)
 
 
 def _stage(
