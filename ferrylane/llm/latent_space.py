@@ -10,7 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferrylane.llm.words import Passages, passages, slices, split_terms
 
@@ -18,6 +20,7 @@ WIDTH, STRIDE = 32, 16
 _BITS = 20
 _OVERSAMPLING, _POWER_STEPS = 16, 3
 _ROWS_AT_ONCE = 256
+_FAN_IN, _PIECE_BYTES = 64, 2**17
 
 
 @dataclass(frozen=True)
@@ -151,10 +154,25 @@ def _sum_over_partitions(
     rows: DataFrame, partial_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], zero: np.ndarray
 ) -> np.ndarray:
     """Add up one array per partition, in a tree, so that no process receives many of them."""
-    dtype = zero.dtype
-
-    def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sum": [partial_sum(batches).tobytes()]})
-
-    arrays = rows.mapInArrow(as_row, "sum binary").rdd.map(lambda row: np.frombuffer(row[0], dtype))
-    return (zero.ravel() + arrays.treeAggregate(0, np.add, np.add, depth=3)).reshape(zero.shape)
+    dtype, schema = zero.dtype, "group bigint, piece bigint, sum binary"
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, task = partial_sum(batches).tobytes(), TaskContext.get().partitionId()
+        for start in range(0, len(values), _PIECE_BYTES):
+            piece = values[start : start + _PIECE_BYTES]
+            yield pa.record_batch({"group": [task], "piece": [start], "sum": [piece]})
+
+    def add(pieces: pa.Table) -> pa.Table:
+        in_order = pieces.sort_by("sum")["sum"].to_pylist()
+        total = sum(np.frombuffer(piece, dtype) for piece in in_order)
+        return pieces[:1].drop_columns("sum").append_column("sum", pa.array([total.tobytes()]))
+
+    sums, arrays = rows.mapInArrow(in_pieces, schema), rows.rdd.getNumPartitions()
+    while arrays > 1:
+        joined = sums.withColumn("group", F.expr(f"group DIV {_FAN_IN}")).groupBy("group", "piece")
+        sums, arrays = joined.applyInArrow(add, schema), -(-arrays // _FAN_IN)
+    total = zero.flatten()
+    for _, start, piece in sums.collect():
+        values = np.frombuffer(piece, dtype)
+        total[start // dtype.itemsize :][: len(values)] += values
+    return total.reshape(zero.shape)

@@ -27,8 +27,8 @@ from ferrylane.sources.parquet import materialize, stored_bytes
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-_TASK_BYTES, _MEMORY_BYTES = 2**27, 48 * 2**20
-_LOOKED_UP_AT_ONCE_BYTES, _ENCODED_AT_ONCE_BYTES = 2**23, 2**16
+_TASK_BYTES, _MEMORY_BYTES = 2**27, 2**25
+_LOOKED_UP_AT_ONCE_BYTES, _ENCODED_AT_ONCE_BYTES = 2**22, 2**16
 _MIN_LANES = 256
 _PIECES_PER_LANE = 1_000_000
 
@@ -70,6 +70,8 @@ def tokenize_pieces(
                 rows = [_cut(next(doc_ids), ids, capacity, end_id) for ids in encoded]
                 columns = map(pa.array, zip(*chain(*rows), strict=True), _PIECE_TYPES)
                 yield pa.record_batch([*columns], ["doc_id", "piece", "start", "length", "ids"])
+                # Arrow's pool would keep what it has freed, beside the JVM's heap.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     # Every task starts with an empty memory, so small splits are joined, down to one per core.
