@@ -23,7 +23,7 @@ _BUCKETS = 2**_BITS
 _STEM_BYTES = (4, 6)
 _COPY_SHINGLE_WORDS = 3
 _LEAST_TRUST, _DOUBTING_DOCUMENTS = 0.05, 8
-_PASSAGE_WORDS, _PASSAGE_STRIDE = 128, 96
+_PASSAGE_WORDS, _PASSAGE_STRIDE, _COUNTED_OCCURRENCES = 128, 96, 3
 
 
 @dataclass(frozen=True)
@@ -42,14 +42,14 @@ class Training:
     min_documents: int = 2
     steps: int = 150
     learning_rate: float = 0.4
-    sparsity: float = 0.04
+    sparsity: float = 0.02
     decay: float = 3.0
-    dropout: float = 0.5
+    dropout: float = 0.6
 
 
 @dataclass(frozen=True)
 class Bags:
-    """The distinct terms of passages as (passage, term) entries, and each text's first passage."""
+    """An entry per occurrence of a term in a passage, up to three; each text's first passage."""
 
     passage: np.ndarray
     term: np.ndarray
@@ -114,7 +114,8 @@ def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
         first = np.searchsorted(word, windows.starts)
         found = np.searchsorted(word, windows.starts + windows.lengths) - first
         term = terms[known[ranges(first, found)]].astype(np.int64) - 1
-        entries.append(tally((owners(found) + before) << _BITS | term)[0])
+        distinct, occurrences = tally((owners(found) + before) << _BITS | term)
+        entries.append(np.repeat(distinct, np.minimum(occurrences, _COUNTED_OCCURRENCES)))
         per_text.append(np.bincount(windows.text))
         before += len(windows)
     keys = np.concatenate(entries)
