@@ -24,7 +24,7 @@ def test_a_migration_from_the_command_line(spark, tmp_path, capsys):
     run("cleanup", *warehouse, status=1)
     run("archive", *warehouse, "--to", tmp_path / "archive")
     dropped = run("cleanup", *warehouse).split()
-    assert len(dropped) == 11
+    assert len({Path(folder).parent.name for folder in dropped}) == 11
     assert set(dropped) < set(run("unused", *warehouse).split())
     assert "orders: 5797 rows before, 5797 removed, 0 left" in run("rollback", *warehouse)
 
