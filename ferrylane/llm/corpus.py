@@ -1,11 +1,12 @@
 """What the operators share on the Spark side: document keys, scoring columns, training samples."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrylane.functions import ColumnOrName
@@ -13,6 +14,8 @@ from ferrylane.llm.words import slices
 from ferrylane.sources.parquet import Written, materialize
 
 BROADCAST_ROWS = 1_000_000
+BATCH_BYTES = 3 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_ID = 2**63 - 1
 
 
@@ -40,6 +43,20 @@ def broadcast_if_few(table: Written, limit: int, entries: int | None = None) ->
     return F.broadcast(table.frame) if few else table.frame
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python a few megabytes at a time while the block runs.
+
+    A batch is held several times over outside the JVM's heap, and by default has 10,000 texts.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def score_column(score: Callable[[pa.Array], np.ndarray], text: ColumnOrName) -> Column:
     """Apply a function from texts to numbers to a column, a small slice of texts at a time."""
 

@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrylane.llm import probminhash
-from ferrylane.llm.corpus import BROADCAST_ROWS, broadcast_if_few, document_key, text_or_empty
+from ferrylane.llm.corpus import (
+    BROADCAST_ROWS,
+    broadcast_if_few,
+    document_key,
+    small_batches,
+    text_or_empty,
+)
 from ferrylane.llm.words import slices
 from ferrylane.operators.components import contract_edges
 from ferrylane.operators.joins import join_one
@@ -69,15 +75,15 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
 
 def _classify(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     text = text_or_empty()
-    signed = materialize(
-        docs.select(
-            "doc_id",
-            document_key().alias("key"),
-            F.unhex(F.md5(text)).alias("digest"),
-            (F.octet_length(text).cast("bigint") + _NODE_BYTES).alias("bytes"),
-            _bands(text, settings).alias("bands"),
-        )
-    ).frame
+    described = docs.select(
+        "doc_id",
+        document_key().alias("key"),
+        F.unhex(F.md5(text)).alias("digest"),
+        (F.octet_length(text).cast("bigint") + _NODE_BYTES).alias("bytes"),
+        _bands(text, settings).alias("bands"),
+    )
+    with small_batches(docs.sparkSession):
+        signed = materialize(described).frame
     one_of = (F.first(name).alias(name) for name in ("bytes", "bands"))
     first = F.min(F.struct("key", "doc_id")).alias("first")
     distinct = signed.groupBy("digest").agg(first, *one_of)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ferrylane.llm.corpus import text_or_empty
+from ferrylane.llm.corpus import small_batches, text_or_empty
 from ferrylane.llm.words import slices
 from ferrylane.sources.inline import inline
 from ferrylane.sources.parquet import materialize, stored_bytes
@@ -161,7 +161,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Offsets within a sequence start at 0 and have no gaps. Pieces of equal length are ordered by a
     hash of their rows, so the result does not depend on partitioning. Equal rows get a slot each.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset")).frame
+    with small_batches(pieces.sparkSession):
+        stored = materialize(pieces.drop("sequence_id", "offset")).frame
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     fields = ", ".join(f"{name} bigint" for name in Slots._fields)
     slots = inline(pieces.sparkSession, plan_best_fit(histogram, capacity), fields)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ferrylane.llm.corpus import BATCH_BYTES, small_batches
 from ferrylane.llm.parcels import pack, unpack
 from ferrylane.llm.words import passages, slices, split_terms, split_words
 
@@ -53,3 +54,16 @@ def test_slices_keep_every_text_whole():
 def test_a_parcel_gives_back_its_arrays(arrays):
     parcel = pack(*(np.array(values, np.int64) for values in arrays))
     assert [values.tolist() for values in unpack(parcel)] == arrays
+
+
+def test_batches_are_small_inside_the_block_only(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch() -> int:
+        texts = spark.range(100, numPartitions=1).selectExpr("repeat('a', 100000) AS text")
+        return max(row.size for row in texts.mapInArrow(sizes, "size bigint").collect())
+
+    with small_batches(spark):
+        assert largest_batch() < 1.1 * BATCH_BYTES
+    assert largest_batch() > 3 * BATCH_BYTES
