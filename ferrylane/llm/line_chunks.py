@@ -5,6 +5,9 @@ only on the few lines around it, so a passage is cut alike wherever it stands an
 it is quoted. A line that occurs once in the corpus can be in no repeated chunk, so it ends a chunk
 too; that keeps the first and last lines of a passage from being tied to their new neighbours.
 
+An excerpt may still begin or end inside a chunk of its source. So where lines would stay, each one
+also starts a *passage*: a chunk that ends with the line that takes it beyond a number of words.
+
 All this works on hashes. Only the chunks that seem repeated are fetched and compared byte by byte.
 """
 
@@ -26,53 +29,32 @@ class Chunking:
 
     The rolling hash covers ``window`` lines. A chunk starts at a line whose value is below that of
     the ``radius`` lines on either side, so chunks have about ``2 * radius + 1`` lines. A chunk
-    counts if it has two non-blank lines, or one of more than ``long_line_words`` words.
+    counts if it has two non-blank lines. A passage has just over ``passage_words`` words, be it in
+    one line or in many.
     """
 
     window: int = 2
     radius: int = 1
-    long_line_words: int = 50
+    passage_words: int = 50
     broadcast_rows: int = BROADCAST_ROWS
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The chunks that count: the document's ``key``, ``first`` and ``last`` line, ``hash``."""
-    is_long = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{chunking.long_line_words}}}\S")
-    weight = F.when(is_long, 2).otherwise(F.col("text").rlike(r"\S").cast("int"))
-    split = F.posexplode(F.split("text", "\n")).alias("line", "text")
-    lines = docs.select(document_key().alias("key"), "text").select("key", split)
-    hashed = lines.select("key", "line", line_hash().alias("hash"), weight.alias("weight"))
-    shared = _repeated(materialize(hashed).frame).distinct()
-
-    run = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
-    in_run = Window.partitionBy("key", "run").orderBy("line")
-    covered = (_rotated(F.lag("hash", n, 0).over(in_run), n) for n in range(chunking.window))
-    rolled = shared.withColumn("run", run).withColumn("rolling", reduce(_xor, covered))
-
-    # Beyond a run's ends the neighbours are null, so no cut leaves a stump there.
-    steps = (step for step in range(-chunking.radius, chunking.radius + 1) if step)
-    is_cut = F.lag("rolling", chunking.radius + 1).over(in_run).isNotNull()
-    for step in steps:
-        is_cut &= F.col("rolling") < F.lag("rolling", step).over(in_run)
-    numbered = rolled.withColumn("cut", is_cut).withColumn("chunk", F.count_if("cut").over(in_run))
-    chunks = numbered.groupBy("key", "run", "chunk").agg(
-        F.min("line").alias("first"),
-        F.max("line").alias("last"),
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("line", "hash")))["hash"]).alias("hash"),
-        F.sum("weight").alias("weight"),
-    )
-    return chunks.where("weight >= 2").select("key", "first", "last", "hash")
+    return _chunks(_cut_lines(docs, chunking))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """All rows and columns, with each repeated chunk left only where it occurs first.
+    """All rows and columns, with each repeated chunk or passage left only where it occurs first.
 
     First means the lowest id (nulls last, equal ids by a hash of the text), then the lowest line,
     so a chunk repeated within one text goes too. ``removed_chunks`` and ``removed_lines`` are
     added, or replaced if present. A text that loses nothing, null included, stays as it is; one
     that loses every line becomes empty.
     """
-    candidates = _repeated(materialize(line_chunks(docs, chunking)).frame)
+    lines = materialize(_cut_lines(docs, chunking)).frame
+    chunks = materialize(_repeated(_chunks(lines))).frame
+    candidates = chunks.union(_repeated(_passages(lines, chunks, chunking.passage_words)))
     texts = docs.select(document_key().alias("key"), "text")
     suspects = join_one(texts, _spans_per_document(candidates, chunking), "key", "inner")
     suspects = materialize(suspects.select("key", F.inline(_on_lines("text", _spelled_out)))).frame
@@ -97,8 +79,67 @@ def line_hash() -> Column:
     return F.xxhash64("text")
 
 
-def _repeated(rows: DataFrame) -> DataFrame:
-    return semi_join(rows, rows.groupBy("hash").count().where("count > 1"), "hash")
+def _shared_lines(docs: DataFrame) -> DataFrame:
+    """The ``key``, ``line`` number, ``hash`` and ``words`` of the lines that seem to repeat."""
+    split = F.posexplode(F.split("text", "\n")).alias("line", "text")
+    lines = docs.select(document_key().alias("key"), "text").select("key", split)
+    words = F.regexp_count("text", F.lit(r"\S+")).alias("words")
+    hashed = materialize(lines.select("key", "line", line_hash().alias("hash"), words)).frame
+    return semi_join(hashed, hashed.groupBy("hash").count().where("count > 1"), "hash").distinct()
+
+
+def _cut_lines(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The shared lines, each with its ``run`` of neighbours and the ``first`` line of its chunk."""
+    run = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
+    in_run = Window.partitionBy("key", "run").orderBy("line")
+    covered = (_rotated(F.lag("hash", n, 0).over(in_run), n) for n in range(chunking.window))
+    rolled = _shared_lines(docs).withColumn("run", run).withColumn("rolling", reduce(_xor, covered))
+
+    # Beyond a run's ends the neighbours are null, so no cut leaves a stump there.
+    steps = (step for step in range(-chunking.radius, chunking.radius + 1) if step)
+    is_cut = F.lag("rolling", chunking.radius + 1).over(in_run).isNotNull()
+    for step in steps:
+        is_cut &= F.col("rolling") < F.lag("rolling", step).over(in_run)
+    starts = rolled.withColumn("starts", is_cut | F.lag("line").over(in_run).isNull())
+    first = F.max(F.when(F.col("starts"), F.col("line"))).over(in_run)
+    return starts.select("key", "run", "line", "hash", "words", first.alias("first"))
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    chunks = lines.groupBy("key", "first").agg(
+        F.max("line").alias("last"),
+        F.xxhash64(F.sort_array(F.collect_list(F.struct("line", "hash")))["hash"]).alias("hash"),
+        F.count_if(F.col("words") > 0).alias("filled"),
+    )
+    return chunks.where("filled >= 2").drop("filled")
+
+
+def _passages(lines: DataFrame, chunks: DataFrame, words: int) -> DataFrame:
+    """The shortest runs of more than so many words that no removal of copied chunks would cover."""
+    copied = chunks.where("is_copy").select("key", "first", "is_copy")
+    filled = lines.where("words > 0").join(copied, ["key", "first"], "left")
+    in_run = Window.partitionBy("key", "run")
+    before = F.sum("words").over(in_run.orderBy("line")) - F.col("words")
+    ahead = in_run.orderBy("before").rangeBetween(Window.currentRow, words)
+    last = F.max("line").over(ahead)
+    passages = filled.withColumn("before", before).select(
+        "key",
+        F.col("line").alias("first"),
+        last.alias("last"),
+        F.xxhash64(F.collect_list("hash").over(ahead), last - F.col("line")).alias("hash"),
+        F.sum("words").over(ahead).alias("length"),
+        F.bool_or(F.col("is_copy").isNull()).over(ahead).alias("stays"),
+    )
+    return passages.where(F.col("stays") & (F.col("length") > words)).drop("length", "stays")
+
+
+def _repeated(spans: DataFrame) -> DataFrame:
+    """The spans whose hash occurs twice or more; ``is_copy`` marks all but the first of each."""
+    places = materialize(spans).frame.withColumn("place", F.struct("key", "first"))
+    groups = places.groupBy("hash").agg(F.min("place").alias("original"), F.count("*").alias("n"))
+    return join_one(places, groups.where("n > 1"), "hash", "inner").selectExpr(
+        "key", "first", "last", "place <> original AS is_copy"
+    )
 
 
 def _spans_per_document(chunks: DataFrame, chunking: Chunking) -> DataFrame:
@@ -127,7 +168,8 @@ def _without_spans(lines: Column) -> Column:
 
 
 def _lines_in_spans() -> Column:
-    return F.flatten(F.transform("spans", lambda span: F.sequence(span["first"], span["last"])))
+    overlapping = F.transform("spans", lambda span: F.sequence(span["first"], span["last"]))
+    return F.array_distinct(F.flatten(overlapping))
 
 
 def _joined(lines: Column, numbers: Column) -> Column:

@@ -1,6 +1,8 @@
 """Content-defined chunks of lines, and the removal of repeated ones."""
 
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import accumulate, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,16 +16,37 @@ from tests.llm.corpora import DOCS, prose
 from tests.support import bag
 
 
+def passages_of(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """From each line with a word, the shortest run of lines with more than 50."""
+    counts = [len(line.encode().split()) for line in lines]
+    for first in (number for number, count in enumerate(counts) if count):
+        totals = enumerate(accumulate(islice(counts, first, None)), first)
+        yield from islice(((first, last) for last, total in totals if total > 50), 1)
+
+
 def test_the_result_is_that_of_reading_all_chunks_in_order(spark, corpus_dir):
     docs = read_table(spark, corpus_dir, "documents")
     rows = docs.select(document_key(), "doc_id", "text").collect()
     lines = {key: (text or "").split("\n") for key, _, text in rows}
-    seen, gone = set(), defaultdict(set)
-    for key, first, last, _ in sorted(line_chunks(docs).collect()):
-        chunk = tuple(lines[key][first : last + 1])
-        if chunk in seen:
-            gone[key].update(range(first, last + 1))
-        seen.add(chunk)
+    gone = defaultdict(set)
+
+    def remove_repeats(spans: list[tuple]) -> None:
+        seen = set()
+        for key, first, last in sorted(spans):
+            chunk = tuple(lines[key][first : last + 1])
+            if chunk in seen:
+                gone[key].update(range(first, last + 1))
+            seen.add(chunk)
+
+    remove_repeats(line_chunks(docs).drop("hash").collect())
+    remove_repeats(
+        [
+            (key, first, last)
+            for key, own in lines.items()
+            for first, last in passages_of(own)
+            if any(own[n].encode().split() for n in range(first, last + 1) if n not in gone[key])
+        ]
+    )
     left = {key: [line for n, line in enumerate(lines[key]) if n not in gone[key]] for key in lines}
     expected = [(n, text and "\n".join(left[key]), len(gone[key])) for key, n, text in rows]
     assert bag(without_repeated_chunks(spark, corpus_dir).drop("removed_chunks")) == bag(expected)
@@ -53,6 +76,18 @@ def test_cuts_agree_between_excerpts_that_start_at_different_lines(frame):
     assert min(removed.values()) >= 48
 
 
+@pytest.mark.parametrize("separator", ["\n", "\n\n"])
+def test_an_excerpt_goes_whole_though_it_begins_and_ends_inside_chunks(frame, separator):
+    lines = prose(12 * 40, "book").split("\n")
+    texts, expected = {0: separator.join(lines)}, {0: separator.join(lines)}
+    for start in range(1, 35):
+        before, after = prose(12, start), prose(12, ~start)
+        texts[start] = f"{before}\n{separator.join(lines[start : start + 5])}\n{after}"
+        expected[start] = f"{before}\n{after}"
+    result = remove_repeated_chunks(frame(DOCS, *texts.items()))
+    assert dict(result.select("doc_id", "text").collect()) == expected
+
+
 def test_colliding_hashes_remove_no_text(frame, monkeypatch):
     monkeypatch.setattr(chunking, "line_hash", lambda: F.length("text").cast("bigint") * 0)
     docs = frame(DOCS, (1, "a\nb"), (2, "a\nB"), (3, "a\nb"), (4, "a\nb "))
