@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ferrylane.llm.corpus import BROADCAST_ROWS, broadcast_if_few, document_key
 from ferrylane.operators.joins import join_one, semi_join
-from ferrylane.sources.parquet import materialize
+from ferrylane.sources.parquet import Store, materialize, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Chunking:
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The chunks that count: the document's ``key``, ``first`` and ``last`` line, ``hash``."""
-    return _chunks(_cut_lines(docs, chunking))
+    return _chunks(_cut_lines(_shared_lines(docs, materialize), chunking))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -52,19 +52,10 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     added, or replaced if present. A text that loses nothing, null included, stays as it is; one
     that loses every line becomes empty.
     """
-    lines = materialize(_cut_lines(docs, chunking)).frame
-    chunks = materialize(_repeated(_chunks(lines))).frame
-    candidates = chunks.union(_repeated(_passages(lines, chunks, chunking.passage_words)))
-    texts = docs.select(document_key().alias("key"), "text")
-    suspects = join_one(texts, _spans_per_document(candidates, chunking), "key", "inner")
-    suspects = materialize(suspects.select("key", F.inline(_on_lines("text", _spelled_out)))).frame
-
-    places = suspects.withColumn("place", F.struct("key", "first"))
-    originals = places.groupBy("bytes").agg(F.min("place").alias("original"))
-    copies = join_one(places, originals, "bytes", "inner").where("place <> original")
-
+    with scratch_tables(docs.sparkSession) as store:
+        spans = _spans_per_document(_copies(docs, chunking, store), chunking, materialize)
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
-    marked = join_one(rows, _spans_per_document(copies, chunking), "key")
+    marked = join_one(rows, spans, "key")
     changed = {
         "text": F.nvl2("spans", _on_lines("doc.text", _without_spans), "doc.text"),
         "removed_chunks": F.zeroifnull(F.array_size("spans")),
@@ -79,21 +70,37 @@ def line_hash() -> Column:
     return F.xxhash64("text")
 
 
-def _shared_lines(docs: DataFrame) -> DataFrame:
+def _copies(docs: DataFrame, chunking: Chunking, store: Store) -> DataFrame:
+    """The chunks and passages that have the very bytes of an earlier one."""
+    lines = store(_cut_lines(_shared_lines(docs, store), chunking)).frame
+    chunks = store(_repeated(store(_chunks(lines)).frame)).frame
+    passages = _repeated(store(_passages(lines, chunks, chunking.passage_words)).frame)
+
+    texts = docs.select(document_key().alias("key"), "text")
+    wanted = _spans_per_document(chunks.union(passages), chunking, store)
+    suspects = join_one(texts, wanted, "key", "inner")
+    suspects = store(suspects.select("key", F.inline(_on_lines("text", _spelled_out)))).frame
+
+    places = suspects.withColumn("place", F.struct("key", "first"))
+    originals = places.groupBy("bytes").agg(F.min("place").alias("original"))
+    return join_one(places, originals, "bytes", "inner").where("place <> original")
+
+
+def _shared_lines(docs: DataFrame, store: Store) -> DataFrame:
     """The ``key``, ``line`` number, ``hash`` and ``words`` of the lines that seem to repeat."""
     split = F.posexplode(F.split("text", "\n")).alias("line", "text")
     lines = docs.select(document_key().alias("key"), "text").select("key", split)
     words = F.regexp_count("text", F.lit(r"\S+")).alias("words")
-    hashed = materialize(lines.select("key", "line", line_hash().alias("hash"), words)).frame
+    hashed = store(lines.select("key", "line", line_hash().alias("hash"), words)).frame
     return semi_join(hashed, hashed.groupBy("hash").count().where("count > 1"), "hash").distinct()
 
 
-def _cut_lines(docs: DataFrame, chunking: Chunking) -> DataFrame:
+def _cut_lines(shared: DataFrame, chunking: Chunking) -> DataFrame:
     """The shared lines, each with its ``run`` of neighbours and the ``first`` line of its chunk."""
     run = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
     in_run = Window.partitionBy("key", "run").orderBy("line")
     covered = (_rotated(F.lag("hash", n, 0).over(in_run), n) for n in range(chunking.window))
-    rolled = _shared_lines(docs).withColumn("run", run).withColumn("rolling", reduce(_xor, covered))
+    rolled = shared.withColumn("run", run).withColumn("rolling", reduce(_xor, covered))
 
     # Beyond a run's ends the neighbours are null, so no cut leaves a stump there.
     steps = (step for step in range(-chunking.radius, chunking.radius + 1) if step)
@@ -135,16 +142,16 @@ def _passages(lines: DataFrame, chunks: DataFrame, words: int) -> DataFrame:
 
 def _repeated(spans: DataFrame) -> DataFrame:
     """The spans whose hash occurs twice or more; ``is_copy`` marks all but the first of each."""
-    places = materialize(spans).frame.withColumn("place", F.struct("key", "first"))
+    places = spans.withColumn("place", F.struct("key", "first"))
     groups = places.groupBy("hash").agg(F.min("place").alias("original"), F.count("*").alias("n"))
     return join_one(places, groups.where("n > 1"), "hash", "inner").selectExpr(
         "key", "first", "last", "place <> original AS is_copy"
     )
 
 
-def _spans_per_document(chunks: DataFrame, chunking: Chunking) -> DataFrame:
+def _spans_per_document(chunks: DataFrame, chunking: Chunking, store: Store) -> DataFrame:
     spans = chunks.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    stored = materialize(spans, entries=F.sum(F.size("spans")))
+    stored = store(spans, entries=F.sum(F.size("spans")))
     return broadcast_if_few(stored, chunking.broadcast_rows, stored.metrics["entries"])
 
 

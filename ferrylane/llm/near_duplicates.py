@@ -29,7 +29,7 @@ from ferrylane.llm.words import slices
 from ferrylane.operators.components import contract_edges
 from ferrylane.operators.joins import join_one
 from ferrylane.operators.numbering import fresh_id
-from ferrylane.sources.parquet import materialize
+from ferrylane.sources.parquet import Store, materialize, scratch_tables
 
 _NODE_BYTES = 2048
 
@@ -89,7 +89,8 @@ def _classify(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     distinct = signed.groupBy("digest").agg(first, *one_of)
     nodes = materialize(distinct.withColumn("node", fresh_id(0))).frame
 
-    classes = _with_class(nodes, _verified_links(docs, nodes, settings))
+    with scratch_tables(docs.sparkSession) as store:
+        classes = _with_class(nodes, _verified_links(docs, nodes, settings, store))
     lowest = classes.groupBy("class").agg(F.min("first").alias("lowest"))
     by_text = join_one(classes.select("digest", "class"), lowest, "class", "inner")
     return join_one(signed, by_text, "digest", "inner").selectExpr(
@@ -110,7 +111,7 @@ def _bands(text: Column, settings: NearDuplicates) -> Column:
     return bands(text)
 
 
-def _groups(nodes: DataFrame) -> DataFrame:
+def _groups(nodes: DataFrame, store: Store) -> DataFrame:
     """Nodes by ``group``, such that two nodes that share a bucket also share a group."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     crowds = entries.groupBy("bucket").count().where("count > 1")
@@ -119,7 +120,7 @@ def _groups(nodes: DataFrame) -> DataFrame:
     per_node = Window.partitionBy("node")
     company = (F.log2(F.sum("count").over(per_node)) * 2**14).cast("bigint")
     centrality = F.shiftleft(company, 42) + F.pmod(F.xxhash64("digest"), F.lit(2**42))
-    shared = materialize(
+    shared = store(
         shared.select("bucket", "node", "first.key", "bytes", centrality.alias("centrality"))
     ).frame
 
@@ -132,15 +133,17 @@ def _groups(nodes: DataFrame) -> DataFrame:
     return best_in_bucket(led, F.max("group").over(per_node)).drop("bucket").distinct()
 
 
-def _verified_links(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates) -> DataFrame:
+def _verified_links(
+    docs: DataFrame, nodes: DataFrame, settings: NearDuplicates, store: Store
+) -> DataFrame:
     """Each linked node as ``high``, with the lowest node of its class as ``low``."""
-    members = materialize(_groups(nodes)).frame
-    texts = _texts_of(members, docs, settings)
+    members = store(_groups(nodes, store)).frame
+    texts = _texts_of(members, docs, settings, store)
     plans = members.groupBy("group").agg(
         _blocks_for(F.lit(True), settings).alias("blocks"),
         F.max_by("node", "centrality").alias("centre"),
     )
-    plans = materialize(plans, large=F.count_if(F.col("blocks") > 1))
+    plans = store(plans, large=F.count_if(F.col("blocks") > 1))
     members = join_one(members, plans.frame, "group", "inner")
 
     own_block = F.array(F.pmod("centrality", "blocks"))
@@ -149,15 +152,17 @@ def _verified_links(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates)
     links = contract_edges(_link(dealt.withColumn("class", F.col("node")), texts, settings))
     if not plans.metrics["large"]:
         return links
-    tiled = _tiles(_with_class(members.where("blocks > 1"), links), settings)
+    tiled = _tiles(_with_class(members.where("blocks > 1"), links), settings, store)
     return contract_edges(links.union(_link(tiled, texts, settings)))
 
 
-def _texts_of(members: DataFrame, docs: DataFrame, settings: NearDuplicates) -> DataFrame:
-    wanted = materialize(members.select("key", "node").distinct())
+def _texts_of(
+    members: DataFrame, docs: DataFrame, settings: NearDuplicates, store: Store
+) -> DataFrame:
+    wanted = store(members.select("key", "node").distinct())
     keyed = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     found = join_one(keyed, broadcast_if_few(wanted, settings.broadcast_rows), "key", "inner")
-    return materialize(found.select("node", "text").distinct()).frame
+    return store(found.select("node", "text").distinct()).frame
 
 
 def _blocks_for(chosen: Column, settings: NearDuplicates) -> Column:
@@ -166,12 +171,12 @@ def _blocks_for(chosen: Column, settings: NearDuplicates) -> Column:
     return F.least(by_size, F.count_if(chosen))
 
 
-def _tiles(members: DataFrame, settings: NearDuplicates) -> DataFrame:
+def _tiles(members: DataFrame, settings: NearDuplicates, store: Store) -> DataFrame:
     """A task for each pair of blocks of which one at least lies outside the central class."""
     out, outer, inner = F.col("out"), F.col("outer"), F.col("inner")
     centres = members.where("node = centre").select("group", F.col("class").alias("central"))
     members = join_one(members, centres, "group", "inner")
-    members = materialize(members.withColumn("out", F.expr("class <> central"))).frame
+    members = store(members.withColumn("out", F.expr("class <> central"))).frame
     sizes = members.groupBy("group").agg(
         _blocks_for(out, settings).alias("outer"), _blocks_for(~out, settings).alias("inner")
     )
