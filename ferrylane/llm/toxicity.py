@@ -130,7 +130,11 @@ def _term_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
-    """Minimise the log loss of each document's worst passage, by proximal Adam steps."""
+    """Minimise the log loss of each document's worst passage, by proximal Adam steps.
+
+    The steps shrink to nothing over the second half. At a constant size, one unlucky draw of hidden
+    terms near the end could throw the whole model off.
+    """
     sample = _without_copies(sample)
     buckets, trust = _telling_buckets(sample, training)
     random = np.random.default_rng(0)
@@ -146,6 +150,7 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
     penalties = (0.0, training.sparsity / trust**2, 0.0)
     moments = [np.zeros((2, *values.shape)) for values in parameters]
     for step in range(1, training.steps + 1):
+        size = training.learning_rate * min(1, 2 - 2 * (step - 1) / training.steps)
         shown = random.random(len(bags.term), np.float32) >= training.dropout * trust[bags.term]
         thinned = Bags(bags.passage[shown], bags.term[shown], bags.bounds)
         gradients = loss_gradients(model, thinned, sample.labels, training.decay / np.sqrt(trust))
@@ -154,7 +159,7 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
         ):
             mean += 0.2 * (gradient - mean)
             square += 0.05 * (gradient**2 - square)
-            rate = training.learning_rate / (np.sqrt(square / (1 - 0.95**step)) + 1)
+            rate = size / (np.sqrt(square / (1 - 0.95**step)) + 1)
             values -= rate * mean
             values -= np.clip(values, -rate * penalty, rate * penalty)
     return model

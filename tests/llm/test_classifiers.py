@@ -124,6 +124,15 @@ def test_gradients_are_those_of_the_log_loss(pairs):
         assert (loss() - before) / 1e-7 == pytest.approx(gradient.flat[-1], abs=1e-4)
 
 
+@pytest.mark.parametrize("seed", range(32))
+def test_the_fit_settles_whatever_the_order_of_a_small_sample(seed):
+    order = np.random.default_rng(seed).permutation(75)
+    texts = [f"{prose(60 + n, n)} {' '.join(INSULTS) * (n % 5 == 0)}" for n in order.tolist()]
+    sample = Sample(pa.array(texts), order % 5 == 0)
+    scores = toxicity.fit_sample(sample, toxicity.Training()).probabilities(sample.texts)
+    assert (scores >= 0.3).tolist() == sample.labels.tolist()
+
+
 def test_a_toxic_ending_is_not_diluted_by_a_long_text():
     texts = [f"{prose(80, n)} {' '.join(INSULTS) * (n % 5 == 0)}" for n in range(300)]
     model = toxicity.fit_sample(
