@@ -58,7 +58,7 @@ class LeakSearch:
     missing answer.
 
     A block has about ``block_passages`` benchmark passages. Its space of ``rank`` directions is
-    fitted on them and on at most ``fit_passages`` passages of the corpus.
+    fitted on them and on the passages of all documents.
     """
 
     min_cosine: float = 0.3
@@ -67,7 +67,6 @@ class LeakSearch:
     min_words: int = 8
     rank: int = 192
     block_passages: int = 512
-    fit_passages: int = 20_000
     broadcast_rows: int = BROADCAST_ROWS
 
 
@@ -115,7 +114,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     queries = materialize(_benchmark_passages(benchmark, search.min_words).distinct())
     with small_batches(docs.sparkSession):
         idf, n_passages = inverse_frequencies(texts.select("text"))
-    sample = materialize(_sample_passages(texts, search.fit_passages, n_passages))
+    corpus = _corpus_passages(texts)
 
     n_blocks = -(-queries.rows // search.block_passages)
     for number in range(n_blocks):
@@ -124,12 +123,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         if not len(table):
             continue
         # The corpus as a whole weighs as much as the block, which it would otherwise drown.
-        weight = min(1.0, len(table) / max(sample.rows, 1))
-        context = sample.frame.withColumn("weight", F.lit(weight))
+        weight = min(1.0, len(table) / max(n_passages, 1))
+        context = corpus.withColumn("weight", F.lit(weight))
         rows = block.select("passage", F.lit(1.0).alias("weight")).union(context)
         vocabulary = np.union1d(0, buckets_of(from_cells(table["passage"])))
-        searched = _Block(table, fit_latent_space(rows, idf, vocabulary, search.rank), search)
         with small_batches(docs.sparkSession):
+            searched = _Block(table, fit_latent_space(rows, idf, vocabulary, search.rank), search)
             matches.append(materialize(texts.mapInArrow(searched.scan, _MATCHES)).frame)
 
     pair = ["key", "doc_id", "item_id"]
@@ -157,14 +156,16 @@ def _benchmark_passages(benchmark: DataFrame, min_words: int) -> DataFrame:
     return items.mapInArrow(cut, "item_id bigint, passage binary, answer binary")
 
 
-def _sample_passages(texts: DataFrame, wanted: int, available: int) -> DataFrame:
+def _corpus_passages(texts: DataFrame) -> DataFrame:
+    """The passages that the IDF counts, which cover every word of every text; many to a cell."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"passage": to_cells(Windows.of(batch["text"], WIDTH).rows())})
+            for part in slices(batch["text"]):
+                rows = Windows.of(batch["text"][part], WIDTH).rows()
+                yield pa.record_batch({"passage": to_cells([rows])})
 
-    drawn = texts.where(F.pmod("key.content", F.lit(max(available, 1))) < wanted).select("text")
-    passages = drawn.mapInArrow(cut, "passage binary").orderBy(F.xxhash64("passage")).limit(wanted)
-    return passages.repartition(1 + min(wanted, available) // _PASSAGES_PER_TASK)
+    return texts.select("text").mapInArrow(cut, "passage binary")
 
 
 class _Block:

@@ -10,16 +10,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrylane.llm.words import Passages, passages, slices, split_terms
+from ferrylane.sources.parquet import scratch_tables
 
 WIDTH, STRIDE = 32, 16
 _BITS = 20
 _OVERSAMPLING, _POWER_STEPS = 16, 3
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE, _ROWS_PER_CELL = 32, 256
 _FAN_IN, _PIECE_BYTES = 64, 2**17
 
 
@@ -100,40 +102,51 @@ class LatentSpace:
 
     def project(self, rows: np.ndarray) -> np.ndarray:
         """The coordinates of passages' unit TF-IDF vectors. Unknown terms only shorten them."""
-        index, weights = _sparse_rows(rows, self.idf, self.vocabulary)
-        latent = np.empty((len(rows), self.basis.shape[1]), np.float32)
-        for start in range(0, len(rows), _ROWS_AT_ONCE // 8):
-            part = slice(start, start + _ROWS_AT_ONCE // 8)
-            latent[part] = (weights[part, None] @ self.basis.take(index[part], axis=0))[:, 0]
-        return latent
+        index, scales = _sparse_rows(rows, self.idf, self.vocabulary)
+        weights = self.idf[self.vocabulary].take(index) * scales[:, None]
+        return _times(index, weights, self.basis)
 
 
 def fit_latent_space(
     rows: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int
 ) -> LatentSpace:
-    """The leading right singular vectors of ``passage`` cells, each with a ``weight``."""
+    """The leading right singular vectors of all passages in ``passage`` cells with a ``weight``.
 
-    def gram_times(thin: np.ndarray) -> np.ndarray:
+    The rows are read once. The iteration goes over a stored sparse form, about 70 bytes a passage.
+    """
+    rarity = idf[vocabulary]
+    record = np.dtype([("index", np.min_scalar_type(len(vocabulary)), WIDTH), ("scale", "f4")])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = from_cells(batch["passage"])
+            per_cell = pc.binary_length(batch["passage"]).to_numpy() // (WIDTH * words.itemsize)
+            sparse = np.empty(len(words), record)
+            sparse["index"], sparse["scale"] = _sparse_rows(words, idf, vocabulary)
+            sparse["scale"] *= np.repeat(np.sqrt(batch["weight"].to_numpy()), per_cell)
+            cells = np.split(sparse, range(_ROWS_PER_CELL, len(sparse), _ROWS_PER_CELL))
+            yield pa.record_batch({"sparse": to_cells(cells)})
+
+    def gram_times(matrix: DataFrame, thin: np.ndarray) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             product = np.zeros_like(thin)
             for batch in batches:
-                index, weights = _sparse_rows(from_cells(batch["passage"]), idf, vocabulary)
-                weights *= np.sqrt(batch["weight"].to_numpy())[:, None]
-                for start in range(0, len(index), _ROWS_AT_ONCE):
-                    part = slice(start, start + _ROWS_AT_ONCE)
-                    used, column = np.unique(index[part], return_inverse=True)
-                    dense = np.zeros((len(column), len(used)), np.float32)
-                    np.put_along_axis(dense, column, weights[part], axis=1)
-                    product[used] += dense.T @ (dense @ thin[used])
+                for part in slices(batch["sparse"]):
+                    sparse = np.frombuffer(b"".join(batch["sparse"][part].to_pylist()), record)
+                    index = np.ascontiguousarray(sparse["index"])
+                    weights = rarity.take(index) * sparse["scale"][:, None]
+                    _add_transposed_times(product, index, weights, _times(index, weights, thin))
             return product
 
-        return _sum_over_partitions(rows, multiply, np.zeros_like(thin))
+        return _sum_over_partitions(matrix, multiply, np.zeros_like(thin))
 
     shape = (len(vocabulary), min(len(vocabulary), rank + _OVERSAMPLING))
     product = np.random.default_rng(0).standard_normal(shape, np.float32)
-    for _ in range(_POWER_STEPS):
-        subspace = np.linalg.qr(product).Q
-        product = gram_times(subspace)
+    with scratch_tables(rows.sparkSession) as store:
+        matrix = store(rows.mapInArrow(encode, "sparse binary")).frame
+        for _ in range(_POWER_STEPS):
+            subspace = np.linalg.qr(product).Q
+            product = gram_times(matrix, subspace)
     directions = np.linalg.eigh(subspace.T @ product).eigenvectors[:, ::-1][:, :rank]
     return LatentSpace(idf, vocabulary, subspace @ directions)
 
@@ -141,13 +154,36 @@ def fit_latent_space(
 def _sparse_rows(
     rows: np.ndarray, idf: np.ndarray, vocabulary: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per passage, its terms' places in the vocabulary and their parts of its unit vector."""
+    """Per passage, its terms' places in the vocabulary and what scales its vector to length 1."""
     terms = distinct_terms(rows)
     place_of = np.zeros(len(idf), np.min_scalar_type(len(vocabulary)))
     place_of[vocabulary] = np.arange(len(vocabulary))
-    index, weights = place_of.take(terms), idf.take(terms)
-    weights /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weights, weights)), 1e-9)[:, None]
-    return index, weights * (index > 0)
+    weights = idf.take(terms)
+    lengths = np.sqrt(np.einsum("ij,ij->i", weights, weights))
+    return place_of.take(terms), 1 / np.maximum(lengths, 1e-9)
+
+
+def _times(index: np.ndarray, weights: np.ndarray, thin: np.ndarray) -> np.ndarray:
+    """Sparse rows times a matrix that has a row per term."""
+    product = np.empty((len(index), thin.shape[1]), np.float32)
+    for start in range(0, len(index), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
+        product[part] = (weights[part, None] @ thin.take(index[part], axis=0))[:, 0]
+    return product
+
+
+def _add_transposed_times(
+    total: np.ndarray, index: np.ndarray, weights: np.ndarray, thin: np.ndarray
+) -> None:
+    """Add the transpose of sparse rows times a matrix that has a row per passage."""
+    entries = np.flatnonzero(index)
+    terms = index.take(entries)
+    entries, counts = entries[np.argsort(terms, kind="stable")], np.bincount(terms)
+    passage, weight, start = entries // WIDTH, weights.take(entries), 0
+    for term, end in enumerate(np.cumsum(counts).tolist()):
+        if end > start:
+            total[term] += weight[start:end] @ thin.take(passage[start:end], axis=0)
+        start = end
 
 
 def _sum_over_partitions(

@@ -1,5 +1,7 @@
 import pytest
 
+from ferrylane.llm import decontamination
+from ferrylane.llm.latent_space import fit_latent_space, from_cells
 from tests.llm.corpora import odd_tables, write_corpus
 
 
@@ -17,3 +19,17 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def corpus_dir(request) -> str:
     """The given tables, the odd ones and empty ones, in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def fits(monkeypatch) -> list[tuple]:
+    """Per latent space that a leak search fits: the number of passages it saw, and the space."""
+    seen = []
+
+    def fit(rows, *arguments):
+        space = fit_latent_space(rows, *arguments)
+        seen.append((len(from_cells(rows.toArrow()["passage"])), space))
+        return space
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit)
+    return seen

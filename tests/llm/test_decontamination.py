@@ -106,6 +106,25 @@ def test_the_randomised_svd_holds_as_much_as_the_exact_one(frame):
     assert np.linalg.norm(space.project(rows), axis=0) == pytest.approx(exact[:6], rel=1e-3)
 
 
+def test_the_space_is_the_exact_one_of_all_passages_of_a_large_corpus(frame, fits):
+    chance, topics = random.Random(2), [words(25, topic) for topic in range(3)]
+    texts = [" ".join(chance.choices(topics[n % 4 % 3], k=3200)) for n in range(250)]
+    items = [" ".join(topic) for topic in topics]
+    docs = frame(DOCS, *enumerate(texts)).repartition(3)
+    find_leaks(docs, frame(ITEMS, *enumerate(items)), LeakSearch(rank=3))
+    [(fitted_passages, space)] = fits
+    assert fitted_passages == 25_000 + len(items)
+
+    rows = Windows.of(pa.array(items + texts), 32).rows()
+    terms = distinct_terms(rows)
+    matrix = np.zeros((len(rows), len(space.vocabulary)))
+    np.put_along_axis(matrix, np.searchsorted(space.vocabulary, terms), space.idf[terms], axis=1)
+    scales = np.sqrt([1.0] * 3 + [3 / 25_000] * 25_000)[:, None]
+    matrix *= scales / np.linalg.norm(matrix, axis=1, keepdims=True)
+    held = np.linalg.norm(space.project(rows) * scales, axis=0)
+    assert held == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:3], rel=1e-4)
+
+
 def test_the_common_subsequence_is_the_textbook_one():
     chance = np.random.default_rng(0)
     first, second, weights = (
