@@ -9,7 +9,7 @@ from ferrylane import session
 from ferrylane.sources import parquet
 from ferrylane.sources.parquet import materialize
 from ferrylane.sources.tables import read_table
-from tests.llm.corpora import DOCS, odd_tables, prose, write_corpus
+from tests.llm.corpora import DOCS, ITEM, odd_tables, prose, write_corpus
 from tests.support import bag
 
 
@@ -55,5 +55,13 @@ def test_deduplication_leaves_no_text_in_the_shared_folder(
     assert stored and not any(longest in rows for rows in stored)
 
 
+def test_decontamination_learns_from_every_passage_that_reaches_it(spark, frame, odd_dir, fits):
+    text = prose(3200, "harmless")
+    docs = frame(DOCS, (-1, ITEM), *((n, text) for n in range(210)))
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, odd_dir)
+    assert bag(left[["doc_id"]]) == bag([(n,) for n in range(210)])
+    assert [passages for passages, _ in fits] == [21_000 + 2]
+
+
 def test_no_documents_give_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).select("sequence_id", "offset").isEmpty()
