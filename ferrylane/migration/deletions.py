@@ -18,6 +18,7 @@ from ferrylane.operators.changes import DELETE, deactivations, differs, tagged
 from ferrylane.operators.checks import Check, gate
 from ferrylane.operators.frames import labelled
 from ferrylane.operators.joins import anti_join, join_one, semi_join, with_match
+from ferrylane.operators.sieves import only_keys, sieved
 from ferrylane.sources.files import Folder
 from ferrylane.sources.parquet import Written, materialize
 from ferrylane.sources.warehouse import Draft, Warehouse
@@ -117,12 +118,13 @@ def erase_customers(warehouse: Warehouse, numbers: DataFrame) -> None:
 
 def _own_rows(target: Target, numbers: DataFrame) -> DataFrame:
     old_keys = numbers.select(F.col("cust_no").alias("legacy_cust_no"))
-    return semi_join(target.migrated("customer"), old_keys, "legacy_cust_no")
+    return semi_join(target.migrated("customer", old_keys), old_keys, "legacy_cust_no")
 
 
 def _deleted_lines(target: Target, deleted: DataFrame) -> DataFrame:
-    keys = join_one(deleted, target.new_ids("order"), "order_no", "inner")
-    return semi_join(target.table("order_line"), keys, ["order_id", "line_no"])
+    ids = sieved(target.new_ids("order"), deleted, "order_no")
+    keys = join_one(deleted, ids, "order_no", "inner")
+    return only_keys(target.table("order_line"), keys, ["order_id", "line_no"])
 
 
 def _remove_lines(draft: Draft, deleted: DataFrame, spared: DataFrame | None) -> DataFrame:

@@ -13,7 +13,8 @@ from ferrylane.migration.deletions import Deleted
 from ferrylane.migration.impact import affected_keys
 from ferrylane.migration.model import CUSTOMER, ORDER, PRODUCT, Entity
 from ferrylane.migration.validation import Findings, stored_findings
-from ferrylane.operators.joins import anti_join, semi_join
+from ferrylane.operators.joins import anti_join
+from ferrylane.operators.sieves import only_keys
 from ferrylane.sources.raw import RawLayer, Snapshot
 from ferrylane.sources.warehouse import Draft, Warehouse
 
@@ -93,7 +94,7 @@ class Scope:
             return draft.replace(f"affected_{entity.name}_keys", keys).frame
 
         def store_rows(entity: Entity, keys: DataFrame) -> None:
-            rows = semi_join(self.raw.live(entity.table), keys, entity.key)
+            rows = only_keys(self.raw.live(entity.table), keys, entity.key)
             draft.replace(f"affected_{entity.name}_rows", rows)
 
         affected = affected_keys(self.raw, self.batch, store_keys)

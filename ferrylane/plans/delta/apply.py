@@ -21,12 +21,13 @@ from ferrylane.migration.deletions import (
 from ferrylane.migration.ledger import PHASES
 from ferrylane.migration.loading import load_customers, load_target
 from ferrylane.migration.model import CUSTOMER, SOURCE_TABLES, raw_layer, read_shop
+from ferrylane.migration.order_history import OrderBookMark
 from ferrylane.migration.publication import latest_publication, publish
 from ferrylane.migration.runner import Migration
 from ferrylane.migration.staging import rebuild
 from ferrylane.migration.target import SCHEMAS, Target
 from ferrylane.migration.validation import find_problems
-from ferrylane.operators.changes import compared_with, left_out, with_action
+from ferrylane.operators.changes import left_out, with_action
 from ferrylane.operators.checks import expect_empty, gate
 from ferrylane.operators.constraints import repeated_keys
 from ferrylane.operators.frames import named, side_by_side
@@ -49,11 +50,10 @@ def migrate_delta(
     Returns every order line of the target, with the ``action`` that the delta had on it.
     """
     migration = _after_first_run(spark, data_dir, warehouse)
-    before = migration.target.order_book().drop("email", "category_name")
+    before = OrderBookMark(migration.warehouse)
     with stopping_at_reject_gate():
         migration.delta(read_shop(spark, data_dir, "later"))
-    after = migration.target.order_book().select(*before.columns)
-    return compared_with(after, before, ["order_no", "line_no"])
+    return before.lines_with_actions()
 
 
 def migrate_cutover(

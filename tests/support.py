@@ -16,11 +16,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ferrylane.operators.checks import stored_checks
 from ferrylane.plans.definitions import SqlDefinitions
 from ferrylane.sources.inline import struct_of
+from ferrylane.sources.parquet import LARGE_TABLE_SETTING
 from ferrylane.sources.tables import SCHEMAS
 from ferrylane.sources.warehouse import Warehouse
 
 DEFINITIONS = SqlDefinitions()
 
+# Settings under which every stored table counts as large, and Spark broadcasts none by itself.
+ALL_LARGE = {LARGE_TABLE_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ALL_SCHEMAS = {
     **SCHEMAS,
     "nation": "n_nationkey int, n_name string",
@@ -90,14 +94,34 @@ def final_plan(rows: DataFrame) -> str:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def shuffle_meter(spark: SparkSession):
+    """Gives a counter that, after the block, holds the ``bytes`` and ``rows`` that it shuffled."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        moved.update(bytes=stage.shuffleWriteBytes(), rows=stage.shuffleWriteRecords())
 
 
 def strict_json(text: str | None) -> list:
