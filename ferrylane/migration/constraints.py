@@ -5,6 +5,8 @@ team before the application meets them.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,9 @@ from ferrylane.concurrency import concurrently, map_concurrently
 from ferrylane.functions.text import matches
 from ferrylane.migration.model import codes_of
 from ferrylane.migration.target import CHILD_KEYS, FOREIGN_KEYS, SCHEMAS, Target
-from ferrylane.operators.constraints import repeated_keys
-from ferrylane.operators.frames import labelled
-from ferrylane.operators.joins import with_match
+from ferrylane.operators.constraints import ForeignKey, repeated_keys
+from ferrylane.operators.frames import labelled, union_all
+from ferrylane.operators.sieves import only_keys
 from ferrylane.sources.inline import inline
 from ferrylane.sources.warehouse import Warehouse
 
@@ -73,15 +75,19 @@ def measure_constraints(warehouse: Warehouse) -> DataFrame:
 
 
 def _judge(warehouse: Warehouse, name: str) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """A table's violations, and all (column, rule) pairs that apply to it."""
+    """A table's violations, and all (column, rule) pairs that apply to it.
+
+    Keys and references are judged by their values alone; only the rows with a bad one are fetched.
+    """
     target = Target(warehouse)
-    rows = table = target.table(name)
+    table = target.table(name)
     broken = {(c, "not_null"): F.isnull(c) for c in table.columns if c not in ("id", *OPTIONAL)}
     broken |= {(c, "length"): F.length(c) > limit for c, limit in MAX_LENGTHS[name].items()}
     broken |= {(c, "check"): ~CHECKS[c](F.col(c)) for c in table.columns if c in CHECKS}
-    for key in UNIQUE_KEYS[name]:
-        rows = with_match(rows, repeated_keys(table, key), key, f"shared_{key[-1]}")
-        broken[key[-1], "unique"] = F.col(f"shared_{key[-1]}")
+    offenders = {
+        (key[-1], "unique"): only_keys(table, repeated_keys(table, key), key)
+        for key in UNIQUE_KEYS[name]
+    }
 
     parents = {
         c: target.table(parent)[["id"]] for child, c, parent in FOREIGN_KEYS if child == name
@@ -89,12 +95,15 @@ def _judge(warehouse: Warehouse, name: str) -> tuple[DataFrame, list[tuple[str,
     if "country_code" in table.columns:
         parents["country_code"] = codes_of(warehouse.read("code_map"), "country")[["new_code"]]
     for column, keys in parents.items():
-        rows = with_match(rows, keys.toDF(column).distinct(), column, f"known_{column}")
-        broken[column, "reference"] = F.isnotnull(column) & ~F.col(f"known_{column}")
+        unknown = ForeignKey(column, keys, keys.columns[0]).unknown_keys(table)
+        offenders[column, "reference"] = only_keys(table, unknown, column)
+
+    def label(column: str, rule: str) -> list[Column]:
+        return [F.lit(column).alias("column_name"), F.lit(rule).alias("rule")]
 
-    entries = (
-        F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-        for (column, rule), condition in broken.items()
-    )
+    entries = (F.when(condition, F.struct(*label(*rule))) for rule, condition in broken.items())
     row_key = F.col(CHILD_KEYS.get(name, "id")).alias("row_key")
-    return rows.select(row_key, F.inline(F.array_compact(F.array(*entries)))), sorted(broken)
+    faulty = table.where(reduce(or_, broken.values()))
+    found = [faulty.select(row_key, F.inline(F.array_compact(F.array(*entries))))]
+    found += [rows.select(row_key, *label(*rule)) for rule, rows in offenders.items()]
+    return union_all(found), sorted([*broken, *offenders])

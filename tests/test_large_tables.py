@@ -6,6 +6,7 @@ All customers and orders are made up.
 import pytest
 from pyspark.sql import functions as F
 
+from ferrylane.migration.constraints import VIOLATIONS, measure_constraints
 from ferrylane.operators import sieves
 from ferrylane.plans.delta.apply import migrate_delta
 from ferrylane.sources.raw import SourceTable
@@ -58,3 +59,30 @@ def test_a_delta_on_large_tables_matches_its_definition(spark, data_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         lines = bag(migrate_delta(spark, data_dir))
     assert lines == bag(defined_result("migrate_delta", data_dir))
+
+
+def wide_orders(spark):
+    return spark.range(ROWS).selectExpr(
+        "id",
+        f"{WIDE} AS order_no",
+        "bigint(NULL) AS customer_id",
+        "date'2026-01-01' AS order_date",
+        "'new' AS status",
+    )
+
+
+def test_constraints_are_measured_without_a_shuffle_of_the_rows_per_rule(spark, warehouse, frame):
+    warehouse.save("code_map", frame("entity string, old_code string, new_code string"))
+    warehouse.save("orders", wide_orders(spark).where("id = 1"))
+    product = "id bigint, sku string, title string, category_id bigint, price_cents bigint"
+    warehouse.save("product", frame(product, (1, "P", "Pot", None, 1)))
+    faults = ["IF(id = 5, 9, 1L) AS order_id", "greatest(id, 1) AS line_no"]
+    others = ["1L AS product_id", "1 AS qty", "1L AS unit_price_cents"]
+    warehouse.save("order_line", spark.range(ROWS).selectExpr("id", *faults, *others))
+    with shuffle_meter(spark) as moved:
+        measure_constraints(warehouse)
+    found = warehouse.read(VIOLATIONS).where("table_name = 'order_line'").drop("table_name")
+    assert bag(found) == bag(
+        [(0, "line_no", "unique"), (1, "line_no", "unique"), (5, "order_id", "reference")]
+    )
+    assert 0 < moved["rows"] < 1.5 * ROWS
