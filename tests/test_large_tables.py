@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrylane.migration.constraints import VIOLATIONS, measure_constraints
+from ferrylane.migration.staging import STAGED_KEYS
+from ferrylane.migration.target import Target
+from ferrylane.migration.verification import Verified, verify
 from ferrylane.operators import sieves
 from ferrylane.plans.delta.apply import migrate_delta
 from ferrylane.sources.raw import SourceTable
@@ -86,3 +89,21 @@ def test_constraints_are_measured_without_a_shuffle_of_the_rows_per_rule(spark,
         [(0, "line_no", "unique"), (1, "line_no", "unique"), (5, "order_id", "reference")]
     )
     assert 0 < moved["rows"] < 1.5 * ROWS
+
+
+@pytest.mark.parametrize("is_part, rows", [(False, ROWS), (True, 20)])
+def test_verification_leaves_the_rows_in_place_and_sees_a_fault(spark, warehouse, is_part, rows):
+    texts = ["first_name", "last_name", "phone", "country_code"]
+    others = [*(f"'x' AS {name}" for name in texts), "date'2026-01-01' created_on", "true active"]
+    customers = spark.range(ROWS).selectExpr("id", "id legacy_cust_no", f"{WIDE} email", *others)
+    warehouse.save("customer", customers)
+    target = Target(warehouse)
+    staged = {n: target.under_old_keys(n) for n in STAGED_KEYS if n != "customer_alias"}
+    staged["customer"] = warehouse.save("staged", customers.where(f"id < {rows}").drop("id"))
+    staged["customer_alias"] = spark.range(0).toDF("cust_no")
+    with shuffle_meter(spark) as moved:
+        assert Verified("customers", rows, 0) in verify(target, staged, is_part=is_part)
+    assert 0 < moved["bytes"] < 64 * ROWS
+
+    warehouse.save("customer", customers.withColumn("phone", F.expr("IF(id = 3, NULL, phone)")))
+    assert Verified("customers", rows, 1) in verify(target, staged, is_part=is_part)
