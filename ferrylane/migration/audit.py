@@ -17,7 +17,7 @@ from ferrylane.migration.staging import STAGED_KEYS, restaged_name, stored_name
 from ferrylane.migration.target import Target
 from ferrylane.migration.validation import stored_findings
 from ferrylane.operators.checks import check_ledger
-from ferrylane.operators.frames import as_text, in_few_files, side_by_side, union_all
+from ferrylane.operators.frames import as_text, in_few_files, union_all
 from ferrylane.operators.profiling import top_per_group
 from ferrylane.operators.resumable import CHECKPOINT_SCHEMA, Checkpoint
 from ferrylane.operators.rules import REJECT, rule_list
@@ -83,7 +83,8 @@ def archive(warehouse: Warehouse, folder: str) -> None:
     files = Folder(warehouse.spark, folder)
 
     def write_table(name: str, rows: DataFrame) -> None:
-        write_csv(in_few_files(rows), f"{folder}/{name}")
+        # The id map has a row per record, so every task has a good file's worth as it is.
+        write_csv(rows if name == "id_map" else in_few_files(rows), f"{folder}/{name}")
         files.create_text(f"{name}.schema.txt", rows.schema.toDDL())
 
     concurrently(
@@ -126,13 +127,19 @@ def record_fates(control: Mapping[str, DataFrame]) -> DataFrame:
     newest_run = control["runs"].agg(F.max("run_id")).scalar()
     found = control["findings"].where(F.col("run_id") == newest_run)
     mapped = control["id_map"].where(F.col("entity").isin([entity.name for entity in ENTITIES]))
-    records = side_by_side(found, mapped.withColumnRenamed("legacy_key", "source_key"))
-    fate = (
-        F.when(F.bool_or(F.col("severity") == REJECT), "rejected")
-        .when(F.bool_or(F.col("own_id") == F.col("new_id")), "loaded")
-        .when(F.count("new_id") > 0, "merged")
+    # Collecting rules makes Spark sort its input, so the far larger id map is kept out of that.
+    problems = found.groupBy("entity", "source_key").agg(
+        F.bool_or(F.col("severity") == REJECT).alias("rejected"),
+        F.nullif(rule_list(), F.lit("")).alias("rules"),
+    )
+    places = mapped.groupBy("entity", F.col("legacy_key").alias("source_key")).agg(
+        F.expr("bool_or(own_id = new_id) AS loaded"), F.expr("count(new_id) > 0 AS mapped")
     )
-    fates = records.groupBy("entity", "source_key").agg(
-        fate.alias("fate"), F.nullif(rule_list(), F.lit("")).alias("rules")
+    fate = (
+        F.when(F.col("rejected"), "rejected")
+        .when(F.col("loaded"), "loaded")
+        .when(F.col("mapped"), "merged")
     )
+    records = places.join(problems.hint("shuffle_hash"), ["entity", "source_key"], "full")
+    fates = records.select("entity", "source_key", fate.alias("fate"), "rules")
     return fates.where(F.isnotnull("fate"))

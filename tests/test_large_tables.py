@@ -6,6 +6,7 @@ All customers and orders are made up.
 import pytest
 from pyspark.sql import functions as F
 
+from ferrylane.migration import audit
 from ferrylane.migration.constraints import VIOLATIONS, measure_constraints
 from ferrylane.migration.staging import STAGED_KEYS
 from ferrylane.migration.target import Target
@@ -107,3 +108,15 @@ def test_verification_leaves_the_rows_in_place_and_sees_a_fault(spark, warehouse
 
     warehouse.save("customer", customers.withColumn("phone", F.expr("IF(id = 3, NULL, phone)")))
     assert Verified("customers", rows, 1) in verify(target, staged, is_part=is_part)
+
+
+def test_the_id_map_is_archived_by_the_tasks_that_read_it(spark, warehouse, tmp_path, monkeypatch):
+    finished_run(warehouse)
+    columns = ["string(id) AS legacy_key", "id AS new_id", "id AS own_id", "1L AS run_id"]
+    warehouse.save("id_map_order", spark.range(ROWS).selectExpr(*columns))
+    entries, folder = Target(warehouse).whole_id_map(), str(tmp_path / "archive")
+    monkeypatch.setattr(audit, "control_tables", lambda _: {"id_map": entries})
+    with shuffle_meter(spark) as moved:
+        audit.archive(warehouse, folder)
+    assert bag(audit.read_archive(spark, folder, "id_map")["id_map"]) == bag(entries)
+    assert moved["rows"] < ROWS / 10
