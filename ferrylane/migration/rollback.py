@@ -9,6 +9,7 @@ from ferrylane.migration.target import CHILD_KEYS, MAPPED, SCHEMAS, Target, id_m
 from ferrylane.migration.verification import missing_parents
 from ferrylane.operators.checks import expect_empty, gate
 from ferrylane.operators.resumable import Checkpoint
+from ferrylane.operators.sieves import few_left_out
 from ferrylane.sources.warehouse import Warehouse
 
 
@@ -32,7 +33,7 @@ def roll_back(warehouse: Warehouse) -> list[Removal]:
     loaded = {table: target.loaded_ids(entity) for entity, (table, _) in MAPPED.items()}
     loaded |= {child: target.loaded_children(child) for child in CHILD_KEYS}
     kept = {
-        name: target.table(name).join(loaded[name], loaded[name].columns, "left_anti")
+        name: few_left_out(target.table(name), loaded[name], loaded[name].columns)
         for name in reversed(SCHEMAS)
     }
     before = {name: warehouse.count(name) for name in kept}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ferrylane.migration import audit
 from ferrylane.migration.constraints import VIOLATIONS, measure_constraints
+from ferrylane.migration.rollback import roll_back
 from ferrylane.migration.staging import STAGED_KEYS
 from ferrylane.migration.target import Target
 from ferrylane.migration.verification import Verified, verify
@@ -120,3 +121,13 @@ def test_the_id_map_is_archived_by_the_tasks_that_read_it(spark, warehouse, tmp_
         audit.archive(warehouse, folder)
     assert bag(audit.read_archive(spark, folder, "id_map")["id_map"]) == bag(entries)
     assert moved["rows"] < ROWS / 10
+
+
+def test_a_rollback_shuffles_only_the_ids_of_the_rows_that_it_removes(spark, warehouse):
+    orders = warehouse.save("orders", wide_orders(spark))
+    columns = ["order_no AS legacy_key", "id AS new_id", "id AS own_id", "1L AS run_id"]
+    warehouse.save("id_map_order", orders.where("id >= 10").selectExpr(*columns))
+    with shuffle_meter(spark) as moved:
+        roll_back(warehouse)
+    assert bag(warehouse.read("orders")) == bag(orders.where("id < 10"))
+    assert 0 < moved["bytes"] < 40 * ROWS
