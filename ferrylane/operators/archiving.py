@@ -9,9 +9,15 @@ from ferrylane.concurrency import concurrently
 from ferrylane.operators.checks import Check, gate
 from ferrylane.operators.comparison import fingerprint
 from ferrylane.operators.frames import labelled
-from ferrylane.operators.joins import anti_join, semi_join
+from ferrylane.operators.joins import with_match
+from ferrylane.sources.parquet import Store, scratch_tables
 from ferrylane.sources.warehouse import Draft, Tables, Warehouse
 
+# The most 64-bit words of a bitmap of keys that is still broadcast.
+BITMAP_WORDS = 2_000_000
+_WHOLE_NUMBERS = {"tinyint", "smallint", "int", "bigint"}
+_MOVES = "_moves"
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -66,15 +72,34 @@ def archive_old_rows(warehouse: Warehouse, policy: Retention) -> int:
 def _move(draft: Draft, policy: Retention, is_old: Column) -> None:
     parents, children = draft.read(policy.parent), draft.read(policy.child)
     old_keys = parents.where(is_old).select(F.col(policy.key).alias(policy.child_key))
-    old = {
-        archive_name(policy.parent): parents.where(is_old),
-        archive_name(policy.child): semi_join(children, old_keys, policy.child_key),
-    }
-    young = {
-        policy.parent: parents.where(~is_old),
-        policy.child: anti_join(children, old_keys, policy.child_key),
-    }
-    concurrently(draft.spark, lambda: draft.append_all(old), lambda: draft.replace_all(young))
+    with scratch_tables(draft.spark) as store:
+        marked = _marked(children, old_keys, policy.child_key, store)
+        old = {
+            archive_name(policy.parent): parents.where(is_old),
+            archive_name(policy.child): marked.where(F.col(_MOVES)).drop(_MOVES),
+        }
+        young = {
+            policy.parent: parents.where(~is_old),
+            policy.child: marked.where(~F.col(_MOVES)).drop(_MOVES),
+        }
+        concurrently(draft.spark, lambda: draft.append_all(old), lambda: draft.replace_all(young))
+
+
+def _marked(children: DataFrame, old_keys: DataFrame, key: str, store: Store) -> DataFrame:
+    """The children with whether they move, in a form that both tiers read without a shuffle.
+
+    Whole numbers become an exact bitmap, in which 64 neighbours share a word. With keys of another
+    type, or too scattered for a broadcast, the children are shuffled once and stored.
+    """
+    if {dict(rows.dtypes)[key] for rows in (children, old_keys)} <= _WHOLE_NUMBERS:
+        word = F.expr(f"shiftright(bigint(`{key}`), 6)")
+        bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+        bitmap = store(old_keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        if bitmap.rows <= BITMAP_WORDS:
+            joined = children.join(F.broadcast(bitmap.frame), word == F.col("_word"), "left")
+            moves = (bit.bitwiseAND(F.col("_bits")) != 0).eqNullSafe(True)
+            return joined.withColumn(_MOVES, moves).drop("_word", "_bits")
+    return store(with_match(children, old_keys.distinct(), key, _MOVES)).frame
 
 
 def _cutoff(warehouse: Warehouse, policy: Retention) -> Column:

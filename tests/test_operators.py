@@ -17,7 +17,7 @@ from ferrylane.operators.numbering import fresh_id, with_position
 from ferrylane.operators.partitioning import MonthlyTable
 from ferrylane.operators.resumable import Checkpoint, backfill, page_cuts
 from ferrylane.operators.schema_changes import STEPS, SchemaChange
-from tests.support import bag, final_plan, reopened, settings
+from tests.support import ALL_LARGE, bag, final_plan, reopened, settings, shuffle_meter
 
 ROWS = "id int, value string"
 
@@ -156,6 +156,32 @@ def test_archiving_keeps_its_cutoff_across_a_stop(warehouse, frame, monkeypatch)
     assert bag(warehouse.read("item")) == bag([(2023, None)])
 
 
+@pytest.mark.parametrize(
+    "key_type, words, shuffles", [("bigint", 1000, 0), ("bigint", 0, 1), ("string", 1000, 1)]
+)
+def test_archiving_shuffles_the_children_at_most_once(
+    spark, warehouse, frame, monkeypatch, key_type, words, shuffles
+):
+    policy = archiving.Retention("sale", "id", "at", "total", "item", "sale", "total", months=24)
+    old, others = [-(2**63), -65, -1, 0, 63, 2**63 - 1], [-64, 1, 64, 7, None]
+    sales = [(key, datetime(2020, 1, 1), 1.0) for key in [*old, 0, None]]
+    sales += [(-64, None, 1.0), *((key, datetime(2024, 1, 1), 1.0) for key in (1, 64))]
+    items = [(key, float(n)) for key in old + others for n in range(200)]
+    for name, key, rows in [
+        ("sale", "id", frame("id bigint, at timestamp_ntz, total double", *sales)),
+        ("item", "sale", frame("sale bigint, total double", *items)),
+    ]:
+        warehouse.save(name, rows.withColumn(key, F.col(key).cast(key_type)))
+    monkeypatch.setattr(archiving, "BITMAP_WORDS", words)
+    with settings(spark, ALL_LARGE), shuffle_meter(spark) as moved:
+        assert archiving.archive_old_rows(warehouse, policy) == len(old) + 2
+    assert moved["rows"] // len(items) == shuffles
+    assert moved["rows"] < (shuffles + 0.2) * len(items)
+    for name, keys in {"item_archive": old, "item": others}.items():
+        stored = warehouse.read(name).selectExpr("bigint(sale)", "total")
+        assert bag(stored) == bag([item for item in items if item[0] in keys])
+
+
 def test_a_new_month_takes_its_rows_from_the_default_partition(warehouse, frame):
     times = [datetime(*day) for day in [(2026, 1, 1), (2026, 12, 1), (2027, 1, 31), (2030, 1, 1)]]
     table = MonthlyTable(warehouse, "log", "at")
