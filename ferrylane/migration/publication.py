@@ -21,6 +21,9 @@ from ferrylane.sources.files import Folder
 from ferrylane.sources.parquet import Written, write_folder
 from ferrylane.sources.warehouse import Warehouse
 
+# Every publication is a whole copy of the target, and earlier ones are kept.
+_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -55,7 +58,8 @@ def publish(warehouse: Warehouse, folder: str) -> Publication:
     path = f"{files.path}/{number:06}-{uuid.uuid4().hex[:8]}"
 
     def write(name: str, rows: DataFrame) -> Written:
-        return write_folder(rows, f"{path}/{name}", content=fingerprint(*rows.columns))
+        content = fingerprint(*rows.columns)
+        return write_folder(rows, f"{path}/{name}", codec=_CODEC, content=content)
 
     one_state = {name: Target(warehouse).table(name) for name in SCHEMAS}
     written = map_concurrently(warehouse.spark, write, one_state)

@@ -98,15 +98,15 @@ def _described_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     customers = tables["customer"].withColumnRenamed("id", "customer_id")
     categories = tables["category"].selectExpr("id AS category_id", "lower(name) AS category_key")
     skus = tables["product"].selectExpr("id AS product_id", "sku")
-    lines = join_one(tables["order_line"], skus, "product_id").groupBy(
-        F.col("order_id").alias("id")
-    )
-    sums = {
-        "line_count": F.count("*"),
-        "sku_count": F.count_distinct("sku"),
-        "cents": exact_total(line_cents("qty", "unit_price_cents")),
-    }
-    orders = tables["orders"].join(lines.agg(*named(sums)), "id", "left").fillna(0, list(sums))
+    lines = tables["order_line"].drop("id").withColumnRenamed("order_id", "id")
+    # Amounts are added up where they are read, so that only pairs of ids travel to the products.
+    bought = join_one(lines.select("id", "product_id"), skus, "product_id").groupBy("id")
+    cents = exact_total(line_cents("qty", "unit_price_cents"))
+    amounts = lines.groupBy("id").agg(*named({"line_count": F.count("*"), "cents": cents}))
+    sums = ["line_count", "sku_count", "cents"]
+    orders = tables["orders"].join(amounts, "id", "left")
+    orders = orders.join(bought.agg(F.count_distinct("sku").alias("sku_count")), "id", "left")
+    orders = orders.fillna(0, sums)
     return side_by_side(
         customers.join(tables["address"], "customer_id", "left").selectExpr(
             "'customer' AS entity",

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from ferrylane.migration import audit
 from ferrylane.migration.constraints import VIOLATIONS, measure_constraints
+from ferrylane.migration.ledger import PHASES, Ledger
+from ferrylane.migration.publication import publish
 from ferrylane.migration.rollback import roll_back
 from ferrylane.migration.staging import STAGED_KEYS
 from ferrylane.migration.target import Target
-from ferrylane.migration.verification import Verified, verify
+from ferrylane.migration.verification import Verified, repeated_ids, verify
 from ferrylane.operators import sieves
 from ferrylane.plans.delta.apply import migrate_delta
+from ferrylane.sources.parquet import materialize, stored_bytes
 from ferrylane.sources.raw import SourceTable
 from tests.support import ALL_LARGE, bag, defined_result, settings, shuffle_meter
 
@@ -93,6 +96,22 @@ def test_constraints_are_measured_without_a_shuffle_of_the_rows_per_rule(spark,
     assert 0 < moved["rows"] < 1.5 * ROWS
 
 
+def finished_run(warehouse) -> None:
+    ledger = Ledger(warehouse)
+    ledger.open("full")
+    for phase in PHASES:
+        with ledger.phase(phase):
+            pass
+
+
+def test_a_publication_takes_less_room_than_a_working_table(spark, warehouse, tmp_path):
+    finished_run(warehouse)
+    orders = warehouse.save("orders", wide_orders(spark))
+    published = publish(warehouse, str(tmp_path / "published")).read(spark, "orders")
+    assert bag(published) == bag(orders)
+    assert stored_bytes(published) < 0.7 * stored_bytes(materialize(orders).frame)
+
+
 @pytest.mark.parametrize("is_part, rows", [(False, ROWS), (True, 20)])
 def test_verification_leaves_the_rows_in_place_and_sees_a_fault(spark, warehouse, is_part, rows):
     texts = ["first_name", "last_name", "phone", "country_code"]
@@ -131,3 +150,20 @@ def test_a_rollback_shuffles_only_the_ids_of_the_rows_that_it_removes(spark, war
         roll_back(warehouse)
     assert bag(warehouse.read("orders")) == bag(orders.where("id < 10"))
     assert 0 < moved["bytes"] < 40 * ROWS
+
+
+def test_ids_are_checked_in_bulk_and_every_fault_is_found(spark, warehouse, frame):
+    orders = wide_orders(spark).withColumn("id", F.expr("IF(id = 70, 63, id) - 128"))
+    warehouse.save("orders", orders)
+    ids = spark.range(-128, ROWS - 128).union(frame("id bigint", (None,), (2**40,), (2**40,)))
+    columns = ["string(id) AS legacy_key", "id AS new_id", "bigint(NULL) AS own_id", "1L AS run_id"]
+    warehouse.save("id_map_order", ids.selectExpr(*columns))
+    target = Target(warehouse)
+    with shuffle_meter(spark) as moved:
+        assert bag(repeated_ids(target)) == bag([("orders", -65, 2)])
+    assert 0 < moved["rows"] < ROWS / 10
+
+    warehouse.save("orders", orders.dropDuplicates(["id"]))
+    staged = {n: target.under_old_keys(n).limit(0) for n in STAGED_KEYS if n != "customer_alias"}
+    staged["customer_alias"] = spark.range(0).toDF("cust_no")
+    assert Verified("id_map_targets", ROWS + 3, 4) in verify(target, staged)
