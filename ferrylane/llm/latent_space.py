@@ -5,16 +5,15 @@ counts once per passage. The SVD is the subspace iteration of Halko, Martinsson
 executors multiply their passages with a thin matrix, and only such thin matrices are added up.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ferrylane.llm.corpus import sum_over_partitions
 from ferrylane.llm.words import Passages, passages, slices, split_terms
 from ferrylane.sources.parquet import scratch_tables
 
@@ -22,7 +21,6 @@ WIDTH, STRIDE = 32, 16
 _BITS = 20
 _OVERSAMPLING, _POWER_STEPS = 16, 3
 _ROWS_AT_ONCE, _ROWS_PER_CELL = 32, 256
-_FAN_IN, _PIECE_BYTES = 64, 2**17
 
 
 @dataclass(frozen=True)
@@ -86,7 +84,7 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
                 counts[-1] += len(terms)
         return counts
 
-    counts = _sum_over_partitions(texts, count, np.zeros(2**_BITS + 1))
+    counts = sum_over_partitions(texts, count, np.zeros(2**_BITS + 1))
     idf = np.log1p((counts[-1] + 1) / (counts[:-1] + 1)).astype(np.float32)
     idf[0] = 0
     return idf, int(counts[-1])
@@ -138,7 +136,7 @@ def fit_latent_space(
                     _add_transposed_times(product, index, weights, _times(index, weights, thin))
             return product
 
-        return _sum_over_partitions(matrix, multiply, np.zeros_like(thin))
+        return sum_over_partitions(matrix, multiply, np.zeros_like(thin))
 
     shape = (len(vocabulary), min(len(vocabulary), rank + _OVERSAMPLING))
     product = np.random.default_rng(0).standard_normal(shape, np.float32)
@@ -184,31 +182,3 @@ def _add_transposed_times(
         if end > start:
             total[term] += weight[start:end] @ thin.take(passage[start:end], axis=0)
         start = end
-
-
-def _sum_over_partitions(
-    rows: DataFrame, partial_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], zero: np.ndarray
-) -> np.ndarray:
-    """Add up one array per partition, in a tree, so that no process receives many of them."""
-    dtype, schema = zero.dtype, "group bigint, piece bigint, sum binary"
-
-    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, task = partial_sum(batches).tobytes(), TaskContext.get().partitionId()
-        for start in range(0, len(values), _PIECE_BYTES):
-            piece = values[start : start + _PIECE_BYTES]
-            yield pa.record_batch({"group": [task], "piece": [start], "sum": [piece]})
-
-    def add(pieces: pa.Table) -> pa.Table:
-        in_order = pieces.sort_by("sum")["sum"].to_pylist()
-        total = sum(np.frombuffer(piece, dtype) for piece in in_order)
-        return pieces[:1].drop_columns("sum").append_column("sum", pa.array([total.tobytes()]))
-
-    sums, arrays = rows.mapInArrow(in_pieces, schema), rows.rdd.getNumPartitions()
-    while arrays > 1:
-        joined = sums.withColumn("group", F.expr(f"group DIV {_FAN_IN}")).groupBy("group", "piece")
-        sums, arrays = joined.applyInArrow(add, schema), -(-arrays // _FAN_IN)
-    total = zero.flatten()
-    for _, start, piece in sums.collect():
-        values = np.frombuffer(piece, dtype)
-        total[start // dtype.itemsize :][: len(values)] += values
-    return total.reshape(zero.shape)

@@ -4,19 +4,36 @@ Besides a weight, each term has a short vector, and two terms in one passage add
 their vectors to its score. So an insult next to the name of a group can weigh more than the two
 apart. A document is as toxic as its worst passage, so a long clean text cannot dilute a toxic
 ending.
+
+The fit covers every labelled document. Tasks count terms and add up gradients, and only the model
+and such sums travel between steps. Copies would make all their words look toxic, so the documents
+of a *family*, which have the same label and lowest shingle hash, share one vote.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ferrylane.functions import ColumnOrName
-from ferrylane.llm.arrays import offsets, owners, ranges, sigmoid, sum_by, tally
-from ferrylane.llm.corpus import Sample, labelled_sample, score_column
+from ferrylane.llm.arrays import combine, mix, offsets, owners, ranges, sigmoid, sum_by, tally
+from ferrylane.llm.corpus import (
+    BROADCAST_ROWS,
+    FAN_IN,
+    Sample,
+    broadcast_if_few,
+    labelled_texts,
+    score_column,
+    small_batches,
+    sum_over_partitions,
+)
 from ferrylane.llm.probminhash import shingle
 from ferrylane.llm.words import passages, slices, split_terms
+from ferrylane.sources.parquet import Store, Written, scratch_tables
 
 _BITS = 22
 _BUCKETS = 2**_BITS
@@ -24,6 +41,16 @@ _STEM_BYTES = (4, 6)
 _COPY_SHINGLE_WORDS = 3
 _LEAST_TRUST, _DOUBTING_DOCUMENTS = 0.05, 8
 _PASSAGE_WORDS, _PASSAGE_STRIDE, _COUNTED_OCCURRENCES = 128, 96, 3
+_GRAIN = 2.0**-28
+_TASK_BYTES = 2**21
+_PACKED = {
+    "term": np.int32,
+    "entries_per_passage": np.int16,
+    "passages_per_text": np.int32,
+    "label": np.bool_,
+    "vote": np.float64,
+    "family": np.uint64,
+}
 
 
 @dataclass(frozen=True)
@@ -35,6 +62,10 @@ class Training:
     penalty on vectors. Both grow for terms that tell little, so that rare words are not learned by
     heart. Each step hides up to the share ``dropout`` of the most telling terms, so that no insult
     relies on others beside it.
+
+    Many documents are dealt into mini-batches of about ``batch_families`` families or more, which
+    the steps take in turn. Those grow with the corpus, so that every document is learned from at
+    least ``passes`` times, or in every step if there are fewer steps.
     """
 
     factors: int = 4
@@ -45,6 +76,12 @@ class Training:
     sparsity: float = 0.02
     decay: float = 3.0
     dropout: float = 0.6
+    batch_families: int = 2048
+    passes: int = 10
+
+    def turns(self, families: int) -> int:
+        """The number of mini-batches, and so of the steps in one pass over all documents."""
+        return int(max(1, min(families // self.batch_families, self.steps // self.passes)))
 
 
 @dataclass(frozen=True)
@@ -85,15 +122,22 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 20_000,
-    max_bytes: int = 24 * 2**20,
     training: Training = Training(),
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> ToxicityModel:
-    """Learn ``labels`` (``doc_id``, ``label``) from a `labelled_sample` within the two bounds.
+    """Learn ``labels`` (``doc_id``, ``label``) from the whole text of every labelled document.
 
-    Without a toxic example, and so without any labels, every text scores 0.
+    Labels other than 0 and 1, null ids and ids with contradicting labels are left out. Without a
+    toxic example, and so without any labels, every text scores 0.
     """
-    return fit_sample(labelled_sample(docs, labels, max_rows, max_bytes), training)
+    spark = docs.sparkSession
+    with scratch_tables(spark) as store, small_batches(spark):
+        texts = labelled_texts(docs, labels, store, broadcast_rows)
+        examples, classes = _with_votes(texts, store, broadcast_rows)
+        buckets, trust = _telling_buckets(examples, classes, training)
+        turns = training.turns(classes.sum())
+        packed = _store_packed(examples, buckets, turns, store)
+        return _run_steps(partial(_descend, buckets, trust, classes, training), packed, turns)
 
 
 def toxicity_score(model: ToxicityModel, text: ColumnOrName = "text") -> Column:
@@ -130,30 +174,71 @@ def _term_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
+    """The model of `fit_toxicity_model`, for labelled texts that are already in memory."""
+    labels, family = sample.labels, _families(sample.texts)
+    distinct, member_of, sizes = np.unique(
+        [labels, family], axis=1, return_inverse=True, return_counts=True
+    )
+    classes, vote = np.bincount(distinct[0], minlength=2), 1 / sizes[member_of.ravel()]
+    examples = pa.record_batch(dict(text=sample.texts, label=labels, family=family, vote=vote))
+    terms = pa.table(_rate_buckets(_count_buckets(examples), classes, training))
+    best = terms.sort_by([("surprise", "descending"), ("bucket", "ascending")])[: training.terms]
+    buckets, trust = _in_bucket_order(best)
+    packed = _pack(examples, buckets, training.turns(classes.sum()))
+    return _descend(buckets, trust, classes, training, partial(_sum_in_memory, packed))
+
+
+def _run_steps(descend: Callable, packed: Written, turns: int) -> ToxicityModel:
+    """Share each mini-batch among the cores, unless it is so small that a job would dwarf it."""
+    tasks = -(-(packed.metrics["size"] or 0) // (turns * _TASK_BYTES))
+    if tasks == 1:
+        together = packed.frame.coalesce(1).rdd.glom()
+        return together.map(lambda rows: descend(partial(_sum_in_memory, rows))).collect()[0]
+    tasks = min(tasks or 1, packed.spark.sparkContext.defaultParallelism)
+    frames = [packed.frame.where(F.col("turn") == turn).coalesce(tasks) for turn in range(turns)]
+
+    def sum_in_tasks(turn: int, add_up: Callable, zero: np.ndarray) -> np.ndarray:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            return add_up(row for batch in batches for row in batch.to_pylist())
+
+        return sum_over_partitions(frames[turn], of_task, zero, collected=FAN_IN)
+
+    return descend(sum_in_tasks)
+
+
+def _sum_in_memory(packed: list, turn: int, add_up: Callable, zero: np.ndarray) -> np.ndarray:
+    return zero + add_up(row for row in packed if row["turn"] == turn)
+
+
+def _descend(
+    buckets: np.ndarray,
+    trust: np.ndarray,
+    classes: np.ndarray,
+    training: Training,
+    sum_over: Callable[[int, Callable, np.ndarray], np.ndarray],
+) -> ToxicityModel:
     """Minimise the log loss of each document's worst passage, by proximal Adam steps.
 
+    ``sum_over`` takes a turn, a function of packed rows and a zero, and sums over that mini-batch.
     The steps shrink to nothing over the second half. At a constant size, one unlucky draw of hidden
     terms near the end could throw the whole model off.
     """
-    sample = _without_copies(sample)
-    buckets, trust = _telling_buckets(sample, training)
-    random = np.random.default_rng(0)
-    start = random.normal(0, 0.05, (training.factors, len(buckets)))
-    toxic, clean = sample.labels.sum(), (~sample.labels).sum()
+    start = np.random.default_rng(0).normal(0, 0.05, (training.factors, len(buckets)))
+    clean, toxic = classes
     if not toxic:
         return ToxicityModel(buckets, np.array([-np.inf]), np.zeros(len(buckets)), start)
     bias = np.log([(toxic + 1) / (clean + 1)])
     model = ToxicityModel(buckets, bias, np.zeros(len(buckets)), start)
 
-    bags = bags_of(sample.texts, buckets)
     parameters = (model.bias, model.weights, model.vectors)
     penalties = (0.0, training.sparsity / trust**2, 0.0)
     moments = [np.zeros((2, *values.shape)) for values in parameters]
+    turns = training.turns(classes.sum())
     for step in range(1, training.steps + 1):
         size = training.learning_rate * min(1, 2 - 2 * (step - 1) / training.steps)
-        shown = random.random(len(bags.term), np.float32) >= training.dropout * trust[bags.term]
-        thinned = Bags(bags.passage[shown], bags.term[shown], bags.bounds)
-        gradients = loss_gradients(model, thinned, sample.labels, training.decay / np.sqrt(trust))
+        add_up = partial(_step_sums, model, training.dropout * trust, step)
+        sums = turns * sum_over(step % turns, add_up, _no_sums(model))
+        gradients = _gradients(model, sums, training.decay / np.sqrt(trust))
         for values, gradient, (mean, square), penalty in zip(
             parameters, gradients, moments, penalties, strict=True
         ):
@@ -165,53 +250,164 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
     return model
 
 
+def _step_sums(model: ToxicityModel, hidden: np.ndarray, step: int, packed: Iterable) -> np.ndarray:
+    """The `_error_sums` of packed examples, with each term hidden by its chance in ``hidden``.
+
+    The draws come from a text's family and the step, so it does not matter which task has the text.
+    """
+    total, limits = _no_sums(model), (hidden * 2**32).astype(np.uint64)
+    for row in packed:
+        term, per_passage, per_text, labels, votes, family = (
+            np.frombuffer(row[name], kind) for name, kind in _PACKED.items()
+        )
+        bounds = offsets(per_text)
+        seeds = ranges(combine(family, step).view(np.int64), np.diff(offsets(per_passage)[bounds]))
+        shown = np.flatnonzero(mix(seeds.view(np.uint64)) >> 32 >= limits.take(term))
+        thinned = Bags(owners(per_passage)[shown], term[shown].astype(np.intp), bounds)
+        total += _error_sums(model, thinned, labels, votes)
+    return total
+
+
 def loss_gradients(
     model: ToxicityModel, bags: Bags, labels: np.ndarray, decay: np.ndarray | float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The gradient of the summed log loss and the decay: for bias, weights and vectors."""
+    return _gradients(model, _error_sums(model, bags, labels, 1.0), decay)
+
+
+def _error_sums(
+    model: ToxicityModel, bags: Bags, labels: np.ndarray, votes: np.ndarray | float
+) -> np.ndarray:
+    """What some documents add to the gradients of bias, weights and vectors, in one flat array."""
     scores, sums = model.passage_scores(bags)
     text = owners(np.diff(bags.bounds))
     worst = np.maximum.reduceat(scores, bags.bounds[:-1])
     is_worst = scores == worst[text]
-    errors = is_worst * ((sigmoid(worst) - labels) / np.bincount(text, is_worst))[text]
+    errors = is_worst * (votes * (sigmoid(worst) - labels) / np.bincount(text, is_worst))[text]
 
     used = is_worst[bags.passage]
     passage, term, size = bags.passage[used], bags.term[used], len(model.buckets)
-    for_weights = sum_by(term, errors[passage], size)
-    for_vectors = sum_by(term, (errors * sums).take(passage, axis=1), size)
-    return (
-        errors.sum(keepdims=True), for_weights, for_vectors + (decay - for_weights) * model.vectors
+    parts = _addable(np.vstack([errors, errors * sums]))
+    return np.append(parts[0].sum(), sum_by(term, parts.take(passage, axis=1), size))
+
+
+def _no_sums(model: ToxicityModel) -> np.ndarray:
+    return np.zeros(model.bias.size + model.weights.size + model.vectors.size)
+
+
+def _gradients(
+    model: ToxicityModel, sums: np.ndarray, decay: np.ndarray | float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    for_bias, for_weights, for_vectors = np.split(sums, [1, 1 + len(model.buckets)])
+    shrinking = (decay - for_weights) * model.vectors
+    return for_bias, for_weights, for_vectors.reshape(shrinking.shape) + shrinking
+
+
+def _addable(values: np.ndarray) -> np.ndarray:
+    """Round to a grid on which sums below 2**25 are exact, and so the same in any order."""
+    return np.rint(values / _GRAIN) * _GRAIN
+
+
+def _families(texts: pa.Array) -> np.ndarray:
+    """The lowest shingle hash of each text."""
+    parts = (shingle(texts[part], _COPY_SHINGLE_WORDS) for part in slices(texts))
+    lowest = (shingles.hashes[shingles.bounds[:-1]].astype(np.int64) for shingles in parts)
+    return np.concatenate([np.empty(0, np.int64), *lowest])
+
+
+def _with_votes(
+    texts: DataFrame, store: Store, broadcast_rows: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Labelled texts with ``family`` and ``vote``, and the numbers of clean and toxic families."""
+
+    @F.arrow_udf("bigint")
+    def family(column: pa.Array) -> pa.Array:
+        return pa.array(_families(column))
+
+    rows = store(texts.withColumn("family", family("text")), codec="zstd").frame
+    sizes = store(rows.groupBy("label", "family").count(), toxic=F.count_if("label"))
+    shared = broadcast_if_few(store(sizes.frame.where(F.col("count") > 1)), broadcast_rows)
+    vote = (1 / F.coalesce("count", F.lit(1))).alias("vote")
+    examples = rows.join(shared, ["label", "family"], "left").select(*rows.columns, vote)
+    return examples, np.array([sizes.rows - sizes.metrics["toxic"], sizes.metrics["toxic"]])
+
+
+def _telling_buckets(
+    examples: DataFrame, classes: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose share of toxic documents is most surprising, and a trust in each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_count_buckets(batch[part]) for batch in batches for part in slices(batch["text"]))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_rate_buckets(batch, classes, training) for batch in batches)
+
+    terms = (
+        examples.mapInArrow(count, "bucket bigint, clean double, toxic double")
+        .groupBy("bucket")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .mapInArrow(rate, "bucket bigint, surprise double, trust double")
     )
+    best = terms.orderBy(F.desc("surprise"), "bucket").limit(training.terms)
+    return _in_bucket_order(best.toArrow())
 
 
-def _without_copies(sample: Sample) -> Sample:
-    """One document per label and lowest shingle hash. Copies make all their words look toxic."""
-    first: dict[tuple[int, bool], int] = {}
-    for part in slices(sample.texts):
-        shingles = shingle(sample.texts[part], _COPY_SHINGLE_WORDS)
-        for row, lowest in enumerate(shingles.hashes[shingles.bounds[:-1]].tolist(), part.start):
-            first.setdefault((lowest, sample.labels[row]), row)
-    rows = np.array(list(first.values()), int)
-    return Sample(sample.texts.take(rows), sample.labels[rows])
+def _count_buckets(examples: pa.RecordBatch) -> pa.RecordBatch:
+    """Per bucket, the votes of the clean and of the toxic documents that have it."""
+    hashed, words = _term_buckets(examples["text"])
+    present = tally(hashed << 32 | owners(words)[:, None])[0]
+    bucket, text = present >> 32, present & (2**32 - 1)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    labels, votes = np.asarray(examples["label"]), _addable(examples["vote"].to_numpy())
+    clean, toxic = (np.add.reduceat((votes * side)[text], starts) for side in (~labels, labels))
+    return pa.record_batch({"bucket": bucket[starts], "clean": clean, "toxic": toxic})
 
 
-def _telling_buckets(sample: Sample, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose share of toxic documents is most surprising, and a trust in each.
+def _rate_buckets(
+    counts: pa.RecordBatch, classes: np.ndarray, training: Training
+) -> pa.RecordBatch:
+    """How surprising the share of toxic documents is, for the buckets that have enough documents.
 
     Trust is at most 1, and grows with that share and with the number of documents behind it.
     """
-    counts = np.zeros((2, _BUCKETS), np.int32)
-    for part in slices(sample.texts):
-        hashed, words = _term_buckets(sample.texts[part])
-        present = tally(owners(words)[:, None] << _BITS | hashed)[0]
-        label = sample.labels[part][present >> _BITS]
-        cells, documents = tally(label * _BUCKETS + (present & (_BUCKETS - 1)))
-        counts.ravel()[cells] += documents
-    buckets = np.flatnonzero(counts[0] + counts[1] >= training.min_documents)
-    observed = counts[:, buckets]
-    shares = (np.bincount(sample.labels, minlength=2) + 1) / (len(sample.labels) + 2)
-    expected = shares[:, None] * observed.sum(axis=0)
-    surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    chosen = np.sort(np.argsort(-surprise, kind="stable")[: training.terms])
-    trust = (observed[1] - expected[1]) / (observed.sum(axis=0) + _DOUBTING_DOCUMENTS)
-    return buckets[chosen], np.maximum(trust[chosen], _LEAST_TRUST)
+    observed = np.stack([counts["clean"].to_numpy(), counts["toxic"].to_numpy()])
+    documents = observed.sum(axis=0)
+    expected = ((classes + 1) / (classes.sum() + 2))[:, None] * documents
+    surprise = (observed * np.log(np.maximum(observed, _GRAIN) / expected)).sum(axis=0)
+    trust = (observed[1] - expected[1]) / (documents + _DOUBTING_DOCUMENTS)
+    rated = dict(bucket=counts["bucket"], surprise=surprise, trust=np.maximum(trust, _LEAST_TRUST))
+    # The rounded votes of a family may add up to slightly less than 1.
+    return pa.record_batch(rated).filter(documents.round(2) >= training.min_documents)
+
+
+def _in_bucket_order(terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    terms = terms.sort_by("bucket")
+    return terms["bucket"].to_numpy(), terms["trust"].to_numpy()
+
+
+def _store_packed(examples: DataFrame, buckets: np.ndarray, turns: int, store: Store) -> Written:
+    """The form that the steps read, so that texts are cut only once; its ``size`` in bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(_pack(batch, buckets, turns)) for batch in batches)
+
+    rows = examples.mapInArrow(pack, "".join(f"{name} binary, " for name in _PACKED) + "turn long")
+    return store(rows, partition_by=["turn"], size=F.sum(sum(F.length(name) for name in _PACKED)))
+
+
+def _pack(examples: pa.RecordBatch, buckets: np.ndarray, turns: int) -> list[dict]:
+    """Examples as one row of binary arrays per mini-batch, with bags in the place of texts."""
+    turn_of, rows = mix(examples["family"].to_numpy().view(np.uint64)) % turns, []
+    for turn in np.unique(turn_of).tolist():
+        dealt = examples.filter(turn_of == turn)
+        bags = bags_of(dealt["text"], buckets)
+        arrays = {
+            "term": bags.term,
+            "entries_per_passage": np.bincount(bags.passage, minlength=bags.bounds[-1]),
+            "passages_per_text": np.diff(bags.bounds),
+            **{name: np.asarray(dealt[name]) for name in ("label", "vote", "family")},
+        }
+        cells = {name: arrays[name].astype(kind).tobytes() for name, kind in _PACKED.items()}
+        rows.append({**cells, "turn": turn})
+    return rows

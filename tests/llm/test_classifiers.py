@@ -141,3 +141,50 @@ def test_a_toxic_ending_is_not_diluted_by_a_long_text():
     long = prose(200_000, "long")
     clean, toxic = model.probabilities(pa.array([long, f"{long} Dolt, oaf!"]))
     assert clean < 0.3 < toxic
+
+
+@pytest.mark.parametrize(
+    ("partitions", "task_bytes", "broadcast_rows"), [(1, 2**21, 10**6), (5, 2**10, 0)]
+)
+def test_the_toxicity_model_is_the_same_however_the_work_is_shared(
+    frame, pairs, monkeypatch, partitions, task_bytes, broadcast_rows
+):
+    monkeypatch.setattr(toxicity, "_TASK_BYTES", task_bytes)
+    rows = [*range(400), *range(20), *range(10)]
+    training = toxicity.Training(steps=6, batch_families=100, passes=2)
+    sample = Sample(pairs.texts.take(rows), pairs.labels[rows])
+    docs = frame(DOCS, *zip(rows, sample.texts.to_pylist())).repartition(partitions)
+    labels = frame("doc_id bigint, label boolean", *zip(rows, sample.labels.tolist()))
+    fitted = toxicity.fit_toxicity_model(docs, labels, training, broadcast_rows)
+    assert fitted.weights.any()
+    np.testing.assert_equal(vars(fitted), vars(toxicity.fit_sample(sample, training)))
+
+
+def test_texts_that_share_a_passage_all_have_a_say():
+    shared = prose(2000, "shared")
+    texts = [*(f"{shared} {insult}" for insult in INSULTS), prose(20, "clean")]
+    sample = Sample(pa.array(texts), np.array([True, True, True, False]))
+    model = toxicity.fit_sample(sample, toxicity.Training(steps=1, terms=10**4, min_documents=0))
+    assert set(toxicity.bags_of(pa.array(INSULTS), model.buckets).passage) == {0, 1, 2}
+
+
+def test_copies_of_a_text_count_as_one(pairs):
+    training = toxicity.Training(steps=5)
+    once, often = (
+        toxicity.fit_sample(Sample(pairs.texts.take(rows), pairs.labels[rows]), training)
+        for rows in ([*range(200)], [*range(200), *[7] * 63])
+    )
+    assert often.probabilities(pairs.texts) == pytest.approx(once.probabilities(pairs.texts), 1e-4)
+
+
+def test_every_pass_of_mini_batches_covers_all_documents(pairs, monkeypatch):
+    error_sums, sizes = toxicity._error_sums, []
+
+    def counting(model, bags, labels, votes):
+        sizes.append(len(labels))
+        return error_sums(model, bags, labels, votes)
+
+    monkeypatch.setattr(toxicity, "_error_sums", counting)
+    sample = Sample(pairs.texts[:1200], pairs.labels[:1200])
+    toxicity.fit_sample(sample, toxicity.Training(batch_families=10))
+    assert np.reshape(sizes, (10, 15)).sum(axis=1).tolist() == [1200] * 10

@@ -9,7 +9,7 @@ from ferrylane import session
 from ferrylane.sources import parquet
 from ferrylane.sources.parquet import materialize
 from ferrylane.sources.tables import read_table
-from tests.llm.corpora import DOCS, ITEM, odd_tables, prose, write_corpus
+from tests.llm.corpora import DOCS, INSULTS, ITEM, odd_tables, prose, write_corpus
 from tests.support import bag
 
 
@@ -63,5 +63,20 @@ def test_decontamination_learns_from_every_passage_that_reaches_it(spark, frame,
     assert [passages for passages, _ in fits] == [21_000 + 2]
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark, tmp_path):
+    # The insults are made up for the test. They stand where a draw by hash would reach them last.
+    ids = spark.range(30_000).orderBy(F.xxhash64("id")).toArrow()["id"].to_pylist()
+    toxic = set(ids[-40:])
+    tables = {
+        "documents": [
+            {"doc_id": n, "text": f"{prose(12, n)} {' '.join(INSULTS) * (n in toxic)}"} for n in ids
+        ],
+        "labels": [{"doc_id": n, "toxic": int(n in toxic)} for n in ids],
+    }
+    folder = write_corpus(tmp_path, tables)
+    left = corpus_pipeline.drop_toxic(spark, read_table(spark, folder, "documents"), folder)
+    assert set(ids) - {doc_id for (doc_id,) in bag(left[["doc_id"]])} == toxic
+
+
 def test_no_documents_give_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).select("sequence_id", "offset").isEmpty()
