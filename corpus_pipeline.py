@@ -17,7 +17,7 @@ from ferrylane.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the toxicity model rejects. Without toxic labels, all stay."""
     model = toxicity.fit_toxicity_model(docs, queries.training_labels(spark, sf_dir, "toxic"))
-    return docs.where(toxicity.toxicity_score(model) < queries.TOXICITY_THRESHOLD)
+    return toxicity.drop_toxic(docs, model, queries.TOXICITY_THRESHOLD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from ferrylane.llm.latent_space import (
     fit_latent_space,
     from_cells,
     inverse_frequencies,
+    runs_to_cells,
     to_cells,
 )
 from ferrylane.llm.words import slices
@@ -157,15 +158,19 @@ def _benchmark_passages(benchmark: DataFrame, min_words: int) -> DataFrame:
 
 
 def _corpus_passages(texts: DataFrame) -> DataFrame:
-    """The passages that the IDF counts, which cover every word of every text; many to a cell."""
+    """The passages that the IDF counts, which cover every word of every text; a cell per text.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                rows = Windows.of(batch["text"][part], WIDTH).rows()
-                yield pa.record_batch({"passage": to_cells([rows])})
+    A scalar UDF shares its Python worker with the fit's. `mapInArrow` would start a second worker
+    per task, which then stays and keeps its memory through later jobs.
+    """
+
+    @F.arrow_udf("binary")
+    def cut(column: pa.Array) -> pa.Array:
+        windows = (Windows.of(column[part], WIDTH) for part in slices(column))
+        cells = [runs_to_cells(w.rows(), np.bincount(w.passages.text)) for w in windows]
+        return pa.concat_arrays(cells)
 
-    return texts.select("text").mapInArrow(cut, "passage binary")
+    return texts.select(cut("text").alias("passage"))
 
 
 class _Block:

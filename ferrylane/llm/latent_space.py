@@ -12,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ferrylane.llm.arrays import offsets
 from ferrylane.llm.corpus import sum_over_partitions
 from ferrylane.llm.words import Passages, passages, slices, split_terms
 from ferrylane.sources.parquet import scratch_tables
@@ -20,7 +22,7 @@ from ferrylane.sources.parquet import scratch_tables
 WIDTH, STRIDE = 32, 16
 _BITS = 20
 _OVERSAMPLING, _POWER_STEPS = 16, 3
-_ROWS_AT_ONCE, _ROWS_PER_CELL = 32, 256
+_ROWS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,15 @@ def to_cells(rows: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
+def runs_to_cells(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of so many passages, each run as one binary value."""
+    bounds = pa.array(offsets(lengths) * rows[:1].nbytes, pa.int32())
+    buffers = [*bounds.buffers(), pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def from_cells(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The passages that `to_cells` encoded."""
+    """The passages that `to_cells` or `runs_to_cells` encoded."""
     return np.frombuffer(b"".join(cells.to_pylist()), np.uint64).reshape(-1, WIDTH)
 
 
@@ -111,28 +120,35 @@ def fit_latent_space(
     """The leading right singular vectors of all passages in ``passage`` cells with a ``weight``.
 
     The rows are read once. The iteration goes over a stored sparse form, about 70 bytes a passage.
+    If ``passage`` comes from a scalar Arrow UDF, Spark runs it in the same Python worker.
     """
     rarity = idf[vocabulary]
     record = np.dtype([("index", np.min_scalar_type(len(vocabulary)), WIDTH), ("scale", "f4")])
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = from_cells(batch["passage"])
-            per_cell = pc.binary_length(batch["passage"]).to_numpy() // (WIDTH * words.itemsize)
+    @F.arrow_udf("binary")
+    def encode(cells: pa.Array) -> pa.Array:
+        encoded = []
+        for part in slices(cells):
+            words = from_cells(cells[part])
+            per_cell = pc.binary_length(cells[part]).to_numpy() // (WIDTH * words.itemsize)
             sparse = np.empty(len(words), record)
             sparse["index"], sparse["scale"] = _sparse_rows(words, idf, vocabulary)
-            sparse["scale"] *= np.repeat(np.sqrt(batch["weight"].to_numpy()), per_cell)
-            cells = np.split(sparse, range(_ROWS_PER_CELL, len(sparse), _ROWS_PER_CELL))
-            yield pa.record_batch({"sparse": to_cells(cells)})
+            encoded.append(runs_to_cells(sparse, per_cell))
+        return pa.concat_arrays(encoded)
+
+    def decode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        sparse = np.frombuffer(b"".join(batch["sparse"].to_pylist()), record)
+        per_cell = pc.binary_length(batch["sparse"]).to_numpy() // record.itemsize
+        scales = sparse["scale"] * np.repeat(np.sqrt(batch["weight"].to_numpy()), per_cell)
+        index = np.ascontiguousarray(sparse["index"])
+        return index, rarity.take(index) * scales.astype(np.float32)[:, None]
 
     def gram_times(matrix: DataFrame, thin: np.ndarray) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             product = np.zeros_like(thin)
             for batch in batches:
                 for part in slices(batch["sparse"]):
-                    sparse = np.frombuffer(b"".join(batch["sparse"][part].to_pylist()), record)
-                    index = np.ascontiguousarray(sparse["index"])
-                    weights = rarity.take(index) * sparse["scale"][:, None]
+                    index, weights = decode(batch[part])
                     _add_transposed_times(product, index, weights, _times(index, weights, thin))
             return product
 
@@ -141,7 +157,7 @@ def fit_latent_space(
     shape = (len(vocabulary), min(len(vocabulary), rank + _OVERSAMPLING))
     product = np.random.default_rng(0).standard_normal(shape, np.float32)
     with scratch_tables(rows.sparkSession) as store:
-        matrix = store(rows.mapInArrow(encode, "sparse binary")).frame
+        matrix = store(rows.select(encode("passage").alias("sparse"), "weight")).frame
         for _ in range(_POWER_STEPS):
             subspace = np.linalg.qr(product).Q
             product = gram_times(matrix, subspace)

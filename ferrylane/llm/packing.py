@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ferrylane.llm.corpus import small_batches, text_or_empty
+from ferrylane.llm.corpus import release_memory, small_batches, text_or_empty
 from ferrylane.llm.words import slices
 from ferrylane.sources.inline import inline
 from ferrylane.sources.parquet import materialize, stored_bytes
@@ -58,6 +58,11 @@ def tokenize_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from pieces_of(batches)
+        release_memory()
+
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core. The tokenizer's own threads would only cost time and memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
@@ -94,11 +99,15 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[list[i
 
 
 class _WordMemory:
-    """The ids of words, up to about `_MEMORY_BYTES`. The first met stay, so the common ones do."""
+    """The ids of words, up to about `_MEMORY_BYTES`. The first met stay, so the common ones do.
+
+    It grows by chunks, since joining them would hold all of it twice for a moment.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.words = pa.chunked_array([], pa.string())
+        self.ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
         """The ids of each text, in portions."""
@@ -114,13 +123,17 @@ class _WordMemory:
         unknown = np.delete(np.arange(len(distinct)), known)
         new_words = distinct.take(unknown)
         new_ids = [pa.array(ids, self.ids.type) for ids in _encode_whole(self.tokenizer, new_words)]
-        found = pa.concat_arrays([self.ids.filter(places.is_valid()), *new_ids])
-        if self.words.nbytes + self.ids.nbytes < _MEMORY_BYTES:
-            self.words = pa.concat_arrays([self.words, new_words])
-            self.ids = pa.concat_arrays([self.ids, *new_ids])
+        found = pa.concat_arrays([*self.ids.filter(places.is_valid()).chunks, *new_ids])
+        if new_ids and self.words.nbytes + self.ids.nbytes < _MEMORY_BYTES:
+            self.words, self.ids = _extended(self.words, [new_words]), _extended(self.ids, new_ids)
         return found.take(np.argsort(np.concatenate([known, unknown])))
 
 
+def _extended(kept: pa.ChunkedArray, more: list[pa.Array]) -> pa.ChunkedArray:
+    # In the default pool, a lasting chunk would pin the freed pages around it.
+    return pa.chunked_array([*kept.chunks, pa.concat_arrays(more, pa.system_memory_pool())])
+
+
 def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """The slots that best-fit decreasing would give to so many pieces of each length.
 

@@ -10,6 +10,7 @@ and such sums travel between steps. Copies would make all their words look toxic
 of a *family*, which have the same label and lowest shingle hash, share one vote.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,7 @@ from ferrylane.llm.corpus import (
     FAN_IN,
     Sample,
     broadcast_if_few,
+    document_key,
     labelled_texts,
     score_column,
     small_batches,
@@ -33,7 +35,8 @@ from ferrylane.llm.corpus import (
 )
 from ferrylane.llm.probminhash import shingle
 from ferrylane.llm.words import passages, slices, split_terms
-from ferrylane.sources.parquet import Store, Written, scratch_tables
+from ferrylane.operators.joins import anti_join
+from ferrylane.sources.parquet import Store, Written, materialize, scratch_tables
 
 _BITS = 22
 _BUCKETS = 2**_BITS
@@ -145,6 +148,20 @@ def toxicity_score(model: ToxicityModel, text: ColumnOrName = "text") -> Column:
     return score_column(model.probabilities, text)
 
 
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """The rows, with all their columns, that score below ``threshold``.
+
+    Texts are scored at once and in small batches, which a filter that runs later could not ensure.
+    """
+    key = document_key().alias("key")
+    with small_batches(docs.sparkSession):
+        toxic = materialize(docs.where(toxicity_score(model) >= threshold).select(key).distinct())
+    rows = docs.select(key, F.struct("*").alias("doc"))
+    return anti_join(rows, broadcast_if_few(toxic, broadcast_rows), "key").select("doc.*")
+
+
 def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
     """Cut texts into overlapping passages and find the given buckets in them."""
     term_of = np.zeros(_BUCKETS, np.min_scalar_type(len(buckets)))
@@ -190,10 +207,16 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel:
 
 def _run_steps(descend: Callable, packed: Written, turns: int) -> ToxicityModel:
     """Share each mini-batch among the cores, unless it is so small that a job would dwarf it."""
+
+    def in_one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = descend(partial(_sum_in_memory, [row for b in batches for row in b.to_pylist()]))
+        yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
+
     tasks = -(-(packed.metrics["size"] or 0) // (turns * _TASK_BYTES))
     if tasks == 1:
-        together = packed.frame.coalesce(1).rdd.glom()
-        return together.map(lambda rows: descend(partial(_sum_in_memory, rows))).collect()[0]
+        # An RDD function would start a second pool of Python workers on the executor.
+        [fitted] = packed.frame.coalesce(1).mapInArrow(in_one_task, "model binary").collect()
+        return ToxicityModel(**pickle.loads(fitted.model))
     tasks = min(tasks or 1, packed.spark.sparkContext.defaultParallelism)
     frames = [packed.frame.where(F.col("turn") == turn).coalesce(tasks) for turn in range(turns)]
 

@@ -5,12 +5,19 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ferrylane.llm.packing import assemble_sequences, pack, plan_best_fit, tokenize_pieces
+from ferrylane.llm.packing import (
+    _WordMemory,
+    assemble_sequences,
+    pack,
+    plan_best_fit,
+    tokenize_pieces,
+)
 from ferrylane.llm.queries import TOKENIZER_FILE, packed_pieces
 from ferrylane.sources.tables import read_table
 from tests.llm.corpora import DOCS, prose
@@ -73,6 +80,21 @@ def test_pieces_are_the_tokenizers_ids_in_tight_sequences(spark, corpus_dir):
     assert fills == best_fit_decreasing((row.length for row in rows), 4096)
 
 
+def test_remembering_more_words_does_not_copy_the_known_ones():
+    def allocated() -> int:
+        return pa.total_allocated_bytes() + pa.system_memory_pool().bytes_allocated()
+
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    memory, held, growth = _WordMemory(tokenizer), [], []
+    for text in (" ".join(f"word{n}" for n in range(20_000)), "word7 novel", "novel word8", ""):
+        held.append((memory.words, memory.ids))
+        before = allocated()
+        found = [ids.tolist() for part in memory.encode(pa.array([text])) for ids in part]
+        growth.append(allocated() - before)
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert max(growth[1:]) < (memory.words.nbytes + memory.ids.nbytes) / 100
+
+
 def test_a_common_length_gets_the_same_slots_in_any_partitioning(spark):
     pieces = spark.range(3000).selectExpr(
         "id DIV 2 AS rank", "IF(id < 2000, 3, id % 7 + 1) AS length"

@@ -1,11 +1,14 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ferrylane import session
+from ferrylane.llm import toxicity
+from ferrylane.llm.corpus import BATCH_BYTES
 from ferrylane.sources import parquet
 from ferrylane.sources.parquet import materialize
 from ferrylane.sources.tables import read_table
@@ -63,6 +66,25 @@ def test_decontamination_learns_from_every_passage_that_reaches_it(spark, frame,
     assert [passages for passages, _ in fits] == [21_000 + 2]
 
 
+def test_decontamination_needs_one_python_worker_per_task(spark, frame, odd_dir, monkeypatch):
+    write_folder, workers = parquet.write_folder, []
+
+    def python_steps(plan) -> int:
+        children = plan.children()
+        below = (python_steps(children.apply(n)) for n in range(children.size()))
+        return ("Arrow" in plan.nodeName()) + max(below, default=0)
+
+    def write(rows, *arguments, **options):
+        workers.append(python_steps(rows._jdf.queryExecution().sparkPlan()))
+        return write_folder(rows, *arguments, **options)
+
+    monkeypatch.setattr(parquet, "write_folder", write)
+    docs = frame(DOCS, (1, ITEM), (2, prose(100, "harmless")), (3, None))
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, odd_dir)
+    assert bag(left[["doc_id"]]) == bag([(2,), (3,)])
+    assert max(workers) == 1
+
+
 def test_toxicity_is_learned_from_every_labelled_document(spark, tmp_path):
     # The insults are made up for the test. They stand where a draw by hash would reach them last.
     ids = spark.range(30_000).orderBy(F.xxhash64("id")).toArrow()["id"].to_pylist()
@@ -78,5 +100,16 @@ def test_toxicity_is_learned_from_every_labelled_document(spark, tmp_path):
     assert set(ids) - {doc_id for (doc_id,) in bag(left[["doc_id"]])} == toxic
 
 
+def test_toxicity_is_scored_in_small_batches(spark, empty_dir, monkeypatch):
+    @F.arrow_udf("double")
+    def in_large_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([float(texts.nbytes > 2 * BATCH_BYTES)] * len(texts))
+
+    monkeypatch.setattr(toxicity, "toxicity_score", lambda model: in_large_batch("text"))
+    text = F.repeat(F.col("id").cast("string"), BATCH_BYTES // 50).alias("text")
+    docs = spark.range(100, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    assert corpus_pipeline.drop_toxic(spark, docs, empty_dir).count() == 100
+
+
 def test_no_documents_give_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).select("sequence_id", "offset").isEmpty()
